@@ -20,6 +20,11 @@ def is_finite(value: Column | str) -> Column:
     return (column > -math.inf) & (column < math.inf)
 
 
+def clamp(value: Column, low: Column | float, high: Column | float) -> Column:
+    """The value limited to a range. Unlike with `least` and `greatest`, null stays null."""
+    return F.when(value < low, low).when(value > high, high).otherwise(value)
+
+
 def mapped(key: str, table: Mapping[str, object], default: object = None) -> Column:
     """The entry of a small literal table for the value in column `key`."""
     return F.coalesce(*(F.when(F.col(key) == name, F.lit(entry)) for name, entry in table.items()), F.lit(default))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from meterflow.models.shapes import cluster_shapes, load_shapes
 from meterflow.operators.points import align
 from meterflow.operators.readings import with_day
 from meterflow.operators.rollups import site_days
@@ -46,3 +47,10 @@ def store_sensor_sketches(readings: DataFrame, path: str) -> DataFrame:
     table = KeyedTable(readings.sparkSession, path, schema, ["topic", "day"])
     table.upsert(sensor_sketches(readings))
     return table.read()
+
+
+def write_typical_shapes(readings: DataFrame, path: str) -> DataFrame:
+    """Cluster the load shapes of all site-days, write each cluster's mean shape, and return the days' clusters."""
+    members, means = cluster_shapes(load_shapes(readings))
+    Table(readings.sparkSession, path, means.schema).replace(means)
+    return members

@@ -1,4 +1,4 @@
-"""Looking after the series store: taking over a write log, declaring series and expiring old raw points."""
+"""Looking after the series store: taking over a write log, declaring series, and shrinking the raw tier."""
 
 from __future__ import annotations
 
@@ -10,14 +10,17 @@ from pyspark.sql import functions as F
 
 from meterflow.functions.times import EPOCH, HOUR, micros
 from meterflow.functions.values import is_finite
-from meterflow.operators.ordered import even_cuts
-from meterflow.operators.points import SERIES, declared_series, downsample, merge_summaries
+from meterflow.operators.ordered import Ordering, even_cuts
+from meterflow.operators.points import SERIES, current_points, declared_series, downsample, merge_summaries
+from meterflow.operators.thinning import mark_kept
+from meterflow.session import materialize
 from meterflow.sources.catalog import RAW, Catalog
 from meterflow.sources.series_store import SeriesStore
 from meterflow.sources.tables import Table, check_adds_up
 
 logger = logging.getLogger(__name__)
 
+RAW_TEMPERATURES = "root.raw.thermo."
 _IMPORT_TAG = "batches_until_"
 
 
@@ -67,3 +70,16 @@ def expire_raw_points(store: SeriesStore, before: datetime, summaries_path: str,
         check_adds_up(everything, summarised=written or 0, remaining=remaining)
         store.replace(points.where(~expired), tag)
     return merge_summaries(summaries.read())
+
+
+def thin_archive(writes: DataFrame, path: str, prefix: str = RAW_TEMPERATURES, tolerance: float = 0.5) -> DataFrame:
+    """Write an archive of only those points of the series under `prefix` that are needed to redraw the rest.
+
+    Returns all finite points of those series, with whether each was `kept`.
+    """
+    chosen = writes.where(F.col("path").startswith(prefix))
+    points = current_points(chosen).where(is_finite("value"))
+    # A value exactly at the tolerance must not be kept because of rounding noise.
+    marked = materialize(mark_kept(points, Ordering(chosen, SERIES, "ts"), tolerance + 1e-9), "thinned")
+    Table(writes.sparkSession, path, marked.drop("kept").schema).replace(marked.where("kept"))
+    return marked

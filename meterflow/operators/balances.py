@@ -101,7 +101,10 @@ def _set_against_devices(metered: DataFrame, readings: DataFrame) -> DataFrame:
     columns = ("site_id", "topic", "day", "value")
     entries = metered.select(*columns).unionByName(with_day(usable(readings, topics.DEVICES)).select(*columns))
     return entries.groupBy("site_id", utility_of_topic().alias("utility"), "day").agg(
-        sum_if(is_meter()).alias("metered"), sum_if(~is_meter()).alias("used")
+        sum_if(is_meter()).alias("metered"),
+        sum_if(~is_meter()).alias("used"),
+        F.count_if(is_meter()).alias("meters"),
+        F.count_if(~is_meter()).alias("device_readings"),
     )
 
 
@@ -111,13 +114,17 @@ def interval_balance(readings: DataFrame) -> DataFrame:
         {"day": F.date_sub(utc_day("ts"), 1), "value": F.col("diff")}
     )
     days = _set_against_devices(advances, readings).withColumn("used", F.zeroifnull("used"))
-    return days.withColumn("loss", F.round(F.col("metered") - F.col("used"), 6))
+    return days.select(*ACCOUNT, "day", "metered", "used", F.round(F.col("metered") - F.col("used"), 6).alias("loss"))
+
+
+def midnight_balance(readings: DataFrame) -> DataFrame:
+    """Per day, the midnight-to-midnight rise `metered` by so many `meters`, and `used` over so many `device_readings`."""
+    return _set_against_devices(daily_rises(readings).withColumnRenamed("rise", "value"), readings)
 
 
 def daily_losses(readings: DataFrame) -> DataFrame:
-    """`metered` and `used` for the days that have device readings and a positive midnight-to-midnight rise."""
-    days = _set_against_devices(daily_rises(readings).withColumnRenamed("rise", "value"), readings)
-    return days.where((F.col("metered") > 0) & F.col("used").isNotNull())
+    """The days of the `midnight_balance` that have device readings and a positive rise."""
+    return midnight_balance(readings).where((F.col("metered") > 0) & F.col("used").isNotNull())
 
 
 def leak_episodes(readings: DataFrame, share: float = 0.25, min_days: int = 2) -> DataFrame:

@@ -147,14 +147,14 @@ def even_cuts(rows: DataFrame, position: Column, parts: int) -> list[int]:
 def value_ranks(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """One row per group and distinct value, from which exact ranks and quantiles follow.
 
-    `copies` counts the rows with that value, `below` those with a smaller one and `size` the whole group.
+    `size` counts the group's rows, and `above` those with a larger value.
     """
     order = Ordering(rows, keys, value)
     counted = order.colocated(rows.select(*keys, value)).groupBy(*keys, value).agg(F.count("*").alias("copies"))
     ranked = order.overall(order.preceding(order.sliced(counted), below=total("copies")), size=total("copies"))
-    return ranked.select(*keys, value, "copies", F.coalesce("below", F.lit(0)).alias("below"), "size")
+    return ranked.select(*keys, value, "size", (F.col("size") - F.zeroifnull("below") - F.col("copies")).alias("above"))
 
 
 def value_at(value: str, position: Column) -> Column:
     """Aggregate over `value_ranks`: the value at a position counted from 1 in ascending order."""
-    return F.min(F.when(F.col("below") + F.col("copies") >= position, F.col(value)))
+    return F.min(F.when(F.col("size") - F.col("above") >= position, F.col(value)))

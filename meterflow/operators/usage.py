@@ -87,7 +87,7 @@ def intensity_ranking(readings: DataFrame, sites: DataFrame) -> DataFrame:
     middle = (value_at("wh_per_m2", floor_div(size + 1, 2)) + value_at("wh_per_m2", floor_div(size, 2) + 1)) / 2
     medians = value_ranks(buildings, ["building_type"], "wh_per_m2").groupBy("building_type").agg(middle.alias("peer_median"))
     ranks = value_ranks(buildings, ["building_type"], "level").select(
-        "building_type", "level", size.alias("peers"), (size - F.col("below") - F.col("copies") + 1).alias("type_rank")
+        "building_type", "level", size.alias("peers"), (F.col("above") + 1).alias("type_rank")
     )
     ranked = salted_join(salted_join(buildings, ranks, ["building_type", "level"]), medians, ["building_type"])
     return ranked.select("site_id", "building_type", "wh_per_m2", "peers", "peer_median", "type_rank")

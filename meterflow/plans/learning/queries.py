@@ -1 +1,56 @@
 """Queries that fit a model and apply it."""
+
+from __future__ import annotations
+
+from datetime import UTC, date, datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from meterflow.jobs import exports
+from meterflow.models import anomalies, imputation, leaks, load, occupancy, shapes
+from meterflow.session import work_folder
+from meterflow.sources import inputs
+
+# What comes before these trains the models; the rest is scored.
+FIRST_SCORED_HOUR = datetime(2024, 3, 25, tzinfo=UTC)
+FIRST_SCORED_INSPECTION = date(2024, 3, 22)
+
+
+def hvac_temperature_model(spark: SparkSession, data_dir: str, test_from: datetime = FIRST_SCORED_HOUR) -> DataFrame:
+    """How each building's HVAC use follows its temperature, and later use against that expectation."""
+    return load.hvac_against_temperature(inputs.readings(spark, data_dir), test_from)
+
+
+def hourly_load_forecast(spark: SparkSession, data_dir: str, start: datetime = FIRST_SCORED_HOUR) -> DataFrame:
+    """Each building's hourly energy use forecast for the week from `start`, beside the actual use."""
+    return load.forecast_hours(inputs.readings(spark, data_dir), inputs.sites(spark, data_dir), start)
+
+
+def similar_load_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each building's day, the five days at other buildings with the most similar load shape."""
+    return shapes.similar_days(inputs.readings(spark, data_dir))
+
+
+def load_shape_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days of all buildings grouped into five typical load shapes, whose means are written to a table."""
+    return exports.write_typical_shapes(inputs.readings(spark, data_dir), work_folder(spark, "typical-shapes"))
+
+
+def leak_classifier(spark: SparkSession, data_dir: str, score_from: date = FIRST_SCORED_INSPECTION) -> DataFrame:
+    """The chance of a real leak at each later inspection, learned from the earlier ones and the telemetry."""
+    return leaks.score_inspections(inputs.inspections(spark, data_dir), inputs.readings(spark, data_dir), score_from)
+
+
+def occupancy_classifier(spark: SparkSession, data_dir: str, score_from: datetime = FIRST_SCORED_HOUR) -> DataFrame:
+    """The chance that somebody was present in each hour, also in buildings without motion sensors."""
+    return occupancy.estimate_presence(inputs.readings(spark, data_dir), inputs.sites(spark, data_dir), score_from)
+
+
+def abnormal_day_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Building days ranked by how unusual their energy, water, temperature and motion are together."""
+    return anomalies.rank_days(inputs.readings(spark, data_dir), inputs.sites(spark, data_dir))
+
+
+def missing_usage_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An estimate for every lost energy or water reading, from history, neighbouring devices and the main meter."""
+    return imputation.estimate_lost_readings(inputs.readings(spark, data_dir), inputs.sites(spark, data_dir))

@@ -75,3 +75,8 @@ def store_retention_downsample(spark: SparkSession, data_dir: str, before: datet
 def aligned_series_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export each building's ten raw series side by side as CSV files."""
     return exports.export_aligned_series(inputs.writes(spark, data_dir), work_folder(spark, "export")).drop("day")
+
+
+def series_thinning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shrink the archived temperature series to the points needed to redraw them within half a degree."""
+    return maintenance.thin_archive(inputs.writes(spark, data_dir), work_folder(spark, "thinned-archive"))
