@@ -18,9 +18,13 @@ from meterflow.sources import inputs
 from meterflow.sources.tables import TEXT_OPTIONS, KeyedTable, Table, check_adds_up
 
 
-def topic_dump(spark: SparkSession, path: str) -> Table:
-    """Messages as JSON lines, in one folder per topic."""
-    return Table(spark, path, inputs.MESSAGES, ["topic"], "json", TEXT_OPTIONS)
+def dump_topics(messages: DataFrame, path: str) -> None:
+    """Write messages as JSON lines to a new folder, with one subfolder per topic."""
+    messages.write.options(**TEXT_OPTIONS).partitionBy("topic").json(path)
+
+
+def read_dump(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(inputs.MESSAGES).options(**TEXT_OPTIONS).json(path)
 
 
 def readings_table(spark: SparkSession, output: str) -> Table:

@@ -85,31 +85,34 @@ class Ordering:
 
     def preceding(self, rows: DataFrame, **folds: Fold) -> DataFrame:
         """Add each fold over the earlier rows of the group; null on the first row."""
-        return self._fold(rows, folds, ascending=True, frame_end=-1)
+        return self._fold(rows, folds)
 
     def following(self, rows: DataFrame, **folds: Fold) -> DataFrame:
         """Add each fold over the later rows of the group; null on the last row."""
-        return self._fold(rows, folds, ascending=False, frame_end=-1)
+        return self._fold(rows, folds, backwards=True)
 
     def overall(self, rows: DataFrame, **folds: Fold) -> DataFrame:
         """Add each fold over all rows of the group."""
-        return self._fold(rows, folds, ascending=True, frame_end=Window.unboundedFollowing)
+        return self._fold(rows, folds, whole=True)
 
-    def _fold(self, rows: DataFrame, folds: dict[str, Fold], ascending: bool, frame_end: int) -> DataFrame:
-        direction, at_last_position = (F.asc, F.max_by) if ascending else (F.desc, F.min_by)
+    def _fold(self, rows: DataFrame, folds: dict[str, Fold], backwards: bool = False, whole: bool = False) -> DataFrame:
+        direction, at_last_position = (F.desc, F.min_by) if backwards else (F.asc, F.max_by)
+        bounds = (Window.unboundedPreceding, Window.unboundedFollowing if whole else -1)
+        within_slice = Window.partitionBy(*self.slice_keys).orderBy(direction(self.position)).rowsBetween(*bounds)
+        across_slices = Window.partitionBy(*self.keys).orderBy(direction(SLICE)).rowsBetween(*bounds)
 
-        def frame(keys: list[str], order: str) -> WindowSpec:
-            return Window.partitionBy(*keys).orderBy(direction(order)).rowsBetween(Window.unboundedPreceding, frame_end)
+        local = {name: fold.aggregate(fold.value).over(within_slice) for name, fold in folds.items()}
+        if not self._hot:
+            return rows.withColumns(local)
 
         def summary(fold: Fold) -> Column:
             if fold.depends_on_order:
                 return at_last_position(fold.value, F.when(F.isnotnull(fold.value), F.col(self.position)))
             return fold.aggregate(fold.value)
 
-        within_slice, across_slices = frame(self.slice_keys, self.position), frame(self.keys, SLICE)
-        local = {name: fold.aggregate(fold.value).over(within_slice) for name, fold in folds.items()}
-        if not self._hot:
-            return rows.withColumns(local)
+        def result(name: str) -> Column:
+            # Over the whole group, what is carried in already includes the row's own slice.
+            return (F.coalesce if whole else folds[name].combine)(F.col(f"_{name}"), local[name]).alias(name)
 
         sliced = self.sliced(rows)
         carried = (
@@ -118,9 +121,7 @@ class Ordering:
             .agg(*(summary(fold).alias(f"_{name}") for name, fold in folds.items()))
             .withColumns({f"_{name}": fold.aggregate(f"_{name}").over(across_slices) for name, fold in folds.items()})
         )
-        return sliced.join(carried, self.slice_keys, "left").select(
-            *rows.columns, *(fold.combine(F.col(f"_{name}"), local[name]).alias(name) for name, fold in folds.items())
-        )
+        return sliced.join(carried, self.slice_keys, "left").select(*rows.columns, *map(result, folds))
 
     def _find_cuts(self, measured: DataFrame) -> list[float]:
         """Positions that divide the hot rows evenly. Any cuts give the same results; these give balance."""

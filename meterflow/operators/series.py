@@ -34,7 +34,7 @@ def route(readings: DataFrame, catalog: Catalog) -> DataFrame:
 
 
 def _last_to_arrive(routed: DataFrame, value: str = "value") -> DataFrame:
-    return routed.groupBy("site_id", "tier", "path", "ts").agg(F.max_by(value, "seq").alias("value"))
+    return routed.groupBy("site_id", "tier", "path", "ts").agg(F.max_by(value, "seq").alias("value"), F.max("seq").alias("seq"))
 
 
 def copied_points(readings: DataFrame, catalog: Catalog) -> DataFrame:
@@ -71,8 +71,9 @@ def daily_tallies(clocked: DataFrame, catalog: Catalog) -> DataFrame:
 
 
 def daily_points(tallies: DataFrame) -> DataFrame:
+    """Each tally's figure at the start of its day. It stems from no single message, so its seq is null."""
     value = F.when(F.col("derivation") == MEAN, F.col("total") / F.col("readings")).otherwise(F.col("total"))
-    return tallies.withColumns({"ts": day_start("day"), "value": value}).select(*POINT_COLUMNS)
+    return tallies.withColumns({"ts": day_start("day"), "value": value}).select(*POINT_COLUMNS, F.lit(None).alias("seq"))
 
 
 def first_open_days(readings: DataFrame, catalog: Catalog) -> DataFrame:

@@ -6,12 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.functions.times import utc_day, utc_hour
+from meterflow.functions.values import mapped
 from meterflow.operators.skew import lookup
 
 UNKNOWN = "(none)"
 DEFAULT_INTERVAL_MINUTES = 30
-# IANA names that Java knows only as short aliases.
-_FIXED_OFFSET_ZONES = ("EST", "HST", "MST")
+# The IANA names that Java leaves out of its list, and what they stand for.
+_ZONE_ALIASES = {"EST": "-05:00", "HST": "-10:00", "MST": "-07:00", "ROC": "Asia/Taipei"}
 
 
 def with_site_columns(rows: DataFrame, sites: DataFrame, *columns: Column | str) -> DataFrame:
@@ -32,7 +33,8 @@ def with_interval(rows: DataFrame, sites: DataFrame) -> DataFrame:
 
 def with_local_time(rows: DataFrame, sites: DataFrame, ts: str = "ts") -> DataFrame:
     """Add the `local_day` and `local_hour` of `ts`, summer time included. Without an IANA zone they are in UTC."""
-    zone = F.when(_is_iana_zone(sites.sparkSession, F.col("time_zone")), F.col("time_zone")).alias("time_zone")
+    stated = F.col("time_zone")
+    zone = mapped("time_zone", _ZONE_ALIASES, F.when(_is_iana_zone(sites.sparkSession, stated), stated)).alias("time_zone")
     wall_clock = F.from_utc_timestamp(ts, F.coalesce("time_zone", F.lit("UTC")))
     return (
         with_site_columns(rows, sites, zone)
@@ -46,5 +48,5 @@ def _is_iana_zone(spark: SparkSession, zone: Column) -> Column:
     """Spark fails on a zone it does not know and accepts some that are no IANA names, so ask its JVM for the list."""
     java = spark._jvm.java
     known = java.lang.String.join(",", java.time.ZoneId.getAvailableZoneIds()).split(",")
-    names = sorted({*(name for name in known if not name.startswith("SystemV/")), *_FIXED_OFFSET_ZONES})
+    names = sorted(name for name in known if not name.startswith("SystemV/"))
     return F.array_contains(F.split(F.lit(",".join(names)), ","), zone)

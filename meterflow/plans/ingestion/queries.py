@@ -28,9 +28,8 @@ def publish_readings_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_message_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dump the topics as JSON lines, load those files into a typed table by day, and quarantine the rest."""
     folder = work_folder(spark, "ingest")
-    dump = ingest.topic_dump(spark, f"{folder}/dump")
-    dump.replace(scan_topics(spark, data_dir))
-    return ingest.ingest(dump.read(), folder).drop("day")
+    ingest.dump_topics(scan_topics(spark, data_dir), f"{folder}/dump")
+    return ingest.ingest(ingest.read_dump(spark, f"{folder}/dump"), folder).drop("day")
 
 
 def strict_ingest_gate(spark: SparkSession, data_dir: str) -> DataFrame:

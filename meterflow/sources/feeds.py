@@ -1,8 +1,12 @@
 """Message logs and live feeds, in Kafka or in folders of Parquet files.
 
 A location is either ``kafka://host:port[,host:port]`` or a path. Kafka needs Spark's connector,
-``spark-sql-kafka-0-10``, on the class path. Either way, each site's messages on a topic must arrive in
-the order of their `seq`.
+``spark-sql-kafka-0-10``, on the class path. Files may hold the topic as a column, or lie in folders
+named ``topic=<name>``, as the publishing job leaves them.
+
+On a stream, each site's messages on a topic must arrive in the order of their `seq`. Kafka sees to that.
+With files, let a whole delivery appear at once: write it elsewhere and move its folder in, or run the
+job only between deliveries.
 """
 
 from __future__ import annotations
@@ -11,6 +15,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from meterflow import topics
 from meterflow.sources import inputs
@@ -61,7 +66,8 @@ def message_log(spark: SparkSession, location: str, families: Sequence[str] = to
     """All messages on the families' topics so far."""
     if is_kafka(location):
         return from_kafka_records(spark.read.format("kafka").options(**kafka_options(location, families)).load())
-    return spark.read.schema(inputs.MESSAGES).parquet(location).where(F.col("topic").isin(topics.full_names(families)))
+    files = spark.read.schema(inputs.MESSAGES).parquet(location)
+    return _on_topics(files.select(*StructType.fromDDL(inputs.MESSAGES).names), families)
 
 
 def message_stream(
@@ -74,7 +80,8 @@ def message_stream(
     if is_kafka(location):
         source = spark.readStream.format("kafka").options(**{**kafka_options(location, families), **options})
         return from_kafka_records(source.load())
-    return _file_stream(spark, location, inputs.MESSAGES, options).where(F.col("topic").isin(topics.full_names(families)))
+    topic = F.coalesce("topic", F.regexp_extract("_metadata.file_path", "/topic=([^/]+)/", 1))
+    return _on_topics(_file_stream(spark, location, inputs.MESSAGES, options).withColumn("topic", topic), families)
 
 
 def reading_stream(spark: SparkSession, location: str, **options: str) -> DataFrame:
@@ -82,5 +89,9 @@ def reading_stream(spark: SparkSession, location: str, **options: str) -> DataFr
     return _file_stream(spark, location, inputs.READINGS, options)
 
 
+def _on_topics(messages: DataFrame, families: Sequence[str]) -> DataFrame:
+    return messages.where(F.col("topic").isin(topics.full_names(families)))
+
+
 def _file_stream(spark: SparkSession, folder: str, schema: str, options: dict[str, str]) -> DataFrame:
     return spark.readStream.schema(schema).options(recursiveFileLookup="true", **options).parquet(folder)

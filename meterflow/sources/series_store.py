@@ -20,7 +20,8 @@ _SCHEMA = (
 
 def last_writes(writes: DataFrame) -> DataFrame:
     """Reduce rows of the store's schema to one per point, adding up how often it was written."""
-    precedence = F.struct((F.col("origin") != IMPORTED).alias("computed"), "batch_id", "seq")
+    computed = F.col("origin") != IMPORTED
+    precedence = F.struct(computed, F.when(computed, F.col("seq")), "batch_id", "seq")
     winner = F.max_by(F.struct("value", "origin", "batch_id", "seq", "tier"), precedence)
     return (
         writes.groupBy("ts", "site_id", "path", "day")
@@ -32,15 +33,16 @@ def last_writes(writes: DataFrame) -> DataFrame:
 class SeriesStore(Table):
     """The last write to a point wins.
 
-    Jobs `upsert` points, and a later upsert beats an earlier one. Imported writes keep the batch_id and
-    seq of the log they came from, so they may be applied in any order, and never beat a job's point.
+    Jobs `upsert` points. One that stems from a single message has that message's seq, and the highest
+    seq wins, so a message delivered again cannot undo a correction. Otherwise the later upsert wins.
+    Imported writes rank by the batch_id and seq of their log, and never beat a job's point.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, f"{folder}/points", _SCHEMA, partition_by=("tier", "day"))
 
     def upsert(self, points: DataFrame, origin: str, tag: str | None = None) -> None:
-        """Write points (site_id, tier, path, ts, value), each at most once."""
+        """Write points (site_id, tier, path, ts, value, seq), each at most once."""
         self.append(self._as_writes(points, origin), tag)
 
     def rebuild(self, points: DataFrame, origin: str) -> None:
@@ -60,5 +62,5 @@ class SeriesStore(Table):
         return last_writes(rows).select(*rows.columns) if len(loads) > 1 else rows
 
     def _as_writes(self, points: DataFrame, origin: str) -> DataFrame:
-        stamps = {"origin": origin, "batch_id": self.next_number(), "seq": 0, "writes": 1}
+        stamps = {"origin": origin, "batch_id": self.next_number(), "writes": 1}
         return points.withColumns({"day": utc_day("ts"), **{name: F.lit(stamp) for name, stamp in stamps.items()}})

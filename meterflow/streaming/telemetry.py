@@ -74,7 +74,7 @@ class Telemetry(StoreJob):
         open_days = series.first_open_days(self._progress.sensors(), catalog)
         due = self._days.advance(series.daily_tallies(clocked, catalog), open_days, tag)
         return (
-            series.copied_points(clocked, catalog)
+            series.copied_points(readings, catalog)
             .unionByName(series.difference_points(differences, catalog))
             .unionByName(series.rejected_points(clocked, catalog))
             .unionByName(series.daily_points(due))
@@ -82,16 +82,16 @@ class Telemetry(StoreJob):
 
 
 def start_telemetry(
-    spark: SparkSession, source: str, catalog: Catalog, store: str, checkpoint: str, every: str | None = None
+    spark: SparkSession, source: str, catalog: Catalog, store: str, checkpoint: str, every: str | None = None, **options: str
 ) -> StreamingQuery:
     """Run the main job on the topics at `source`, from the earliest message or from where it last stopped."""
     job = Telemetry(spark, catalog, store, checkpoint)
-    return job.start(message_stream(spark, source, job.topics), every=every)
+    return job.start(message_stream(spark, source, job.topics, **options), every=every)
 
 
 def start_raw_archive(
-    spark: SparkSession, source: str, catalog: Catalog, store: str, checkpoint: str, every: str | None = None
+    spark: SparkSession, source: str, catalog: Catalog, store: str, checkpoint: str, every: str | None = None, **options: str
 ) -> StreamingQuery:
     """Keep only the raw tier current, on top of whatever the store already holds."""
     job = RawArchive(spark, catalog, store, checkpoint)
-    return job.start(message_stream(spark, source, job.topics), every=every)
+    return job.start(message_stream(spark, source, job.topics, **options), every=every)

@@ -6,15 +6,21 @@ import pytest
 from meterflow.operators.skew import BROADCAST_BYTES_SETTING, HOT_ROWS_SETTING
 from meterflow.session import SHARED_FOLDER_SETTING, build_session
 from tests.helpers import settings
+from tests.odd_tables import write_odd_tables
+
+TEST_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.driver.memory": "2g",
+    # Thousands of tiny jobs gain nothing from the optimizing compiler or a concurrent collector.
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m -XX:+UseParallelGC",
+    "spark.buffer.pageSize": "1m",
+    "spark.ui.showConsoleProgress": "false",
+}
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = build_session(
-        "meterflow-tests",
-        "local[*]",
-        {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g", "spark.ui.showConsoleProgress": "false"},
-    )
+    session = build_session("meterflow-tests", "local[*]", TEST_SETTINGS)
     session.sparkContext.setLogLevel("OFF")
     if not session.conf.get(SHARED_FOLDER_SETTING, None):
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))
@@ -39,3 +45,11 @@ def either_plan(request):
     """Run a test with the plans for ordinary groups and again with those for hot ones."""
     if request.param == "cluster_like":
         request.getfixturevalue("cluster_like")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory) -> str:
+    """A folder of small input tables full of odd rows."""
+    folder = tmp_path_factory.mktemp("odd")
+    write_odd_tables(folder)
+    return str(folder)

@@ -1,9 +1,11 @@
 """Building small tables and comparing results."""
 
+import io
 import math
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, date, datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -12,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from meterflow.plans import defining_sql
 from meterflow.sources import inputs
+from meterflow.sources.tables import Table
 
 
 def at(text: str) -> datetime:
@@ -41,6 +44,31 @@ def settings(spark, changes):
                 spark.conf.set(name, value)
 
 
+class Crash(Exception):
+    pass
+
+
+@contextmanager
+def crash_after_writes(chosen=lambda tag: True):
+    """Fail right after each table's first write with a chosen tag, as a job that dies between two steps would."""
+    write, crashed = Table._write, set()
+
+    def write_then_crash(table, rows, mode, tag):
+        write(table, rows, mode, tag)
+        if chosen(tag or "") and table.path not in crashed:
+            crashed.add(table.path)
+            raise Crash(table.path)
+
+    with patch.object(Table, "_write", write_then_crash):
+        yield
+
+
+def physical_plan(result) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain()
+    return text.getvalue()
+
+
 def arrow_table(schema: str, rows) -> pa.Table:
     """A table from tuples in schema order, or from dicts that may leave columns out."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
@@ -60,6 +88,25 @@ def log(topic: str, sensor: str, entries, site_id: int = 1, first_seq: int = 1)
     ]
 
 
+# Water readings on either side of each lateness boundary. The values are powers of two, so a total shows what it holds.
+WATER_AT_THE_EDGES = log(
+    "water",
+    "W1",
+    [
+        (march(1, "10:00"), 1.0),
+        (march(1, "09:00"), 2.0),
+        (march(2, "00:00"), 4.0),
+        (march(1, "23:59"), 8.0),
+        (march(4, "23:59"), 16.0),
+        (march(1, "00:01"), 32.0),
+        (march(5, "00:00"), 64.0),
+        (march(1, "23:00"), 128.0),
+        (march(1, "05:00"), 256.0),
+        (march(3, "12:00"), 512.0),
+    ],
+)
+
+
 def readings_of(spark, *logs):
     return frame(spark, inputs.READINGS, [row for rows in logs for row in rows])
 
@@ -103,9 +150,11 @@ def database(data_dir) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def assert_matches_sql(result, query, data_dir) -> None:
+def assert_matches_sql(result, query, data_dir, allow_empty: bool = True) -> None:
     """Check the names, types and rows of `result` against the SQL that defines `query`."""
-    expected = database(data_dir).sql(defining_sql(query)).to_arrow_table()
+    with database(data_dir) as connection:
+        expected = connection.sql(defining_sql(query)).to_arrow_table()
+    assert allow_empty or expected.num_rows, "the input gives this query nothing to find"
     actual = result.toArrow()
     assert _in_utc(actual).schema == _in_utc(expected).schema
     assert_same_rows(_sorted_rows(actual), _sorted_rows(expected))
