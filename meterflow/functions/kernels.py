@@ -13,7 +13,8 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # The most distances that are held in memory at once.
-_DISTANCES_AT_ONCE = 2**22
+_DISTANCES_AT_ONCE = 2**18
+_FIRST_HORIZON = 32
 
 
 def fewest_vertices(times: np.ndarray, values: np.ndarray, tolerance: float) -> np.ndarray:
@@ -21,37 +22,49 @@ def fewest_vertices(times: np.ndarray, values: np.ndarray, tolerance: float) ->
 
     This is a breadth-first search over the allowed shortcuts (Imai and Iri, 1988). Times must ascend.
     """
-    last = len(times) - 1
-    came_from = np.full(last + 1, -1)
+    size = len(times)
+    # Most shortcuts are short, so those are found for all points at once. Longer ones are followed on demand.
+    allowed, goes_on = _shortcuts(times, values, np.arange(size), _FIRST_HORIZON, tolerance)
+    starts, steps = allowed.nonzero()
+    short_ends, bounds = (starts + steps + 1).tolist(), np.searchsorted(starts, np.arange(size + 1)).tolist()
+
+    came_from = np.full(size, -1)
     came_from[0] = 0
     queue = [0]
     for start in queue:
-        if came_from[last] >= 0:
+        if came_from[-1] >= 0:
             break
-        ends = _shortcut_ends(times, values, start, tolerance)
-        ends = ends[came_from[ends] < 0]
-        came_from[ends] = start
-        queue += ends[::-1].tolist()
-
-    kept = np.zeros(last + 1, dtype=bool)
-    while not kept[last]:
-        kept[last] = True
-        last = came_from[last]
+        ends, horizon = short_ends[bounds[start] : bounds[start + 1]], _FIRST_HORIZON
+        while goes_on[start]:
+            horizon *= 8
+            (allowed,), (goes_on[start],) = _shortcuts(times, values, np.array([start]), horizon, tolerance)
+            ends = start + 1 + allowed.nonzero()[0]
+            ends = ends[came_from[ends] < 0]
+        for end in ends[::-1]:
+            if came_from[end] < 0:
+                came_from[end] = start
+                queue.append(end)
+
+    kept, point = np.zeros(size, dtype=bool), size - 1
+    while not kept[point]:
+        kept[point], point = True, came_from[point]
     return kept
 
 
-def _shortcut_ends(times: np.ndarray, values: np.ndarray, start: int, tolerance: float) -> np.ndarray:
-    """The points that a line from `start` may go to. Each point passed narrows the range of allowed slopes."""
-    horizon = 64
-    while True:
-        ahead = slice(start + 1, start + 1 + horizon)
-        run, rise = times[ahead] - times[start], values[ahead] - values[start]
-        lowest = np.maximum.accumulate((rise - tolerance) / run)
-        highest = np.minimum.accumulate((rise + tolerance) / run)
-        if len(run) < horizon or lowest[-1] > highest[-1]:
-            slope = rise / run
-            return start + 1 + ((lowest <= slope) & (slope <= highest)).nonzero()[0]
-        horizon *= 8
+def _shortcuts(
+    times: np.ndarray, values: np.ndarray, starts: np.ndarray, horizon: int, tolerance: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each start, which of the next `horizon` points a line may go to, and whether it might go farther.
+
+    Every point that a line passes narrows the range of slopes that it may have.
+    """
+    last, starts = len(times) - 1, starts[:, None]
+    ahead = starts + 1 + np.arange(min(horizon, len(times)))
+    exists, ahead = ahead <= last, np.minimum(ahead, last)
+    run, rise = np.where(exists, times[ahead] - times[starts], np.nan), values[ahead] - values[starts]
+    lowest = np.maximum.accumulate((rise - tolerance) / run, axis=1)
+    highest = np.minimum.accumulate((rise + tolerance) / run, axis=1)
+    return (lowest <= rise / run) & (rise / run <= highest), lowest[:, -1] <= highest[:, -1]
 
 
 def split_into_boxes(points: np.ndarray, owners: np.ndarray, depth: int, min_owners: int) -> list[np.ndarray]:

@@ -57,8 +57,8 @@ def decode_strictly(messages: DataFrame) -> DataFrame:
 
 def delivered_once(readings: DataFrame) -> DataFrame:
     """Drop repeated deliveries of a message. The same reading under another seq stays."""
-    # Copies agree in every column. Grouping by the name too keeps this a hash aggregation.
-    return readings.dropDuplicates([*MESSAGE, "sensor"])
+    # Copies agree in every column. Comparing the values too would turn a negative zero into zero.
+    return readings.dropDuplicates([name for name in readings.columns if name != "value"])
 
 
 def undecodable(decoded: DataFrame) -> DataFrame:

@@ -63,22 +63,27 @@ class Ordering:
         self.keys = list(keys)
         self.position = position
         self._hot = HotGroups.find(measured, keys)
-        self._cuts = self._find_cuts(measured) if self._hot else []
+        self._quantiles = self._hot_quantiles(measured) if self._hot else []
 
     @property
     def slice_keys(self) -> list[str]:
-        """The columns that identify a slice among `sliced` rows."""
+        """The columns that identify a slice among `sliced` or `colocated` rows."""
         return [*self.keys, SLICE] if self._hot else self.keys
 
     def colocated(self, rows: DataFrame) -> DataFrame:
-        """Shuffle by group if that is safe, so that an aggregation and a later fold share one shuffle."""
-        return rows if self._hot else rows.repartition(*self.keys)
+        """Shuffle by slice, so that merging repeated positions by `slice_keys` shares one shuffle with later folds.
+
+        A position that fills several quantiles cannot be sliced. Its rows stay put, to be merged before the shuffle.
+        """
+        is_safe = len(set(self._quantiles)) == len(self._quantiles)
+        return self.sliced(rows).repartition(*self.slice_keys) if is_safe else self.sliced(rows)
 
     def sliced(self, rows: DataFrame) -> DataFrame:
         """Mark each row's slice. Doing so ahead of several folds lets them share one shuffle."""
         if not self._hot or SLICE in rows.columns:
             return rows
-        bucketizer = Bucketizer(splits=[-math.inf, *self._cuts, math.inf], inputCol="_position", outputCol="_range")
+        splits = sorted({-math.inf, 0.0, *self._quantiles, math.inf})
+        bucketizer = Bucketizer(splits=splits, inputCol="_position", outputCol="_range", handleInvalid="keep")
         ranged = bucketizer.transform(rows.withColumn("_position", F.col(self.position).cast("double")))
         slice_number = F.when(self._hot.holds_row, F.col("_range").cast("int")).otherwise(0)
         return ranged.withColumn(SLICE, slice_number).drop("_position", "_range")
@@ -123,7 +128,7 @@ class Ordering:
         )
         return sliced.join(carried, self.slice_keys, "left").select(*rows.columns, *map(result, folds))
 
-    def _find_cuts(self, measured: DataFrame) -> list[float]:
+    def _hot_quantiles(self, measured: DataFrame) -> list[float]:
         """Positions that divide the hot rows evenly. Any cuts give the same results; these give balance."""
         parts = self._hot.parts
         positions = (
@@ -131,8 +136,7 @@ class Ordering:
             .sample(fraction=min(1.0, SAMPLED_ROWS_PER_SLICE * parts / self._hot.rows), seed=SEED)
             .select(F.col(self.position).cast("double").alias("position"))
         )
-        cuts = positions.approxQuantile("position", [part / parts for part in range(1, parts)], 0.1 / parts)
-        return sorted({cut for cut in cuts if math.isfinite(cut)}) or [0.0]
+        return positions.approxQuantile("position", [part / parts for part in range(1, parts)], 0.1 / parts)
 
 
 def even_cuts(rows: DataFrame, position: Column, parts: int) -> list[int]:
@@ -151,8 +155,8 @@ def value_ranks(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     `size` counts the group's rows, and `above` those with a larger value.
     """
     order = Ordering(rows, keys, value)
-    counted = order.colocated(rows.select(*keys, value)).groupBy(*keys, value).agg(F.count("*").alias("copies"))
-    ranked = order.overall(order.preceding(order.sliced(counted), below=total("copies")), size=total("copies"))
+    counted = order.colocated(rows.select(*keys, value)).groupBy(*order.slice_keys, value).agg(F.count("*").alias("copies"))
+    ranked = order.overall(order.preceding(counted, below=total("copies")), size=total("copies"))
     return ranked.select(*keys, value, "size", (F.col("size") - F.zeroifnull("below") - F.col("copies")).alias("above"))
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from meterflow.functions.times import floor_time, micros_into_day
 from meterflow.functions.values import is_finite
 from meterflow.operators.readings import with_day
+from meterflow.operators.skew import colocated
 from meterflow.sources.catalog import MEAN, SUM, Catalog
 from meterflow.sources.series_store import POINT
 
@@ -121,6 +122,7 @@ def merge_summaries(summaries: DataFrame) -> DataFrame:
 
 def align(writes: DataFrame, paths_by_column: Mapping[str, str]) -> DataFrame:
     """The given series side by side, one row per site and time at which any has a point."""
-    points = current_points(writes.where(F.col("path").isin(list(paths_by_column.values()))))
+    chosen = writes.where(F.col("path").isin(list(paths_by_column.values())))
+    points = current_points(colocated(chosen, ["site_id", "ts"]))
     columns = (F.max(F.when(F.col("path") == path, F.col("value"))).alias(name) for name, path in paths_by_column.items())
     return points.groupBy("site_id", "ts").agg(*columns)

@@ -72,8 +72,8 @@ def merge_sessions(sessions: DataFrame, gap: timedelta = SESSION_GAP) -> DataFra
     """Join the sessions of a site that overlap or lie at most `gap` apart."""
     figures = (F.max("last_ts").alias("last_ts"), F.sum("events").alias("events"), F.sum("motion").alias("motion"))
     in_time = Ordering(sessions, ["site_id"], "first_ts")
-    by_start = in_time.colocated(sessions).groupBy("site_id", "first_ts").agg(*figures)
-    reached = in_time.preceding(in_time.sliced(by_start), reached=largest("last_ts"))
+    by_start = in_time.colocated(sessions).groupBy(*in_time.slice_keys, "first_ts").agg(*figures)
+    reached = in_time.preceding(by_start, reached=largest("last_ts"))
     is_apart = F.col("reached").isNull() | (F.col("first_ts") > shifted("reached", gap))
     opening = F.when(is_apart, F.col("first_ts"))
     opened = in_time.preceding(reached, last_opening=largest(opening))

@@ -11,7 +11,7 @@ from meterflow.functions.values import is_finite
 from meterflow.operators.ordered import largest, nearest, value_at, value_ranks
 from meterflow.operators.readings import READING_COLUMNS, SENSOR, timelines, usable, with_day
 from meterflow.operators.sites import with_interval
-from meterflow.operators.skew import HotGroups, salted_join
+from meterflow.operators.skew import HotGroups, colocated, lookup
 from meterflow.session import materialize
 
 # Sensors whose values vary all the time. Water rests at zero for hours, so it is left out.
@@ -33,7 +33,7 @@ def completeness(readings: DataFrame, sites: DataFrame) -> DataFrame:
     timed = readings.where(F.col("topic").isin(*topics.PERIODIC) & F.col("sensor").isNotNull() & F.col("ts").isNotNull())
     slot = floor_div(micros_into_day("ts"), _interval())
     slots = (
-        with_day(with_interval(timed, sites))
+        colocated(with_day(with_interval(timed, sites)), [*SENSOR, "day"])
         .groupBy(*SENSOR, "day", "interval_minutes", slot.alias("slot"))
         .agg(F.count("*").alias("rows"), F.count_if(is_finite("value")).alias("finite"))
     )
@@ -58,7 +58,7 @@ def gaps(readings: DataFrame, sites: DataFrame) -> DataFrame:
 def stuck_runs(readings: DataFrame, min_readings: int = 6) -> DataFrame:
     """The stretches in which a sensor reported the same value at least `min_readings` times in a row."""
     timeline, in_time = timelines(usable(readings, VARYING))
-    paired = in_time.preceding(in_time.sliced(timeline), previous=nearest("value"))
+    paired = in_time.preceding(timeline, previous=nearest("value"))
     change = F.when(~F.col("value").eqNullSafe(F.col("previous")), F.col("ts"))
     runs = (
         in_time.preceding(paired, last_change=largest(change))
@@ -77,7 +77,7 @@ def spikes(readings: DataFrame, min_readings: int = 20) -> DataFrame:
         value_at("value", _ceil_div(19 * size, 20)).alias("usual_high"),
     )
     far_outside = F.greatest(value - high, low - value) > high - low + TOLERANCE
-    return salted_join(periodic, usual, SENSOR, "inner").where(far_outside).select(*READING_COLUMNS, low, high)
+    return lookup(periodic, materialize(usual, "usual-ranges"), SENSOR, "inner").where(far_outside).select(*READING_COLUMNS, low, high)
 
 
 def clipped_baselines(readings: DataFrame, deviations: float = 3.0, max_passes: int = 10) -> DataFrame:

@@ -48,12 +48,12 @@ def at_day_start(readings: DataFrame) -> DataFrame:
     return readings.withColumn("ts", floor_time("ts", DAY))
 
 
-def corrected(readings: DataFrame) -> DataFrame:
+def corrected(readings: DataFrame, keys: Sequence[str] = SENSOR) -> DataFrame:
     """One value per sensor and time: the last to arrive, since a resent reading may carry a correction."""
-    return readings.groupBy(*SENSOR, "ts").agg(F.max_by("value", "seq").alias("value"))
+    return readings.groupBy(*keys, "ts").agg(F.max_by("value", "seq").alias("value"))
 
 
 def timelines(readings: DataFrame) -> tuple[DataFrame, Ordering]:
     """The `corrected` readings, with the ordering that runs along each sensor in time."""
     in_time = Ordering(readings, SENSOR, "ts")
-    return corrected(in_time.colocated(readings)), in_time
+    return corrected(in_time.colocated(readings), in_time.slice_keys), in_time

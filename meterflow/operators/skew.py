@@ -83,6 +83,11 @@ class HotGroups:
         return max(2, round(4 * self.rows / self.threshold))
 
 
+def colocated(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Shuffle by `keys` once for several aggregations within them, unless a hot group needs combining first."""
+    return rows if HotGroups.find(rows, keys) else rows.repartition(*keys)
+
+
 def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Inner or left join with a table of any size that has few rows per key.
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.functions.times import utc_day
+from meterflow.operators.skew import colocated
 from meterflow.sources.tables import LOAD, Table
 
 POINT = ("site_id", "path", "ts")
@@ -51,7 +52,7 @@ class SeriesStore(Table):
 
     def import_writes(self, log: DataFrame, tag: str) -> None:
         """Apply part of a write log. Identical rows count once, so all copies of a row belong in one part."""
-        once = log.dropDuplicates([*POINT, "tier", "batch_id", "seq"])
+        once = colocated(log, POINT).dropDuplicates([*POINT, "tier", "batch_id", "seq"])
         writes = once.withColumns({"origin": F.lit(IMPORTED), "writes": F.lit(1), "day": utc_day("ts")})
         self.append(last_writes(writes), tag)
 

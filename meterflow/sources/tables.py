@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructType
 
 from meterflow.sources.filesystem import finished_folders
 
@@ -117,8 +117,8 @@ class Table:
         if tag is not None and not re.fullmatch(_TAG, tag):
             raise ValueError(f"A tag may only hold letters, digits, '-' and '_', unlike {tag!r}.")
         rows = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
-        if self.partition_by:
-            # Gathers small folders into few files and splits large ones over many tasks.
+        if any(self.schema[name].dataType == DateType() for name in self.partition_by):
+            # Every task would leave a file in every day. This gathers small days and splits large ones instead.
             rows = rows.hint("rebalance", *self.partition_by)
         (
             rows.write.format(self._format)

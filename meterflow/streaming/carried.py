@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.functions.times import utc_day
+from meterflow.operators.messages import delivered_once
 from meterflow.operators.ordered import SLICE, Ordering, largest
-from meterflow.operators.readings import LOG, MESSAGE, READING_COLUMNS, READING_SCHEMA, SENSOR
+from meterflow.operators.readings import LOG, READING_COLUMNS, READING_SCHEMA, SENSOR
 from meterflow.sources.tables import Table
 
 
@@ -52,8 +53,8 @@ def continued(rows: DataFrame, keys: Sequence[str], operator: Callable[[DataFram
     Logs arrive in order, so a seq that a group has already passed is a repeated delivery, and is dropped.
     """
     arrival = Ordering(rows, keys, "seq")
-    once = arrival.colocated(rows).dropDuplicates([*MESSAGE, "sensor", "carried"])
-    marked = arrival.overall(arrival.sliced(once), passed=largest(F.when(F.col("carried"), F.col("seq"))))
+    once = delivered_once(arrival.colocated(rows))
+    marked = arrival.overall(once, passed=largest(F.when(F.col("carried"), F.col("seq"))))
     is_new = F.col("passed").isNull() | (F.col("seq") > F.col("passed"))
     return operator(marked, arrival).where(is_new).drop("carried", "passed", SLICE)
 
