@@ -62,6 +62,10 @@ def week_start(day: Column | str) -> Column:
     return F.date_sub(day, F.weekday(day))
 
 
+def month_start(day: Column | str) -> Column:
+    return F.trunc(day, "month")
+
+
 def is_weekend(day: Column | str) -> Column:
     return F.weekday(day) >= 5
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterflow.operators.readings import usable, with_day
+from meterflow.operators.readings import SENSOR, usable
+from meterflow.operators.rollups import daily
 from meterflow.operators.series import daily_points, route, tally
 from meterflow.sources.catalog import MEAN, SUM, Catalog
 from meterflow.sources.series_store import POINT, SeriesStore
@@ -17,8 +18,8 @@ def backfill(readings: DataFrame, catalog: Catalog, store: SeriesStore) -> DataF
     Returns the store's points with their `old_value` and an `action`: inserted, replaced or kept.
     """
     before = store.read().select(*POINT, F.col("value").alias("old_value"), F.col("writes").alias("old_writes"))
-    routed = route(with_day(usable(readings)), catalog.derived_by(SUM, MEAN))
-    store.upsert(daily_points(tally(routed)), origin="backfill")
+    sums = daily(usable(readings), SENSOR, total=F.sum("value"), readings=F.count("*"))
+    store.upsert(daily_points(tally(route(sums, catalog.derived_by(SUM, MEAN)))), origin="backfill")
     action = (
         F.when(F.col("old_writes").isNull(), "inserted")
         .when(F.col("writes") > F.col("old_writes"), "replaced")

@@ -11,7 +11,8 @@ from meterflow.operators.rollups import site_days
 from meterflow.operators.sites import with_site_columns
 from meterflow.operators.sketches import sensor_sketches
 from meterflow.sources.catalog import RAW, series_path
-from meterflow.sources.tables import TEXT_OPTIONS, KeyedTable, Table
+from meterflow.sources.tables import TEXT_OPTIONS, Table
+from meterflow.sources.upserts import KeyedTable
 
 # The raw series of a standard building by category, in the order of the export's columns.
 EXPORTED_SERIES = {
@@ -34,7 +35,9 @@ def write_site_report(readings: DataFrame, sites: DataFrame, path: str) -> DataF
 
 def export_aligned_series(writes: DataFrame, path: str) -> DataFrame:
     """Write each building's raw series side by side as CSV files in folders by day, and return what they hold."""
-    columns = {name.lower(): series_path(RAW, category, name) for category, names in EXPORTED_SERIES.items() for name in names}
+    columns = {
+        name.lower(): series_path(RAW, category, name) for category, names in EXPORTED_SERIES.items() for name in names
+    }
     aligned = with_day(align(writes, columns))
     files = Table(writes.sparkSession, path, aligned.schema, ["day"], "csv", {**TEXT_OPTIONS, "header": "true"})
     files.replace(aligned)

@@ -2,20 +2,33 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from meterflow.operators.messages import (
     decode,
     decode_strictly,
     decoded_readings,
-    delivered_once,
+    strict_verdicts,
     subscribed,
     undecodable,
 )
-from meterflow.operators.readings import MESSAGE, READING_SCHEMA, with_day
-from meterflow.session import materialize
+from meterflow.operators.readings import LOG, MESSAGE, READING_SCHEMA, delivered_once, with_day
+from meterflow.session import staged
 from meterflow.sources import inputs
-from meterflow.sources.tables import TEXT_OPTIONS, KeyedTable, Table, check_adds_up
+from meterflow.sources.tables import TEXT_OPTIONS, Table, check_adds_up
+from meterflow.sources.upserts import KeyedTable
+
+logger = logging.getLogger(__name__)
+
+
+class UndecodableMessage(ValueError):
+    """The message at which a strict load stopped."""
+
+    def __init__(self, site_id: int, topic: str, seq: int, reason: str):
+        super().__init__(f"Undecodable message at site {site_id}, topic {topic}, seq {seq}: {reason}")
+        self.site_id, self.topic, self.seq, self.reason = site_id, topic, seq, reason
 
 
 def dump_topics(messages: DataFrame, path: str) -> None:
@@ -36,6 +49,14 @@ def quarantine_table(spark: SparkSession, output: str) -> KeyedTable:
     return KeyedTable(spark, f"{output}/quarantine", schema, MESSAGE, ["reason"])
 
 
+def verdicts_table(spark: SparkSession, output: str) -> Table:
+    schema = (
+        "site_id long, topic string, messages long, bad_messages long, stop_seq long, accepted long, "
+        "passed boolean, reason string"
+    )
+    return Table(spark, f"{output}/verdicts", schema)
+
+
 def quarantine(messages: DataFrame, output: str) -> DataFrame:
     """Add the subscribed messages that do not decode to the quarantine, unless it has them, and return it."""
     table = quarantine_table(messages.sparkSession, output)
@@ -44,20 +65,38 @@ def quarantine(messages: DataFrame, output: str) -> DataFrame:
 
 
 def ingest(messages: DataFrame, output: str) -> DataFrame:
-    """Split the subscribed messages into readings and quarantine, check that none is lost, and return the readings."""
+    """Split the subscribed messages into readings and quarantine, check that none is lost, and return the former."""
     spark = messages.sparkSession
     readings, rejects = readings_table(spark, output), quarantine_table(spark, output)
-    decoded = materialize(decode(subscribed(messages)), "decoded")
-    readings.replace(with_day(delivered_once(decoded_readings(decoded))))
-    rejects.replace(undecodable(decoded))
-    check_adds_up(
-        decoded.select(*MESSAGE).distinct().count(), readings=readings.read().count(), quarantined=rejects.read().count()
-    )
-    return readings.read()
+    with staged(decode(subscribed(messages)), "decoded") as decoded:
+        readings.replace(with_day(delivered_once(decoded_readings(decoded))))
+        rejects.replace(undecodable(decoded))
+        received = decoded.select(*MESSAGE).distinct().count()
+    loaded = readings.read()
+    check_adds_up(received, readings=loaded.count(), quarantined=rejects.read().count())
+    return loaded
 
 
 def ingest_strictly(messages: DataFrame, output: str) -> DataFrame:
-    """Load all subscribed messages or none: one that does not decode fails the job and leaves the table as it was."""
-    readings = readings_table(messages.sparkSession, output)
-    readings.replace(with_day(delivered_once(decode_strictly(subscribed(messages)))))
+    """Load all subscribed messages or none, and return the readings.
+
+    Every log's verdict is stored first. If one did not pass, this raises `UndecodableMessage` for the
+    message at which that log stops, and the table of readings stays as it was.
+    """
+    spark, messages = messages.sparkSession, subscribed(messages)
+    verdicts, readings = verdicts_table(spark, output), readings_table(spark, output)
+    verdicts.replace(strict_verdicts(messages))
+    if stop := verdicts.read().where("NOT passed").orderBy(*LOG).select(*LOG, "stop_seq", "reason").first():
+        raise UndecodableMessage(*stop)
+    # A live topic may have grown since it was judged, so the load checks each message again.
+    readings.replace(with_day(delivered_once(decode_strictly(messages))))
     return readings.read()
+
+
+def gate(messages: DataFrame, output: str) -> DataFrame:
+    """Try a strict load, log the error instead of failing if it stops, and return the verdict on every log."""
+    try:
+        ingest_strictly(messages, output)
+    except UndecodableMessage as stop:
+        logger.warning("Nothing was loaded. %s", stop)
+    return verdicts_table(messages.sparkSession, output).read()

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,7 +40,8 @@ def import_write_log(log: DataFrame, store: SeriesStore, loads: int = 3) -> None
 
 def misnamed_paths(catalog: Catalog) -> dict[str, str]:
     """The catalog's paths that break the naming rule, each with the path that the rule gives."""
-    return {series.path: series.conventional_path for series in catalog.series if series.path != series.conventional_path}
+    paths = {series.path: series.conventional_path for series in catalog.series}
+    return {found: expected for found, expected in paths.items() if found != expected}
 
 
 def register_series(sites: DataFrame, catalog: Catalog, path: str) -> DataFrame:
@@ -52,23 +53,28 @@ def register_series(sites: DataFrame, catalog: Catalog, path: str) -> DataFrame:
     return register.read()
 
 
-def expire_raw_points(store: SeriesStore, before: datetime, summaries_path: str, bucket: timedelta = 6 * HOUR) -> DataFrame:
+def expire_raw_points(
+    store: SeriesStore, before: datetime, summaries_path: str, bucket: timedelta = 6 * HOUR
+) -> DataFrame:
     """Replace the finite raw points older than `before` by summaries, and return all summaries so far.
 
     The summaries are written first, and the points only go once the counts show that each is accounted
-    for. Both writes are tagged with the limit, so running again with the same limit changes nothing.
+    for. Only days with such points are rewritten. Both writes are tagged with the limit, so running again
+    with the same limit changes nothing.
     """
     tag = f"before_{micros(before - EPOCH)}"
-    points = store.read()
+    points = store.read().where(F.col("day") <= before.astimezone(UTC).date())
     expired = (F.col("tier") == RAW) & (F.col("ts") < before) & is_finite("value")
     fresh = downsample(points.where(expired), bucket).withColumn("expired_before", F.lit(before))
     summaries = Table(store.spark, summaries_path, fresh.schema)
     if not store.has_load(tag):
         summaries.append(fresh, tag)
         written = summaries.read().where(F.col("expired_before") == before).agg(F.sum("points")).first()[0]
-        everything, remaining = points.agg(F.count("*"), F.count_if(~expired)).first()
-        check_adds_up(everything, summarised=written or 0, remaining=remaining)
-        store.replace(points.where(~expired), tag)
+        per_day = points.groupBy("day").agg(F.count("*").alias("points"), F.count_if(expired).alias("expired"))
+        days = per_day.withColumn("day", F.col("day").cast("string")).collect()
+        remaining = sum(day.points - day.expired for day in days)
+        check_adds_up(sum(day.points for day in days), summarised=written or 0, remaining=remaining)
+        store.remove(expired, [day.day for day in days if day.expired], tag)
     return merge_summaries(summaries.read())
 
 

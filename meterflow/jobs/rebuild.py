@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from meterflow.jobs.ingest import quarantine_table
 from meterflow.operators.messages import decode, decoded_readings, undecodable
 from meterflow.operators.series import all_points
-from meterflow.session import materialize
+from meterflow.session import staged
 from meterflow.sources.catalog import Catalog
 from meterflow.sources.feeds import message_log
 from meterflow.sources.series_store import SeriesStore
@@ -19,8 +19,8 @@ def rebuild_store(spark: SparkSession, source: str, catalog: Catalog, store: str
     Undecodable messages go to the quarantine beside the points. Readers see the old store until the new
     one is complete. Returns the new store.
     """
-    decoded = materialize(decode(message_log(spark, source, catalog.topics)), "decoded")
-    quarantine_table(spark, store).replace(undecodable(decoded))
     points = SeriesStore(spark, store)
-    points.rebuild(all_points(decoded_readings(decoded), catalog), origin="rebuild")
+    with staged(decode(message_log(spark, source, catalog.topics)), "decoded") as decoded:
+        quarantine_table(spark, store).replace(undecodable(decoded))
+        points.rebuild(all_points(decoded_readings(decoded), catalog), origin="rebuild")
     return points.read()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from meterflow.functions.times import EPOCH, micros
 from meterflow.operators.readings import SENSOR, days_in, usable, with_day
 from meterflow.session import cached
-from meterflow.sources.tables import KeyedTable
+from meterflow.sources.upserts import KeyedTable
 
 _SCHEMA = (
     "site_id long, topic string, sensor string, day date, readings long, total double, "

@@ -18,17 +18,16 @@ from meterflow import topics
 from meterflow.functions.times import HOUR, shifted, utc_day
 from meterflow.functions.values import mapped, sum_if
 from meterflow.operators.ordered import Ordering, largest, total
-from meterflow.operators.readings import LOG, usable, with_day
+from meterflow.operators.readings import LOG, SENSOR, Arrivals, usable, with_day
 from meterflow.session import materialize
 
 ON_TIME, LATE_ACCEPTED, REJECTED = "on_time", "late_accepted", "rejected"
 CANDIDATE_ALLOWANCES = (0, 1, 2, 3, 5, 7, 10, 14)
 
 
-def with_clock(readings: DataFrame, arrival: Ordering | None = None) -> DataFrame:
+def with_clock(readings: DataFrame, arrivals: Arrivals | None = None) -> DataFrame:
     """Add to usable readings their `day` and the `clock` they met on arrival, null for the first of a log."""
-    arrival = arrival or Ordering(readings, LOG, "seq")
-    return with_day(arrival.preceding(readings, clock=largest("ts")))
+    return with_day((arrivals or Arrivals(readings)).preceding(readings, clock=largest("ts")))
 
 
 def days_behind(clock: str = "clock") -> Column:
@@ -36,6 +35,12 @@ def days_behind(clock: str = "clock") -> Column:
     return F.coalesce(F.datediff(utc_day(clock), "day"), F.lit(0))
 
 
+def sums_by_lateness(clocked: DataFrame) -> DataFrame:
+    """The `total` and number of `readings` per sensor, day and `days_late`, from which any allowance can be applied."""
+    days = clocked.groupBy(*SENSOR, "day", F.greatest(days_behind(), F.lit(0)).alias("days_late"))
+    return days.agg(F.sum("value").alias("total"), F.count("*").alias("readings"))
+
+
 def topic_allowance() -> Column:
     return mapped("topic", topics.LATENESS_DAYS, 0)
 
@@ -90,13 +95,13 @@ def publications(classified: DataFrame) -> DataFrame:
 
 def allowance_tradeoff(readings: DataFrame, allowances: Sequence[int] = CANDIDATE_ALLOWANCES) -> DataFrame:
     """Per topic and allowance: how many readings it would accept late or reject, and how many days revise."""
-    counted = with_clock(usable(readings)).groupBy(*LOG, "day", F.greatest(days_behind(), F.lit(0)).alias("behind")).count()
+    counted = sums_by_lateness(with_clock(usable(readings)))
     trials = counted.withColumn("allowed_days", F.explode(F.lit(list(allowances))))
-    behind, allowed = F.col("behind"), F.col("allowed_days")
+    days_late, allowed = F.col("days_late"), F.col("allowed_days")
     per_day = trials.groupBy(*LOG, "day", "allowed_days").agg(
-        F.sum("count").alias("readings"),
-        sum_if(behind.between(1, allowed), "count").alias("late_accepted"),
-        sum_if(behind > allowed, "count").alias("rejected"),
+        F.sum("readings").alias("readings"),
+        sum_if(days_late.between(1, allowed), "readings").alias("late_accepted"),
+        sum_if(days_late > allowed, "readings").alias("rejected"),
     )
     return per_day.groupBy("topic", "allowed_days").agg(
         *(F.zeroifnull(F.sum(name)).alias(name) for name in ("readings", "late_accepted", "rejected")),

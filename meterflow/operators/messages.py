@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from meterflow import topics
 from meterflow.functions import wire
 from meterflow.functions.times import utc_day
-from meterflow.operators.ordered import Ordering, smallest
 from meterflow.operators.readings import LOG, MESSAGE, READING_COLUMNS
+from meterflow.operators.skew import lookup
+from meterflow.session import materialize
 
 
 def subscribed(messages: DataFrame, families: Sequence[str] = topics.SUBSCRIBED) -> DataFrame:
@@ -37,7 +38,8 @@ def decode(messages: DataFrame) -> DataFrame:
         .when(F.col("value").isNull(), "bad_value")
     )
     parsed = found.select(*MESSAGE, "payload", F.inline(F.array(fields)))
-    return parsed.select(*READING_COLUMNS, reason.alias("reason"), F.when(reason.isNotNull(), F.col("payload")).alias("payload"))
+    payload = F.when(reason.isNotNull(), F.col("payload"))
+    return parsed.select(*READING_COLUMNS, reason.alias("reason"), payload.alias("payload"))
 
 
 def _as_readings(sound: DataFrame) -> DataFrame:
@@ -55,28 +57,25 @@ def decode_strictly(messages: DataFrame) -> DataFrame:
     return _as_readings(decode(messages).where(F.assert_true(F.col("reason").isNull(), complaint).isNull()))
 
 
-def delivered_once(readings: DataFrame) -> DataFrame:
-    """Drop repeated deliveries of a message. The same reading under another seq stays."""
-    # Copies agree in every column. Comparing the values too would turn a negative zero into zero.
-    return readings.dropDuplicates([name for name in readings.columns if name != "value"])
-
-
 def undecodable(decoded: DataFrame) -> DataFrame:
     """Each message that did not decode, once and unchanged, with the reason."""
     return decoded.where(F.col("reason").isNotNull()).select(*MESSAGE, "payload", "reason").distinct()
 
 
 def strict_verdicts(messages: DataFrame) -> DataFrame:
-    """For each log, whether a strict consumer would get through it, and where it would stop if not."""
-    arrival = Ordering(messages, LOG, "seq")
-    judged = arrival.colocated(decode(messages).select(*MESSAGE, F.col("reason").isNotNull().alias("bad"))).distinct()
-    with_stop = arrival.overall(judged, stop_seq=smallest(F.when(F.col("bad"), F.col("seq"))))
-    return with_stop.groupBy(*LOG).agg(
-        F.count("*").alias("messages"),
-        F.count_if("bad").alias("bad_messages"),
-        F.min("stop_seq").alias("stop_seq"),
-        F.count_if(F.col("stop_seq").isNull() | (F.col("seq") < F.col("stop_seq"))).alias("accepted"),
-        (~F.bool_or("bad")).alias("passed"),
+    """For each log, whether a strict consumer would get through it, and if not, where it would stop and why."""
+    bad = decode(messages).where(F.col("reason").isNotNull()).select(*MESSAGE, "reason").distinct()
+    stops = bad.groupBy(*LOG).agg(
+        F.count("*").alias("bad_messages"), F.min("seq").alias("stop_seq"), F.min_by("reason", "seq").alias("reason")
+    )
+    passed = F.col("stop_seq").isNull()
+    counted = (
+        lookup(messages.select(*MESSAGE).distinct(), materialize(stops, "stops"), LOG)
+        .groupBy(*stops.columns)
+        .agg(F.count("*").alias("messages"), F.count_if(passed | (F.col("seq") < F.col("stop_seq"))).alias("accepted"))
+    )
+    return counted.fillna({"bad_messages": 0}).select(
+        *LOG, "messages", "bad_messages", "stop_seq", "accepted", passed.alias("passed"), "reason"
     )
 
 

@@ -17,7 +17,7 @@ from meterflow.functions.times import (
     micros_within_day,
 )
 from meterflow.operators.ordered import Ordering, nearest, total
-from meterflow.operators.readings import SENSOR, corrected, timelines, usable, with_day
+from meterflow.operators.readings import SENSOR, Arrivals, corrected, timelines, usable, with_day
 
 
 def meter_readings(readings: DataFrame) -> DataFrame:
@@ -25,13 +25,13 @@ def meter_readings(readings: DataFrame) -> DataFrame:
     return usable(readings, topics.METERS)
 
 
-def with_difference(readings: DataFrame, arrival: Ordering | None = None) -> DataFrame:
+def with_difference(readings: DataFrame, arrivals: Arrivals | None = None) -> DataFrame:
     """Add `diff`: the value minus that of the sensor's previous arrival.
 
     The first reading gives its own value. A reset or a reading out of order gives a negative
     difference, which stays, so a meter's differences always add up to its last value.
     """
-    paired = (arrival or Ordering(readings, SENSOR, "seq")).preceding(readings, previous=nearest("value"))
+    paired = (arrivals or Arrivals(readings, SENSOR)).preceding(readings, previous=nearest("value"))
     return paired.withColumn("diff", F.col("value") - F.zeroifnull("previous")).drop("previous")
 
 

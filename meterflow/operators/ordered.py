@@ -8,18 +8,20 @@ row per slice supplies what the other slices contribute.
 
 from __future__ import annotations
 
+import copy
 import math
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from meterflow.operators.skew import SEED, HotGroups
+from meterflow.operators.skew import HotGroups, sampled
+from meterflow.session import cached
 
 SLICE = "_slice"
-SAMPLED_ROWS_PER_SLICE = 50
 
 
 @dataclass(frozen=True)
@@ -33,6 +35,11 @@ class Fold:
     aggregate: Callable[[Column | str], Column]
     combine: Callable[[Column, Column], Column]
     depends_on_order: bool = False
+    spans_group: bool = False
+
+    def over(self, window: WindowSpec, value: Column | str) -> Column:
+        last_row = Window.unboundedFollowing if self.spans_group else -1
+        return self.aggregate(value).over(window.rowsBetween(Window.unboundedPreceding, last_row))
 
 
 def largest(value: Column | str) -> Fold:
@@ -49,94 +56,99 @@ def total(value: Column | str) -> Fold:
 
 def nearest(value: Column | str) -> Fold:
     """The closest value that is not null: the previous one looking back, the next one looking ahead."""
-    return Fold(value, lambda column: F.last(column, ignorenulls=True), lambda far, near: F.coalesce(near, far), True)
+    return Fold(
+        value,
+        lambda column: F.last(column, ignorenulls=True),
+        lambda far, near: F.coalesce(near, far),
+        depends_on_order=True,
+    )
+
+
+def overall(fold: Fold) -> Fold:
+    """The same aggregate over all rows of the group. What the slices carry in then includes the row's own."""
+    return replace(fold, combine=F.coalesce, spans_group=True)
 
 
 class Ordering:
     """The groups of `keys`, each ordered by the number or timestamp in column `position`.
 
-    Group sizes are measured once, on `measured`. The methods then accept those rows or any derived
-    from them, provided that keys are not null and no position occurs twice in a group.
+    Group sizes are measured once, in one scan of `measured`. The methods then accept those rows or any
+    derived from them, provided that keys are not null. Rows at the same position come in any order.
     """
 
     def __init__(self, measured: DataFrame, keys: Sequence[str], position: str):
         self.keys = list(keys)
         self.position = position
-        self._hot = HotGroups.find(measured, keys)
-        self._quantiles = self._hot_quantiles(measured) if self._hot else []
+        with cached(sampled(measured).select(*keys, F.col(position).cast("double"))) as sample:
+            self._hot = HotGroups.in_sample(sample, keys)
+            self._cuts = self._even_cuts(sample) if self._hot else []
+
+    def refined(self, key: str) -> Self:
+        """The ordering of the smaller groups that one more key gives, without measuring again."""
+        finer = copy.copy(self)
+        finer.keys = [*self.keys, key]
+        return finer
 
     @property
     def slice_keys(self) -> list[str]:
         """The columns that identify a slice among `sliced` or `colocated` rows."""
         return [*self.keys, SLICE] if self._hot else self.keys
 
-    def colocated(self, rows: DataFrame) -> DataFrame:
-        """Shuffle by slice, so that merging repeated positions by `slice_keys` shares one shuffle with later folds.
+    @property
+    def has_hot_position(self) -> bool:
+        """Whether one position fills more than a slice. It cannot be cut, so its rows need merging before a shuffle."""
+        return len(set(self._cuts)) < len(self._cuts)
 
-        A position that fills several quantiles cannot be sliced. Its rows stay put, to be merged before the shuffle.
-        """
-        is_safe = len(set(self._quantiles)) == len(self._quantiles)
-        return self.sliced(rows).repartition(*self.slice_keys) if is_safe else self.sliced(rows)
+    def colocated(self, rows: DataFrame) -> DataFrame:
+        """Shuffle by slice, so that merging repeated positions by `slice_keys` shares one shuffle with later folds."""
+        return self.sliced(rows) if self.has_hot_position else self.sliced(rows).repartition(*self.slice_keys)
 
     def sliced(self, rows: DataFrame) -> DataFrame:
         """Mark each row's slice. Doing so ahead of several folds lets them share one shuffle."""
         if not self._hot or SLICE in rows.columns:
             return rows
-        splits = sorted({-math.inf, 0.0, *self._quantiles, math.inf})
+        splits = sorted({-math.inf, 0.0, *self._cuts, math.inf})
         bucketizer = Bucketizer(splits=splits, inputCol="_position", outputCol="_range", handleInvalid="keep")
         ranged = bucketizer.transform(rows.withColumn("_position", F.col(self.position).cast("double")))
         slice_number = F.when(self._hot.holds_row, F.col("_range").cast("int")).otherwise(0)
-        return ranged.withColumn(SLICE, slice_number).drop("_position", "_range")
+        return ranged.select(*rows.columns, slice_number.alias(SLICE))
 
     def preceding(self, rows: DataFrame, **folds: Fold) -> DataFrame:
         """Add each fold over the earlier rows of the group; null on the first row."""
-        return self._fold(rows, folds)
+        return self._fold(rows, folds, F.asc, F.max_by)
 
     def following(self, rows: DataFrame, **folds: Fold) -> DataFrame:
         """Add each fold over the later rows of the group; null on the last row."""
-        return self._fold(rows, folds, backwards=True)
+        return self._fold(rows, folds, F.desc, F.min_by)
 
-    def overall(self, rows: DataFrame, **folds: Fold) -> DataFrame:
-        """Add each fold over all rows of the group."""
-        return self._fold(rows, folds, whole=True)
-
-    def _fold(self, rows: DataFrame, folds: dict[str, Fold], backwards: bool = False, whole: bool = False) -> DataFrame:
-        direction, at_last_position = (F.desc, F.min_by) if backwards else (F.asc, F.max_by)
-        bounds = (Window.unboundedPreceding, Window.unboundedFollowing if whole else -1)
-        within_slice = Window.partitionBy(*self.slice_keys).orderBy(direction(self.position)).rowsBetween(*bounds)
-        across_slices = Window.partitionBy(*self.keys).orderBy(direction(SLICE)).rowsBetween(*bounds)
-
-        local = {name: fold.aggregate(fold.value).over(within_slice) for name, fold in folds.items()}
+    def _fold(self, rows: DataFrame, folds: dict[str, Fold], direction: Callable, at_end: Callable) -> DataFrame:
+        sliced = self.sliced(rows)
+        within_slice = Window.partitionBy(*self.slice_keys).orderBy(direction(self.position))
+        local = sliced.withColumns({name: fold.over(within_slice, fold.value) for name, fold in folds.items()})
         if not self._hot:
-            return rows.withColumns(local)
+            return local
 
         def summary(fold: Fold) -> Column:
             if fold.depends_on_order:
-                return at_last_position(fold.value, F.when(F.isnotnull(fold.value), F.col(self.position)))
+                return at_end(fold.value, F.when(F.isnotnull(fold.value), F.col(self.position)))
             return fold.aggregate(fold.value)
 
-        def result(name: str) -> Column:
-            # Over the whole group, what is carried in already includes the row's own slice.
-            return (F.coalesce if whole else folds[name].combine)(F.col(f"_{name}"), local[name]).alias(name)
-
-        sliced = self.sliced(rows)
+        across_slices = Window.partitionBy(*self.keys).orderBy(direction(SLICE))
         carried = (
             sliced.where(self._hot.holds_row)
             .groupBy(*self.slice_keys)
             .agg(*(summary(fold).alias(f"_{name}") for name, fold in folds.items()))
-            .withColumns({f"_{name}": fold.aggregate(f"_{name}").over(across_slices) for name, fold in folds.items()})
+            .withColumns({f"_{name}": fold.over(across_slices, f"_{name}") for name, fold in folds.items()})
         )
-        return sliced.join(carried, self.slice_keys, "left").select(*rows.columns, *map(result, folds))
+        # The window has left the rows partitioned and sorted by slice, so the join moves none of them.
+        results = (fold.combine(F.col(f"_{name}"), F.col(name)).alias(name) for name, fold in folds.items())
+        return local.join(carried, self.slice_keys, "left").select(*rows.columns, *results)
 
-    def _hot_quantiles(self, measured: DataFrame) -> list[float]:
+    def _even_cuts(self, sample: DataFrame) -> list[float]:
         """Positions that divide the hot rows evenly. Any cuts give the same results; these give balance."""
         parts = self._hot.parts
-        positions = (
-            measured.where(self._hot.holds_row)
-            .sample(fraction=min(1.0, SAMPLED_ROWS_PER_SLICE * parts / self._hot.rows), seed=SEED)
-            .select(F.col(self.position).cast("double").alias("position"))
-        )
-        return positions.approxQuantile("position", [part / parts for part in range(1, parts)], 0.1 / parts)
+        shares = [part / parts for part in range(1, parts)]
+        return sample.where(self._hot.holds_row).approxQuantile(self.position, shares, 0.1 / parts)
 
 
 def even_cuts(rows: DataFrame, position: Column, parts: int) -> list[int]:
@@ -155,9 +167,9 @@ def value_ranks(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     `size` counts the group's rows, and `above` those with a larger value.
     """
     order = Ordering(rows, keys, value)
-    counted = order.colocated(rows.select(*keys, value)).groupBy(*order.slice_keys, value).agg(F.count("*").alias("copies"))
-    ranked = order.overall(order.preceding(counted, below=total("copies")), size=total("copies"))
-    return ranked.select(*keys, value, "size", (F.col("size") - F.zeroifnull("below") - F.col("copies")).alias("above"))
+    counted = order.colocated(rows.select(*keys, value)).groupBy(*order.slice_keys, value).count()
+    ranked = order.following(counted, above=total("count"), size=overall(total("count")))
+    return ranked.select(*keys, value, "size", F.zeroifnull("above").alias("above"))
 
 
 def value_at(value: str, position: Column) -> Column:

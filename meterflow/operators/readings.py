@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from meterflow.functions.times import DAY, floor_time, utc_day
 from meterflow.functions.values import is_finite
-from meterflow.operators.ordered import Ordering
+from meterflow.operators.ordered import Fold, Ordering, largest
 
 # What identifies one site's log of one topic, one message in that log, and one sensor.
 LOG = ("site_id", "topic")
@@ -48,6 +48,28 @@ def at_day_start(readings: DataFrame) -> DataFrame:
     return readings.withColumn("ts", floor_time("ts", DAY))
 
 
+def delivered_once(readings: DataFrame) -> DataFrame:
+    """Drop repeated deliveries of a message. The same reading under another seq stays."""
+    # Copies agree in every column. Comparing the values too would turn a negative zero into zero.
+    return readings.dropDuplicates([name for name in readings.columns if name != "value"])
+
+
+class Arrivals(Ordering):
+    """Each log's or sensor's readings in order of arrival.
+
+    Repeated deliveries of a message lie side by side in that order, so `preceding` drops them in passing.
+    Its folds must be ones that a repeated row cannot change, such as `largest` and `nearest`.
+    """
+
+    def __init__(self, readings: DataFrame, keys: Sequence[str] = LOG):
+        super().__init__(readings, keys, "seq")
+
+    def preceding(self, rows: DataFrame, **folds: Fold) -> DataFrame:
+        sliceable = delivered_once(rows) if self.has_hot_position else rows
+        marked = super().preceding(sliceable, previous_seq=largest("seq"), **folds)
+        return marked.where("previous_seq IS DISTINCT FROM seq").drop("previous_seq")
+
+
 def corrected(readings: DataFrame, keys: Sequence[str] = SENSOR) -> DataFrame:
     """One value per sensor and time: the last to arrive, since a resent reading may carry a correction."""
     return readings.groupBy(*keys, "ts").agg(F.max_by("value", "seq").alias("value"))

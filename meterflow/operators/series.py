@@ -10,11 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.functions.times import day_start, utc_day
-from meterflow.operators.lateness import days_behind, with_clock
-from meterflow.operators.messages import delivered_once
+from meterflow.operators.lateness import days_behind, sums_by_lateness, with_clock
 from meterflow.operators.meters import with_difference
-from meterflow.operators.ordered import Ordering
-from meterflow.operators.readings import LOG, SENSOR, at_day_start
+from meterflow.operators.readings import LOG, Arrivals, at_day_start
 from meterflow.sources.catalog import BALANCE, COPY, DIFF, LATE, MEAN, SUM, Catalog
 
 POINT_COLUMNS = ("site_id", "tier", "path", "ts", "value")
@@ -34,7 +32,8 @@ def route(readings: DataFrame, catalog: Catalog) -> DataFrame:
 
 
 def _last_to_arrive(routed: DataFrame, value: str = "value") -> DataFrame:
-    return routed.groupBy("site_id", "tier", "path", "ts").agg(F.max_by(value, "seq").alias("value"), F.max("seq").alias("seq"))
+    points = routed.groupBy("site_id", "tier", "path", "ts")
+    return points.agg(F.max_by(value, "seq").alias("value"), F.max("seq").alias("seq"))
 
 
 def copied_points(readings: DataFrame, catalog: Catalog) -> DataFrame:
@@ -58,22 +57,22 @@ def revisable_days() -> Column:
     return F.when(F.col("derivation") == BALANCE, 0).otherwise(F.col("lateness_days"))
 
 
-def tally(routed: DataFrame) -> DataFrame:
-    """The signed `total` and the number of `readings` per series and day. Tallies can be added up."""
-    return routed.groupBy(*TALLY_KEYS, "day").agg(
-        F.sum(F.col("sign") * F.col("value")).alias("total"), F.count("*").alias("readings")
-    )
+def contributions(sums: DataFrame, catalog: Catalog) -> DataFrame:
+    """What each of the `sums_by_lateness` adds to the daily sums, means and balances for which it came in time."""
+    counted = route(sums, catalog.derived_by(*DAILY)).where(F.col("days_late") <= revisable_days())
+    return counted.select(*TALLY_KEYS, "day", (F.col("sign") * F.col("total")).alias("total"), "readings")
 
 
-def daily_tallies(clocked: DataFrame, catalog: Catalog) -> DataFrame:
-    """The tallies behind the daily sums, means and balances, over the readings that came in time for them."""
-    return tally(route(clocked, catalog.derived_by(*DAILY)).where(days_behind() <= revisable_days()))
+def tally(parts: DataFrame) -> DataFrame:
+    """Add up `contributions` to one signed `total` and number of `readings` per series and day."""
+    return parts.groupBy(*TALLY_KEYS, "day").agg(F.sum("total").alias("total"), F.sum("readings").alias("readings"))
 
 
 def daily_points(tallies: DataFrame) -> DataFrame:
     """Each tally's figure at the start of its day. It stems from no single message, so its seq is null."""
     value = F.when(F.col("derivation") == MEAN, F.col("total") / F.col("readings")).otherwise(F.col("total"))
-    return tallies.withColumns({"ts": day_start("day"), "value": value}).select(*POINT_COLUMNS, F.lit(None).alias("seq"))
+    points = tallies.withColumns({"ts": day_start("day"), "value": value, "seq": F.lit(None)})
+    return points.select(*POINT_COLUMNS, "seq")
 
 
 def first_open_days(readings: DataFrame, catalog: Catalog) -> DataFrame:
@@ -89,12 +88,11 @@ def all_points(readings: DataFrame, catalog: Catalog, closed_only: bool = False)
 
     With `closed_only`, daily figures wait until all their topics have passed the day, as on a stream.
     """
-    metered = feeding(readings, catalog.derived_by(DIFF))
-    by_meter, by_log = Ordering(metered, SENSOR, "seq"), Ordering(readings, LOG, "seq")
-    differences = with_difference(delivered_once(by_meter.colocated(metered)), by_meter)
-    clocked = with_clock(delivered_once(by_log.colocated(readings)), by_log)
+    arrivals = Arrivals(readings)
+    clocked = with_clock(readings, arrivals)
+    differences = with_difference(feeding(readings, catalog.derived_by(DIFF)), arrivals.refined("sensor"))
 
-    tallies = daily_tallies(clocked, catalog)
+    tallies = tally(contributions(sums_by_lateness(clocked), catalog))
     if closed_only:
         tallies = tallies.join(first_open_days(readings, catalog), ["site_id", "path"]).where("day < open_day")
     return (

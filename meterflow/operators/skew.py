@@ -32,9 +32,26 @@ def task_count(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
+def _least_hot_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(HOT_ROWS_SETTING, None) or MIN_HOT_ROWS)
+
+
+def _sampled_fraction(spark: SparkSession) -> float:
+    return min(1.0, SAMPLED_ROWS_PER_HOT_GROUP / _least_hot_rows(spark))
+
+
+def sampled(rows: DataFrame) -> DataFrame:
+    """The sample from which group sizes are estimated."""
+    return rows.sample(fraction=_sampled_fraction(rows.sparkSession), seed=SEED)
+
+
 @dataclass(frozen=True)
 class HotGroups:
-    """The groups too large for one task, known by the hash of their key. False if there are none."""
+    """The groups too large for one task, known by the hash of their key. False if there are none.
+
+    A group is hot if it exceeds both `MIN_HOT_ROWS` and half an average task, or else the number of rows
+    in the setting ``spark.meterflow.hotGroupRows``.
+    """
 
     keys: tuple[str, ...]
     hashes: tuple[int, ...]
@@ -43,27 +60,26 @@ class HotGroups:
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> HotGroups:
-        """Estimate group sizes in one scan of the key columns.
-
-        A group is hot if it exceeds both `MIN_HOT_ROWS` and half an average task, or else the number
-        of rows in the setting ``spark.meterflow.hotGroupRows``.
-        """
-        configured = rows.sparkSession.conf.get(HOT_ROWS_SETTING, None)
-        threshold = int(configured or MIN_HOT_ROWS)
-        fraction = min(1.0, SAMPLED_ROWS_PER_HOT_GROUP / threshold)
+        """Estimate group sizes in one scan of the key columns."""
+        return cls.in_sample(sampled(rows), keys)
+
+    @classmethod
+    def in_sample(cls, sample: DataFrame, keys: Sequence[str]) -> HotGroups:
+        """The same from rows that are already `sampled`."""
+        spark = sample.sparkSession
+        threshold = _least_hot_rows(spark)
         largest = (
-            rows.sample(fraction=fraction, seed=SEED)
-            .select(F.xxhash64(*keys).alias("group"))
+            sample.select(F.xxhash64(*keys).alias("group"))
             .rollup("group")
-            .agg((F.count("*") / fraction).alias("size"))
+            .agg((F.count("*") / _sampled_fraction(spark)).alias("size"))
             .where(F.col("size") > threshold)
             .orderBy(F.desc("size"))
             .limit(MAX_HOT_GROUPS + 1)
         )
         sizes = dict(largest.collect())
         grand_total = sizes.pop(None, 0)
-        if not configured:
-            threshold = max(threshold, grand_total / task_count(rows.sparkSession) / 2)
+        if not spark.conf.get(HOT_ROWS_SETTING, None):
+            threshold = max(threshold, grand_total / task_count(spark) / 2)
         hot = {group: size for group, size in sizes.items() if size > threshold}
         return cls(tuple(keys), tuple(hot), sum(hot.values()), threshold)
 
@@ -105,12 +121,16 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join with a stored table: broadcast if its measured size allows, otherwise as a `salted_join`."""
-    limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    if size_in_bytes(table) <= limit:
+    if size_in_bytes(table) <= broadcast_limit(rows.sparkSession):
         return rows.join(F.broadcast(table), list(keys), how)
     return salted_join(rows, table, keys, how)
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that the library asks Spark to broadcast."""
+    return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
 def size_in_bytes(table: DataFrame) -> int:
     """About how much memory the rows take, measured in one scan."""
     row_bytes = sum((_field_bytes(field) for field in table.schema), F.lit(16).cast("long"))

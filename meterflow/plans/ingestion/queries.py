@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterflow.jobs import ingest, publish
 from meterflow.operators import messages
+from meterflow.operators.readings import delivered_once
 from meterflow.session import work_folder
 from meterflow.sources import feeds, inputs
 
@@ -17,7 +18,7 @@ def scan_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reading in each distinct subscribed message that decodes, straight from the log."""
-    return messages.delivered_once(messages.decoded_readings(messages.decode(scan_topics(spark, data_dir))))
+    return delivered_once(messages.decoded_readings(messages.decode(scan_topics(spark, data_dir))))
 
 
 def publish_readings_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,8 +34,8 @@ def ingest_message_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def strict_ingest_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say for each log whether a strict load (`ingest.ingest_strictly`) would pass, and where it would stop."""
-    return messages.strict_verdicts(scan_topics(spark, data_dir))
+    """Try an all-or-nothing load, and say for each log whether it passed or where it stopped."""
+    return ingest.gate(inputs.messages(spark, data_dir), work_folder(spark, "strict-ingest")).drop("reason")
 
 
 def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:

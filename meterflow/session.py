@@ -9,6 +9,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meterflow.sources.filesystem import OwnFolder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # No result depends on these settings; they only help speed and the display of times.
@@ -60,6 +62,18 @@ def materialize(rows: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def staged(rows: DataFrame, name: str) -> Iterator[DataFrame]:
+    """Like `materialize`, for a job that is done with the table at the end of the block, where it is removed."""
+    spark = rows.sparkSession
+    folder = OwnFolder(spark, f"{shared_folder(spark)}/meterflow", f"{name}-")
+    try:
+        rows.write.mode("append").parquet(folder.location)
+        yield spark.read.schema(rows.schema).parquet(folder.location)
+    finally:
+        folder.remove()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` while several writes use them. The lineage stays, so lost blocks are computed again."""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -10,10 +12,12 @@ def _open(spark: SparkSession, location: str):
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
-def finished_folders(spark: SparkSession, parent: str) -> list[str]:
-    """The names of the folders in `parent` that a Spark write has marked as complete, in sorted order."""
-    filesystem, markers = _open(spark, f"{parent}/*/_SUCCESS")
-    return sorted(status.getPath().getParent().getName() for status in filesystem.globStatus(markers) or [])
+def matching(spark: SparkSession, parent: str, pattern: str) -> list[str]:
+    """The paths below `parent` that fit a glob pattern, relative to it and in sorted order."""
+    filesystem, glob = _open(spark, f"{parent}/{pattern}")
+    levels = pattern.count("/") + 1
+    found = (status.getPath().toString() for status in filesystem.globStatus(glob) or [])
+    return sorted("/".join(path.split("/")[-levels:]) for path in found)
 
 
 def make_folder(spark: SparkSession, location: str) -> None:
@@ -30,3 +34,17 @@ def move(spark: SparkSession, source: str, target: str) -> None:
     filesystem, path = _open(spark, source)
     if not filesystem.rename(path, _open(spark, target)[1]):
         raise OSError(f"Could not move {source} to {target}.")
+
+
+class OwnFolder:
+    """A new folder that this run creates. It is the only kind of path that the library ever removes."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self.location = f"{parent}/{prefix}{uuid.uuid4().hex[:12]}"
+        self._filesystem, self._path = _open(spark, self.location)
+        if self._filesystem.exists(self._path):
+            raise FileExistsError(self.location)
+        self._filesystem.mkdirs(self._path)
+
+    def remove(self) -> None:
+        self._filesystem.delete(self._path, True)

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.functions.times import utc_day
 from meterflow.operators.skew import colocated
-from meterflow.sources.tables import LOAD, Table
+from meterflow.sources.upserts import MergedTable
 
 POINT = ("site_id", "path", "ts")
 # The `origin` of points taken over from the write log of an earlier store.
@@ -31,7 +33,7 @@ def last_writes(writes: DataFrame) -> DataFrame:
     )
 
 
-class SeriesStore(Table):
+class SeriesStore(MergedTable):
     """The last write to a point wins.
 
     Jobs `upsert` points. One that stems from a single message has that message's seq, and the highest
@@ -56,11 +58,14 @@ class SeriesStore(Table):
         writes = once.withColumns({"origin": F.lit(IMPORTED), "writes": F.lit(1), "day": utc_day("ts")})
         self.append(last_writes(writes), tag)
 
-    def read(self, before: str | None = None) -> DataFrame:
-        """One row per point. Filters on site, path, ts and day reach the files."""
-        loads = self._live_loads(before)
-        rows = self._scan(loads).drop(LOAD)
-        return last_writes(rows).select(*rows.columns) if len(loads) > 1 else rows
+    def remove(self, unwanted: Column, days: Iterable[str], tag: str) -> None:
+        """Drop the points of these days (yyyy-MM-dd) that meet a condition. Other days' files stay as they are."""
+        parts = self._live_parts()
+        self._rewrite([parts[f"day={day}"] for day in days], ~unwanted.eqNullSafe(True), tag)
+
+    def _merge(self, versions: DataFrame) -> DataFrame:
+        # A load holds a point once, so none is hot, and combining before the shuffle would only add a sort.
+        return last_writes(versions.repartition(*POINT))
 
     def _as_writes(self, points: DataFrame, origin: str) -> DataFrame:
         stamps = {"origin": origin, "batch_id": self.next_number(), "writes": 1}

@@ -1,39 +1,39 @@
 """Output tables that are safe to retry, on plain files.
 
 Every write is an ordinary Spark write into a new subfolder, a *load*, which counts once Spark has
-left its ``_SUCCESS`` marker there. Nothing is overwritten or deleted, so readers never see half a
-write, and a failed run leaves the table as it was. A load may carry a tag, such as the id of a
-micro-batch; writing the same tag again does nothing. A table has one writer at a time.
+left its ``_SUCCESS`` marker there. Nothing is overwritten, so readers never see half a write, and a
+failed run leaves the table as it was. A load may carry a tag, such as the id of a micro-batch; writing
+the same tag again does nothing. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import re
-import uuid
-from collections.abc import Mapping, Sequence
+from collections import deque
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
-from meterflow.sources.filesystem import finished_folders
+from meterflow.sources.filesystem import OwnFolder, make_folder, matching
 
 LOAD = "load"
-DELETED = "is_deleted"
+# A load adds to the table, takes its place, or takes the place of the partitions that it holds.
+APPEND, REPLACE, REWRITE = "append", "replace", "rewrite"
 # For JSON and CSV: keep microseconds, write times in UTC, and refuse lines that do not fit the schema.
 TEXT_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC", "mode": "FAILFAST"}
 
 _TAG = r"[A-Za-z0-9_-]+"
-_FOLDER = re.compile(rf"{LOAD}=(?P<number>\d+)\.(?P<mode>append|replace)\.(?P<tag>{_TAG})\.\w+")
+_MARKER = re.compile(rf"(?P<folder>{LOAD}=(?P<number>\d+)\.(?P<mode>[a-z]+)\.(?:(?P<tag>{_TAG})\.)?\w+)/_SUCCESS")
 
 
 @dataclass(frozen=True)
 class Load:
     folder: str
     number: int
-    replaces: bool
-    tag: str
+    mode: str
+    tag: str | None
 
 
 class Table:
@@ -57,113 +57,112 @@ class Table:
 
     def loads(self) -> list[Load]:
         """All complete loads, oldest first."""
-        matches = filter(None, map(_FOLDER.fullmatch, finished_folders(self.spark, self.path)))
-        return [Load(match[0], int(match["number"]), match["mode"] == "replace", match["tag"]) for match in matches]
+        markers = filter(None, map(_MARKER.fullmatch, matching(self.spark, self.path, "*/_SUCCESS")))
+        return [Load(marker["folder"], int(marker["number"]), marker["mode"], marker["tag"]) for marker in markers]
 
     def has_load(self, tag: str | None) -> bool:
         return tag is not None and any(load.tag == tag for load in self.loads())
 
     def highest_tag(self, prefix: str) -> int | None:
         """The largest number among the tags made of `prefix` and a number. Jobs record their progress this way."""
-        return max((int(load.tag[len(prefix) :]) for load in self.loads() if load.tag.startswith(prefix)), default=None)
+        tags = (load.tag for load in self.loads() if load.tag and load.tag.startswith(prefix))
+        return max((int(tag.removeprefix(prefix)) for tag in tags), default=None)
 
     def next_number(self) -> int:
         return max((load.number for load in self.loads()), default=0) + 1
 
     def read(self, before: str | None = None) -> DataFrame:
         """The current rows, or the rows as they stood before the load tagged `before`."""
-        return self._scan(self._live_loads(before)).drop(LOAD)
+        return self._scan(self._live_folders(before)).drop(LOAD)
 
     def append(self, rows: DataFrame, tag: str | None = None) -> None:
         if not self.has_load(tag):
-            self._write(rows, "append", tag)
+            self._write(rows, APPEND, tag)
 
     def replace(self, rows: DataFrame, tag: str | None = None) -> None:
         """Make `rows` the whole table. They may be computed from the table itself."""
         if not self.has_load(tag):
-            self._write(rows, "replace", tag)
+            self._write(rows, REPLACE, tag)
 
     def append_missing(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Append the rows whose key the table does not hold yet."""
         self.append(rows.join(self.read(), list(key), "left_anti") if self.loads() else rows)
 
-    def compact(self) -> None:
-        """Rewrite the current rows as one load. It repeats the newest tag, so that record outlives housekeeping."""
-        loads = self._live_loads()
-        if len(loads) > 1:
-            self._write(self.read(), "replace", loads[-1].tag)
-
     def obsolete_folders(self) -> list[str]:
-        """The loads that neither a reader nor a retry of the newest load needs, for housekeeping to expire."""
-        loads = self.loads()
-        needed = _since_last_replacement(loads[:-1]) + loads[-1:]
-        return [f"{self.path}/{load.folder}" for load in loads if load not in needed]
+        """The folders that neither a reader nor a retry needs, for housekeeping to expire.
 
-    def _live_loads(self, before: str | None = None) -> list[Load]:
+        Of the tags that differ only after their last '_', the newest stays, as the record of a job's progress.
+        """
         loads = self.loads()
-        tags = [load.tag for load in loads]
-        return _since_last_replacement(loads[: tags.index(before)] if before in tags else loads)
+        records = {load.tag.rpartition("_")[0]: load for load in loads if load.tag}
+        kept = {load.folder for load in (*records.values(), *loads[-1:])} | set(map(load_of, self._needed_folders()))
+        return [f"{self.path}/{load.folder}" for load in loads if load.folder not in kept]
 
-    def _scan(self, loads: list[Load]) -> DataFrame:
-        """The rows of these loads, with a `LOAD` column that sorts in the order they were written."""
+    def _needed_folders(self) -> set[str]:
+        newest_tag = next((load.tag for load in reversed(self.loads()) if load.tag), None)
+        return {*self._live_folders(), *self._live_folders(before=newest_tag)}
+
+    def _live_loads(self, before: str | None = None) -> list[Load]:
+        live: list[Load] = []
+        for load in self.loads():
+            if before is not None and load.tag == before:
+                break
+            if load.mode == REPLACE:
+                live.clear()
+            live.append(load)
+        return live
+
+    def _live_folders(self, before: str | None = None) -> list[str]:
+        return [load.folder for load in self._live_loads(before)]
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        """The rows in these folders, with the name of their load in column `LOAD`."""
         schema = StructType(list(self.schema)).add(LOAD, "string")
-        if not loads:
-            return self.spark.range(0).limit(0).select(*(F.lit(None).cast(c.dataType).alias(c.name) for c in schema))
+        if not folders:
+            nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema)
+            return self.spark.range(0).limit(0).selectExpr(*nulls)
         reader = self.spark.read.format(self._format).schema(schema).options(basePath=self.path, **self._options)
-        return reader.load([f"{self.path}/{load.folder}" for load in loads]).select(*schema.names)
+        return reader.load([f"{self.path}/{folder}" for folder in folders]).select(*schema.names)
 
-    def _write(self, rows: DataFrame, mode: str, tag: str | None) -> None:
-        attempt = uuid.uuid4().hex[:12]
+    def _write(self, rows: DataFrame, mode: str, tag: str | None, partitions: Iterable[str] = ()) -> OwnFolder:
+        """Write one load. The folders in `partitions` are part of it even if no row falls into them."""
         if tag is not None and not re.fullmatch(_TAG, tag):
             raise ValueError(f"A tag may only hold letters, digits, '-' and '_', unlike {tag!r}.")
-        rows = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
+        rows = rows.selectExpr(*(f"CAST(`{field.name}` AS {field.dataType.simpleString()})" for field in self.schema))
         if any(self.schema[name].dataType == DateType() for name in self.partition_by):
             # Every task would leave a file in every day. This gathers small days and splits large ones instead.
             rows = rows.hint("rebalance", *self.partition_by)
-        (
-            rows.write.format(self._format)
-            .options(**self._options)
-            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            .partitionBy(*self.partition_by)
-            .save(f"{self.path}/{LOAD}={self.next_number():010d}.{mode}.{tag or attempt}.{attempt}")
-        )
 
+        name = ".".join(filter(None, (f"{LOAD}={self.next_number():010d}", mode, tag)))
+        folder = OwnFolder(self.spark, self.path, f"{name}.")
+        for partition in partitions:
+            make_folder(self.spark, f"{folder.location}/{partition}")
+        options = {**self._options, "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+        rows.write.save(folder.location, self._format, mode="append", partitionBy=self.partition_by, **options)
+        return folder
 
-class KeyedTable(Table):
-    """A table with one row per key. Loads hold only what changed; reading keeps each key's newest row.
 
-    Partition columns must follow from the key. Filters on them, or on the key, still reach the files.
-    """
+class Snapshot(Table):
+    """A table that a stream replaces with every batch. A run keeps only the last two of the loads that it wrote."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], partition_by: Sequence[str] = ()):
-        super().__init__(spark, path, f"{schema}, {DELETED} boolean", partition_by)
-        self.key = list(dict.fromkeys([*key, *partition_by]))
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
+        super().__init__(spark, path, schema)
+        self._written: deque[OwnFolder] = deque()
 
-    def upsert(self, rows: DataFrame, tag: str | None = None, delete: DataFrame | None = None) -> None:
-        """In one step, insert or replace `rows` and drop the keys in `delete`. No key may occur twice."""
-        changes = rows.withColumn(DELETED, F.lit(False))
-        if delete is not None:
-            changes = changes.unionByName(delete.select(*self.key, F.lit(True).alias(DELETED)), allowMissingColumns=True)
-        self.append(changes, tag)
+    def replace(self, rows: DataFrame, tag: str | None = None) -> None:
+        if not self.has_load(tag):
+            self._written.append(self._write(rows, REPLACE, tag))
+        # A retry of the newest batch starts from the load before it.
+        if len(self._written) > 2:
+            self._written.popleft().remove()
 
-    def read(self, before: str | None = None) -> DataFrame:
-        loads = self._live_loads(before)
-        rows = self._scan(loads)
-        if len(loads) > 1:
-            number = F.substring_index(LOAD, ".", 1).cast("long")
-            others = [name for name in self.schema.names if name not in self.key]
-            rows = rows.groupBy(*self.key).agg(*(F.max_by(name, number).alias(name) for name in others))
-        return rows.where(~F.col(DELETED)).select(*self.schema.names).drop(DELETED)
 
-    def _write(self, rows: DataFrame, mode: str, tag: str | None) -> None:
-        super()._write(rows if DELETED in rows.columns else rows.withColumn(DELETED, F.lit(False)), mode, tag)
+def load_of(folder: str) -> str:
+    """The load in which a folder lies, both relative to their table."""
+    return folder.partition("/")[0]
 
 
 def check_adds_up(whole: int, **parts: int) -> None:
     """Fail unless the rows that a job split into `parts` are all accounted for."""
     if sum(parts.values()) != whole:
         raise RuntimeError(f"The row counts {parts} do not add up to {whole}.")
-
-
-def _since_last_replacement(loads: list[Load]) -> list[Load]:
-    return loads[max((index for index, load in enumerate(loads) if load.replaces), default=0) :]

@@ -8,16 +8,34 @@ runs the same skew-proof operators as a batch job.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from meterflow.functions.times import utc_day
-from meterflow.operators.messages import delivered_once
-from meterflow.operators.ordered import SLICE, Ordering, largest
-from meterflow.operators.readings import LOG, READING_COLUMNS, READING_SCHEMA, SENSOR
-from meterflow.sources.tables import Table
+from meterflow.operators.ordered import Fold, largest, overall
+from meterflow.operators.readings import LOG, READING_COLUMNS, READING_SCHEMA, SENSOR, Arrivals
+from meterflow.sources.tables import Snapshot
+
+
+class ContinuedArrivals(Arrivals):
+    """The order of arrival within a batch, continued from the stand-ins of all earlier batches.
+
+    Logs arrive in order, so a seq that a group has already passed is a repeated delivery, and is dropped.
+    """
+
+    def __init__(self, batch: DataFrame, stand_ins: DataFrame, keys: Sequence[str]):
+        self._stand_ins = stand_ins.withColumn("carried_seq", F.col("seq"))
+        super().__init__(self._after_stand_ins(batch), keys)
+
+    def preceding(self, rows: DataFrame, **folds: Fold) -> DataFrame:
+        marked = super().preceding(self._after_stand_ins(rows), passed=overall(largest("carried_seq")), **folds)
+        return marked.where("passed IS NULL OR seq > passed").drop("carried_seq", "passed")
+
+    def _after_stand_ins(self, rows: DataFrame) -> DataFrame:
+        return rows.unionByName(self._stand_ins, allowMissingColumns=True)
 
 
 class Progress:
@@ -27,17 +45,14 @@ class Progress:
     """
 
     def __init__(self, spark: SparkSession, checkpoint: str):
-        self._table = Table(spark, f"{checkpoint}/progress", READING_SCHEMA)
-
-    def advance(self, batch: DataFrame, tag: str) -> DataFrame:
-        """Record the batch's readings, and return them with the stand-ins of the earlier batches, for `continued`."""
-        past = self._table.read(before=tag).withColumn("carried", F.lit(True))
-        rows = batch.select(*READING_COLUMNS, F.lit(False).alias("carried")).unionByName(past)
-        stand_ins = rows.groupBy(*SENSOR).agg(
-            F.max("seq").alias("seq"), F.max("ts").alias("ts"), F.max_by("value", "seq").alias("value")
-        )
-        self._table.replace(stand_ins, tag)
-        return rows
+        self._table = Snapshot(spark, f"{checkpoint}/progress", READING_SCHEMA)
+
+    def advance(self, batch: DataFrame, tag: str, keys: Sequence[str] = LOG) -> Arrivals:
+        """Record the batch's readings, and return their order of arrival as it continues from earlier batches."""
+        past = self._table.read(before=tag)
+        latest = (F.max("seq").alias("seq"), F.max("ts").alias("ts"), F.max_by("value", "seq").alias("value"))
+        self._table.replace(batch.select(*READING_COLUMNS).unionByName(past).groupBy(*SENSOR).agg(*latest), tag)
+        return ContinuedArrivals(batch, past, keys)
 
     def sensors(self) -> DataFrame:
         return self._table.read()
@@ -47,46 +62,31 @@ class Progress:
         return self.sensors().groupBy(*LOG).agg(utc_day(F.max("ts")).alias("open_day"))
 
 
-def continued(rows: DataFrame, keys: Sequence[str], operator: Callable[[DataFrame, Ordering], DataFrame]) -> DataFrame:
-    """Run an operator in arrival order over the rows from `Progress.advance`, and keep only the new readings.
-
-    Logs arrive in order, so a seq that a group has already passed is a repeated delivery, and is dropped.
-    """
-    arrival = Ordering(rows, keys, "seq")
-    once = delivered_once(arrival.colocated(rows))
-    marked = arrival.overall(once, passed=largest(F.when(F.col("carried"), F.col("seq"))))
-    is_new = F.col("passed").isNull() | (F.col("seq") > F.col("passed"))
-    return operator(marked, arrival).where(is_new).drop("carried", "passed", SLICE)
-
-
 class OpenDays:
-    """Daily tallies, held until their day has closed and can no longer be revised."""
+    """Daily sums of `figures` by `keys`, both given as DDL, held until their day can no longer be revised."""
 
-    def __init__(self, spark: SparkSession, checkpoint: str, keys: Sequence[str], revisable_days: Column | int = 0):
-        self._spark = spark
-        self._path = f"{checkpoint}/open_days"
-        self._keys = [*keys, "day"]
+    def __init__(self, spark: SparkSession, checkpoint: str, keys: str, figures: str, revisable_days: Column | int = 0):
+        schema = f"{keys}, day date, {figures}, unpublished boolean, closed boolean, final boolean"
+        self._table = Snapshot(spark, f"{checkpoint}/open_days", schema)
+        self._keys = [*StructType.fromDDL(keys).names, "day"]
+        self._figures = StructType.fromDDL(figures).names
         self._revisable_days = revisable_days
 
-    def advance(self, tallies: DataFrame, open_days: DataFrame, tag: str) -> DataFrame:
-        """Add a batch's tallies, and return the whole tallies of the days that it closed or revised.
+    def advance(self, additions: DataFrame, open_days: DataFrame, tag: str) -> DataFrame:
+        """Add a batch's rows to the sums, and return the whole sums of the days that it closed or revised.
 
-        Every column of `tallies` beside the keys and `day` is summed. `open_days` gives the `open_day` by
-        some of the keys; a key that it lacks has closed nothing.
+        `open_days` gives the `open_day` by some of the keys; a key that it lacks has closed nothing.
         """
-        figures = [name for name in tallies.columns if name not in self._keys]
-        flags = dict.fromkeys(("unpublished", "closed", "final"), F.lit(False))
-        table = Table(self._spark, self._path, tallies.withColumns(flags).schema)
-
-        held = table.read(before=tag).where(~F.col("final")).select(*tallies.columns, (~F.col("closed")).alias("unpublished"))
+        columns = [*self._keys, *self._figures]
+        held = self._table.read(before=tag).where("NOT final").selectExpr(*columns, "NOT closed AS unpublished")
         days_closed = F.zeroifnull(F.datediff("open_day", "day"))
         merged = (
-            tallies.withColumn("unpublished", F.lit(True))
+            additions.selectExpr(*columns, "true AS unpublished")
             .unionByName(held)
             .groupBy(*self._keys)
-            .agg(*(F.sum(name).alias(name) for name in figures), F.bool_or("unpublished").alias("unpublished"))
-            .join(open_days, open_days.drop("open_day").columns, "left")
+            .agg(*(F.sum(name).alias(name) for name in self._figures), F.bool_or("unpublished").alias("unpublished"))
+            .join(open_days, [name for name in open_days.columns if name != "open_day"], "left")
             .withColumns({"closed": days_closed > 0, "final": days_closed > self._revisable_days})
         )
-        table.replace(merged, tag)
-        return table.read().where(F.col("closed") & F.col("unpublished")).select(*tallies.columns)
+        self._table.replace(merged, tag)
+        return self._table.read().where("closed AND unpublished").select(*columns)

@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow.functions.values import sum_if, utility_of_topic
+from meterflow.functions.times import month_start
+from meterflow.functions.values import utility_of_topic
 from meterflow.operators.balances import ACCOUNT, BALANCED_TOPICS, as_entries, topic_count
-from meterflow.operators.lateness import LATE_ACCEPTED, ON_TIME, REJECTED, is_on_time, with_clock, with_status
-from meterflow.operators.readings import LOG, READING_SCHEMA, SENSOR
-from meterflow.session import cached
-from meterflow.sources.tables import KeyedTable, Table
-from meterflow.streaming.carried import OpenDays, Progress, continued
+from meterflow.operators.lateness import ON_TIME, REJECTED, is_on_time, with_clock, with_status
+from meterflow.operators.readings import READING_SCHEMA
+from meterflow.session import staged
+from meterflow.sources.tables import Table
+from meterflow.sources.upserts import KeyedTable
+from meterflow.streaming.carried import OpenDays, Progress
 from meterflow.streaming.job import StreamJob
 from meterflow.topics import ELECTRICAL, HVAC, LATENESS_DAYS, MOTION, THERMO, WATER
 
@@ -26,12 +28,14 @@ class DailyRollup(StreamJob):
         schema = "site_id long, topic string, sensor string, day date, value double, readings long"
         self.days = Table(spark, f"{output}/days", schema)
         self._progress = Progress(spark, checkpoint)
-        self._open = OpenDays(spark, checkpoint, SENSOR)
+        self._open = OpenDays(
+            spark, checkpoint, keys="site_id long, topic string, sensor string", figures="total double, readings long"
+        )
 
     def process(self, batch: DataFrame, tag: str) -> None:
-        on_time = continued(self._progress.advance(batch, tag), LOG, with_clock).where(is_on_time())
-        tallies = on_time.groupBy(*SENSOR, "day").agg(F.sum("value").alias("total"), F.count("*").alias("readings"))
-        closed = self._open.advance(tallies, self._progress.open_days(), tag)
+        on_time = with_clock(batch, self._progress.advance(batch, tag)).where(is_on_time())
+        additions = on_time.withColumns({"total": F.col("value"), "readings": F.lit(1)})
+        closed = self._open.advance(additions, self._progress.open_days(), tag)
         value = F.when(F.col("topic") == THERMO, F.col("total") / F.col("readings")).otherwise(F.col("total"))
         self.days.append(closed.withColumn("value", value), tag)
 
@@ -46,25 +50,29 @@ class WaterTotals(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str, checkpoint: str):
         super().__init__(spark, output, checkpoint)
-        schema = "site_id long, day date, litres double, on_time_litres double, revisions long"
-        self.totals = KeyedTable(spark, f"{output}/totals", schema, ["site_id", "day"])
+        figures = "litres double, on_time_litres double, revisions long"
+        schema = f"site_id long, day date, {figures}, month date"
+        self.totals = KeyedTable(spark, f"{output}/totals", schema, ["site_id", "day"], ["month"])
         self.rejected = Table(spark, f"{output}/rejected", f"{READING_SCHEMA}, clock timestamp")
         self._progress = Progress(spark, checkpoint)
-        self._open = OpenDays(spark, checkpoint, LOG, LATENESS_DAYS[WATER])
+        self._open = OpenDays(spark, checkpoint, "site_id long, topic string", figures, LATENESS_DAYS[WATER])
 
     def process(self, batch: DataFrame, tag: str) -> None:
-        status = F.col("status")
-        with cached(with_status(continued(self._progress.advance(batch, tag), LOG, with_clock))) as classified:
-            self.rejected.append(classified.where(status == REJECTED), tag)
-            tallies = classified.where(status != REJECTED).groupBy(*LOG, "day").agg(
-                F.sum("value").alias("litres"),
-                F.zeroifnull(sum_if(status == ON_TIME)).alias("on_time_litres"),
-                F.count_if(status == LATE_ACCEPTED).alias("revisions"),
+        rejected, on_time = F.col("status") == REJECTED, F.col("status") == ON_TIME
+        with staged(with_status(with_clock(batch, self._progress.advance(batch, tag))), "water") as classified:
+            self.rejected.append(classified.where(rejected), tag)
+            additions = classified.where(~rejected).withColumns(
+                {
+                    "litres": F.col("value"),
+                    "on_time_litres": F.when(on_time, F.col("value")).otherwise(0.0),
+                    "revisions": (~on_time).cast("long"),
+                }
             )
-            self.totals.upsert(self._open.advance(tallies, self._progress.open_days(), tag), tag)
+            due = self._open.advance(additions, self._progress.open_days(), tag)
+        self.totals.upsert(due.withColumn("month", month_start("day")), tag)
 
     def result(self) -> DataFrame:
-        return self.totals.read()
+        return self.totals.read().drop("month")
 
 
 class LeakBalance(StreamJob):
@@ -76,18 +84,18 @@ class LeakBalance(StreamJob):
         super().__init__(spark, output, checkpoint)
         self.balances = Table(spark, f"{output}/balances", "site_id long, utility string, day date, balance double")
         self._progress = Progress(spark, checkpoint)
-        self._open = OpenDays(spark, checkpoint, ACCOUNT)
+        self._open = OpenDays(spark, checkpoint, keys="site_id long, utility string", figures="balance double")
 
     def process(self, batch: DataFrame, tag: str) -> None:
-        entries = as_entries(continued(self._progress.advance(batch, tag), LOG, with_clock))
-        tallies = entries.where("counted").groupBy(*ACCOUNT, "day").agg(F.sum("amount").alias("balance"))
+        entries = as_entries(with_clock(batch, self._progress.advance(batch, tag)))
+        additions = entries.where("counted").withColumnRenamed("amount", "balance")
         slowest = (
             self._progress.open_days()
             .withColumn("utility", utility_of_topic())
             .groupBy(*ACCOUNT)
             .agg(F.when(F.count("*") == topic_count(), F.min("open_day")).alias("open_day"))
         )
-        self.balances.append(self._open.advance(tallies, slowest, tag), tag)
+        self.balances.append(self._open.advance(additions, slowest, tag), tag)
 
     def result(self) -> DataFrame:
         return self.balances.read()

@@ -7,12 +7,14 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow.functions.times import HOUR, shifted
-from meterflow.operators.ordered import Ordering, largest
+from meterflow.functions.times import HOUR, month_start, shifted, utc_day
+from meterflow.operators.ordered import largest
 from meterflow.operators.readings import SENSOR
 from meterflow.operators.temperature import overheat_alerts, plausible
-from meterflow.sources.tables import KeyedTable, Table
-from meterflow.streaming.carried import Progress, continued
+from meterflow.session import staged
+from meterflow.sources.tables import Snapshot
+from meterflow.sources.upserts import KeyedTable
+from meterflow.streaming.carried import Progress
 from meterflow.streaming.job import LIVE_TOLERANCE, StreamJob, timely
 from meterflow.topics import ENERGY_DEVICES, THERMO
 
@@ -31,9 +33,6 @@ class AggregateJob(StreamJob):
         else:
             self.table.upsert(batch, tag)
 
-    def result(self) -> DataFrame:
-        return self.table.read()
-
 
 class SensorStatus(AggregateJob):
     """Each sensor's newest value, and whether it has been `silent` while the rest of the fleet went on."""
@@ -69,7 +68,9 @@ class SlidingLoad(AggregateJob):
     def __init__(self, spark: SparkSession, output: str, checkpoint: str):
         super().__init__(spark, output, checkpoint)
         schema = "site_id long, window_start timestamp, energy_wh double, readings long, max_reading_wh double"
-        self.table = KeyedTable(spark, f"{output}/windows", schema, ["site_id", "window_start"])
+        self.table = KeyedTable(
+            spark, f"{output}/windows", f"{schema}, month date", ["site_id", "window_start"], ["month"]
+        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         # One reading may run ahead of its arrival by the tolerance and the next lag by as much. On a feed in
@@ -80,9 +81,12 @@ class SlidingLoad(AggregateJob):
             .withWatermark("ts", f"{delay // HOUR} hours")
             .groupBy("site_id", F.window("ts", "4 hours", "1 hour"))
             .agg(F.sum("value").alias("energy_wh"), F.count("*").alias("readings"), F.max("value").alias("max_reading_wh"))
-            .withColumn("window_start", F.col("window.start"))
+            .withColumns({"window_start": F.col("window.start"), "month": month_start(utc_day("window.start"))})
         )
 
+    def result(self) -> DataFrame:
+        return self.table.read().drop("month")
+
 
 class OverheatAlerts(StreamJob):
     """Writes an alert when a thermometer overheats, and updates it until it clears.
@@ -95,26 +99,25 @@ class OverheatAlerts(StreamJob):
     def __init__(self, spark: SparkSession, output: str, checkpoint: str):
         super().__init__(spark, output, checkpoint)
         schema = "site_id long, sensor string, opened_at timestamp, cleared_at timestamp, readings long, peak_c double"
-        self.alerts = KeyedTable(spark, f"{output}/alerts", schema, ["site_id", "sensor", "opened_at"])
-        self._active = Table(spark, f"{checkpoint}/active_alerts", schema)
+        self.alerts = KeyedTable(
+            spark, f"{output}/alerts", f"{schema}, month date", ["site_id", "sensor", "opened_at"], ["month"]
+        )
+        self._active = Snapshot(spark, f"{checkpoint}/active_alerts", schema)
         self._progress = Progress(spark, checkpoint)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return plausible(stream)
 
     def process(self, batch: DataFrame, tag: str) -> None:
-        newer = continued(self._progress.advance(batch, tag), SENSOR, _newer_than_all_before)
+        marked = self._progress.advance(batch, tag, SENSOR).preceding(batch, newest=largest("ts"))
+        newer = marked.where("newest IS NULL OR ts > newest")
         still_open = self._active.read(before=tag).where(F.col("cleared_at").isNull())
         steps = newer.select("site_id", "sensor", "ts", "value", F.lit(1).alias("readings")).unionByName(
             still_open.withColumnsRenamed({"opened_at": "ts", "peak_c": "value"}).drop("cleared_at")
         )
-        self._active.replace(overheat_alerts(steps), tag)
-        self.alerts.upsert(self._active.read(), tag)
+        with staged(steps, "temperatures") as stored_steps:
+            self._active.replace(overheat_alerts(stored_steps), tag)
+        self.alerts.upsert(self._active.read().withColumn("month", month_start(utc_day("opened_at"))), tag)
 
     def result(self) -> DataFrame:
-        return self.alerts.read()
-
-
-def _newer_than_all_before(readings: DataFrame, arrival: Ordering) -> DataFrame:
-    marked = arrival.preceding(readings, newest=largest("ts"))
-    return marked.where(F.col("newest").isNull() | (F.col("ts") > F.col("newest")))
+        return self.alerts.read().drop("month")

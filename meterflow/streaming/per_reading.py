@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow.functions.times import EPOCH, HOUR, shifted, utc_day
+from meterflow.functions.times import EPOCH, HOUR, floor_time, shifted, utc_day
 from meterflow.operators.lateness import with_clock, with_status
 from meterflow.operators.meters import with_difference
 from meterflow.operators.ordered import Ordering, largest
 from meterflow.operators.readings import LOG, READING_COLUMNS, READING_SCHEMA, SENSOR
+from meterflow.operators.skew import broadcast_limit
 from meterflow.sources.tables import Table
-from meterflow.streaming.carried import Progress, continued
+from meterflow.streaming.carried import Progress
 from meterflow.streaming.job import StreamJob
 from meterflow.topics import METERS
 
+# What a 64-bit key takes in a broadcast hash table.
+_BYTES_PER_KEY = 32
+
 
 class LateRouting(StreamJob):
     """Writes each reading to one of three folders by its status, so that nothing is dropped unseen."""
@@ -27,7 +31,7 @@ class LateRouting(StreamJob):
         self._progress = Progress(spark, checkpoint)
 
     def process(self, batch: DataFrame, tag: str) -> None:
-        self.routed.append(with_status(continued(self._progress.advance(batch, tag), LOG, with_clock)), tag)
+        self.routed.append(with_status(with_clock(batch, self._progress.advance(batch, tag))), tag)
 
     def result(self) -> DataFrame:
         return self.routed.read()
@@ -44,7 +48,7 @@ class MeterDifferences(StreamJob):
         self._progress = Progress(spark, checkpoint)
 
     def process(self, batch: DataFrame, tag: str) -> None:
-        self.differences.append(continued(self._progress.advance(batch, tag), SENSOR, with_difference), tag)
+        self.differences.append(with_difference(batch, self._progress.advance(batch, tag, SENSOR)), tag)
 
     def result(self) -> DataFrame:
         return self.differences.read()
@@ -64,11 +68,16 @@ class ResendFilter(StreamJob):
         self._memory = memory
 
     def process(self, batch: DataFrame, tag: str) -> None:
-        first_arrival = batch.agg(F.min(F.unix_micros("received_at"))).first()[0]
-        if first_arrival is None:
+        size, first_arrival = batch.agg(F.count("*"), F.min(F.unix_micros("received_at"))).first()
+        if not size:
             return
-        horizon = EPOCH + timedelta(microseconds=first_arrival) - self._memory
-        recent = self.judged.read(before=tag).where((F.col("received_on") >= horizon.date()) & (F.col("received_at") >= horizon))
+        recent = self._stored_since(EPOCH + timedelta(microseconds=first_arrival) - self._memory, tag)
+        if size * _BYTES_PER_KEY <= broadcast_limit(self.spark):
+            # A small batch can repeat few of a day's stored readings, so the others are left out before the shuffle.
+            log_hour = F.xxhash64(*LOG, floor_time("ts", HOUR))
+            heard = F.broadcast(batch.select(log_hour.alias("log_hour")).distinct())
+            recent = recent.join(heard, log_hour == F.col("log_hour"), "left_semi")
+
         # New rows have no verdict yet. Adding zero makes a negative zero equal to zero in every respect.
         rows = batch.unionByName(recent, allowMissingColumns=True).withColumn("number", F.col("value") + 0.0)
         repeats = Ordering(rows, [*SENSOR, "ts", "number"], "seq").preceding(rows, last_seen=largest("received_at"))
@@ -78,3 +87,7 @@ class ResendFilter(StreamJob):
 
     def result(self) -> DataFrame:
         return self.judged.read().where(~F.col("resend")).select(*READING_COLUMNS)
+
+    def _stored_since(self, horizon: datetime, tag: str) -> DataFrame:
+        stored = self.judged.read(before=tag).where(F.col("received_on") >= horizon.date())
+        return stored.where(F.col("received_at") >= horizon)

@@ -17,7 +17,8 @@ from meterflow.functions.times import HOUR, shifted, utc_day
 from meterflow.operators.presence import SESSION_GAP, as_sessions, merge_sessions, motion_events, with_presence
 from meterflow.operators.readings import days_in, with_day
 from meterflow.session import cached
-from meterflow.sources.tables import KeyedTable, Table
+from meterflow.sources.tables import Table
+from meterflow.sources.upserts import KeyedTable
 from meterflow.streaming.job import StreamJob, timely
 from meterflow.topics import MOTION, WATER
 
@@ -57,7 +58,9 @@ class WaterWithoutMotion(StreamJob):
     topics = (MOTION, WATER)
     arrives_by = "received_at"
 
-    def __init__(self, spark: SparkSession, output: str, checkpoint: str, min_litres: float = 0.5, reach: timedelta = HOUR):
+    def __init__(
+        self, spark: SparkSession, output: str, checkpoint: str, min_litres: float = 0.5, reach: timedelta = HOUR
+    ):
         super().__init__(spark, output, checkpoint)
         schema = "site_id long, seq long, sensor string, ts timestamp, litres double, day date"
         self.flagged = KeyedTable(spark, f"{output}/draws", schema, ["site_id", "seq"], ["day"])

@@ -9,15 +9,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from meterflow.jobs.ingest import quarantine_table
 from meterflow.operators import series
-from meterflow.operators.lateness import with_clock
+from meterflow.operators.lateness import sums_by_lateness, with_clock
 from meterflow.operators.messages import decode, decoded_readings, subscribed, undecodable
 from meterflow.operators.meters import with_difference
-from meterflow.operators.readings import LOG, SENSOR
 from meterflow.session import cached
 from meterflow.sources.catalog import DIFF, RAW, Catalog
 from meterflow.sources.feeds import message_stream
 from meterflow.sources.series_store import SeriesStore
-from meterflow.streaming.carried import OpenDays, Progress, continued
+from meterflow.streaming.carried import OpenDays, Progress
 from meterflow.streaming.job import StreamJob
 
 
@@ -64,15 +63,21 @@ class Telemetry(StoreJob):
     def __init__(self, spark: SparkSession, catalog: Catalog, store: str, checkpoint: str):
         super().__init__(spark, catalog, store, checkpoint)
         self._progress = Progress(spark, checkpoint)
-        self._days = OpenDays(spark, checkpoint, series.TALLY_KEYS, series.revisable_days())
+        self._days = OpenDays(
+            spark,
+            checkpoint,
+            keys="site_id long, tier string, path string, derivation string, lateness_days int",
+            figures="total double, readings long",
+            revisable_days=series.revisable_days(),
+        )
 
     def points(self, readings: DataFrame, tag: str) -> DataFrame:
         catalog = self.catalog
-        rows = self._progress.advance(readings, tag)
-        clocked = continued(rows, LOG, with_clock)
-        differences = continued(series.feeding(rows, catalog.derived_by(DIFF)), SENSOR, with_difference)
+        arrivals = self._progress.advance(readings, tag)
+        clocked = with_clock(readings, arrivals)
+        differences = with_difference(series.feeding(readings, catalog.derived_by(DIFF)), arrivals.refined("sensor"))
         open_days = series.first_open_days(self._progress.sensors(), catalog)
-        due = self._days.advance(series.daily_tallies(clocked, catalog), open_days, tag)
+        due = self._days.advance(series.contributions(sums_by_lateness(clocked), catalog), open_days, tag)
         return (
             series.copied_points(readings, catalog)
             .unionByName(series.difference_points(differences, catalog))
@@ -82,7 +87,13 @@ class Telemetry(StoreJob):
 
 
 def start_telemetry(
-    spark: SparkSession, source: str, catalog: Catalog, store: str, checkpoint: str, every: str | None = None, **options: str
+    spark: SparkSession,
+    source: str,
+    catalog: Catalog,
+    store: str,
+    checkpoint: str,
+    every: str | None = None,
+    **options: str,
 ) -> StreamingQuery:
     """Run the main job on the topics at `source`, from the earliest message or from where it last stopped."""
     job = Telemetry(spark, catalog, store, checkpoint)
@@ -90,7 +101,13 @@ def start_telemetry(
 
 
 def start_raw_archive(
-    spark: SparkSession, source: str, catalog: Catalog, store: str, checkpoint: str, every: str | None = None, **options: str
+    spark: SparkSession,
+    source: str,
+    catalog: Catalog,
+    store: str,
+    checkpoint: str,
+    every: str | None = None,
+    **options: str,
 ) -> StreamingQuery:
     """Keep only the raw tier current, on top of whatever the store already holds."""
     job = RawArchive(spark, catalog, store, checkpoint)

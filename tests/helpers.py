@@ -53,11 +53,12 @@ def crash_after_writes(chosen=lambda tag: True):
     """Fail right after each table's first write with a chosen tag, as a job that dies between two steps would."""
     write, crashed = Table._write, set()
 
-    def write_then_crash(table, rows, mode, tag):
-        write(table, rows, mode, tag)
+    def write_then_crash(table, rows, mode, tag, partitions=()):
+        folder = write(table, rows, mode, tag, partitions)
         if chosen(tag or "") and table.path not in crashed:
             crashed.add(table.path)
             raise Crash(table.path)
+        return folder
 
     with patch.object(Table, "_write", write_then_crash):
         yield
@@ -118,8 +119,9 @@ def _in_utc(table: pa.Table) -> pa.Table:
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:
     """The rows in an order that rounding noise cannot change, as long as the other columns identify a row."""
-    order = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
-    ordered = _in_utc(table).sort_by([(field.name, "ascending") for field in order if not pa.types.is_nested(field.type)])
+    flat = [field for field in table.schema if not pa.types.is_nested(field.type)]
+    floats_last = sorted(flat, key=lambda field: pa.types.is_floating(field.type))
+    ordered = _in_utc(table).sort_by([(field.name, "ascending") for field in floats_last])
     return list(zip(*(column.to_pylist() for column in ordered.columns)))
 
 

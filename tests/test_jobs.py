@@ -3,7 +3,6 @@
 from dataclasses import replace
 
 import pytest
-from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from meterflow import topics
@@ -16,6 +15,8 @@ from meterflow.sources.catalog import Catalog, standard_catalog
 from meterflow.sources.series_store import POINT, SeriesStore
 from tests.helpers import Crash, assert_matches_sql, assert_same_rows, at, crash_after_writes, frame, march, rows_of
 
+UPSERTED = (*POINT, "tier", "value", "batch_id", "writes")
+
 
 def _folders(path, pattern):
     return {found.name for found in path.glob(pattern)}
@@ -49,18 +50,23 @@ def test_a_strict_load_names_the_bad_message_and_leaves_no_partial_table(spark,
     # The impossible date is made up for the test.
     sound = [(7, "sensors.water", seq, "('W1', '2024-03-01 08:30', 1.0)", march(1)) for seq in range(20)]
     bad = (7, "sensors.water", 41, "('W1', '2024-04-31 08:30', 1.0)", march(1))
-    with pytest.raises(PySparkException, match="site 7, topic sensors.water, seq 41: bad_time"):
+    with pytest.raises(ingest.UndecodableMessage, match="site 7, topic sensors.water, seq 41: bad_time"):
         ingest.ingest_strictly(frame(spark, inputs.MESSAGES, [*sound, bad]), str(tmp_path))
     assert ingest.readings_table(spark, str(tmp_path)).read().isEmpty()
-    assert not list(tmp_path.rglob("*.parquet"))
+    assert _folders(tmp_path, "*") == {"verdicts"}
 
     unsubscribed = (7, "sensors.airquality", 1, "anything", march(1))
-    assert ingest.ingest_strictly(frame(spark, inputs.MESSAGES, [*sound, *sound, unsubscribed]), str(tmp_path)).count() == 20
+    verdicts = ingest.gate(frame(spark, inputs.MESSAGES, [*sound, *sound, unsubscribed]), str(tmp_path))
+    assert rows_of(verdicts) == [(7, "sensors.water", 20, 0, None, 20, True, None)]
+    verdicts = ingest.gate(frame(spark, inputs.MESSAGES, [*sound[:5], bad]), str(tmp_path))
+    assert rows_of(verdicts) == [(7, "sensors.water", 6, 1, 41, 5, False, "bad_time")]
+    assert ingest.readings_table(spark, str(tmp_path)).read().count() == 20
 
 
 def test_a_rebuild_after_a_failed_or_a_finished_one_leaves_the_same_store(spark, odd_dir, tmp_path):
     def run():
-        return rebuild.rebuild_store(spark, inputs.table_path(odd_dir, "sensor_messages"), standard_catalog(), str(tmp_path))
+        source = inputs.table_path(odd_dir, "sensor_messages")
+        return rebuild.rebuild_store(spark, source, standard_catalog(), str(tmp_path))
 
     with crash_after_writes():
         for _ in ("quarantine", "points"):
@@ -79,15 +85,15 @@ def test_an_interrupted_or_repeated_import_counts_no_write_twice(spark, odd_dir,
     loads = store.loads()
     maintenance.import_write_log(writes, store)
     assert store.loads() == loads
-    compacted = spark.read.parquet(f"{store.path}/{loads[-1].folder}")
-    assert_matches_sql(compacted.select(*POINT, "tier", "value", "batch_id", "writes"), queries.series_store_upsert, odd_dir)
+    compacted = spark.read.option("basePath", store.path).parquet(*store.read().inputFiles())
+    assert_matches_sql(compacted.select(*UPSERTED), queries.series_store_upsert, odd_dir)
 
 
 def test_write_batches_may_be_applied_in_any_order(spark, odd_dir, tmp_path):
     store = SeriesStore(spark, str(tmp_path))
     for rest in (2, 0, 1, 0):
         store.import_writes(inputs.writes(spark, odd_dir).where(F.col("batch_id") % 3 == rest), f"part_{rest}")
-    assert_matches_sql(store.read().select(*POINT, "tier", "value", "batch_id", "writes"), queries.series_store_upsert, odd_dir)
+    assert_matches_sql(store.read().select(*UPSERTED), queries.series_store_upsert, odd_dir)
 
 
 def test_repeating_a_backfill_changes_no_value(spark, odd_dir, store):
@@ -126,6 +132,15 @@ def test_expiry_accounts_for_every_point_also_after_a_failure(spark, odd_dir, st
     assert_matches_sql(summaries.drop("open_ts", "close_ts"), queries.store_retention_downsample, odd_dir)
 
 
+def test_expiry_leaves_the_files_of_later_days_alone(store, tmp_path):
+    def later_files():
+        return {name for name in store.read().inputFiles() if "day=2024-04-05" in name}
+
+    before = later_files()
+    maintenance.expire_raw_points(store, queries.RETAINED_FROM, str(tmp_path / "summaries"))
+    assert later_files() == before != set()
+
+
 def test_series_are_registered_once_and_misnamed_paths_reported(spark, odd_dir, tmp_path, caplog):
     sites, standard = inputs.sites(spark, odd_dir), standard_catalog()
     assert maintenance.register_series(sites, standard, str(tmp_path)).count() == 25 * sites.count()

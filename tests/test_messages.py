@@ -56,6 +56,11 @@ def test_undecodable_messages_keep_their_payload_and_get_the_first_reason(spark)
     assert [row[3:] for row in rows_of(bad)] == list(CORRUPT.items())
 
 
+def test_strict_decoding_fails_on_a_bad_message_and_names_it(spark):
+    with pytest.raises(PySparkException, match=f"site 1, topic sensors.water, seq {len(SOUND)}: no_match"):
+        messages.decode_strictly(_messages(spark, [*SOUND, None])).collect()
+
+
 def _number_text(value: float, bare: bool) -> str:
     rounded = Decimal(repr(value)).quantize(Decimal("0.0001"), ROUND_HALF_EVEN) + 0
     text = f"{rounded:f}".rstrip("0").rstrip(".")

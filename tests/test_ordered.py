@@ -9,11 +9,13 @@ from meterflow.operators.ordered import (
     even_cuts,
     largest,
     nearest,
+    overall,
     smallest,
     total,
     value_at,
     value_ranks,
 )
+from meterflow.operators.readings import Arrivals
 from meterflow.operators.skew import HotGroups, lookup, salted_join
 from tests.helpers import frame, physical_plan, rows_of
 
@@ -34,16 +36,18 @@ def _by_hand(values):
 
 
 @pytest.mark.parametrize(
-    "method, scope",
+    "method, reach, scope",
     [
-        ("preceding", lambda values, at: values[:at]),
-        ("following", lambda values, at: values[:at:-1]),
-        ("overall", lambda values, at: values),
+        ("preceding", lambda fold: fold, lambda values, at: values[:at]),
+        ("following", lambda fold: fold, lambda values, at: values[:at:-1]),
+        ("preceding", overall, lambda values, at: values),
     ],
+    ids=["preceding", "following", "overall"],
 )
-def test_folds_equal_a_plain_loop(spark, rows, either_plan, method, scope):
+def test_folds_equal_a_plain_loop(spark, rows, either_plan, method, reach, scope):
     table = frame(spark, "key string, at long, value long", rows).repartition(5)
     folds = {"high": largest("value"), "low": smallest("value"), "sum": total("value"), "near": nearest("value")}
+    folds = {name: reach(fold) for name, fold in folds.items()}
     expected = []
     for _, members in groupby(rows, key=lambda row: row[0]):
         members = list(members)
@@ -51,6 +55,14 @@ def test_folds_equal_a_plain_loop(spark, rows, either_plan, method, scope):
     assert rows_of(getattr(Ordering(table, ["key"], "at"), method)(table, **folds)) == expected
 
 
+@pytest.mark.parametrize("copies", [2, 300])
+def test_a_repeated_delivery_is_seen_once_however_many_copies_there_are(spark, either_plan, copies):
+    log = [(1, "water", seq, float(seq)) for seq in range(200)]
+    deliveries = frame(spark, "site_id long, topic string, seq long, value double", log + [log[70]] * copies)
+    paired = Arrivals(deliveries).preceding(deliveries, previous=nearest("value"))
+    assert rows_of(paired, "seq", "previous") == [(seq, seq - 1 if seq else None) for seq in range(200)]
+
+
 def test_exact_quantiles_with_ties(spark, rows, either_plan):
     known = [row for row in rows if row[2] is not None]
     ranks = value_ranks(frame(spark, "key string, at long, value long", known), ["key"], "value")

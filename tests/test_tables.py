@@ -1,13 +1,17 @@
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from meterflow.session import SHARED_FOLDER_SETTING, shared_folder
+from meterflow.session import SHARED_FOLDER_SETTING, shared_folder, staged
+from meterflow.sources import upserts
 from meterflow.sources.catalog import Catalog, standard_catalog
-from meterflow.sources.tables import KeyedTable, Table
+from meterflow.sources.tables import Snapshot, Table
+from meterflow.sources.upserts import KeyedTable
 from tests.helpers import frame, physical_plan, rows_of
 
 SCHEMA = "id long, part string, value double"
@@ -18,6 +22,11 @@ def rows(spark):
     return lambda *tuples: frame(spark, SCHEMA, tuples)
 
 
+def _clean_up(table):
+    for folder in table.obsolete_folders():
+        shutil.rmtree(folder)
+
+
 def test_a_new_or_emptied_table_has_its_schema_and_no_rows(spark, tmp_path, rows):
     table = Table(spark, str(tmp_path / "absent"), SCHEMA, ["part"])
     assert (table.read().dtypes, table.read().count()) == (rows().dtypes, 0)
@@ -60,7 +69,62 @@ def test_upserts_and_deletes_survive_compaction(spark, tmp_path, rows):
     table.compact()
     assert rows_of(table.read()) == expected
     assert "Exchange" not in physical_plan(table.read())
-    assert table.loads()[-1].tag == "newest"
+    _clean_up(table)
+    assert rows_of(table.read()) == expected
+    assert table.has_load("newest")
+
+
+def test_compaction_rewrites_only_the_parts_that_changed(spark, tmp_path, rows):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["id"], ["part"])
+    table.upsert(rows((1, "changed", 1.0), (2, "emptied", 2.0), (3, "untouched", 3.0)), "run_1")
+    table.upsert(rows((1, "changed", 5.0)), "run_2", delete=rows((2, "emptied", 0.0)))
+    table.compact()
+    assert {folder.name for folder in (tmp_path / table.loads()[-1].folder).glob("part=*")} == {
+        "part=changed",
+        "part=emptied",
+    }
+
+    table.upsert(rows((4, "new", 4.0)), "run_3")
+    _clean_up(table)
+    assert len(list(tmp_path.rglob("*.parquet"))) == 3
+    assert rows_of(table.read()) == [(1, "changed", 5), (3, "untouched", 3), (4, "new", 4)]
+    assert rows_of(table.read(before="run_3")) == [(1, "changed", 5), (3, "untouched", 3)]
+
+
+@pytest.mark.parametrize("partition_by", [[], ["part"]])
+def test_a_table_that_is_upserted_for_ever_compacts_itself(spark, tmp_path, rows, monkeypatch, partition_by):
+    monkeypatch.setattr(upserts, "APPENDS_PER_COMPACTION", 2)
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["id"], partition_by)
+    for number in range(6):
+        table.upsert(rows((1, "a", float(number))).coalesce(1), f"run_{number}")
+    assert rows_of(table.read()) == [(1, "a", 5)]
+    assert len(table.read().inputFiles()) == 3
+
+
+def test_housekeeping_keeps_the_record_of_each_jobs_progress(spark, tmp_path, rows):
+    table = Table(spark, str(tmp_path), SCHEMA)
+    for tag in ("import_-2", "import_7", "stream_0", "stream_1", "stream_2"):
+        table.replace(rows((1, tag, 1.0)), tag)
+    _clean_up(table)
+    assert [load.tag for load in table.loads()] == ["import_7", "stream_1", "stream_2"]
+    assert table.highest_tag("import_") == 7
+
+
+def test_a_snapshot_removes_only_its_own_old_loads(spark, tmp_path, rows):
+    Snapshot(spark, str(tmp_path), SCHEMA).replace(rows((1, "a", 0.0)), "earlier_run")
+    snapshot = Snapshot(spark, str(tmp_path), SCHEMA)
+    for number in (1, 2, 3, 4, 4):
+        snapshot.replace(rows((1, "a", float(number))), f"batch_{number}")
+    assert [load.tag for load in snapshot.loads()] == ["earlier_run", "batch_3", "batch_4"]
+    assert rows_of(snapshot.read(before="batch_4")) == [(1, "a", 3)]
+
+
+def test_a_staged_table_is_gone_after_its_block(rows):
+    with staged(rows((1, "a", 1.0)), "trial") as stored:
+        assert rows_of(stored) == [(1, "a", 1)]
+        folder = Path(urlparse(stored.inputFiles()[0]).path).parent
+        assert folder.is_dir()
+    assert not folder.exists() and folder.parent.is_dir()
 
 
 def test_only_loads_that_nobody_needs_are_obsolete(spark, tmp_path, rows):
