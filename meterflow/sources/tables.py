@@ -138,7 +138,7 @@ class Table:
         for partition in partitions:
             make_folder(self.spark, f"{folder.location}/{partition}")
         options = {**self._options, "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-        rows.write.save(folder.location, self._format, mode="append", partitionBy=self.partition_by, **options)
+        rows.write.options(**options).save(folder.location, self._format, mode="append", partitionBy=self.partition_by)
         return folder
 
 
