@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from meterflow import topics
 
+# Added to a threshold, this keeps the rounding of doubles from tipping a comparison.
+ROUNDING_NOISE = 1e-6
+
 
 def is_finite(value: Column | str) -> Column:
     """False for NaN and the infinities, null for null.

@@ -27,7 +27,7 @@ def write_site_report(readings: DataFrame, sites: DataFrame, path: str) -> DataF
     """Write one wide row per building and day, in folders by day, and return the table."""
     days, labels = site_days(readings), ("district", "building_type")
     figures = days.drop("site_id", "day").columns
-    report = with_site_columns(days, sites, *labels).select("site_id", "day", *labels, *figures)
+    report = with_site_columns(days, sites, *labels, summed=True).select("site_id", "day", *labels, *figures)
     table = Table(readings.sparkSession, path, report.schema, ["day"])
     table.replace(report)
     return table.read()

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from meterflow.jobs.ingest import quarantine_table
 from meterflow.operators.messages import decode, decoded_readings, undecodable
 from meterflow.operators.series import all_points
+from meterflow.operators.skew import spread
 from meterflow.session import staged
 from meterflow.sources.catalog import Catalog
 from meterflow.sources.feeds import message_log
@@ -20,7 +21,7 @@ def rebuild_store(spark: SparkSession, source: str, catalog: Catalog, store: str
     one is complete. Returns the new store.
     """
     points = SeriesStore(spark, store)
-    with staged(decode(message_log(spark, source, catalog.topics)), "decoded") as decoded:
+    with staged(decode(spread(message_log(spark, source, catalog.topics))), "decoded") as decoded:
         quarantine_table(spark, store).replace(undecodable(decoded))
         points.rebuild(all_points(decoded_readings(decoded), catalog), origin="rebuild")
     return points.read()

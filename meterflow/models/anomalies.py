@@ -36,7 +36,7 @@ def deviations(readings: DataFrame, sites: DataFrame) -> DataFrame:
     The kinds are working days and weekends at the site. A factor whose topic was silent is null.
     """
     midday = site_days(readings).withColumn("ts", shifted(day_start("day"), 12 * HOUR))
-    days = with_local_time(midday, sites).repartition("site_id")
+    days = with_local_time(midday.repartition("site_id"), sites, summed=True)
     site, same_kind = Window.partitionBy("site_id"), Window.partitionBy("site_id", is_weekend("local_day"))
 
     def residual(figure: str) -> Column:
@@ -50,7 +50,8 @@ def deviations(readings: DataFrame, sites: DataFrame) -> DataFrame:
 
     finite = days.withColumns({figure: F.when(is_finite(figure), F.col(figure)) for figure, _ in FACTORS.values()})
     residuals = finite.withColumns({factor: residual(figure) for factor, (figure, _) in FACTORS.items()})
-    return residuals.select("site_id", "day", *(z_score(factor, *FACTORS[factor]).alias(f"{factor}_z") for factor in FACTORS))
+    z_scores = (z_score(factor, *FACTORS[factor]).alias(f"{factor}_z") for factor in FACTORS)
+    return residuals.select("site_id", "day", *z_scores)
 
 
 def rank_days(readings: DataFrame, sites: DataFrame) -> DataFrame:
@@ -71,7 +72,9 @@ def rank_days(readings: DataFrame, sites: DataFrame) -> DataFrame:
         }
     )
     ranks = value_ranks(scored, ["fleet"], "score").select("score", (F.col("above") + 1).alias("fleet_rank"))
-    return salted_join(scored, ranks, ["score"]).select("site_id", "day", "score", "fleet_rank", "main_factor", *days.columns[2:])
+    return salted_join(scored, ranks, ["score"]).select(
+        "site_id", "day", "score", "fleet_rank", "main_factor", *(f"{factor}_z" for factor in FACTORS)
+    )
 
 
 def _whitening(days: DataFrame, z: list[Column]) -> np.ndarray:

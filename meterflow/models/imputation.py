@@ -23,9 +23,8 @@ from meterflow.functions.times import (
     utc_day,
     utc_hour,
 )
-from meterflow.functions.values import clamp, sum_if, utility_of_topic
-from meterflow.operators.balances import ACCOUNT
-from meterflow.operators.meters import daily_rises
+from meterflow.functions.values import clamp, is_meter, sum_if, utility_of_topic
+from meterflow.operators.balances import ACCOUNT, midnight_balance
 from meterflow.operators.readings import SENSOR, usable
 from meterflow.operators.sites import with_local_time, with_site_columns
 from meterflow.operators.skew import salted_join
@@ -55,10 +54,11 @@ def device_slots(readings: DataFrame, sites: DataFrame) -> DataFrame:
     )
     device = Window.partitionBy(*SENSOR)
     stated = F.when(F.col("interval_minutes") > 0, F.col("interval_minutes").cast("long") * micros(MINUTE))
+    interval = F.coalesce(stated, F.mode("spacing", deterministic=True).over(device))
     filled = (
         with_site_columns(minutes, sites, "interval_minutes")
         .withColumn("spacing", micros_between(F.lag("ts").over(device.orderBy("ts")), "ts"))
-        .withColumn("step", F.when(F.count("*").over(device) >= MIN_READINGS, F.coalesce(stated, F.mode("spacing", True).over(device))))
+        .withColumn("step", F.when(F.count("*").over(device) >= MIN_READINGS, interval))
         .where(F.col("step").isNotNull())
         .groupBy(*SENSOR, "step", (F.unix_micros("ts") - micros_into_day("ts") % F.col("step")).alias("slot"))
         .agg(F.sum("value").alias("value"))
@@ -72,7 +72,8 @@ def device_slots(readings: DataFrame, sites: DataFrame) -> DataFrame:
         filled.withColumn("until", F.coalesce(F.lead(slot).over(device.orderBy(slot)) - 1, slot))
         .withColumn("day", F.explode(days))
         .withColumn("tick", F.explode(ticks))
-        .select(*SENSOR, "day", F.timestamp_micros("tick").alias("ts"), F.when(F.col("tick") == slot, F.col("value")).alias("value"))
+        .withColumns({"ts": F.timestamp_micros("tick"), "value": F.when(F.col("tick") == slot, F.col("value"))})
+        .select(*SENSOR, "day", "ts", "value")
     )
 
 
@@ -90,7 +91,8 @@ def estimate_lost_readings(readings: DataFrame, sites: DataFrame) -> DataFrame:
 
     scaled = salted_join(guesses, _meter_scales(readings, slots, guesses), [*ACCOUNT, "day"])
     basis = F.when(F.col("scale").isNotNull(), "meter").when(F.col("expected") > 0, "neighbours").otherwise("history")
-    return scaled.select(*SENSOR, "ts", (F.col("guess") * F.coalesce("scale", F.lit(1.0))).alias("estimate"), basis.alias("basis"))
+    estimate = F.col("guess") * F.coalesce("scale", F.lit(1.0))
+    return scaled.select(*SENSOR, "ts", estimate.alias("estimate"), basis.alias("basis"))
 
 
 def _with_history(slots: DataFrame, sites: DataFrame) -> DataFrame:
@@ -110,14 +112,11 @@ def _meter_scales(readings: DataFrame, slots: DataFrame, guesses: DataFrame) ->
     and hardly moves a single lost reading.
     """
     key, account = [*ACCOUNT, "day"], Window.partitionBy(*ACCOUNT)
-    rises = (
-        daily_rises(readings)
-        .withColumn("utility", utility_of_topic())
-        .groupBy(*key)
-        .agg(F.sum("rise").alias("metered"), F.count("*").alias("meters"))
-    )
+    rises = midnight_balance(readings.where(is_meter())).select(*key, "metered", "meters")
     parts = slots.select(*key, "value").unionByName(guesses.select(*key, "guess"), allowMissingColumns=True)
-    totals = parts.groupBy(*key).agg(F.zeroifnull(sum_if(F.col("value") > 0)).alias("heard"), F.zeroifnull(F.sum("guess")).alias("guessed"))
+    totals = parts.groupBy(*key).agg(
+        F.zeroifnull(sum_if(F.col("value") > 0)).alias("heard"), F.zeroifnull(F.sum("guess")).alias("guessed")
+    )
     metered, heard, guessed = F.col("metered"), F.col("heard"), F.col("guessed")
     days = (
         rises.withColumn("all_meters", F.median("meters").over(account))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterflow import topics
@@ -28,16 +28,17 @@ def loss_signals(readings: DataFrame, wanted: DataFrame) -> DataFrame:
     calendar = Window.partitionBy(*ACCOUNT).orderBy(F.unix_date("day"))
     history, recent = calendar.rangeBetween(-HISTORY_DAYS, 0), calendar.rangeBetween(-RECENT_DAYS, 0)
 
-    def made_whole(amount: str, count: str):
+    def made_whole(amount: str, count: str) -> Column:
         return F.col(amount) * F.try_divide(F.percentile(F.nullifzero(count), 0.5).over(history), count)
 
     share = F.when(F.col("metered") > 0, 1 - made_whole("used", "device_readings") / made_whole("metered", "meters"))
+    credible_share = F.when(F.col("loss_share") >= 0, F.col("loss_share"))
     return days.withColumn("loss_share", share).select(
         *ACCOUNT,
         "day",
         "loss_share",
         (F.col("loss_share") - F.percentile(F.abs("loss_share"), 0.25).over(history)).alias("excess"),
-        F.last(F.when(F.col("loss_share") >= 0, F.col("loss_share")), ignorenulls=True).over(recent).alias("recent_share"),
+        F.last(credible_share, ignorenulls=True).over(recent).alias("recent_share"),
     )
 
 
@@ -52,5 +53,6 @@ def score_inspections(inspections: DataFrame, readings: DataFrame, score_from: d
     examples = materialize(checks.join(loss_signals(readings, checks), [*ACCOUNT, "day"], "left"), "leak-examples")
     training = examples.where((F.col("day") < score_from) & F.col("leak_found").isNotNull())
     features = [ramp for name in ("loss_share", "excess", "recent_share") for ramp in ramps(F.col(name), SHARE_KNOTS)]
-    scored = with_probability(examples.where(F.col("day") >= score_from), training, features, "leak_found", penalty=0.05)
+    later = examples.where(F.col("day") >= score_from)
+    scored = with_probability(later, training, features, "leak_found", penalty=0.05)
     return scored.select("inspection_id", *ACCOUNT, "leak_found", F.col("probability").alias("leak_probability"))

@@ -58,8 +58,8 @@ def forecast_hours(readings: DataFrame, sites: DataFrame, start: datetime, hours
     """
     loads = hourly_load(readings).where(F.col("hour_start") < start + hours * HOUR)
     is_past = F.col("hour_start") < start
-    first = micros(start - EPOCH)
-    horizon = F.transform(F.sequence(F.lit(0), F.lit(hours - 1)), lambda hour: F.timestamp_micros(first + hour * micros(HOUR)))
+    first, step = micros(start - EPOCH), micros(HOUR)
+    horizon = F.transform(F.sequence(F.lit(0), F.lit(hours - 1)), lambda hour: F.timestamp_micros(first + hour * step))
 
     # A site's first hour brings the whole horizon with it, so hours without readings get a row too.
     site = Window.partitionBy("site_id")
@@ -77,5 +77,6 @@ def forecast_hours(readings: DataFrame, sites: DataFrame, start: datetime, hours
     weekend, hour = is_weekend("local_day"), utc_hour("hour_start")
     ever_wider = ([weekend, "local_hour"], [weekend, hour], [hour], [])
     typical = F.coalesce(*(F.median(history).over(Window.partitionBy("site_id", *keys)) for keys in ever_wider))
-    forecast = with_local_time(timeline, sites, "hour_start").withColumn("forecast_wh", F.greatest(typical, F.lit(0.0)))
+    local = with_local_time(timeline, sites, "hour_start", summed=True)
+    forecast = local.withColumn("forecast_wh", F.greatest(typical, F.lit(0.0)))
     return forecast.where(~is_past).select("site_id", "hour_start", "actual_wh", "forecast_wh")

@@ -29,5 +29,6 @@ def with_probability(
     if positives in (0, examples):
         return rows.withColumn("probability", F.lit((positives + 1) / (examples + 2)))
     vector = array_to_vector(F.array(*features)).alias("features")
-    model = LogisticRegression(regParam=penalty, tol=1e-4).fit(training.select(vector, F.col(label).cast("double").alias("label")))
-    return model.transform(rows.select("*", vector)).select(*rows.columns, vector_to_array("probability")[1].alias("probability"))
+    labelled = training.select(vector, F.col(label).cast("double").alias("label"))
+    scored = LogisticRegression(regParam=penalty, tol=1e-4).fit(labelled).transform(rows.select("*", vector))
+    return scored.select(*rows.columns, vector_to_array("probability")[1].alias("probability"))

@@ -51,8 +51,9 @@ def hourly_signals(readings: DataFrame, sites: DataFrame) -> DataFrame:
         }
     )
     same_time = Window.partitionBy("site_id", is_weekend("local_day"), "local_hour")
-    samples = with_local_time(relative.where("is_sample"), sites, "hour_start")
-    return samples.withColumn("habit", F.avg(topics.ELECTRICAL).over(same_time)).drop("is_sample", "local_day", "local_hour")
+    samples = with_local_time(relative.where("is_sample"), sites, "hour_start", summed=True)
+    habit = F.avg(topics.ELECTRICAL).over(same_time)
+    return samples.withColumn("habit", habit).drop("is_sample", "local_day", "local_hour")
 
 
 def estimate_presence(readings: DataFrame, sites: DataFrame, score_from: datetime) -> DataFrame:

@@ -29,8 +29,12 @@ def load_shapes(readings: DataFrame) -> DataFrame:
     days = blocks.groupBy("site_id", "day").agg(
         *(F.zeroifnull(sum_if(F.col("block") == number)).alias(name) for number, name in enumerate(names))
     )
-    whole = days.withColumn("total_wh", sum(map(F.col, names))).where((F.least(*names) > MIN_BLOCK_WH) & is_finite("total_wh"))
-    return whole.select("site_id", "day", "total_wh", F.array(*(F.col(name) / F.col("total_wh") for name in names)).alias("vector"))
+    shares = F.array(*(F.col(name) / F.col("total_wh") for name in names))
+    return (
+        days.withColumn("total_wh", sum(map(F.col, names)))
+        .where((F.least(*names) > MIN_BLOCK_WH) & is_finite("total_wh"))
+        .select("site_id", "day", "total_wh", shares.alias("vector"))
+    )
 
 
 def similar_days(readings: DataFrame, count: int = 5) -> DataFrame:

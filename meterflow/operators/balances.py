@@ -13,16 +13,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterflow import topics
-from meterflow.functions.times import utc_day
-from meterflow.functions.values import is_meter, mapped, sum_if, utility_of_topic
+from meterflow.functions.times import micros_into_day, utc_day
+from meterflow.functions.values import ROUNDING_NOISE, is_meter, mapped, sum_if, utility_of_topic
 from meterflow.operators.lateness import is_on_time, with_clock
-from meterflow.operators.meters import daily_rises, meter_readings, with_difference
-from meterflow.operators.readings import usable, with_day
+from meterflow.operators.meters import with_difference
+from meterflow.operators.readings import LOG, SENSOR, usable, with_day
+from meterflow.session import materialize
 
 ACCOUNT = ("site_id", "utility")
 BALANCED_TOPICS = (*topics.METERS, *topics.DEVICES)
-# Keeps rounding noise from tipping a comparison with a threshold.
-TOLERANCE = 1e-6
 
 
 def as_entries(clocked: DataFrame) -> DataFrame:
@@ -50,12 +49,11 @@ def _days_with_progress(readings: DataFrame, figures: Sequence[Column] = ()) ->
     latest = (F.max(F.when(F.col("topic") == topic, F.col("ts"))).alias(topic) for topic in BALANCED_TOPICS)
     days = readings.groupBy(*ACCOUNT, "day").agg(*latest, *figures)
     all_days = Window.partitionBy(*ACCOUNT)
-    progress = {
-        utility.name: F.array(
-            *(F.struct(F.max(topic).over(all_days).alias("ts"), F.lit(topic).alias("topic")) for topic in utility.topics)
-        )
-        for utility in topics.UTILITIES
-    }
+
+    def progress_of(topic: str) -> Column:
+        return F.struct(F.max(topic).over(all_days).alias("ts"), F.lit(topic).alias("topic"))
+
+    progress = {utility.name: F.array(*map(progress_of, utility.topics)) for utility in topics.UTILITIES}
     ranked = days.withColumn("progress", mapped("utility", progress))
     ends = {"slowest": F.array_min("progress"), "fastest": F.array_max("progress")}
     return ranked.withColumns(ends).drop("progress", *BALANCED_TOPICS)
@@ -96,30 +94,47 @@ def stalled(readings: DataFrame) -> DataFrame:
     )
 
 
-def _set_against_devices(metered: DataFrame, readings: DataFrame) -> DataFrame:
-    """Sum meter figures (site_id, topic, day, value) and device readings side by side; an absent side is null."""
-    columns = ("site_id", "topic", "day", "value")
-    entries = metered.select(*columns).unionByName(with_day(usable(readings, topics.DEVICES)).select(*columns))
+def _condensed(readings: DataFrame, meter_keys: Sequence[str]) -> DataFrame:
+    """In one scan, each device topic's sum by day and the meters' last value by day and `meter_keys`."""
+    meters_only = {name: F.when(is_meter(), F.col(name)) for name in meter_keys}
+    return with_day(usable(readings, BALANCED_TOPICS)).withColumns(meters_only).groupBy(*LOG, "day", *meter_keys).agg(
+        F.when(is_meter(), F.max_by("value", "seq")).otherwise(F.sum("value")).alias("value"),
+        F.count("*").alias("readings"),
+    )
+
+
+def _side_by_side(entries: DataFrame) -> DataFrame:
+    """Sum the meters' and the devices' entries of each day. An absent side is null."""
     return entries.groupBy("site_id", utility_of_topic().alias("utility"), "day").agg(
         sum_if(is_meter()).alias("metered"),
         sum_if(~is_meter()).alias("used"),
         F.count_if(is_meter()).alias("meters"),
-        F.count_if(~is_meter()).alias("device_readings"),
+        F.zeroifnull(sum_if(~is_meter(), "readings")).alias("device_readings"),
     )
 
 
 def interval_balance(readings: DataFrame) -> DataFrame:
     """The meters' advance minus the devices' use. A meter reading closes the day before its date."""
-    advances = with_difference(meter_readings(readings)).withColumns(
-        {"day": F.date_sub(utc_day("ts"), 1), "value": F.col("diff")}
+    entries = materialize(_condensed(readings, ["sensor", "seq"]), "balance-entries")
+    advances = with_difference(entries.where(is_meter())).withColumns(
+        {"day": F.date_sub("day", 1), "value": F.col("diff")}
     )
-    days = _set_against_devices(advances, readings).withColumn("used", F.zeroifnull("used"))
-    return days.select(*ACCOUNT, "day", "metered", "used", F.round(F.col("metered") - F.col("used"), 6).alias("loss"))
+    days = _side_by_side(entries.where(~is_meter()).unionByName(advances.drop("diff")))
+    metered, used = F.col("metered"), F.zeroifnull("used")
+    return days.select(*ACCOUNT, "day", metered, used.alias("used"), F.round(metered - used, 6).alias("loss"))
 
 
 def midnight_balance(readings: DataFrame) -> DataFrame:
-    """Per day, the midnight-to-midnight rise `metered` by so many `meters`, and `used` over so many `device_readings`."""
-    return _set_against_devices(daily_rises(readings).withColumnRenamed("rise", "value"), readings)
+    """Per day, what so many `meters` have `metered` and what was `used` over so many `device_readings`.
+
+    A meter counts with its rise from midnight to midnight, unless it lacks either reading or fell.
+    """
+    entries = _condensed(readings.where(~is_meter() | (micros_into_day("ts") == 0)), ["sensor"])
+    # At most one row per calendar day, so no meter can be hot here.
+    by_day = Window.partitionBy(*SENSOR).orderBy("day")
+    next_midnight = F.when(F.lead("day").over(by_day) == F.date_add("day", 1), F.lead("value").over(by_day))
+    rises = entries.withColumn("value", F.when(is_meter(), next_midnight - F.col("value")).otherwise(F.col("value")))
+    return _side_by_side(rises.where(~is_meter() | (F.col("value") >= 0)))
 
 
 def daily_losses(readings: DataFrame) -> DataFrame:
@@ -130,7 +145,7 @@ def daily_losses(readings: DataFrame) -> DataFrame:
 def leak_episodes(readings: DataFrame, share: float = 0.25, min_days: int = 2) -> DataFrame:
     """Runs of consecutive days that each lost more than `share` of what was metered."""
     losses = daily_losses(readings).withColumn("loss", F.col("metered") - F.col("used"))
-    leaking = losses.where(F.col("loss") - share * F.col("metered") > TOLERANCE)
+    leaking = losses.where(F.col("loss") - share * F.col("metered") > ROUNDING_NOISE)
     # Along a run, the day and its row number rise together, so their difference names the run.
     run = F.date_sub("day", F.row_number().over(Window.partitionBy(*ACCOUNT).orderBy("day")))
     episodes = leaking.withColumn("run", run).groupBy(*ACCOUNT, "run").agg(
@@ -150,19 +165,19 @@ def drift_alarms(readings: DataFrame, slack: float = 0.05, threshold: float = 0.
     share = F.greatest(F.lit(0.0), F.least(F.lit(1.0), 1 - F.col("used") / F.col("metered")))
     # A history has at most one entry per calendar day, however many readings the site sends.
     histories = daily_losses(readings).groupBy(*ACCOUNT).agg(
-        F.median(share).alias("usual"), F.sort_array(F.collect_list(F.struct("day", share.alias("loss_share")))).alias("days")
+        F.median(share).alias("usual"),
+        F.sort_array(F.collect_list(F.struct("day", share.alias("loss_share")))).alias("days"),
     )
 
     def is_alarm(score: Column) -> Column:
-        return score > threshold + TOLERANCE
+        return score > threshold + ROUNDING_NOISE
 
     def add_day(scores: Column, day: Column) -> Column:
         previous = F.try_element_at(scores, F.lit(-1))
         carried = F.when(~is_alarm(previous), previous).otherwise(0.0)
         return F.array_append(scores, F.greatest(carried + day["loss_share"] - F.col("usual") - slack, F.lit(0.0)))
 
-    scored = histories.select(
-        *ACCOUNT, "days.day", "days.loss_share", F.aggregate("days", F.array().cast("array<double>"), add_day).alias("score")
-    )
+    scores = F.aggregate("days", F.array().cast("array<double>"), add_day)
+    scored = histories.select(*ACCOUNT, "days.day", "days.loss_share", scores.alias("score"))
     days = scored.select(*ACCOUNT, F.inline(F.arrays_zip("day", "loss_share", "score")))
     return days.withColumn("alarm", is_alarm(F.col("score")))

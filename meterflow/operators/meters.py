@@ -4,20 +4,13 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterflow import topics
-from meterflow.functions.times import (
-    HOUR,
-    days_overlapped,
-    micros,
-    micros_between,
-    micros_into_day,
-    micros_within_day,
-)
+from meterflow.functions.times import HOUR, days_overlapped, micros, micros_between, micros_within_day
 from meterflow.operators.ordered import Ordering, nearest, total
-from meterflow.operators.readings import SENSOR, Arrivals, corrected, timelines, usable, with_day
+from meterflow.operators.readings import SENSOR, Arrivals, timelines, usable
 
 
 def meter_readings(readings: DataFrame) -> DataFrame:
@@ -41,15 +34,6 @@ def with_running_total(readings: DataFrame) -> DataFrame:
     return summed.withColumn("running_total", F.zeroifnull("earlier") + F.col("value")).drop("earlier")
 
 
-def daily_rises(readings: DataFrame) -> DataFrame:
-    """Each meter's `rise` from one midnight to the next. Days that lack either reading, or fall, are left out."""
-    midnights = with_day(corrected(meter_readings(readings).where(micros_into_day("ts") == 0)))
-    # At most one row per calendar day, so no meter can be hot here.
-    by_day = Window.partitionBy(*SENSOR).orderBy("day")
-    next_midnight = F.when(F.lead("day").over(by_day) == F.date_add("day", 1), F.lead("value").over(by_day))
-    return midnights.select(*SENSOR, "day", (next_midnight - F.col("value")).alias("rise")).where(F.col("rise") >= 0)
-
-
 def allocate_to_days(readings: DataFrame, longest_span: timedelta = timedelta(days=7)) -> DataFrame:
     """Spread the usage between consecutive meter readings evenly over the days between them.
 

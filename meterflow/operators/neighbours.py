@@ -11,11 +11,11 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from meterflow.functions.kernels import nearest_of_others, split_into_boxes
-from meterflow.operators.skew import lookup
+from meterflow.operators.skew import lookup, task_count
 from meterflow.session import materialize
 
 ID = ("site_id", "day")
@@ -23,6 +23,7 @@ ID = ("site_id", "day")
 HALVINGS_PER_LEVEL = 6
 SAMPLE_PER_CELL = 8_192
 PROBES_PER_TASK = 20_000
+_ROOT = 1
 
 
 def nearest_at_other_sites(
@@ -36,12 +37,12 @@ def nearest_at_other_sites(
     """
     candidates, levels = _grow_tree(_without_surplus_copies(vectors, count), dimensions, count + 1, cell_rows)
     everywhere = vectors.withColumn("radius", F.lit(math.inf))
-    matches = _search(_descend(everywhere, levels, _holds_vector(dimensions)), candidates, count)
+    matches = _search(_descend(everywhere, levels, dimensions, _holds_vector(dimensions)), candidates, count)
     if levels:
         matches = materialize(matches, "home-matches")
         radii = matches.groupBy(*ID, F.col("cell").alias("home")).agg(F.max("distance").alias("radius"))
         improvable = vectors.join(radii, list(ID)).where(F.col("radius") > 0)
-        nearby = _descend(improvable, levels, _distance_to_box(dimensions) <= reach * F.col("radius"))
+        nearby = _descend(improvable, levels, dimensions, _distance_to_box(dimensions) <= reach * F.col("radius"))
         matches = matches.unionByName(_search(nearby.where(F.col("cell") != F.col("home")), candidates, count))
 
     place = F.row_number().over(Window.partitionBy(*ID).orderBy("distance", "match_site_id", "match_day"))
@@ -60,55 +61,64 @@ def _without_surplus_copies(vectors: DataFrame, count: int) -> DataFrame:
     return vectors
 
 
+def _axes(name: str, dimensions: int) -> list[str]:
+    """A column name per coordinate. On array elements, the box tests would grow too long for the JVM to compile."""
+    return [f"{name}_{axis}" for axis in range(dimensions)]
+
+
 def _holds_vector(dimensions: int) -> Column:
-    return F.expr(" AND ".join(f"low[{i}] <= vector[{i}] AND vector[{i}] < high[{i}]" for i in range(dimensions)))
+    return F.expr(" AND ".join(f"low_{axis} <= at_{axis} AND at_{axis} < high_{axis}" for axis in range(dimensions)))
 
 
 def _distance_to_box(dimensions: int) -> Column:
-    gaps = (f"greatest(low[{i}] - vector[{i}], vector[{i}] - high[{i}], 0D)" for i in range(dimensions))
-    return F.sqrt(F.expr(" + ".join(f"{gap} * {gap}" for gap in gaps)))
+    gaps = (f"greatest(low_{axis} - at_{axis}, at_{axis} - high_{axis}, 0D)" for axis in range(dimensions))
+    return F.sqrt(F.expr(" + ".join(f"power({gap}, 2)" for gap in gaps)))
 
 
-def _step_down(rows: DataFrame, level: DataFrame, enters: Column) -> DataFrame:
+def _step_down(rows: DataFrame, level: DataFrame, dimensions: int, enters: Column) -> DataFrame:
     """Move each row to the children of its cell that it `enters`. It stays put if the level does not split its cell."""
-    children = lookup(rows, level, ["cell"]).where(F.col("child").isNull() | enters)
+    located = rows.selectExpr("*", *(f"vector[{axis}] AS at_{axis}" for axis in range(dimensions)))
+    children = lookup(located, level, ["cell"]).where(F.col("child").isNull() | enters)
     return children.withColumn("cell", F.coalesce("child", "cell")).select(*rows.columns)
 
 
-def _descend(rows: DataFrame, levels: list[DataFrame], enters: Column) -> DataFrame:
-    rows = rows.withColumn("cell", F.lit(1).cast("long"))
+def _descend(rows: DataFrame, levels: list[DataFrame], dimensions: int, enters: Column) -> DataFrame:
+    rows = rows.withColumn("cell", F.lit(_ROOT).cast("long"))
     for level in levels:
-        rows = _step_down(rows, level, enters)
+        rows = _step_down(rows, level, dimensions, enters)
     return rows
 
 
-def _grow_tree(vectors: DataFrame, dimensions: int, min_sites: int, cell_rows: int) -> tuple[DataFrame, list[DataFrame]]:
-    """The vectors with their `cell`, and the levels (cell, child, low, high) that lead there.
+def _grow_tree(
+    vectors: DataFrame, dimensions: int, min_sites: int, cell_rows: int
+) -> tuple[DataFrame, list[DataFrame]]:
+    """The vectors with their `cell`, and the levels that lead there: each cell's children, with their corners.
 
     Every cell keeps `min_sites` sites, so each vector finds a full set of matches at home.
     """
+    corners = [*_axes("low", dimensions), *_axes("high", dimensions)]
+    schema = ", ".join(["cell long", "child long", *(f"{name} double" for name in corners)])
 
     def split(sample: pd.DataFrame) -> pd.DataFrame:
         cell, size = int(sample["cell"].iloc[0]), int(sample["size"].iloc[0])
         halvings = min(HALVINGS_PER_LEVEL, math.ceil(math.log2(1.25 * size / cell_rows)))
         boxes = split_into_boxes(np.stack(sample["vector"]), sample["site_id"].to_numpy(), halvings, min_sites)
-        children = [(cell, (cell << HALVINGS_PER_LEVEL) + number, *box) for number, box in enumerate(boxes)]
-        return pd.DataFrame(children if len(boxes) > 1 else [], columns=["cell", "child", "low", "high"])
+        children = [(cell, (cell << HALVINGS_PER_LEVEL) + number, *box.flat) for number, box in enumerate(boxes)]
+        return pd.DataFrame(children if len(boxes) > 1 else [], columns=["cell", "child", *corners])
 
     levels: list[DataFrame] = []
-    placed = materialize(_descend(vectors, levels, F.lit(True)), "cells")
+    placed = materialize(vectors.withColumn("cell", F.lit(_ROOT).cast("long")), "cells")
     while True:
         sizes = placed.groupBy("cell").agg(F.count("*").alias("size"))
         crowded = materialize(sizes.where(F.col("size") > cell_rows), "crowded-cells")
         if crowded.isEmpty():
             return placed, levels
         sample = lookup(placed, crowded, ["cell"], "inner").where(F.pmod(F.xxhash64(*ID), "size") < SAMPLE_PER_CELL)
-        schema = "cell long, child long, low array<double>, high array<double>"
         level = materialize(sample.groupBy("cell").applyInPandas(split, schema), "tree-level")
         if level.isEmpty():
             return placed, levels
         levels.append(level)
-        placed = materialize(_step_down(placed, level, _holds_vector(dimensions)), "cells")
+        placed = materialize(_step_down(placed, level, dimensions, _holds_vector(dimensions)), "cells")
 
 
 def _search(probes: DataFrame, candidates: DataFrame, count: int) -> DataFrame:
@@ -116,16 +126,21 @@ def _search(probes: DataFrame, candidates: DataFrame, count: int) -> DataFrame:
 
     def match(asking: pd.DataFrame, stored: pd.DataFrame) -> pd.DataFrame:
         stored = stored.sort_values(list(ID))
-        sides = (np.stack(asking["vector"]), asking["site_id"].to_numpy(), np.stack(stored["vector"]), stored["site_id"].to_numpy())
-        probe, point, distance = nearest_of_others(*sides, count)
-        found = asking.iloc[probe].assign(
-            match_site_id=stored["site_id"].to_numpy()[point], match_day=stored["day"].to_numpy()[point], distance=distance
+        sites, days = stored["site_id"].to_numpy(), stored["day"].to_numpy()
+        probe, point, distance = nearest_of_others(
+            np.stack(asking["vector"]), asking["site_id"].to_numpy(), np.stack(stored["vector"]), sites, count
         )
+        found = asking.iloc[probe].assign(match_site_id=sites[point], match_day=days[point], distance=distance)
         return found.loc[found["distance"] <= found["radius"], [*ID, "cell", "match_site_id", "match_day", "distance"]]
 
+    def by_share(rows: DataFrame) -> GroupedData:
+        # The rows are few for the work they cause, so Spark must not merge their partitions by size.
+        return rows.repartition(task_count(rows.sparkSession), "cell", "share").groupBy("cell", "share")
+
     shares = materialize(probes.groupBy("cell").agg(F.ceil(F.count("*") / PROBES_PER_TASK).alias("shares")), "shares")
-    dealt = lookup(probes, shares, ["cell"]).select(*ID, "vector", "radius", "cell", F.pmod(F.xxhash64(*ID), "shares").alias("share"))
+    own_share = F.pmod(F.xxhash64(*ID), "shares").alias("share")
     every_share = F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share")
+    dealt = lookup(probes, shares, ["cell"]).select(*ID, "vector", "radius", "cell", own_share)
     copied = lookup(candidates, shares, ["cell"], "inner").select(*ID, "vector", "cell", every_share)
     schema = "site_id long, day date, cell long, match_site_id long, match_day date, distance double"
-    return dealt.groupBy("cell", "share").cogroup(copied.groupBy("cell", "share")).applyInPandas(match, schema)
+    return by_share(dealt).cogroup(by_share(copied)).applyInPandas(match, schema)

@@ -14,6 +14,7 @@ from meterflow.operators.ordered import Ordering, largest
 from meterflow.operators.readings import LOG, usable
 from meterflow.operators.rollups import daily
 from meterflow.operators.skew import salted_join
+from meterflow.session import materialize
 
 SESSION_GAP = 30 * MINUTE
 
@@ -40,14 +41,15 @@ def with_presence(rows: DataFrame, events: DataFrame, before: timedelta, after:
         .groupBy("site_id", "bucket")
         .agg(F.min("inside").alias("first_inside"), F.max("earlier").alias("last_earlier"))
     )
-    matched = salted_join(rows.withColumn("bucket", floor_time(shifted("ts", after), width)), edges, ["site_id", "bucket"])
-    found = (F.col("first_inside") <= shifted("ts", after)) | (F.col("last_earlier") >= shifted("ts", -before))
+    start, end = shifted("ts", -before), shifted("ts", after)
+    matched = salted_join(rows.withColumn("bucket", floor_time(end, width)), edges, ["site_id", "bucket"])
+    found = (F.col("first_inside") <= end) | (F.col("last_earlier") >= start)
     return matched.select(*rows.columns, F.coalesce(found, F.lit(False)).alias("occupied"))
 
 
 def unoccupied_energy(readings: DataFrame, idle: timedelta = 2 * HOUR) -> DataFrame:
     """Daily energy use, and the part of it after `idle` without motion. Sites without any event are left out."""
-    events = motion_events(readings)
+    events = materialize(motion_events(readings).select("site_id", "ts"), "motion-events")
     energy = usable(readings, topics.ENERGY_DEVICES).select(*LOG, "seq", "ts", "value")
     empty = ~F.col("occupied")
     days = daily(
@@ -62,10 +64,7 @@ def unoccupied_energy(readings: DataFrame, idle: timedelta = 2 * HOUR) -> DataFr
 
 def as_sessions(events: DataFrame) -> DataFrame:
     """Each event as a session of its own, ready for `merge_sessions`."""
-    ts = F.col("ts")
-    return events.select(
-        "site_id", ts.alias("first_ts"), ts.alias("last_ts"), F.lit(1).cast("long").alias("events"), F.col("value").alias("motion")
-    )
+    return events.selectExpr("site_id", "ts AS first_ts", "ts AS last_ts", "1L AS events", "value AS motion")
 
 
 def merge_sessions(sessions: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:

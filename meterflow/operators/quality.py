@@ -2,23 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterflow import topics
 from meterflow.functions.times import DAY, MINUTE, floor_div, micros, micros_between, micros_into_day
-from meterflow.functions.values import is_finite
-from meterflow.operators.ordered import largest, nearest, value_at, value_ranks
+from meterflow.functions.values import ROUNDING_NOISE, is_finite
+from meterflow.operators.ordered import Ordering, largest, nearest, total, value_at, value_ranks
 from meterflow.operators.readings import READING_COLUMNS, SENSOR, timelines, usable, with_day
 from meterflow.operators.sites import with_interval
-from meterflow.operators.skew import HotGroups, colocated, lookup
+from meterflow.operators.skew import colocated, lookup
 from meterflow.session import materialize
 
-# Sensors whose values vary all the time. Water rests at zero for hours, so it is left out.
-VARYING = (topics.ELECTRICAL, topics.HVAC, topics.THERMO)
-# Keeps rounding noise from tipping a comparison with a threshold.
-TOLERANCE = 1e-6
-
 
 def _interval() -> Column:
     return F.col("interval_minutes") * micros(MINUTE)
@@ -30,7 +25,7 @@ def _ceil_div(number: Column, divisor: Column | int) -> Column:
 
 def completeness(readings: DataFrame, sites: DataFrame) -> DataFrame:
     """Per periodic sensor and day, how many of its reporting slots hold a finite value."""
-    timed = readings.where(F.col("topic").isin(*topics.PERIODIC) & F.col("sensor").isNotNull() & F.col("ts").isNotNull())
+    timed = readings.where(F.col("topic").isin(*topics.PERIODIC)).where("sensor IS NOT NULL AND ts IS NOT NULL")
     slot = floor_div(micros_into_day("ts"), _interval())
     slots = (
         colocated(with_day(with_interval(timed, sites)), [*SENSOR, "day"])
@@ -47,8 +42,11 @@ def completeness(readings: DataFrame, sites: DataFrame) -> DataFrame:
 
 def gaps(readings: DataFrame, sites: DataFrame) -> DataFrame:
     """The silences of more than two intervals between a periodic sensor's usable readings."""
-    timeline, in_time = timelines(usable(readings, topics.PERIODIC))
-    neighbours = with_interval(in_time.preceding(timeline, gap_start=nearest("ts")), sites)
+    times = usable(readings, topics.PERIODIC).select(*SENSOR, "ts")
+    in_time = Ordering(times, SENSOR, "ts")
+    # A repeated time is a silence of length zero, so repeats only need merging if there are too many to slice.
+    sliceable = times.distinct() if in_time.has_hot_position else times
+    neighbours = in_time.preceding(with_interval(sliceable, sites), gap_start=largest("ts"))
     silence = micros_between("gap_start", "ts")
     return neighbours.where(silence > 2 * _interval()).select(
         *SENSOR, "gap_start", F.col("ts").alias("gap_end"), (_ceil_div(silence, _interval()) - 1).alias("missed")
@@ -56,16 +54,22 @@ def gaps(readings: DataFrame, sites: DataFrame) -> DataFrame:
 
 
 def stuck_runs(readings: DataFrame, min_readings: int = 6) -> DataFrame:
-    """The stretches in which a sensor reported the same value at least `min_readings` times in a row."""
-    timeline, in_time = timelines(usable(readings, VARYING))
-    paired = in_time.preceding(timeline, previous=nearest("value"))
-    change = F.when(~F.col("value").eqNullSafe(F.col("previous")), F.col("ts"))
+    """The stretches in which a sensor reported the same value at least `min_readings` times in a row, two or more."""
+    timeline, in_time = timelines(usable(readings, topics.VARYING))
+    paired = in_time.preceding(timeline, place=total(F.lit(1)), previous=nearest("value"), previous_ts=largest("ts"))
+    repeats = materialize(paired.where(F.col("value") == F.col("previous")), "repeats")
+    # Along a run, a reading's place among all and among the repeats rise together, so their difference names the run.
     runs = (
-        in_time.preceding(paired, last_change=largest(change))
-        .groupBy(*SENSOR, F.coalesce(change, "last_change").alias("first_ts"))
-        .agg(F.max("ts").alias("last_ts"), F.count("*").alias("readings"), F.min_by("value", "ts").alias("value"))
+        in_time.preceding(repeats, earlier_repeats=total(F.lit(1)))
+        .groupBy(*SENSOR, (F.col("place") - F.zeroifnull("earlier_repeats")).alias("run"))
+        .agg(
+            F.min("previous_ts").alias("first_ts"),
+            F.max("ts").alias("last_ts"),
+            (F.count("*") + 1).alias("readings"),
+            F.min_by("previous", "ts").alias("value"),
+        )
     )
-    return runs.where(F.col("readings") >= min_readings)
+    return runs.where(F.col("readings") >= min_readings).drop("run")
 
 
 def spikes(readings: DataFrame, min_readings: int = 20) -> DataFrame:
@@ -76,60 +80,6 @@ def spikes(readings: DataFrame, min_readings: int = 20) -> DataFrame:
         value_at("value", _ceil_div(size, 20)).alias("usual_low"),
         value_at("value", _ceil_div(19 * size, 20)).alias("usual_high"),
     )
-    far_outside = F.greatest(value - high, low - value) > high - low + TOLERANCE
-    return lookup(periodic, materialize(usual, "usual-ranges"), SENSOR, "inner").where(far_outside).select(*READING_COLUMNS, low, high)
-
-
-def clipped_baselines(readings: DataFrame, deviations: float = 3.0, max_passes: int = 10) -> DataFrame:
-    """Each sensor's mean and deviation after repeatedly discarding the values far from the mean of the rest."""
-    values = usable(readings, VARYING).select(*SENSOR, "value")
-    hot = HotGroups.find(values, SENSOR)
-    # A value's `discarded_in` is the number of the pass that discarded it, and null while it remains.
-    start = values.withColumn("discarded_in", F.lit(None).cast("int"))
-    clipped = _clip_in_place(start.where(~hot.holds_row), deviations, max_passes)
-    if hot:
-        hot_values = materialize(start.where(hot.holds_row), "hot-sensors")
-        clipped = clipped.unionByName(_clip_across_tasks(hot_values, deviations, max_passes))
-
-    kept = _remaining()
-    return clipped.groupBy(*SENSOR).agg(
-        F.zeroifnull(F.max("discarded_in")).alias("rounds"),
-        F.count(kept).alias("kept"),
-        F.count("discarded_in").alias("discarded"),
-        F.avg(kept).alias("baseline"),
-        F.when(F.min(kept) == F.max(kept), 0.0).otherwise(F.stddev_pop(kept)).alias("deviation"),
-    )
-
-
-def _remaining() -> Column:
-    return F.when(F.col("discarded_in").isNull(), F.col("value"))
-
-
-def _is_outlier(value: str, deviations: float) -> Column:
-    return F.abs(F.col(value) - F.col("mean")) > deviations * F.col("deviation") + TOLERANCE
-
-
-def _discard(values: DataFrame, deviations: float, number: int) -> DataFrame:
-    discarded_in = F.coalesce("discarded_in", F.when(_is_outlier("value", deviations), number))
-    return values.select(*SENSOR, "value", discarded_in.alias("discarded_in"))
-
-
-def _clip_in_place(values: DataFrame, deviations: float, passes: int) -> DataFrame:
-    """For sensors that fit a task: all passes are windows over the same partitioning, so there is one shuffle."""
-    sensor = Window.partitionBy(*SENSOR)
-    moments = {"mean": F.avg(_remaining()).over(sensor), "deviation": F.stddev_pop(_remaining()).over(sensor)}
-    for number in range(1, passes + 1):
-        values = _discard(values.withColumns(moments), deviations, number)
-    return values
-
-
-def _clip_across_tasks(values: DataFrame, deviations: float, passes: int) -> DataFrame:
-    """For hot sensors, whose number is bounded: each pass aggregates, then broadcasts a row per sensor."""
-    for number in range(1, passes + 1):
-        figures = {"mean": F.avg, "deviation": F.stddev_pop, "lowest": F.min, "highest": F.max}
-        moments = values.groupBy(*SENSOR).agg(*(figure(_remaining()).alias(name) for name, figure in figures.items()))
-        moments = materialize(moments, "moments")
-        if moments.where(_is_outlier("lowest", deviations) | _is_outlier("highest", deviations)).isEmpty():
-            break
-        values = _discard(values.join(F.broadcast(moments), list(SENSOR)), deviations, number)
-    return values
+    far_outside = F.greatest(value - high, low - value) > high - low + ROUNDING_NOISE
+    judged = lookup(periodic, materialize(usual, "usual-ranges"), SENSOR, "inner")
+    return judged.where(far_outside).select(*READING_COLUMNS, low, high)

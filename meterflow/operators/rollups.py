@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterflow import topics
-from meterflow.functions.values import sum_if
+from meterflow.functions.values import is_meter, sum_if
 from meterflow.operators.readings import select_sensors, usable, with_day
 
 
@@ -44,20 +44,23 @@ def site_days(readings: DataFrame) -> DataFrame:
     def on(topic: str) -> Column:
         return F.col("topic") == topic
 
-    # Choosing the last meter reading needs a sort, so the few meter rows are reduced apart from the rest.
-    last_readings = daily(usable(readings, topics.METERS), ["site_id", "topic"], value=F.max_by("value", F.struct("ts", "seq")))
-    others = with_day(usable(readings, [topic for topic in topics.SUBSCRIBED if topic not in topics.METERS]))
-    return (
-        others.select(*last_readings.columns)
-        .unionByName(last_readings)
-        .groupBy("site_id", "day")
-        .agg(
-            sum_if(on(topics.ELECTRICAL)).alias("electrical_wh"),
-            sum_if(on(topics.HVAC)).alias("hvac_wh"),
-            sum_if(on(topics.WATER)).alias("water_litres"),
-            sum_if(on(topics.MOTION)).alias("motion"),
-            F.avg(F.when(on(topics.THERMO), F.col("value"))).alias("mean_c"),
-            F.max(F.when(on(topics.TOTAL_ENERGY), F.col("value"))).alias("energy_meter"),
-            F.max(F.when(on(topics.TOTAL_WATER), F.col("value"))).alias("water_meter"),
-        )
+    def last_reading(topic: str) -> Column:
+        return F.max_by("last_value", F.when(on(topic), F.col("meter_ts")))
+
+    # Picking by seq within each time of a meter, and then by time, finds its last reading without a sort.
+    parts = daily(
+        usable(readings, topics.SUBSCRIBED).withColumn("meter_ts", F.when(is_meter(), F.col("ts"))),
+        ["site_id", "topic", "meter_ts"],
+        value=F.sum("value"),
+        readings=F.count("*"),
+        last_value=F.max_by("value", "seq"),
+    )
+    return parts.groupBy("site_id", "day").agg(
+        sum_if(on(topics.ELECTRICAL)).alias("electrical_wh"),
+        sum_if(on(topics.HVAC)).alias("hvac_wh"),
+        sum_if(on(topics.WATER)).alias("water_litres"),
+        sum_if(on(topics.MOTION)).alias("motion"),
+        (sum_if(on(topics.THERMO)) / sum_if(on(topics.THERMO), "readings")).alias("mean_c"),
+        last_reading(topics.TOTAL_ENERGY).alias("energy_meter"),
+        last_reading(topics.TOTAL_WATER).alias("water_meter"),
     )

@@ -1,4 +1,8 @@
-"""Adding what the register knows about a site. Rows of unlisted sites always stay, with defaults."""
+"""Adding what the register knows about a site. Rows of unlisted sites always stay, with defaults.
+
+The register grows with the fleet, so it is only broadcast after a check of its size. Rows that are
+already `summed` to a few per site and hour cannot be hot, and get a plain join without further checks.
+"""
 
 from __future__ import annotations
 
@@ -15,13 +19,14 @@ DEFAULT_INTERVAL_MINUTES = 30
 _ZONE_ALIASES = {"EST": "-05:00", "HST": "-10:00", "MST": "-07:00", "ROC": "Asia/Taipei"}
 
 
-def with_site_columns(rows: DataFrame, sites: DataFrame, *columns: Column | str) -> DataFrame:
-    return lookup(rows, sites.select("site_id", *columns), ["site_id"])
+def with_site_columns(rows: DataFrame, sites: DataFrame, *columns: Column | str, summed: bool = False) -> DataFrame:
+    register = sites.select("site_id", *columns)
+    return rows.join(register, "site_id", "left") if summed else lookup(rows, register, ["site_id"])
 
 
-def with_labels(rows: DataFrame, sites: DataFrame, *names: str) -> DataFrame:
+def with_labels(rows: DataFrame, sites: DataFrame, *names: str, summed: bool = False) -> DataFrame:
     """Add text columns to group by, with '(none)' where the register has nothing."""
-    return with_site_columns(rows, sites, *names).fillna(UNKNOWN, list(names))
+    return with_site_columns(rows, sites, *names, summed=summed).fillna(UNKNOWN, list(names))
 
 
 def with_interval(rows: DataFrame, sites: DataFrame) -> DataFrame:
@@ -31,13 +36,13 @@ def with_interval(rows: DataFrame, sites: DataFrame) -> DataFrame:
     return with_site_columns(rows, sites, "interval_minutes").withColumn("interval_minutes", interval)
 
 
-def with_local_time(rows: DataFrame, sites: DataFrame, ts: str = "ts") -> DataFrame:
+def with_local_time(rows: DataFrame, sites: DataFrame, ts: str = "ts", summed: bool = False) -> DataFrame:
     """Add the `local_day` and `local_hour` of `ts`, summer time included. Without an IANA zone they are in UTC."""
     stated = F.col("time_zone")
-    zone = mapped("time_zone", _ZONE_ALIASES, F.when(_is_iana_zone(sites.sparkSession, stated), stated)).alias("time_zone")
+    zone = mapped("time_zone", _ZONE_ALIASES, F.when(_is_iana_zone(sites.sparkSession, stated), stated))
     wall_clock = F.from_utc_timestamp(ts, F.coalesce("time_zone", F.lit("UTC")))
     return (
-        with_site_columns(rows, sites, zone)
+        with_site_columns(rows, sites, zone.alias("time_zone"), summed=summed)
         .withColumn("wall_clock", wall_clock)
         .withColumns({"local_day": utc_day("wall_clock"), "local_hour": utc_hour("wall_clock")})
         .drop("time_zone", "wall_clock")

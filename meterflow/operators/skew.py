@@ -104,11 +104,18 @@ def colocated(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows if HotGroups.find(rows, keys) else rows.repartition(*keys)
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal rows over all cores ahead of costly per-row work, if they come in too few splits to keep half busy."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() < cores else scan
+
+
 def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Inner or left join with a table of any size that has few rows per key.
 
     Rows of a hot key are dealt over many tasks by a hash of their content, so a retried task deals
-    them the same way. Each of those tasks gets a copy of that key's rows of `table`.
+    them the same way. They should therefore have a column that tells them apart. Each of those tasks
+    gets a copy of that key's rows of `table`.
     """
     hot = HotGroups.find(rows, keys)
     if not hot:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from meterflow.functions.kernels import fewest_vertices
 from meterflow.operators.ordered import Ordering
+from meterflow.operators.skew import task_count
 
 # Longer series are thinned in pieces of this many points, at the price of keeping each piece's two ends.
 PIECE_POINTS = 32_768
@@ -26,7 +27,9 @@ def mark_kept(points: DataFrame, in_time: Ordering, tolerance: float) -> DataFra
     place = F.row_number().over(Window.partitionBy(*in_time.slice_keys).orderBy("ts"))
     return (
         in_time.sliced(points)
-        .select(*in_time.slice_keys, F.ceil(place / PIECE_POINTS).alias("piece"), F.unix_micros("ts").alias("micros"), "value")
+        .repartition(task_count(points.sparkSession), *in_time.slice_keys)
+        .withColumns({"piece": F.ceil(place / PIECE_POINTS), "micros": F.unix_micros("ts")})
+        .select(*in_time.slice_keys, "piece", "micros", "value")
         .groupBy(*in_time.slice_keys, "piece")
         .applyInPandas(thin, "site_id long, path string, micros long, value double, kept boolean")
         .select("site_id", "path", F.timestamp_micros("micros").alias("ts"), "value", "kept")

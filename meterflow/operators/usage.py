@@ -58,7 +58,7 @@ def fleet_rollup(readings: DataFrame, sites: DataFrame) -> DataFrame:
     week, labels = ["utility", "week_start"], ["district", "building_type"]
     grains = {"district_type": labels, "district": ["district"], "type": ["building_type"], "fleet": []}
     subtotals = (
-        with_labels(site_weeks, sites, *labels)
+        with_labels(site_weeks, sites, *labels, summed=True)
         .groupingSets([week + grouped for grouped in grains.values()], *week, *labels)
         .agg(
             F.get(F.lit(list(grains)), F.grouping_id().cast("int")).alias("grain"),
@@ -85,7 +85,8 @@ def intensity_ranking(readings: DataFrame, sites: DataFrame) -> DataFrame:
     # One type can hold a third of all buildings, so neither the median nor the rank may gather a type in one task.
     size = F.col("size")
     middle = (value_at("wh_per_m2", floor_div(size + 1, 2)) + value_at("wh_per_m2", floor_div(size, 2) + 1)) / 2
-    medians = value_ranks(buildings, ["building_type"], "wh_per_m2").groupBy("building_type").agg(middle.alias("peer_median"))
+    by_type = value_ranks(buildings, ["building_type"], "wh_per_m2").groupBy("building_type")
+    medians = by_type.agg(middle.alias("peer_median"))
     ranks = value_ranks(buildings, ["building_type"], "level").select(
         "building_type", "level", size.alias("peers"), (F.col("above") + 1).alias("type_rank")
     )
@@ -96,7 +97,7 @@ def intensity_ranking(readings: DataFrame, sites: DataFrame) -> DataFrame:
 def coincident_peaks(readings: DataFrame, sites: DataFrame) -> DataFrame:
     """Each district's busiest hour of the day, beside the sum of its buildings' own peaks."""
     # A site's day has at most 24 hours, so marking its peak hour is safe, and saves a second pass.
-    hours = with_labels(hourly_load(readings), sites, "district").withColumn("day", utc_day("hour_start"))
+    hours = with_labels(hourly_load(readings), sites, "district", summed=True).withColumn("day", utc_day("hour_start"))
     highest_first = Window.partitionBy("site_id", "day").orderBy(F.desc("load_wh"), "hour_start")
     is_own_peak = F.col("place") == 1
     district_hours = (
@@ -131,9 +132,9 @@ def weekly_profile(readings: DataFrame, sites: DataFrame) -> DataFrame:
 
 def night_flows(readings: DataFrame, sites: DataFrame, until_hour: int = 6, min_readings: int = 3) -> DataFrame:
     """The local nights, from midnight to `until_hour`, in which a flow sensor never read zero."""
-    local = with_local_time(corrected(usable(readings, [topics.WATER])), sites)
+    at_night = with_local_time(usable(readings, [topics.WATER]), sites).where(F.col("local_hour") < until_hour)
     nights = (
-        local.where(F.col("local_hour") < until_hour)
+        corrected(at_night, ["site_id", "sensor", "local_day"])
         .groupBy("site_id", "sensor", F.col("local_day").alias("night"))
         .agg(F.count("*").alias("readings"), F.min("value").alias("min_litres"), F.sum("value").alias("litres"))
     )

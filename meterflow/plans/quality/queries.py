@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterflow.operators import quality, temperature
+from meterflow.operators import baselines, quality, temperature
 from meterflow.sources import inputs
 
 
@@ -30,7 +30,7 @@ def reading_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clipped_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's normal level and scatter, found by repeatedly discarding outliers."""
-    return quality.clipped_baselines(inputs.readings(spark, data_dir))
+    return baselines.clipped_baselines(inputs.readings(spark, data_dir))
 
 
 def thermometer_drift(spark: SparkSession, data_dir: str) -> DataFrame:

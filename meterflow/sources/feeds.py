@@ -29,11 +29,13 @@ def is_kafka(location: str) -> bool:
     return location.startswith(KAFKA_SCHEME)
 
 
-def kafka_options(location: str, families: Sequence[str]) -> dict[str, str]:
+def kafka_options(spark: SparkSession, location: str, families: Sequence[str]) -> dict[str, str]:
     return {
         "kafka.bootstrap.servers": location.removeprefix(KAFKA_SCHEME),
         "subscribe": ",".join(topics.full_names(families)),
         "startingOffsets": "earliest",
+        # A large site's log lies in one Kafka partition. This lets many tasks read it.
+        "minPartitions": str(spark.sparkContext.defaultParallelism),
     }
 
 
@@ -65,7 +67,8 @@ def send_to_kafka(messages: DataFrame, location: str) -> None:
 def message_log(spark: SparkSession, location: str, families: Sequence[str] = topics.SUBSCRIBED) -> DataFrame:
     """All messages on the families' topics so far."""
     if is_kafka(location):
-        return from_kafka_records(spark.read.format("kafka").options(**kafka_options(location, families)).load())
+        source = spark.read.format("kafka").options(**kafka_options(spark, location, families))
+        return from_kafka_records(source.load())
     files = spark.read.schema(inputs.MESSAGES).parquet(location)
     return _on_topics(files.select(*StructType.fromDDL(inputs.MESSAGES).names), families)
 
@@ -78,7 +81,7 @@ def message_stream(
     `options` go to the source, for example ``maxOffsetsPerTrigger`` or ``maxBytesPerTrigger``.
     """
     if is_kafka(location):
-        source = spark.readStream.format("kafka").options(**{**kafka_options(location, families), **options})
+        source = spark.readStream.format("kafka").options(**{**kafka_options(spark, location, families), **options})
         return from_kafka_records(source.load())
     topic = F.coalesce("topic", F.regexp_extract("_metadata.file_path", "/topic=([^/]+)/", 1))
     return _on_topics(_file_stream(spark, location, inputs.MESSAGES, options).withColumn("topic", topic), families)

@@ -12,6 +12,7 @@ from meterflow.operators import series
 from meterflow.operators.lateness import sums_by_lateness, with_clock
 from meterflow.operators.messages import decode, decoded_readings, subscribed, undecodable
 from meterflow.operators.meters import with_difference
+from meterflow.operators.skew import spread
 from meterflow.session import cached
 from meterflow.sources.catalog import DIFF, RAW, Catalog
 from meterflow.sources.feeds import message_stream
@@ -31,10 +32,10 @@ class StoreJob(StreamJob):
         self.quarantine = quarantine_table(spark, store)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return decode(subscribed(stream, self.topics))
+        return subscribed(stream, self.topics)
 
     def process(self, batch: DataFrame, tag: str) -> None:
-        with cached(batch) as decoded:
+        with cached(decode(spread(batch))) as decoded:
             self.quarantine.upsert(undecodable(decoded), tag)
             self.store.upsert(self.points(decoded_readings(decoded), tag), "stream", tag)
 

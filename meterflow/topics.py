@@ -20,6 +20,8 @@ METERS = (TOTAL_ENERGY, TOTAL_WATER)
 ENERGY_DEVICES = (ELECTRICAL, HVAC)
 DEVICES = (ELECTRICAL, HVAC, WATER)
 PERIODIC = (ELECTRICAL, HVAC, THERMO, WATER)
+# Sensors whose values vary all the time. Water rests at zero for hours, so it is left out.
+VARYING = (ELECTRICAL, HVAC, THERMO)
 
 # Days for which a finished day still accepts readings. Other topics accept none.
 LATENESS_DAYS = {WATER: 3}

@@ -116,9 +116,10 @@ def test_messages_become_kafka_records_keyed_by_site_and_in_order(spark):
     assert [tuple(record) for record in records] == [("sensors.water", "1", str(number)) for number in range(50)]
 
 
-def test_kafka_is_read_from_the_earliest_offset():
-    assert feeds.kafka_options("kafka://a:9092,b:9092", ["water", "hvac"]) == {
+def test_kafka_is_read_from_the_earliest_offset_with_all_cores(spark):
+    assert feeds.kafka_options(spark, "kafka://a:9092,b:9092", ["water", "hvac"]) == {
         "kafka.bootstrap.servers": "a:9092,b:9092",
         "subscribe": "sensors.water,sensors.hvac",
         "startingOffsets": "earliest",
+        "minPartitions": str(spark.sparkContext.defaultParallelism),
     }
