@@ -40,7 +40,9 @@ def _utc_time(text: str) -> datetime:
 
 
 def _catalog(spark: SparkSession, args: Namespace) -> Catalog:
-    return Catalog.from_table(spark.read.schema(inputs.CATALOG).parquet(args.catalog)) if args.catalog else standard_catalog()
+    if args.catalog:
+        return Catalog.from_table(spark.read.schema(inputs.CATALOG).parquet(args.catalog))
+    return standard_catalog()
 
 
 def _readings(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -51,18 +53,19 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     """Consume the sensor topics and keep every raw and derived series current."""
     start = telemetry.start_raw_archive if args.raw_only else telemetry.start_telemetry
     catalog, options = _catalog(spark, args), dict(args.source_option)
-    start(spark, args.source, catalog, args.store, args.checkpoint, args.every, **options).awaitTermination()
+    query = start(spark, args.source, catalog, args.store, args.checkpoint, args.every, args.forgiving, **options)
+    query.awaitTermination()
 
 
 def _watch(spark: SparkSession, args: Namespace) -> None:
     """Keep a live view of the typed readings that arrive in a folder."""
     job = LIVE_VIEWS[args.view](spark, args.output, args.checkpoint)
-    job.start(feeds.reading_stream(spark, args.readings, **dict(args.source_option)), every=args.every).awaitTermination()
+    job.watch(args.readings, args.every, **dict(args.source_option)).awaitTermination()
 
 
 def _rebuild(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the whole store from the earliest message."""
-    rebuild.rebuild_store(spark, args.source, _catalog(spark, args), args.store)
+    rebuild.rebuild_store(spark, args.source, _catalog(spark, args), args.store, args.format, args.forgiving)
 
 
 def _publish(spark: SparkSession, args: Namespace) -> None:
@@ -72,10 +75,15 @@ def _publish(spark: SparkSession, args: Namespace) -> None:
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Decode a message log into a typed table of readings."""
-    messages = ingest.read_dump(spark, args.source) if args.json else feeds.message_log(spark, args.source)
+    messages = feeds.message_log(spark, args.source, file_format=args.format)
     (ingest.ingest_strictly if args.strict else ingest.ingest)(messages, args.output)
 
 
+def _repair(spark: SparkSession, args: Namespace) -> None:
+    """Recover readings from the quarantine in a job's folder, into its subfolder 'repaired'."""
+    ingest.repair_quarantine(spark, args.output)
+
+
 def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Add newly received readings to a table of daily figures per sensor."""
     DailyFigures(spark, args.output).refresh(_readings(spark, args), args.until)
@@ -97,15 +105,23 @@ def _expire(spark: SparkSession, args: Namespace) -> None:
 
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
-    """Rewrite the store with one row per point, and print the folders that are no longer needed."""
+    """Rewrite the days that have changed with one row per point, and print the folders that are no longer needed."""
     store = SeriesStore(spark, args.store)
     store.compact()
     print(*store.obsolete_folders(), sep="\n")
 
 
+def _points(spark: SparkSession, args: Namespace) -> None:
+    """Read the current points of a store."""
+    _deliver(SeriesStore(spark, args.store).points(args.site, args.path, args.start, args.end), args)
+
+
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query; 'query --help' lists them."""
-    result = all_queries()[args.name](spark, args.tables)
+    _deliver(all_queries()[args.name](spark, args.tables), args)
+
+
+def _deliver(result: DataFrame, args: Namespace) -> None:
     if args.save:
         result.write.parquet(args.save)
     else:
@@ -124,7 +140,7 @@ _ARGUMENTS = {
     "--until": {"required": True, "type": _utc_time, "help": "load what was received up to this time (ISO 8601, UTC)"},
     "--before": {"required": True, "type": _utc_time, "help": "expire the points before this time (ISO 8601, UTC)"},
     "--catalog": {"help": "a Parquet table of series; by default the 25 of a standard building"},
-    "--every": {"help": "keep running, with a batch at this interval, such as '5 minutes'; by default catch up and stop"},
+    "--every": {"help": "run a batch at this interval, such as '5 minutes'; by default catch up and stop"},
     "--source-option": {
         "nargs": 2,
         "action": "append",
@@ -135,7 +151,12 @@ _ARGUMENTS = {
     "--brokers": {"help": "also send the messages to kafka://host:port"},
     "--save": {"help": "write the whole result to this new folder instead of showing its first rows"},
     "--raw-only": {"action": "store_true", "help": "keep only the raw tier"},
-    "--json": {"action": "store_true", "help": "the source is a dump of JSON lines, in one folder per topic"},
+    "--format": {"choices": feeds.LOG_FORMATS, "default": "parquet", "help": "the format of the source's files"},
+    "--forgiving": {"action": "store_true", "help": "repair messages with sloppy spacing, times or numbers"},
+    "--site": {"type": int, "action": "append", "help": "only this site; may be repeated"},
+    "--path": {"action": "append", "help": "only this series, such as root.raw.water.W1.value; may be repeated"},
+    "--start": {"type": _utc_time, "help": "only points at or after this time (ISO 8601, UTC)"},
+    "--end": {"type": _utc_time, "help": "only points before this time (ISO 8601, UTC)"},
     "--strict": {"action": "store_true", "help": "fail on an undecodable message instead of quarantining it"},
 }
 
@@ -152,16 +173,18 @@ def build_parser() -> argparse.ArgumentParser:
     jobs = parser.add_subparsers(required=True, metavar="COMMAND")
     streaming = ("--checkpoint", "--every", "--source-option")
     for name, run, arguments in (
-        ("stream", _stream, ("--source", "--store", *streaming, "--catalog", "--raw-only")),
+        ("stream", _stream, ("--source", "--store", *streaming, "--catalog", "--raw-only", "--forgiving")),
         ("watch", _watch, ("view", "--readings", "--output", *streaming)),
-        ("rebuild", _rebuild, ("--source", "--store", "--catalog")),
+        ("rebuild", _rebuild, ("--source", "--store", "--catalog", "--format", "--forgiving")),
         ("publish", _publish, ("--readings", "--output", "--brokers")),
-        ("ingest", _ingest, ("--source", "--output", "--json", "--strict")),
+        ("ingest", _ingest, ("--source", "--output", "--format", "--strict")),
+        ("repair", _repair, ("--output",)),
         ("refresh", _refresh, ("--readings", "--output", "--until")),
         ("import", _import, ("--writes", "--store")),
         ("backfill", _backfill, ("--readings", "--store", "--catalog")),
         ("expire", _expire, ("--store", "--before")),
         ("compact", _compact, ("--store",)),
+        ("points", _points, ("--store", "--site", "--path", "--start", "--end", "--save")),
     ):
         add(jobs, name, run, *arguments).set_defaults(run=run)
 

@@ -6,13 +6,20 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from meterflow import topics
-from meterflow.functions.times import MINUTE, floor_div, micros, micros_into_day, utc_day, utc_hour
+from meterflow.functions.times import MINUTE, day_start, floor_div, micros, micros_into_day, utc_day, utc_hour
 from meterflow.functions.values import is_finite
 
 # The grammar that gateways and consumers agree on.
 NAME_PATTERN = r"[A-Za-z0-9_]+"
 TUPLE_PATTERN = rf"\('{NAME_PATTERN}', '[0-9 :-]+', [0-9.-]+\)"
 MINUTE_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}\z"
+# What sloppy gateways send instead: other spacing, unpadded fields, a T or seconds in the time, and numbers
+# with an exponent or inside a numpy wrapper. The groups are the name, the five fields of the time and the number.
+SLOPPY_TUPLE_PATTERN = (
+    rf"\( *'({NAME_PATTERN})' *, *"
+    r"' *([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})[ T]+([0-9]{1,2}):([0-9]{1,2})(?::[0-9]{1,2})? *' *, *"
+    r"(?:np\.[a-z0-9]+\()?([0-9.eE+-]+) *\)"
+)
 DECIMALS = 4
 MAGNITUDE_LIMIT = 1e14
 # Families whose whole numbers are sent without a decimal point.
@@ -40,6 +47,19 @@ def tuple_value(found: Column) -> Column:
     return F.when(is_finite(number), number)
 
 
+def sloppy_reading(payload: Column | str) -> Column:
+    """The (sensor, ts, value) of the leftmost sloppy tuple; null if there is none or its number is not finite.
+
+    Seconds are dropped, and fields beyond their range carry over: 24:00 is the next midnight, 31 April is 1 May.
+    """
+    name, *fields, number = (F.regexp_extract(payload, SLOPPY_TUPLE_PATTERN, group) for group in range(1, 8))
+    year, month, day, hour, minute = (field.try_cast("int") for field in fields)
+    midnight = day_start(F.date_add(F.add_months(F.make_date(year, F.lit(1), F.lit(1)), month - 1), day - 1))
+    ts = F.timestamp_micros(F.unix_micros(midnight) + (60 * hour + minute).cast("long") * micros(MINUTE))
+    value = number.try_cast("double")
+    return F.when(is_finite(value), F.struct(name.alias("sensor"), ts.alias("ts"), value.alias("value")))
+
+
 def is_valid_name(sensor: Column) -> Column:
     return sensor.rlike(rf"\A{NAME_PATTERN}\z")
 

@@ -10,13 +10,13 @@ from meterflow.operators.messages import (
     decode,
     decode_strictly,
     decoded_readings,
+    repair,
     strict_verdicts,
     subscribed,
     undecodable,
 )
 from meterflow.operators.readings import LOG, MESSAGE, READING_SCHEMA, delivered_once, with_day
 from meterflow.session import staged
-from meterflow.sources import inputs
 from meterflow.sources.tables import TEXT_OPTIONS, Table, check_adds_up
 from meterflow.sources.upserts import KeyedTable
 
@@ -36,17 +36,14 @@ def dump_topics(messages: DataFrame, path: str) -> None:
     messages.write.options(**TEXT_OPTIONS).partitionBy("topic").json(path)
 
 
-def read_dump(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(inputs.MESSAGES).options(**TEXT_OPTIONS).json(path)
-
-
 def readings_table(spark: SparkSession, output: str) -> Table:
     return Table(spark, f"{output}/readings", f"{READING_SCHEMA}, day date", ["day"])
 
 
 def quarantine_table(spark: SparkSession, output: str) -> KeyedTable:
     schema = "site_id long, topic string, seq long, payload string, reason string"
-    return KeyedTable(spark, f"{output}/quarantine", schema, MESSAGE, ["reason"])
+    # Every batch touches every reason, so compacting on a schedule would rewrite the whole history each time.
+    return KeyedTable(spark, f"{output}/quarantine", schema, MESSAGE, ["reason"], compact_every=None)
 
 
 def verdicts_table(spark: SparkSession, output: str) -> Table:
@@ -64,6 +61,13 @@ def quarantine(messages: DataFrame, output: str) -> DataFrame:
     return table.read()
 
 
+def repair_quarantine(spark: SparkSession, output: str) -> DataFrame:
+    """Store the readings that the forgiving grammar finds in the quarantine, which stays as it is, and return them."""
+    repaired = Table(spark, f"{output}/repaired", READING_SCHEMA)
+    repaired.replace(decoded_readings(repair(decode(quarantine_table(spark, output).read()))))
+    return repaired.read()
+
+
 def ingest(messages: DataFrame, output: str) -> DataFrame:
     """Split the subscribed messages into readings and quarantine, check that none is lost, and return the former."""
     spark = messages.sparkSession

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow.operators.messages import encode, encoded_messages
-from meterflow.operators.readings import MESSAGE, READING_SCHEMA
+from meterflow.operators.messages import encode, unencodable
+from meterflow.operators.readings import LOG, MESSAGE, READING_SCHEMA
+from meterflow.operators.skew import lookup
+from meterflow.session import materialize
 from meterflow.sources.feeds import send_to_kafka
 from meterflow.sources.tables import Table
 
@@ -25,10 +27,19 @@ def publish(readings: DataFrame, output: str, brokers: str | None = None) -> Dat
     With `brokers`, a kafka:// location, the new messages are sent there before they are recorded in the
     topic folders. A run that fails in between therefore sends them again.
     """
-    spark, encoded = readings.sparkSession, encode(readings)
-    log = topic_folders(spark, output)
-    unpublishable(spark, output).append_missing(encoded.where(F.col("reason").isNotNull()), MESSAGE)
+    log, set_aside = topic_folders(readings.sparkSession, output), unpublishable(readings.sparkSession, output)
+    set_aside.append_missing(unencodable(readings), MESSAGE)
+    new = _unpublished(encode(readings), log)
     if brokers:
-        send_to_kafka(encoded_messages(encoded).join(log.read(), list(MESSAGE), "left_anti"), brokers)
-    log.append_missing(encoded_messages(encoded), MESSAGE)
+        send_to_kafka(new, brokers)
+    log.append(new)
     return log.read()
+
+
+def _unpublished(messages: DataFrame, log: Table) -> DataFrame:
+    """The messages that the log lacks. Its history before each log's first new seq is never shuffled."""
+    if not log.loads():
+        return messages
+    starts = materialize(messages.groupBy(*LOG).agg(F.min("seq").alias("first_seq")), "first-messages")
+    overlap = lookup(log.read().select(*MESSAGE), starts, LOG, "inner").where("seq >= first_seq")
+    return messages.join(overlap, list(MESSAGE), "left_anti")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from meterflow.jobs.ingest import quarantine_table
-from meterflow.operators.messages import decode, decoded_readings, undecodable
+from meterflow.operators.messages import decode, decoded_readings, repair, undecodable
 from meterflow.operators.series import all_points
 from meterflow.operators.skew import spread
 from meterflow.session import staged
@@ -14,14 +14,22 @@ from meterflow.sources.feeds import message_log
 from meterflow.sources.series_store import SeriesStore
 
 
-def rebuild_store(spark: SparkSession, source: str, catalog: Catalog, store: str) -> DataFrame:
+def rebuild_store(
+    spark: SparkSession,
+    source: str,
+    catalog: Catalog,
+    store: str,
+    file_format: str = "parquet",
+    forgiving: bool = False,
+) -> DataFrame:
     """Replace the store by every declared series of the message log at `source`, unfinished days included.
 
-    Undecodable messages go to the quarantine beside the points. Readers see the old store until the new
-    one is complete. Returns the new store.
+    Undecodable messages go to the quarantine beside the points; a `forgiving` run first tries to repair
+    them. Readers see the old store until the new one is complete. Returns the new store.
     """
+    messages = decode(spread(message_log(spark, source, catalog.topics, file_format)))
     points = SeriesStore(spark, store)
-    with staged(decode(spread(message_log(spark, source, catalog.topics))), "decoded") as decoded:
+    with staged(repair(messages) if forgiving else messages, "decoded") as decoded:
         quarantine_table(spark, store).replace(undecodable(decoded))
         points.rebuild(all_points(decoded_readings(decoded), catalog), origin="rebuild")
     return points.read()

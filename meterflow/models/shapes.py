@@ -21,7 +21,7 @@ MIN_BLOCK_WH = 1e-6
 
 
 def load_shapes(readings: DataFrame) -> DataFrame:
-    """`total_wh` and the `vector` of its shares by two-hour block, for the site-days that used energy in every block."""
+    """`total_wh` and the `vector` of its shares by two-hour block, for the site-days with energy in every block."""
     blocks = usable(readings, topics.ENERGY_DEVICES).select(
         "site_id", utc_day("ts").alias("day"), F.floor(utc_hour("ts") * BLOCKS / 24).alias("block"), "value"
     )
@@ -66,7 +66,8 @@ def cluster_shapes(shapes: DataFrame, clusters: int = 5) -> tuple[DataFrame, Dat
 
     means = shapes.sparkSession.createDataFrame(used, "cluster_id int, days long, mean_shape array<double>")
     members = _assigned(shapes, centres).join(F.broadcast(means), "cluster_id")
-    return members.select("site_id", "day", "total_wh", "cluster_id", _distance(F.col("mean_shape")).alias("distance")), means
+    distance = _distance(F.col("mean_shape")).alias("distance")
+    return members.select("site_id", "day", "total_wh", "cluster_id", distance), means
 
 
 def _distance(other: Column) -> Column:

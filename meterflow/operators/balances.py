@@ -84,6 +84,17 @@ def leak_balance(readings: DataFrame) -> DataFrame:
     )
 
 
+def restatements(readings: DataFrame) -> DataFrame:
+    """The leak figures that left late readings out: the figure as `published`, if any, and as `restated` with them."""
+    counted = F.col("counted")
+    days = ledger(readings).groupBy(*ACCOUNT, "day").agg(
+        F.count_if(~counted).alias("dropped_readings"),
+        sum_if(counted, "amount").alias("published"),
+        F.sum("amount").alias("restated"),
+    )
+    return days.where(F.col("dropped_readings") > 0)
+
+
 def stalled(readings: DataFrame) -> DataFrame:
     """The balances with days that some of their topics have closed and others not, and the topic to blame."""
     days = _days_with_progress(with_day(usable(readings, BALANCED_TOPICS)).withColumn("utility", utility_of_topic()))

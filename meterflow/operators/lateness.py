@@ -11,11 +11,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from meterflow import topics
-from meterflow.functions.times import HOUR, shifted, utc_day
+from meterflow.functions.times import HOUR, MINUTE, day_start, micros, micros_between, shifted, utc_day
 from meterflow.functions.values import mapped, sum_if
 from meterflow.operators.ordered import Ordering, largest, total
 from meterflow.operators.readings import LOG, SENSOR, Arrivals, usable, with_day
@@ -61,6 +61,30 @@ def classify(readings: DataFrame, allowed_days: Column | None = None) -> DataFra
     return with_status(with_clock(usable(readings)), allowed_days)
 
 
+def _later_days() -> WindowSpec:
+    """Over one row per log and day. Of the later days' first readings, the one that arrived first closes a day."""
+    return Window.partitionBy(*LOG).orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
+
+
+def closing_delays(readings: DataFrame) -> DataFrame:
+    """When each log's days with on-time readings were closed, and how long after their end; early if negative."""
+    days = with_day(usable(readings)).groupBy(*LOG, "day").agg(
+        F.min("seq").alias("seq"), F.min_by("received_at", "seq").alias("received_at")
+    )
+    delay = micros_between(day_start(F.date_add("day", 1)), "closer.received_at") / micros(MINUTE)
+    return (
+        days.withColumn("closer", F.min(F.struct("seq", "received_at")).over(_later_days()))
+        .where("seq < closer.seq")
+        .select(
+            *LOG,
+            "day",
+            F.col("closer.seq").alias("closing_seq"),
+            F.col("closer.received_at").alias("closed_at"),
+            delay.alias("delay_minutes"),
+        )
+    )
+
+
 def publications(classified: DataFrame) -> DataFrame:
     """Every published version of each log's daily totals.
 
@@ -72,9 +96,8 @@ def publications(classified: DataFrame) -> DataFrame:
     steps = classified.where(F.col("status") != REJECTED).groupBy(*LOG, "day", late_seq)
     steps = materialize(steps.agg(F.min("seq").alias("first_seq"), F.sum("value").alias("amount")), "day-steps")
 
-    later_days = Window.partitionBy(*LOG).orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
     closings = steps.where(F.col("late_seq").isNull()).withColumns(
-        {"trigger_seq": F.min("first_seq").over(later_days), "cause": F.lit("closed")}
+        {"trigger_seq": F.min("first_seq").over(_later_days()), "cause": F.lit("closed")}
     )
     revisions = steps.where(F.col("late_seq").isNotNull()).withColumns(
         {"trigger_seq": F.col("late_seq"), "cause": F.lit("late")}

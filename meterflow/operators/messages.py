@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterflow import topics
@@ -42,8 +42,21 @@ def decode(messages: DataFrame) -> DataFrame:
     return parsed.select(*READING_COLUMNS, reason.alias("reason"), payload.alias("payload"))
 
 
+def repair(decoded: DataFrame) -> DataFrame:
+    """Try a more forgiving grammar on the messages that did not decode. Those that it can read lose their `reason`."""
+    tried = decoded.withColumn("repaired", F.explode(F.array(wire.sloppy_reading("payload"))))
+    fields = {name: F.coalesce(f"repaired.{name}", name) for name in ("sensor", "ts", "value")}
+    faults = {name: F.when(F.col("repaired").isNull(), F.col(name)) for name in ("reason", "payload")}
+    return tried.withColumns(fields | faults).drop("repaired")
+
+
+def with_family(messages: DataFrame) -> DataFrame:
+    """Strip the prefix from the topic."""
+    return messages.withColumn("topic", F.substr("topic", F.lit(len(topics.PREFIX) + 1)))
+
+
 def _as_readings(sound: DataFrame) -> DataFrame:
-    return sound.withColumn("topic", F.substr("topic", F.lit(len(topics.PREFIX) + 1))).select(*READING_COLUMNS)
+    return with_family(sound).select(*READING_COLUMNS)
 
 
 def decoded_readings(decoded: DataFrame) -> DataFrame:
@@ -79,23 +92,27 @@ def strict_verdicts(messages: DataFrame) -> DataFrame:
     )
 
 
-def encode(readings: DataFrame) -> DataFrame:
-    """Give each reading its wire `payload`, or else the `reason` why a consumer could not read it back."""
+def _obstacle() -> Column:
+    """Why a consumer could not read a reading back from its message; null if it could."""
     topic, sensor, ts, value = (F.col(name) for name in ("topic", "sensor", "ts", "value"))
-    reason = (
+    return (
         F.when(~topic.isin(*topics.SUBSCRIBED), "unknown_topic")
         .when(sensor.isNull() | ~wire.is_valid_name(sensor), "bad_name")
         .when(ts.isNull(), "no_time")
         .when(value.isNull() | (F.abs(value) >= wire.MAGNITUDE_LIMIT), "bad_value")
     )
-    judged = readings.select(*READING_COLUMNS, reason.alias("reason"))
-    return judged.withColumn("payload", F.when(F.col("reason").isNull(), wire.payload_text(topic, sensor, ts, value)))
 
 
-def encoded_messages(encoded: DataFrame) -> DataFrame:
-    """The messages among encoded readings, each addressed to its family's topic."""
-    sound = encoded.where(F.col("reason").isNull())
-    return sound.withColumn("topic", F.concat(F.lit(topics.PREFIX), "topic")).select(*MESSAGE, "payload")
+def encode(readings: DataFrame) -> DataFrame:
+    """The wire message of every reading that has one, addressed to its family's topic."""
+    payload = wire.payload_text(*(F.col(name) for name in ("topic", "sensor", "ts", "value")))
+    topic = F.concat(F.lit(topics.PREFIX), "topic")
+    return readings.where(_obstacle().isNull()).select("site_id", topic.alias("topic"), "seq", payload.alias("payload"))
+
+
+def unencodable(readings: DataFrame) -> DataFrame:
+    """The readings that `encode` leaves out, with the `reason`."""
+    return readings.select(*READING_COLUMNS, _obstacle().alias("reason")).where(F.col("reason").isNotNull())
 
 
 def daily_traffic(messages: DataFrame) -> DataFrame:

@@ -8,9 +8,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterflow import topics
-from meterflow.functions.times import HOUR, days_overlapped, micros, micros_between, micros_within_day
-from meterflow.operators.ordered import Ordering, nearest, total
-from meterflow.operators.readings import SENSOR, Arrivals, timelines, usable
+from meterflow.functions.times import (
+    DAY,
+    HOUR,
+    days_overlapped,
+    micros,
+    micros_between,
+    micros_into_day,
+    micros_within_day,
+)
+from meterflow.operators.ordered import Ordering, largest, nearest, total
+from meterflow.operators.readings import READING_COLUMNS, SENSOR, Arrivals, timelines, usable
 
 
 def meter_readings(readings: DataFrame) -> DataFrame:
@@ -28,6 +36,24 @@ def with_difference(readings: DataFrame, arrivals: Arrivals | None = None) -> Da
     return paired.withColumn("diff", F.col("value") - F.zeroifnull("previous")).drop("previous")
 
 
+def suspect_differences(readings: DataFrame) -> DataFrame:
+    """The meter readings whose `diff` is not one day's usage, each with the first `fault` that applies."""
+    meters = meter_readings(readings).select(*READING_COLUMNS)
+    paired = Arrivals(meters, SENSOR).preceding(
+        meters, previous=nearest("value"), previous_ts=nearest("ts"), newest_ts=largest("ts")
+    )
+    elapsed, diff = micros_between("previous_ts", "ts"), F.col("value") - F.zeroifnull("previous")
+    fault = (
+        F.when(elapsed.isNull(), "first_reading")
+        .when(elapsed == 0, "resent")
+        .when((elapsed < 0) | (F.col("previous_ts") < F.col("newest_ts")), "out_of_order")
+        .when(diff < 0, "reset")
+        .when(elapsed > micros(DAY), "missed_days")
+        .when((elapsed < micros(DAY)) | (micros_into_day("ts") != 0), "off_midnight")
+    )
+    return paired.select(*READING_COLUMNS, diff.alias("diff"), fault.alias("fault")).where(F.col("fault").isNotNull())
+
+
 def with_running_total(readings: DataFrame) -> DataFrame:
     """Add `running_total`, the sum of the sensor's values so far. It is the inverse of `with_difference`."""
     summed = Ordering(readings, SENSOR, "seq").preceding(readings, earlier=total("value"))

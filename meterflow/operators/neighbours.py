@@ -55,10 +55,12 @@ def _without_surplus_copies(vectors: DataFrame, count: int) -> DataFrame:
 
     That is `count` of one site and as many again, in case that site is the one asking. Nothing is lost.
     """
-    for keys, needed in ((["vector", "site_id"], count), (["vector"], 2 * count)):
+    # The text holds every digit, and Spark compares it far faster than an array of doubles.
+    vectors = vectors.withColumn("digits", F.col("vector").cast("string"))
+    for keys, needed in ((["digits", "site_id"], count), (["digits"], 2 * count)):
         place = F.row_number().over(Window.partitionBy(*keys).orderBy(*ID))
         vectors = vectors.withColumn("place", place).where(F.col("place") <= needed).drop("place")
-    return vectors
+    return vectors.drop("digits")
 
 
 def _axes(name: str, dimensions: int) -> list[str]:

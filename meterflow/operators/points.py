@@ -86,7 +86,7 @@ def inventory(writes: DataFrame, declared: DataFrame, catalog: Catalog) -> DataF
     written = writes.select(*POINT).distinct().groupBy(*SERIES).agg(
         F.count("*").alias("points"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
     )
-    status = F.when(F.col("declared").isNull(), "undeclared").when(F.col("points").isNull(), "empty").otherwise("active")
+    status = F.when(F.isnull("declared"), "undeclared").when(F.isnull("points"), "empty").otherwise("active")
     return (
         written.join(declared.withColumn("declared", F.lit(True)), list(SERIES), "full")
         .join(catalog.table(writes.sparkSession), "path", "left")
@@ -124,5 +124,6 @@ def align(writes: DataFrame, paths_by_column: Mapping[str, str]) -> DataFrame:
     """The given series side by side, one row per site and time at which any has a point."""
     chosen = writes.where(F.col("path").isin(list(paths_by_column.values())))
     points = current_points(colocated(chosen, ["site_id", "ts"]))
-    columns = (F.max(F.when(F.col("path") == path, F.col("value"))).alias(name) for name, path in paths_by_column.items())
-    return points.groupBy("site_id", "ts").agg(*columns)
+    return points.groupBy("site_id", "ts").agg(
+        *(F.max(F.when(F.col("path") == path, F.col("value"))).alias(name) for name, path in paths_by_column.items())
+    )

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.functions.times import DAY, floor_time, utc_day
@@ -28,10 +28,14 @@ def usable(readings: DataFrame, topics: Sequence[str] | None = None) -> DataFram
     return complete if topics is None else complete.where(F.col("topic").isin(list(topics)))
 
 
+def is_named(names_by_topic: Mapping[str, Sequence[str]]) -> Column:
+    """Whether the row is from one of the named sensors. Names match exactly, and only on their own topic."""
+    named = ((F.col("topic") == topic) & F.col("sensor").isin(*names) for topic, names in names_by_topic.items())
+    return reduce(operator.or_, named, F.lit(False))
+
+
 def select_sensors(readings: DataFrame, names_by_topic: Mapping[str, Sequence[str]]) -> DataFrame:
-    """The readings of the named sensors. Names match exactly, and only on their own topic."""
-    wanted = ((F.col("topic") == topic) & F.col("sensor").isin(*names) for topic, names in names_by_topic.items())
-    return readings.where(reduce(operator.or_, wanted, F.lit(False)))
+    return readings.where(is_named(names_by_topic))
 
 
 def with_day(readings: DataFrame) -> DataFrame:

@@ -48,6 +48,6 @@ def outage_origins(readings: DataFrame, sites: DataFrame) -> DataFrame:
         F.struct(F.col("fed_by_site_id").alias("site_id"), "day").alias("parent"),
         F.lit(0.0).alias("weight"),
     )
-    return follow_links(materialize(links, "outages")).select(
-        "node.site_id", "node.day", F.col("root.site_id").alias("origin_site_id"), F.col("depth").cast("int").alias("hops")
+    return follow_links(materialize(links, "outages")).selectExpr(
+        "node.site_id", "node.day", "root.site_id AS origin_site_id", "CAST(depth AS int) AS hops"
     )

@@ -41,10 +41,10 @@ def weekly_drift(readings: DataFrame, first: str = "TH1", second: str = "TH2", m
         return F.min(column) < F.max(column)
 
     both = plausible(readings).where(F.col("sensor").isin(first, second))
-    pairs = both.groupBy("site_id", "ts").agg(last_value_of(first).alias("a"), last_value_of(second).alias("b")).dropna()
+    pairs = both.groupBy("site_id", "ts").agg(last_value_of(first).alias("a"), last_value_of(second).alias("b"))
     gap = F.col("b") - F.col("a")
     correlation = F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))
-    weeks = pairs.groupBy("site_id", week_start(utc_day("ts")).alias("week_start")).agg(
+    weeks = pairs.dropna().groupBy("site_id", week_start(utc_day("ts")).alias("week_start")).agg(
         F.count("*").alias("pairs"),
         F.when(F.abs(F.avg(gap)) < 1e-9, 0.0).otherwise(F.avg(gap)).alias("offset_c"),
         F.max(F.abs(gap)).alias("max_gap_c"),

@@ -19,8 +19,8 @@ from meterflow.sources import inputs
 
 def select_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable readings of the six sensors that have a series of their own."""
-    usable = readings.usable(inputs.readings(spark, data_dir))
-    return readings.select_sensors(usable, topics.ENERGY_SENSORS | topics.THERMOMETERS).select(*readings.READING_COLUMNS)
+    usable = readings.usable(inputs.readings(spark, data_dir)).select(*readings.READING_COLUMNS)
+    return readings.select_sensors(usable, topics.ENERGY_SENSORS | topics.THERMOMETERS)
 
 
 def day_stamped(spark: SparkSession, data_dir: str) -> DataFrame:

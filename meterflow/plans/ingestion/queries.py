@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from meterflow.jobs import ingest, publish
-from meterflow.operators import messages
+from meterflow.operators import accounting, messages
 from meterflow.operators.readings import delivered_once
+from meterflow.operators.skew import spread
 from meterflow.session import work_folder
 from meterflow.sources import feeds, inputs
 
@@ -18,19 +19,19 @@ def scan_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reading in each distinct subscribed message that decodes, straight from the log."""
-    return delivered_once(messages.decoded_readings(messages.decode(scan_topics(spark, data_dir))))
+    return delivered_once(messages.decoded_readings(messages.decode(spread(scan_topics(spark, data_dir)))))
 
 
 def publish_readings_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every publishable reading as a wire message, in one folder per topic."""
-    return publish.publish(inputs.readings(spark, data_dir), work_folder(spark, "published"))
+    return publish.publish(spread(inputs.readings(spark, data_dir)), work_folder(spark, "published"))
 
 
 def ingest_message_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dump the topics as JSON lines, load those files into a typed table by day, and quarantine the rest."""
     folder = work_folder(spark, "ingest")
     ingest.dump_topics(scan_topics(spark, data_dir), f"{folder}/dump")
-    return ingest.ingest(ingest.read_dump(spark, f"{folder}/dump"), folder).drop("day")
+    return ingest.ingest(feeds.message_log(spark, f"{folder}/dump", file_format="json"), folder).drop("day")
 
 
 def strict_ingest_gate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,6 +44,18 @@ def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.quarantine(inputs.messages(spark, data_dir), work_folder(spark, "quarantine"))
 
 
+def repair_quarantined_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readings that can be recovered from quarantined messages with sloppy spacing, times or numbers."""
+    folder = work_folder(spark, "quarantine")
+    ingest.quarantine(inputs.messages(spark, data_dir), folder)
+    return ingest.repair_quarantine(spark, folder)
+
+
+def message_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of each log's deliveries: repeated, undecodable, on time, accepted late or rejected."""
+    return accounting.message_fates(spread(inputs.messages(spark, data_dir)))
+
+
 def topic_log_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily volume, repeated deliveries and empty messages of every topic, subscribed or not."""
     return messages.daily_traffic(inputs.messages(spark, data_dir))

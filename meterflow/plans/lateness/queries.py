@@ -14,7 +14,8 @@ from meterflow.sources.catalog import LATE, Catalog
 
 def lateness_classification(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every usable reading with the clock it met, as on time, late but accepted, or rejected."""
-    return lateness.classify(inputs.readings(spark, data_dir)).select(*MESSAGE, "sensor", "ts", "day", "clock", "status")
+    classified = lateness.classify(inputs.readings(spark, data_dir))
+    return classified.select(*MESSAGE, "sensor", "ts", "day", "clock", "status")
 
 
 def daily_on_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,6 +37,11 @@ def water_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return lateness.publications(lateness.classify(water)).drop("topic")
 
 
+def day_closing_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long after midnight each site's and topic's day was closed, and so its figures could be published."""
+    return lateness.closing_delays(inputs.readings(spark, data_dir))
+
+
 def lateness_allowance_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many readings each choice of allowed lateness would lose, and how many days it would revise."""
     return lateness.allowance_tradeoff(inputs.readings(spark, data_dir))

@@ -1,5 +1,6 @@
 WITH spans AS (
-    SELECT site_id, topic, sensor, lag(ts) OVER meter AS start, ts AS finish, value < lag(value) OVER meter AS was_reset,
+    SELECT site_id, topic, sensor, lag(ts) OVER meter AS start, ts AS finish,
+           value < lag(value) OVER meter AS was_reset,
            if(was_reset, value, value - lag(value) OVER meter) AS used
     FROM corrected WHERE is_meter
     WINDOW meter AS (PARTITION BY site_id, topic, sensor ORDER BY ts)

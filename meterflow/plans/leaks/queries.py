@@ -20,6 +20,11 @@ def meter_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     return meters.with_difference(meter_readings(spark, data_dir))
 
 
+def suspect_meter_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The meter differences that are not one day's usage, and why: a reset, a resend, a missed day and so on."""
+    return meters.suspect_differences(inputs.readings(spark, data_dir))
+
+
 def running_usage_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """A cumulative, meter-like series from each device's interval usage."""
     devices = usable(inputs.readings(spark, data_dir), topics.DEVICES)
@@ -42,6 +47,11 @@ def daily_leak_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return balances.leak_balance(inputs.readings(spark, data_dir))
 
 
+def leak_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The leak figures that left late readings out, beside what they would be with them."""
+    return balances.restatements(inputs.readings(spark, data_dir))
+
+
 def daily_interval_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The real daily loss: the main meters' advance minus what the devices behind them used."""
     return balances.interval_balance(inputs.readings(spark, data_dir))

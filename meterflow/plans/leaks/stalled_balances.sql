@@ -12,7 +12,9 @@ WITH days AS (
     SELECT site_id, utility, day FROM days JOIN progress USING (site_id, utility)
     GROUP BY ALL HAVING count(*) FILTER (reached >= day + 1) BETWEEN 1 AND count(*) - 1
 ), slowest AS (
-    SELECT * FROM progress QUALIFY row_number() OVER (PARTITION BY site_id, utility ORDER BY reached NULLS FIRST, topic) = 1
+    SELECT * FROM progress
+    QUALIFY row_number() OVER (PARTITION BY site_id, utility ORDER BY reached NULLS FIRST, topic) = 1
 )
-SELECT site_id, utility, topic AS slowest_topic, reached AS slowest_ts, count(*) AS waiting_days, min(day) AS first_waiting_day
+SELECT site_id, utility, topic AS slowest_topic, reached AS slowest_ts,
+       count(*) AS waiting_days, min(day) AS first_waiting_day
 FROM waiting JOIN slowest USING (site_id, utility) GROUP BY ALL

@@ -65,7 +65,8 @@ zones AS (
     SELECT site_id, time_zone FROM sites
     WHERE time_zone IN (SELECT name FROM pg_timezone_names()) AND time_zone NOT LIKE 'SystemV/%'
       -- Most three-letter names are mere abbreviations; these are IANA zones.
-      AND (length(time_zone) <> 3 OR time_zone IN ('CET', 'EET', 'EST', 'HST', 'MET', 'MST', 'PRC', 'ROC', 'ROK', 'WET'))
+      AND (length(time_zone) <> 3
+           OR time_zone IN ('CET', 'EET', 'EST', 'HST', 'MET', 'MST', 'PRC', 'ROC', 'ROK', 'WET'))
 ),
 intervals AS (
     SELECT site_id, if(interval_minutes > 0, interval_minutes, 30)::BIGINT * 60000000 AS step

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.jobs import backfill, exports, maintenance, rebuild
-from meterflow.operators import points, series
+from meterflow.operators import accounting, points, series
 from meterflow.operators.readings import usable
 from meterflow.session import work_folder
 from meterflow.sources import inputs
@@ -31,6 +31,11 @@ def route_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return routed.select(*series.POINT_COLUMNS, "seq")
 
 
+def undeclared_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sensors that the catalog does not name, whose readings are stored nowhere or in another sensor's series."""
+    return accounting.undeclared_sensors(inputs.readings(spark, data_dir), Catalog.read(spark, data_dir))
+
+
 def telemetry_replay_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild every raw and derived series of every site from the whole message log in one batch run."""
     source, catalog = inputs.table_path(data_dir, "sensor_messages"), Catalog.read(spark, data_dir)

@@ -10,7 +10,9 @@ WITH audited AS (
     GROUP BY site_id, a.path, day, derivation
 )
 SELECT site_id, path, day,
-       CASE WHEN stored_value IS NULL THEN 'no_total' WHEN raw_value IS NULL THEN 'no_raw' ELSE 'differs' END AS finding,
+       CASE WHEN stored_value IS NULL THEN 'no_total'
+            WHEN raw_value IS NULL THEN 'no_raw'
+            ELSE 'differs' END AS finding,
        stored_value, raw_value
 FROM totals FULL JOIN recomputed USING (site_id, path, day)
 WHERE coalesce(abs(stored_value - raw_value) > 0.00005, true)

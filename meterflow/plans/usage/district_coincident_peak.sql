@@ -1,5 +1,6 @@
 WITH hours AS (
-    SELECT coalesce(district, '(none)') AS district, site_id, day, date_trunc('hour', ts) AS hour_start, sum(value) AS energy
+    SELECT coalesce(district, '(none)') AS district, site_id, day, date_trunc('hour', ts) AS hour_start,
+           sum(value) AS energy
     FROM usable LEFT JOIN sites USING (site_id) WHERE topic IN ('electrical', 'hvac') GROUP BY ALL
 ), peaks AS (
     SELECT district, day, hour_start AS peak_hour, sum(energy) AS peak_wh FROM hours GROUP BY district, day, hour_start

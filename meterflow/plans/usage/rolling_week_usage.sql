@@ -1,5 +1,6 @@
 WITH days AS (
-    SELECT site_id, utility, day, sum(value) AS total FROM usable WHERE utility IS NOT NULL AND NOT is_meter GROUP BY ALL
+    SELECT site_id, utility, day, sum(value) AS total
+    FROM usable WHERE utility IS NOT NULL AND NOT is_meter GROUP BY ALL
 )
 SELECT site_id, utility, d.day, any_value(d.total) AS day_total,
        sum(e.total) FILTER (d.day - e.day <= 6) AS week_total, count(*) FILTER (d.day - e.day <= 6) AS days_present,

@@ -1,4 +1,4 @@
-"""Message logs and live feeds, in Kafka or in folders of Parquet files.
+"""Message logs and live feeds, in Kafka or in folders of files.
 
 A location is either ``kafka://host:port[,host:port]`` or a path. Kafka needs Spark's connector,
 ``spark-sql-kafka-0-10``, on the class path. Files may hold the topic as a column, or lie in folders
@@ -19,8 +19,10 @@ from pyspark.sql.types import StructType
 
 from meterflow import topics
 from meterflow.sources import inputs
+from meterflow.sources.tables import TEXT_OPTIONS
 
 KAFKA_SCHEME = "kafka://"
+LOG_FORMATS = ("parquet", "json", "text")
 # Records without a key come from an installation with a single building.
 DEFAULT_SITE = 0
 
@@ -64,15 +66,28 @@ def send_to_kafka(messages: DataFrame, location: str) -> None:
     to_kafka_records(messages).write.format("kafka").option("kafka.bootstrap.servers", servers).save()
 
 
-def message_log(spark: SparkSession, location: str, families: Sequence[str] = topics.SUBSCRIBED) -> DataFrame:
-    """All messages on the families' topics so far."""
+def message_log(
+    spark: SparkSession, location: str, families: Sequence[str] = topics.SUBSCRIBED, file_format: str = "parquet"
+) -> DataFrame:
+    """All messages on the families' topics so far. Files are in one of the `LOG_FORMATS`."""
     if is_kafka(location):
         source = spark.read.format("kafka").options(**kafka_options(spark, location, families))
         return from_kafka_records(source.load())
-    files = spark.read.schema(inputs.MESSAGES).parquet(location)
+    if file_format == "text":
+        files = _captured_lines(spark, location)
+    else:
+        files = spark.read.format(file_format).schema(inputs.MESSAGES).options(**TEXT_OPTIONS).load(location)
     return _on_topics(files.select(*StructType.fromDDL(inputs.MESSAGES).names), families)
 
 
+def _captured_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Payloads as a gateway prints them, a line each, with one file in each folder ``site_id=<id>/topic=<name>``."""
+    lines = spark.read.schema("payload string, site_id long, topic string").text(folder)
+    # The seq must rise with the line. Above the 33 bits that count a task's rows goes the split's offset in KiB.
+    seq = F.shiftleft(F.shiftright("_metadata.file_block_start", 10), 33) + F.monotonically_increasing_id() % 2**33
+    return lines.withColumns({"seq": seq, "received_at": F.col("_metadata.file_modification_time")})
+
+
 def message_stream(
     spark: SparkSession, location: str, families: Sequence[str] = topics.SUBSCRIBED, **options: str
 ) -> DataFrame:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,6 +59,25 @@ class SeriesStore(MergedTable):
         writes = once.withColumns({"origin": F.lit(IMPORTED), "writes": F.lit(1), "day": utc_day("ts")})
         self.append(last_writes(writes), tag)
 
+    def points(
+        self,
+        sites: Sequence[int] | None = None,
+        paths: Sequence[str] | None = None,
+        start: datetime | None = None,
+        end: datetime | None = None,
+    ) -> DataFrame:
+        """The current values of the given sites and series in [start, end). Only the days in that period are read."""
+        points = self.read()
+        if sites is not None:
+            points = points.where(F.col("site_id").isin(list(sites)))
+        if paths is not None:
+            points = points.where(F.col("path").isin(list(paths)))
+        if start is not None:
+            points = points.where((F.col("ts") >= start) & (F.col("day") >= start.astimezone(UTC).date()))
+        if end is not None:
+            points = points.where((F.col("ts") < end) & (F.col("day") <= end.astimezone(UTC).date()))
+        return points.select(*POINT, "value")
+
     def remove(self, unwanted: Column, days: Iterable[str], tag: str) -> None:
         """Drop the points of these days (yyyy-MM-dd) that meet a condition. Other days' files stay as they are."""
         parts = self._live_parts()

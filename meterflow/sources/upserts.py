@@ -8,7 +8,7 @@ compacted, so both cost as much as the recent changes, however long the history
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from itertools import chain, groupby, takewhile
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,13 +18,15 @@ from meterflow.sources.filesystem import OwnFolder, matching
 from meterflow.sources.tables import APPEND, LOAD, REWRITE, Table, load_of
 
 DELETED = "is_deleted"
-# After this many appended loads a table compacts itself, which bounds the versions of a row that a reader meets.
 APPENDS_PER_COMPACTION = 24
 
 
 class MergedTable(Table, ABC):
     """Each load holds a key at most once. Subclasses say how the rows of a key from several loads combine."""
 
+    # After this many appended loads the table compacts itself, which bounds the versions that a reader meets.
+    compact_every: int | None = APPENDS_PER_COMPACTION
+
     @abstractmethod
     def _merge(self, versions: DataFrame) -> DataFrame:
         """Reduce rows from several loads, with their `LOAD`, to one per key."""
@@ -35,7 +37,7 @@ class MergedTable(Table, ABC):
 
     def append(self, rows: DataFrame, tag: str | None = None) -> None:
         uncompacted = list(takewhile(lambda load: load.mode == APPEND, reversed(self.loads())))
-        if len(uncompacted) >= APPENDS_PER_COMPACTION:
+        if self.compact_every and len(uncompacted) >= self.compact_every:
             self.compact()
         super().append(rows, tag)
 
@@ -87,10 +89,17 @@ class KeyedTable(MergedTable):
     """The newest row of a key wins. Partition columns must follow from the key."""
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, key: Sequence[str], partition_by: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: Sequence[str],
+        partition_by: Sequence[str] = (),
+        compact_every: int | None = APPENDS_PER_COMPACTION,
     ):
         super().__init__(spark, path, f"{schema}, {DELETED} boolean", partition_by)
         self.key = list(dict.fromkeys([*key, *partition_by]))
+        self.compact_every = compact_every
 
     def upsert(self, rows: DataFrame, tag: str | None = None, delete: DataFrame | None = None) -> None:
         """In one step, insert or replace `rows` and drop the keys in `delete`. No key may occur twice."""
@@ -108,5 +117,6 @@ class KeyedTable(MergedTable):
     def _read_parts(self, parts: Collection[list[str]]) -> DataFrame:
         return super()._read_parts(parts).where(~F.col(DELETED)).drop(DELETED)
 
-    def _write(self, rows: DataFrame, *load) -> OwnFolder:
-        return super()._write(rows if DELETED in rows.columns else rows.withColumn(DELETED, F.lit(False)), *load)
+    def _write(self, rows: DataFrame, mode: str, tag: str | None, partitions: Iterable[str] = ()) -> OwnFolder:
+        flagged = rows if DELETED in rows.columns else rows.withColumn(DELETED, F.lit(False))
+        return super()._write(flagged, mode, tag, partitions)

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from meterflow.functions.times import HOUR, micros, micros_between
 from meterflow.operators.readings import usable
+from meterflow.sources.feeds import reading_stream
 
 # Live views take a reading only if its time is this close to its arrival, which screens out broken clocks.
 LIVE_TOLERANCE = 72 * HOUR
@@ -50,6 +51,10 @@ class StreamJob(ABC):
             .start()
         )
 
+    def watch(self, folder: str, every: str | None = None, **options: str) -> StreamingQuery:
+        """Start on the typed readings that arrive as files in a folder. `options` go to Spark's file source."""
+        return self.start(reading_stream(self.spark, folder, **options), every=every)
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The part of the job that runs on the stream itself."""
         return usable(stream, self.topics)

@@ -80,7 +80,11 @@ class SlidingLoad(AggregateJob):
             timely(super().prepare(stream))
             .withWatermark("ts", f"{delay // HOUR} hours")
             .groupBy("site_id", F.window("ts", "4 hours", "1 hour"))
-            .agg(F.sum("value").alias("energy_wh"), F.count("*").alias("readings"), F.max("value").alias("max_reading_wh"))
+            .agg(
+                F.sum("value").alias("energy_wh"),
+                F.count("*").alias("readings"),
+                F.max("value").alias("max_reading_wh"),
+            )
             .withColumns({"window_start": F.col("window.start"), "month": month_start(utc_day("window.start"))})
         )
 

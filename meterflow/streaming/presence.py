@@ -12,11 +12,13 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from meterflow.functions.times import HOUR, shifted, utc_day
 from meterflow.operators.presence import SESSION_GAP, as_sessions, merge_sessions, motion_events, with_presence
 from meterflow.operators.readings import days_in, with_day
 from meterflow.session import cached
+from meterflow.sources.feeds import reading_stream
 from meterflow.sources.tables import Table
 from meterflow.sources.upserts import KeyedTable
 from meterflow.streaming.job import StreamJob, timely
@@ -68,6 +70,11 @@ class WaterWithoutMotion(StreamJob):
         self._min_litres = min_litres
         self._reach = reach
 
+    def watch(self, folder: str, every: str | None = None, **options: str) -> StreamingQuery:
+        """Water and motion are two streams, each with its own position. If they lie apart, pass both to `start`."""
+        feeds = (reading_stream(self.spark, folder, **options).where(F.col("topic") == topic) for topic in self.topics)
+        return self.start(*feeds, every=every)
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         return with_day(timely(super().prepare(stream)))
 

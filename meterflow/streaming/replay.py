@@ -11,13 +11,14 @@ from pyspark.sql.streaming import StreamingQuery
 from meterflow.operators.ordered import even_cuts
 from meterflow.session import work_folder
 from meterflow.sources import filesystem
-from meterflow.sources.feeds import reading_stream
 from meterflow.streaming.job import StreamJob
 
 DEFAULT_BATCHES = 3
 
 
-def replay(table: DataFrame, order: str, start: Callable[[str], StreamingQuery], batches: int = DEFAULT_BATCHES) -> None:
+def replay(
+    table: DataFrame, order: str, start: Callable[[str], StreamingQuery], batches: int = DEFAULT_BATCHES
+) -> None:
     """Deliver the rows, unchanged, in consecutive ranges of column `order` to a folder that a job watches.
 
     `start` takes that folder and starts a query that ends when it has caught up. It is called after each
@@ -42,5 +43,5 @@ def replay_readings(readings: DataFrame, job: StreamJob, batches: int = DEFAULT_
     """Replay the topics that a job consumes, in the order that it expects, and return its result."""
     if job.topics is not None:
         readings = readings.where(F.col("topic").isin(*job.topics))
-    replay(readings, job.arrives_by, lambda inbox: job.start(reading_stream(job.spark, inbox)), batches)
+    replay(readings, job.arrives_by, job.watch, batches)
     return job.result()

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from meterflow.jobs.ingest import quarantine_table
 from meterflow.operators import series
 from meterflow.operators.lateness import sums_by_lateness, with_clock
-from meterflow.operators.messages import decode, decoded_readings, subscribed, undecodable
+from meterflow.operators.messages import decode, decoded_readings, repair, subscribed, undecodable
 from meterflow.operators.meters import with_difference
 from meterflow.operators.skew import spread
 from meterflow.session import cached
@@ -22,10 +22,14 @@ from meterflow.streaming.job import StreamJob
 
 
 class StoreJob(StreamJob):
-    """Decodes messages, sets the bad ones aside, and upserts the points of the rest in one write per batch."""
+    """Decodes messages, sets the bad ones aside, and upserts the points of the rest in one write per batch.
 
-    def __init__(self, spark: SparkSession, catalog: Catalog, store: str, checkpoint: str):
+    A `forgiving` job first tries to repair the messages that do not decode.
+    """
+
+    def __init__(self, spark: SparkSession, catalog: Catalog, store: str, checkpoint: str, forgiving: bool = False):
         super().__init__(spark, store, checkpoint)
+        self.forgiving = forgiving
         self.catalog = catalog
         self.topics = catalog.topics
         self.store = SeriesStore(spark, store)
@@ -35,7 +39,8 @@ class StoreJob(StreamJob):
         return subscribed(stream, self.topics)
 
     def process(self, batch: DataFrame, tag: str) -> None:
-        with cached(decode(spread(batch))) as decoded:
+        messages = decode(spread(batch))
+        with cached(repair(messages) if self.forgiving else messages) as decoded:
             self.quarantine.upsert(undecodable(decoded), tag)
             self.store.upsert(self.points(decoded_readings(decoded), tag), "stream", tag)
 
@@ -61,8 +66,8 @@ class Telemetry(StoreJob):
     topics have passed the day, and stored again whenever an accepted late reading changes it.
     """
 
-    def __init__(self, spark: SparkSession, catalog: Catalog, store: str, checkpoint: str):
-        super().__init__(spark, catalog, store, checkpoint)
+    def __init__(self, spark: SparkSession, catalog: Catalog, store: str, checkpoint: str, forgiving: bool = False):
+        super().__init__(spark, catalog, store, checkpoint, forgiving)
         self._progress = Progress(spark, checkpoint)
         self._days = OpenDays(
             spark,
@@ -94,10 +99,11 @@ def start_telemetry(
     store: str,
     checkpoint: str,
     every: str | None = None,
+    forgiving: bool = False,
     **options: str,
 ) -> StreamingQuery:
     """Run the main job on the topics at `source`, from the earliest message or from where it last stopped."""
-    job = Telemetry(spark, catalog, store, checkpoint)
+    job = Telemetry(spark, catalog, store, checkpoint, forgiving)
     return job.start(message_stream(spark, source, job.topics, **options), every=every)
 
 
@@ -108,8 +114,9 @@ def start_raw_archive(
     store: str,
     checkpoint: str,
     every: str | None = None,
+    forgiving: bool = False,
     **options: str,
 ) -> StreamingQuery:
     """Keep only the raw tier current, on top of whatever the store already holds."""
-    job = RawArchive(spark, catalog, store, checkpoint)
+    job = RawArchive(spark, catalog, store, checkpoint, forgiving)
     return job.start(message_stream(spark, source, job.topics, **options), every=every)

@@ -36,7 +36,8 @@ def data_root() -> Path:
 @pytest.fixture
 def cluster_like(spark):
     """Make small inputs take the paths of huge ones: groups count as hot, and no table fits a broadcast."""
-    with settings(spark, {HOT_ROWS_SETTING: 40, BROADCAST_BYTES_SETTING: 0, "spark.sql.autoBroadcastJoinThreshold": -1}):
+    limits = {HOT_ROWS_SETTING: 40, BROADCAST_BYTES_SETTING: 0, "spark.sql.autoBroadcastJoinThreshold": -1}
+    with settings(spark, limits):
         yield
 
 

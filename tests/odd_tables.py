@@ -116,12 +116,14 @@ def _messages(rng: random.Random, readings: list[dict]) -> list[dict]:
         minute = reading["ts"] and f"{reading['ts']:%Y-%m-%d %H:%M}"
         sound = str((reading["sensor"], minute, reading["value"]))
         payload = rng.choice(CORRUPT_PAYLOADS) if reading["site_id"] != 7 and rng.random() < 0.03 else sound
-        messages += [reading | {"topic": f"sensors.{reading['topic']}", "payload": payload}] * rng.choice((1,) * 20 + (2, 3))
+        deliveries = rng.choice((1,) * 20 + (2, 3))
+        messages += [reading | {"topic": f"sensors.{reading['topic']}", "payload": payload}] * deliveries
     return messages
 
 
 def _writes(rng: random.Random) -> list[tuple]:
-    paths = [series.path for series in standard_catalog().series] + ["root.raw.thermo.TH9.value", "root.raw.water.w1.value"]
+    paths = [series.path for series in standard_catalog().series]
+    paths += ["root.raw.thermo.TH9.value", "root.raw.water.w1.value"]
     times = [at("2024-04-03") + step * 3 * HOUR for step in range(24)]
     times += [at("1969-12-31 23:00"), at("2024-04-04 23:59:59.999999")]
     writes = []
@@ -129,7 +131,8 @@ def _writes(rng: random.Random) -> list[tuple]:
         path, batch_id = rng.choice(paths), rng.randrange(12)
         value = rng.choice((math.nan, math.inf, -math.inf)) if rng.random() < 0.05 else rng.randrange(8) / 4
         written_at = at("2024-04-03 20:00") + (batch_id ^ 1) * HOUR
-        write = (rng.choice((1, 1, 2, 9)), path.split(".")[1], path, rng.choice(times), value, batch_id, seq, written_at)
+        tier = path.split(".")[1]
+        write = (rng.choice((1, 1, 2, 9)), tier, path, rng.choice(times), value, batch_id, seq, written_at)
         writes += [write] * rng.choice((1, 1, 1, 2))
     return writes
 

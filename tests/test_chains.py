@@ -21,6 +21,11 @@ def _by_walking(parents: dict) -> list[tuple]:
     return expected
 
 
+def _by_doubling(spark, parents: dict) -> list[tuple]:
+    links = [(node, parent, float(node)) for node, parent in parents.items()]
+    return rows_of(follow_links(frame(spark, "node long, parent long, weight double", links)))
+
+
 def _tangle() -> dict:
     rng = random.Random(4)
     long_chain = {node: node - 1 for node in range(70)}
@@ -37,11 +42,9 @@ def _tangle() -> dict:
     ids=["tangle", "one loop", "no loop", "empty"],
 )
 def test_doubling_equals_walking_link_by_link(spark, parents):
-    links = frame(spark, "node long, parent long, weight double", [(node, to, float(node)) for node, to in parents.items()])
-    assert rows_of(follow_links(links)) == _by_walking(parents)
+    assert _by_doubling(spark, parents) == _by_walking(parents)
 
 
 def test_a_node_that_feeds_most_others(spark, cluster_like):
     parents = {0: 1, 1: 0} | dict.fromkeys(range(2, 150), 0)
-    links = frame(spark, "node long, parent long, weight double", [(node, to, float(node)) for node, to in parents.items()])
-    assert rows_of(follow_links(links)) == _by_walking(parents)
+    assert _by_doubling(spark, parents) == _by_walking(parents)

@@ -42,10 +42,29 @@ def test_looking_after_a_store(spark, odd_dir, tmp_path, capsys):
     assert capsys.readouterr().out.split() == store.obsolete_folders() != []
 
 
+def test_a_sloppy_capture_is_quarantined_unless_the_job_is_forgiving(spark, tmp_path):
+    # The capture is made up for the test. Its second line has an unpadded time and an exponent.
+    (log := tmp_path / "capture" / "site_id=3" / "topic=sensors.water").mkdir(parents=True)
+    (log / "lines.txt").write_text("('W1', '2024-03-01 08:00', 1.5)\n('W1', '2024-3-1 8:30', 2e0)\n")
+    store, series = f"{tmp_path}/store", "root.processed.water.W1.value"
+
+    def rebuilt_total(name: str, options: str = ""):
+        run(f"rebuild --source {tmp_path}/capture --format text --store {store} {options}")
+        period = "--start 2024-03-01 --end 2024-03-02"
+        run(f"points --store {store} --site 3 --path {series} {period} --save {tmp_path}/{name}")
+        return rows_of(spark.read.parquet(f"{tmp_path}/{name}"))
+
+    assert rebuilt_total("exact") == [(3, series, march(1), 1.5)]
+    run(f"repair --output {store}")
+    assert rows_of(spark.read.parquet(f"{store}/repaired"), "ts", "value") == [(march(1, "08:30"), 2)]
+    assert rebuilt_total("forgiving", "--forgiving") == [(3, series, march(1), 3.5)]
+
+
 def test_views_of_typed_readings(spark, odd_dir, tmp_path):
     inputs.readings(spark, odd_dir).write.parquet(f"{tmp_path}/inbox")
-    run(f"watch sensor-status --readings {tmp_path}/inbox --output {tmp_path}/status --checkpoint {tmp_path}/checkpoint")
-    run(f"refresh --readings {tmp_path}/inbox --output {tmp_path}/daily --until 2025-01-01")
+    source = f"--readings {tmp_path}/inbox"
+    run(f"watch sensor-status {source} --output {tmp_path}/status --checkpoint {tmp_path}/checkpoint")
+    run(f"refresh {source} --output {tmp_path}/daily --until 2025-01-01")
     status = LIVE_VIEWS["sensor-status"](spark, f"{tmp_path}/status", f"{tmp_path}/checkpoint").result()
     figures = DailyFigures(spark, f"{tmp_path}/daily").table.read()
     assert status.groupBy().sum("readings").first()[0] == figures.groupBy().sum("readings").first()[0] > 0

@@ -62,7 +62,8 @@ def test_five_weeks_of_water_with_readings_two_and_ten_days_late(spark):
     everything = rows_of(series.all_points(readings, standard_catalog()), "path", "ts", "value")
     totals = stored("processed.water.W1", everything)
     assert Counter(totals.values()) == {8: 1, 49: 17, 48: 19, 22: 1}
-    assert stored("processed.water.Waterlate", everything) == {at(f"2023-{day}"): 1 for day in ("01-21", "01-31", "02-10")}
+    rejected_on = (at("2023-01-21"), at("2023-01-31"), at("2023-02-10"))
+    assert stored("processed.water.Waterlate", everything) == dict.fromkeys(rejected_on, 1)
     assert len(stored("raw.water.W1", everything)) == 1775
 
     closed = rows_of(series.all_points(readings, standard_catalog(), closed_only=True), "path", "ts", "value")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from meterflow.operators import messages
 from meterflow.sources import feeds, inputs
-from tests.helpers import at, frame, log, march, readings_of, rows_of
+from tests.helpers import at, frame, log, march, readings_of, rows_of, settings
 
 HALF_PAST = march(1, "08:30")
 SOUND = {
@@ -40,10 +40,19 @@ CORRUPT = {
     "('W1', '2024-03-01 08:30', .)": "bad_value",
     f"('W1', '2024-03-01 08:30', {'9' * 400})": "bad_value",
 }
+REPAIRABLE = {
+    "('W1','2024-03-01 08:30',1e-05)": ("W1", HALF_PAST, 0.00001),
+    "('W1', '2024-3-1 8:30 ', np.float64(0.5))": ("W1", HALF_PAST, 0.5),
+    "('W1', '2024-03-01T08:30:45', 2)": ("W1", HALF_PAST, 2.0),
+    "('W1', '2024-02-30 08:30', 3)": ("W1", HALF_PAST, 3.0),
+    "('W1', '2023-14-29 24:00', 4)": ("W1", march(1), 4.0),
+    "('W1', '--', -)('W2', '2024-03-01 08:30', 5)": ("W2", HALF_PAST, 5.0),
+}
 
 
 def _messages(spark, payloads):
-    return frame(spark, inputs.MESSAGES, [(1, "sensors.water", seq, text, HALF_PAST) for seq, text in enumerate(payloads)])
+    rows = [(1, "sensors.water", seq, text, HALF_PAST) for seq, text in enumerate(payloads)]
+    return frame(spark, inputs.MESSAGES, rows)
 
 
 def test_the_first_tuple_is_decoded(spark):
@@ -56,6 +65,25 @@ def test_undecodable_messages_keep_their_payload_and_get_the_first_reason(spark)
     assert [row[3:] for row in rows_of(bad)] == list(CORRUPT.items())
 
 
+def test_repair_reads_sloppy_messages_and_leaves_all_others_as_they_are(spark):
+    hopeless = [None, "('W1', '2024-03-01', 1.0)", "('W1', '2024-03-01 08:30', 1e999)", "('W1', '2024-03-01 08:30', 1"]
+    readable = SOUND | REPAIRABLE
+    repaired = messages.repair(messages.decode(_messages(spark, [*readable, *hopeless])))
+    assert [row[3:] for row in rows_of(messages.decoded_readings(repaired))] == list(readable.values())
+    assert [row[3] for row in rows_of(messages.undecodable(repaired))] == hopeless
+
+
+def test_the_lines_of_a_captured_log_keep_their_order_across_splits(spark, tmp_path):
+    lines = [f"('W1', '2024-03-01 08:30', {number})" for number in range(2000)]
+    (folder := tmp_path / "site_id=7" / "topic=sensors.water").mkdir(parents=True)
+    (folder / "capture.txt").write_text("\n".join(lines))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+        captured = rows_of(feeds.message_log(spark, str(tmp_path), file_format="text"))
+    assert [row[3] for row in captured] == lines
+    assert {row[:2] for row in captured} == {(7, "sensors.water")}
+    assert len({row[2] for row in captured}) == len(lines)
+
+
 def test_strict_decoding_fails_on_a_bad_message_and_names_it(spark):
     with pytest.raises(PySparkException, match=f"site 1, topic sensors.water, seq {len(SOUND)}: no_match"):
         messages.decode_strictly(_messages(spark, [*SOUND, None])).collect()
@@ -74,7 +102,7 @@ def test_numbers_are_rounded_half_even_and_survive_a_round_trip(spark):
     values += [rng.uniform(-1, 1) * 10 ** rng.randrange(-6, 15) for _ in range(2000)]
     for topic, bare in (("water", False), ("totalwater", True)):
         readings = readings_of(spark, log(topic, "W1", [(at("1969-12-31 23:59:59.9"), value) for value in values]))
-        sent = messages.encoded_messages(messages.encode(readings))
+        sent = messages.encode(readings)
         texts = [_number_text(value, bare) for value in values]
         assert [row[-1] for row in rows_of(sent)] == [f"('W1', '1969-12-31 23:59', {text})" for text in texts]
         received = messages.decode_strictly(sent)
@@ -93,8 +121,9 @@ def test_readings_that_could_not_be_read_back_are_not_encoded(spark):
         ({"value": math.nan}, "bad_value"),
         ({"value": -1e14}, "bad_value"),
     ]
-    encoded = messages.encode(readings_of(spark, [sound | fault | {"seq": seq} for seq, (fault, _) in enumerate(faults)]))
-    assert rows_of(encoded, "seq", "reason", "payload") == [(seq, reason, None) for seq, (_, reason) in enumerate(faults)]
+    readings = readings_of(spark, [sound | fault | {"seq": seq} for seq, (fault, _) in enumerate(faults)])
+    assert messages.encode(readings).isEmpty()
+    assert rows_of(messages.unencodable(readings), "seq", "reason") == list(enumerate(reason for _, reason in faults))
 
 
 KAFKA_RECORD = "key binary, value binary, topic string, offset long, timestamp timestamp"

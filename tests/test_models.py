@@ -78,7 +78,8 @@ def test_presence_is_recognised_in_later_hours(spark, sample_dir):
 def test_presence_is_estimated_without_later_motion_and_at_sites_without_any(spark, odd_dir):
     readings, sites = inputs.readings(spark, odd_dir), inputs.sites(spark, odd_dir)
     informed = occupancy.estimate_presence(readings, sites, SPLIT)
-    blind = occupancy.estimate_presence(readings.where((F.col("topic") != "motion") | (F.col("ts") < SPLIT)), sites, SPLIT)
+    without_later_motion = readings.where((F.col("topic") != "motion") | (F.col("ts") < SPLIT))
+    blind = occupancy.estimate_presence(without_later_motion, sites, SPLIT)
     assert_same_rows(*(rows_of(scores, "site_id", "hour_start", "probability") for scores in (informed, blind)))
     assert all(0 <= probability <= 1 for (probability,) in rows_of(informed, "probability"))
     assert rows_of(informed.where("occupied IS NULL").select("site_id").distinct()) == [(3,)]
@@ -91,7 +92,8 @@ def test_planted_odd_days_rank_first_and_quiet_weekends_do_not(spark, either_pla
         for topic, size in (("electrical", 900 * site), ("hvac", 400 * site), ("water", 60)):
             for day in range(4, 32):
                 usual = size * (0.3 if march_day(day).weekday() >= 5 else 1) * rng.uniform(0.95, 1.05)
-                rows += log(topic, "any", [(march(day, "12:00"), usual * planted.get((site, day, topic), 1))], site, day)
+                value = usual * planted.get((site, day, topic), 1)
+                rows += log(topic, "any", [(march(day, "12:00"), value)], site, day)
     lone_day = log("thermo", "TH1", [(march(4), 21.0), (march(5), math.nan)], site_id=9)
     ranked = anomalies.rank_days(readings_of(spark, rows, lone_day), frame(spark, inputs.SITES, []))
     days = rows_of(ranked, "fleet_rank", "site_id", "day", "main_factor", "score")
@@ -119,12 +121,14 @@ def test_hidden_readings_are_estimated_better_than_by_the_devices_mean(spark, sa
 
 def test_the_meter_tells_a_silent_device_from_one_that_was_off(spark, either_plan):
     used = {day: 0.0 if day == 7 else 10.0 for day in range(4, 12)}
-    heard = [(march(day) + slot * 6 * HOUR, value) for day, value in used.items() if day not in (5, 7) for slot in range(4)]
+    heard = [(march(day) + slot * 6 * HOUR, used[day]) for day in used if day not in (5, 7) for slot in range(4)]
     meter = [(march(day), 5 * sum(value for before, value in used.items() if before < day)) for day in range(4, 13)]
     odd = log("hvac", "HVAC1 ", [(march(4), 1.0), (march(9), 1.0)], first_seq=100)
-    odd += [row | {"received_at": march(9)} for row in log("hvac", "HVAC1", [(march(30), 1.0), (None, 1.0)], first_seq=200)]
+    broken_clocks = log("hvac", "HVAC1", [(march(30), 1.0), (None, 1.0)], first_seq=200)
+    odd += [row | {"received_at": march(9)} for row in broken_clocks]
     readings = readings_of(spark, log("hvac", "HVAC1", heard), log("totalenergy", "Etot", meter), odd)
 
-    lost = rows_of(imputation.estimate_lost_readings(readings, frame(spark, inputs.SITES, [])), "ts", "basis", "estimate")
+    estimates = imputation.estimate_lost_readings(readings, frame(spark, inputs.SITES, []))
+    lost = rows_of(estimates, "ts", "basis", "estimate")
     assert [row[:2] for row in lost] == [(march(day) + slot * 6 * HOUR, "meter") for day in (5, 7) for slot in range(4)]
     assert [row[2] for row in lost] == pytest.approx([10] * 4 + [0] * 4)

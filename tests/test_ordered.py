@@ -26,7 +26,9 @@ def rows():
     rng = random.Random(3)
     positions = [-(2**63), *sorted(rng.sample(range(-1000, 1000), 400)), 2**63 - 2, 2**63 - 1]
     large = [("large", at, None if 100 < n < 200 else rng.randrange(-50, 50)) for n, at in enumerate(positions)]
-    small = [(f"small {n:02d}", at, rng.choice((None, 1, 2, 7))) for n in range(20) for at in range(rng.randrange(1, 5))]
+    small = [
+        (f"small {n:02d}", at, rng.choice((None, 1, 2, 7))) for n in range(20) for at in range(rng.randrange(1, 5))
+    ]
     return large + small
 
 

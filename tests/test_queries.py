@@ -5,6 +5,7 @@ import pytest
 from meterflow.plans import all_queries, defining_sql
 from meterflow.plans.live import queries as live
 from tests.helpers import assert_matches_sql, settings
+from tests.odd_tables import write_tables
 
 EXACT = {name: query for name, query in all_queries().items() if defining_sql(query)}
 # The streaming jobs meet the odd tables in their own tests, with failures added.
@@ -21,3 +22,9 @@ def test_on_the_sample_tables(spark, data_root, name):
 def test_on_odd_rows_with_hot_groups_in_a_foreign_time_zone(spark, odd_dir, cluster_like, name):
     with settings(spark, {"spark.sql.session.timeZone": "America/St_Johns"}):
         assert_matches_sql(EXACT[name](spark, odd_dir), EXACT[name], odd_dir, allow_empty=False)
+
+
+@pytest.mark.parametrize("name", all_queries())
+def test_on_empty_tables(spark, tmp_path, name):
+    write_tables(tmp_path)
+    assert all_queries()[name](spark, str(tmp_path)).collect() == []

@@ -15,7 +15,7 @@ from tests.helpers import frame, log, march, march_day, readings_of, rows_of
 
 
 def _table(spark, sites, vectors):
-    rows = [(int(site), march_day(1) + timedelta(n), list(vector)) for n, (site, vector) in enumerate(zip(sites, vectors))]
+    rows = [(int(sites[n]), march_day(1) + timedelta(n), list(vector)) for n, vector in enumerate(vectors)]
     return frame(spark, "site_id long, day date, vector array<double>", rows)
 
 
@@ -33,7 +33,8 @@ def _found_and_true_distances(result, sites, vectors):
     for number in range(len(vectors)):
         five = [row[2:] for row in matches[5 * number : 5 * number + 5]]
         assert five == sorted(set(five))
-        assert [row[0] for row in five] == pytest.approx([distances[number, (row[2] - march_day(1)).days] for row in five])
+        true_distances = [distances[number, (row[2] - march_day(1)).days] for row in five]
+        assert [row[0] for row in five] == pytest.approx(true_distances)
     return np.reshape([row[2] for row in matches], (-1, 5)), np.sort(distances)[:, :5]
 
 
@@ -72,7 +73,8 @@ def test_a_day_needs_energy_in_every_block_to_have_a_shape(spark):
 
 
 def _cluster(spark, vectors):
-    members, means = shapes.cluster_shapes(_table(spark, [1] * len(vectors), vectors).withColumn("total_wh", F.lit(1.0)))
+    days = _table(spark, [1] * len(vectors), vectors).withColumn("total_wh", F.lit(1.0))
+    members, means = shapes.cluster_shapes(days)
     return rows_of(members, "day", "cluster_id", "distance"), rows_of(means)
 
 
@@ -97,4 +99,5 @@ def test_as_many_clusters_are_used_as_the_shapes_allow(spark, different):
 
 def test_the_mean_shapes_are_written(spark, odd_dir, tmp_path):
     members = write_typical_shapes(inputs.readings(spark, odd_dir), str(tmp_path))
-    assert rows_of(spark.read.parquet(str(tmp_path)), "cluster_id", "days") == rows_of(members.groupBy("cluster_id").count())
+    written = spark.read.parquet(str(tmp_path))
+    assert rows_of(written, "cluster_id", "days") == rows_of(members.groupBy("cluster_id").count())

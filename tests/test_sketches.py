@@ -20,7 +20,9 @@ def _assert_quantiles(values, estimates, shares, error):
 
 def test_value_quantiles_are_within_their_rank_error(spark):
     rng = random.Random(1)
-    entries = [(march(rng.randrange(9, 13), "23:59"), rng.choice((0.0, rng.lognormvariate(0, 2)))) for _ in range(30_000)]
+    entries = [
+        (march(rng.randrange(9, 13), "23:59"), rng.choice((0.0, rng.lognormvariate(0, 2)))) for _ in range(30_000)
+    ]
     entries.append((march(20), 5.0))
     unusable = [(None, 1.0), (march(9), None), (march(9), float("nan"))]
     periods = defaultdict(list)
@@ -52,7 +54,8 @@ def test_arrival_delays_are_within_their_rank_error(spark):
 def test_small_fleets_are_counted_exactly(spark, odd_dir, tmp_path):
     readings = inputs.readings(spark, odd_dir)
     heard = defaultdict(list)
-    for topic, received_at, *sensor in rows_of(readings.dropna(subset="sensor"), "topic", "received_at", "site_id", "sensor"):
+    named = readings.dropna(subset="sensor")
+    for topic, received_at, *sensor in rows_of(named, "topic", "received_at", "site_id", "sensor"):
         heard[topic, received_at.date()].append(tuple(sensor))
 
     def in_week(topic, day):

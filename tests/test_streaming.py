@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 from meterflow.jobs.ingest import quarantine_table
 from meterflow.plans import all_queries
 from meterflow.plans.live import queries as live
-from meterflow.sources import feeds, inputs
+from meterflow.sources import inputs
 from meterflow.sources.catalog import standard_catalog
 from meterflow.sources.series_store import SeriesStore
 from meterflow.streaming import daily, monitors, presence
@@ -70,7 +70,7 @@ def deliver(spark, tmp_path):
 
     def run(job, readings):
         pq.write_table(arrow_table(inputs.READINGS, readings), inbox / f"{len(list(inbox.iterdir()))}.parquet")
-        job.start(feeds.reading_stream(spark, str(inbox))).awaitTermination()
+        job.watch(str(inbox)).awaitTermination()
         return rows_of(job.result().drop("site_id"))
 
     return run

@@ -8,7 +8,6 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from meterflow.session import SHARED_FOLDER_SETTING, shared_folder, staged
-from meterflow.sources import upserts
 from meterflow.sources.catalog import Catalog, standard_catalog
 from meterflow.sources.tables import Snapshot, Table
 from meterflow.sources.upserts import KeyedTable
@@ -92,9 +91,8 @@ def test_compaction_rewrites_only_the_parts_that_changed(spark, tmp_path, rows):
 
 
 @pytest.mark.parametrize("partition_by", [[], ["part"]])
-def test_a_table_that_is_upserted_for_ever_compacts_itself(spark, tmp_path, rows, monkeypatch, partition_by):
-    monkeypatch.setattr(upserts, "APPENDS_PER_COMPACTION", 2)
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["id"], partition_by)
+def test_a_table_that_is_upserted_for_ever_compacts_itself(spark, tmp_path, rows, partition_by):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["id"], partition_by, compact_every=2)
     for number in range(6):
         table.upsert(rows((1, "a", float(number))).coalesce(1), f"run_{number}")
     assert rows_of(table.read()) == [(1, "a", 5)]

@@ -19,7 +19,8 @@ def _fewest_by_trying_every_shortcut(times, values, tolerance):
     needed = [1]
     for end in range(1, len(times)):
         spans = (slice(start, end + 1) for start in range(end))
-        needed.append(1 + min(needed[s.start] for s in spans if _largest_error(times[s], values[s], [0, -1]) <= tolerance))
+        allowed = (span for span in spans if _largest_error(times[span], values[span], [0, -1]) <= tolerance)
+        needed.append(1 + min(needed[span.start] for span in allowed))
     return needed[-1]
 
 
