@@ -6,6 +6,8 @@ readings does not grow with the number of series. The batch rebuild and the stre
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,25 +33,28 @@ def route(readings: DataFrame, catalog: Catalog) -> DataFrame:
     return routed.where(F.col("only_sensor").isNull() | (F.col("only_sensor") == F.col("sensor")))
 
 
-def _last_to_arrive(routed: DataFrame, value: str = "value") -> DataFrame:
-    points = routed.groupBy("site_id", "tier", "path", "ts")
-    return points.agg(F.max_by(value, "seq").alias("value"), F.max("seq").alias("seq"))
+def last_to_arrive(*routed: DataFrame) -> DataFrame:
+    """The points that routed readings leave: of several at the same time in a series, the last to arrive."""
+    candidates = reduce(DataFrame.unionByName, (part.select(*POINT_COLUMNS, "seq") for part in routed))
+    points = candidates.groupBy("site_id", "tier", "path", "ts")
+    return points.agg(F.max_by("value", "seq").alias("value"), F.max("seq").alias("seq"))
 
 
-def copied_points(readings: DataFrame, catalog: Catalog) -> DataFrame:
-    """Every reading at its own time, however late it came."""
-    return _last_to_arrive(route(readings, catalog.derived_by(COPY)))
+def copies(readings: DataFrame, catalog: Catalog) -> DataFrame:
+    """Every reading, however late it came, routed to the series that keep it at its own time."""
+    return route(readings, catalog.derived_by(COPY))
 
 
-def difference_points(differences: DataFrame, catalog: Catalog) -> DataFrame:
-    """The `diff` of each meter reading, at the reading's time."""
-    return _last_to_arrive(route(differences, catalog.derived_by(DIFF)), "diff")
+def differences(readings: DataFrame, arrivals: Arrivals, catalog: Catalog) -> DataFrame:
+    """Each meter reading's difference from the one before, routed as its value."""
+    meters = catalog.derived_by(DIFF)
+    paired = with_difference(feeding(readings, meters), arrivals.refined("sensor"))
+    return route(paired.withColumn("value", F.col("diff")), meters)
 
 
-def rejected_points(clocked: DataFrame, catalog: Catalog) -> DataFrame:
-    """Readings that came too late to count, at the start of their day, where a later one replaces an earlier."""
-    rejected = route(clocked, catalog.derived_by(LATE)).where(days_behind() > F.col("lateness_days"))
-    return _last_to_arrive(at_day_start(rejected))
+def rejects(clocked: DataFrame, catalog: Catalog) -> DataFrame:
+    """The readings that came too late to count, routed to their side series at the start of their day."""
+    return at_day_start(route(clocked, catalog.derived_by(LATE)).where(days_behind() > F.col("lateness_days")))
 
 
 def revisable_days() -> Column:
@@ -83,21 +88,20 @@ def first_open_days(readings: DataFrame, catalog: Catalog) -> DataFrame:
     return slowest.where(F.col("heard") == F.col("inputs")).select("site_id", "path", utc_day("ts").alias("open_day"))
 
 
+def derive(readings: DataFrame, arrivals: Arrivals, catalog: Catalog) -> tuple[DataFrame, DataFrame]:
+    """The points that stem from one reading each, and the readings' `contributions` to the daily figures."""
+    clocked = with_clock(readings, arrivals)
+    routed = (copies(readings, catalog), differences(readings, arrivals, catalog), rejects(clocked, catalog))
+    return last_to_arrive(*routed), contributions(sums_by_lateness(clocked), catalog)
+
+
 def all_points(readings: DataFrame, catalog: Catalog, closed_only: bool = False) -> DataFrame:
     """Every declared series of every site, from usable readings that may have been delivered repeatedly.
 
     With `closed_only`, daily figures wait until all their topics have passed the day, as on a stream.
     """
-    arrivals = Arrivals(readings)
-    clocked = with_clock(readings, arrivals)
-    differences = with_difference(feeding(readings, catalog.derived_by(DIFF)), arrivals.refined("sensor"))
-
-    tallies = tally(contributions(sums_by_lateness(clocked), catalog))
+    points, parts = derive(readings, Arrivals(readings), catalog)
+    tallies = tally(parts)
     if closed_only:
         tallies = tallies.join(first_open_days(readings, catalog), ["site_id", "path"]).where("day < open_day")
-    return (
-        copied_points(readings, catalog)
-        .unionByName(difference_points(differences, catalog))
-        .unionByName(rejected_points(clocked, catalog))
-        .unionByName(daily_points(tallies))
-    )
+    return points.unionByName(daily_points(tallies))

@@ -28,7 +28,7 @@ def late_rejected(spark: SparkSession, data_dir: str) -> DataFrame:
     """The side series of readings that came too late: each day holds the last one that was rejected."""
     catalog = Catalog.read(spark, data_dir).derived_by(LATE)
     clocked = lateness.with_clock(usable(inputs.readings(spark, data_dir), catalog.topics))
-    return series.rejected_points(clocked, catalog).select(*series.POINT_COLUMNS)
+    return series.last_to_arrive(series.rejects(clocked, catalog)).select(*series.POINT_COLUMNS)
 
 
 def water_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:

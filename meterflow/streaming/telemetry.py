@@ -9,12 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from meterflow.jobs.ingest import quarantine_table
 from meterflow.operators import series
-from meterflow.operators.lateness import sums_by_lateness, with_clock
 from meterflow.operators.messages import decode, decoded_readings, repair, subscribed, undecodable
-from meterflow.operators.meters import with_difference
 from meterflow.operators.skew import spread
 from meterflow.session import cached
-from meterflow.sources.catalog import DIFF, RAW, Catalog
+from meterflow.sources.catalog import RAW, Catalog
 from meterflow.sources.feeds import message_stream
 from meterflow.sources.series_store import SeriesStore
 from meterflow.streaming.carried import OpenDays, Progress
@@ -56,7 +54,7 @@ class RawArchive(StoreJob):
     """Archives every reading at its own time, however late it is. It needs no memory of earlier batches."""
 
     def points(self, readings: DataFrame, tag: str) -> DataFrame:
-        return series.copied_points(readings, self.catalog.in_tier(RAW))
+        return series.last_to_arrive(series.copies(readings, self.catalog.in_tier(RAW)))
 
 
 class Telemetry(StoreJob):
@@ -78,18 +76,9 @@ class Telemetry(StoreJob):
         )
 
     def points(self, readings: DataFrame, tag: str) -> DataFrame:
-        catalog = self.catalog
-        arrivals = self._progress.advance(readings, tag)
-        clocked = with_clock(readings, arrivals)
-        differences = with_difference(series.feeding(readings, catalog.derived_by(DIFF)), arrivals.refined("sensor"))
-        open_days = series.first_open_days(self._progress.sensors(), catalog)
-        due = self._days.advance(series.contributions(sums_by_lateness(clocked), catalog), open_days, tag)
-        return (
-            series.copied_points(readings, catalog)
-            .unionByName(series.difference_points(differences, catalog))
-            .unionByName(series.rejected_points(clocked, catalog))
-            .unionByName(series.daily_points(due))
-        )
+        points, contributions = series.derive(readings, self._progress.advance(readings, tag), self.catalog)
+        due = self._days.advance(contributions, series.first_open_days(self._progress.sensors(), self.catalog), tag)
+        return points.unionByName(series.daily_points(due))
 
 
 def start_telemetry(

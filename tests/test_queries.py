@@ -1,15 +1,18 @@
 """Every query with an exact result is held to the SQL beside it."""
 
+import re
+
 import pytest
 
 from meterflow.plans import all_queries, defining_sql
 from meterflow.plans.live import queries as live
-from tests.helpers import assert_matches_sql, settings
+from tests.helpers import assert_matches_sql, physical_plan, settings
 from tests.odd_tables import write_tables
 
 EXACT = {name: query for name, query in all_queries().items() if defining_sql(query)}
 # The streaming jobs meet the odd tables in their own tests, with failures added.
 BATCH = [name for name, query in EXACT.items() if query.__module__ != live.__name__]
+UNSCALABLE_STEPS = "CartesianProduct|NestedLoopJoin|SinglePartition|BatchEvalPython"
 
 
 @pytest.mark.parametrize("name", EXACT)
@@ -21,7 +24,30 @@ def test_on_the_sample_tables(spark, data_root, name):
 @pytest.mark.parametrize("name", BATCH)
 def test_on_odd_rows_with_hot_groups_in_a_foreign_time_zone(spark, odd_dir, cluster_like, name):
     with settings(spark, {"spark.sql.session.timeZone": "America/St_Johns"}):
-        assert_matches_sql(EXACT[name](spark, odd_dir), EXACT[name], odd_dir, allow_empty=False)
+        result = EXACT[name](spark, odd_dir)
+        assert_matches_sql(result, EXACT[name], odd_dir, allow_empty=False)
+    assert not re.findall(UNSCALABLE_STEPS, physical_plan(result))
+
+
+@pytest.mark.parametrize(
+    "name, shuffles",
+    [
+        ("daily_device_energy", 1),
+        ("meter_differences", 1),
+        ("signed_ledger", 1),
+        ("temperature_resample", 1),
+        ("clipped_baseline", 1),
+        # In these, all shuffles after the first move daily rows.
+        ("daily_leak_balance", 3),
+        ("leak_episodes", 4),
+    ],
+)
+def test_readings_are_scanned_once_with_filters_and_columns_pushed_down(spark, odd_dir, name, shuffles):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": 2000}):
+        plan = physical_plan(EXACT[name](spark, odd_dir))
+    (pushed_down,) = re.findall(r"PushedFilters: (.*), ReadSchema", plan)
+    assert "topic" in pushed_down and "received_at" not in plan
+    assert plan.count("Exchange") == shuffles
 
 
 @pytest.mark.parametrize("name", all_queries())
