@@ -17,7 +17,7 @@ from meterflow.session import build_session
 from meterflow.sources import feeds, inputs
 from meterflow.sources.catalog import Catalog, standard_catalog
 from meterflow.sources.series_store import SeriesStore
-from meterflow.streaming import daily, monitors, per_reading, presence, telemetry
+from meterflow.streaming import carried, daily, monitors, per_reading, presence, telemetry
 
 LIVE_VIEWS = {
     "daily-rollup": daily.DailyRollup,
@@ -111,6 +111,11 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
     print(*store.obsolete_folders(), sep="\n")
 
 
+def _stale_state(spark: SparkSession, args: Namespace) -> None:
+    """Print the folders of old stream state that are no longer needed."""
+    print(*carried.stale_state(spark, args.checkpoint), sep="\n")
+
+
 def _points(spark: SparkSession, args: Namespace) -> None:
     """Read the current points of a store."""
     _deliver(SeriesStore(spark, args.store).points(args.site, args.path, args.start, args.end), args)
@@ -184,6 +189,7 @@ def build_parser() -> argparse.ArgumentParser:
         ("backfill", _backfill, ("--readings", "--store", "--catalog")),
         ("expire", _expire, ("--store", "--before")),
         ("compact", _compact, ("--store",)),
+        ("stale-state", _stale_state, ("--checkpoint",)),
         ("points", _points, ("--store", "--site", "--path", "--start", "--end", "--save")),
     ):
         add(jobs, name, run, *arguments).set_defaults(run=run)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterflow.operators.skew import salted_join
+from meterflow.operators.skew import least_hot_rows, salted_join
 from meterflow.session import materialize
 
 
@@ -33,23 +33,25 @@ def follow_links(links: DataFrame) -> DataFrame:
         F.lit(1).cast("long").alias("members"),
         "weight",
     )
+    progress = (F.count("*"), F.count_distinct("ahead"), F.bool_or("lowered"))
     targets_before = None
     while True:
         walk = materialize(walk, "chains")
         unfinished = walk.where(F.col("ahead").isNotNull())
-        targets, lowered = unfinished.agg(F.count_distinct("ahead"), F.bool_or("lowered")).first()
+        walkers, targets, lowered = unfinished.agg(*progress).first()
         if targets == 0:
             return walk.select("node", "root", "depth", "members", "weight")
         # Once the set of nodes looked at stops shrinking, it consists of exactly the nodes on loops.
         if targets == targets_before and not lowered:
             return _settle_loops(walk, links)
-        walk, targets_before = _double(walk), targets
+        walk, targets_before = _double(walk, may_be_hot=walkers > least_hot_rows(links.sparkSession)), targets
 
 
-def _double(walk: DataFrame) -> DataFrame:
+def _double(walk: DataFrame, may_be_hot: bool) -> DataFrame:
     unfinished = walk.where(F.col("ahead").isNotNull())
     onward = walk.select(F.col("node").alias("ahead"), F.struct("ahead", "root", "depth", "lowest").alias("onward"))
-    jumped = salted_join(unfinished, onward, ["ahead"], "inner").withColumns(
+    paired = salted_join(unfinished, onward, ["ahead"], "inner") if may_be_hot else unfinished.join(onward, "ahead")
+    jumped = paired.withColumns(
         {
             "ahead": F.col("onward.ahead"),
             "root": F.col("onward.root"),

@@ -32,12 +32,13 @@ def task_count(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
-def _least_hot_rows(spark: SparkSession) -> int:
+def least_hot_rows(spark: SparkSession) -> int:
+    """No group of up to this many rows is hot."""
     return int(spark.conf.get(HOT_ROWS_SETTING, None) or MIN_HOT_ROWS)
 
 
 def _sampled_fraction(spark: SparkSession) -> float:
-    return min(1.0, SAMPLED_ROWS_PER_HOT_GROUP / _least_hot_rows(spark))
+    return min(1.0, SAMPLED_ROWS_PER_HOT_GROUP / least_hot_rows(spark))
 
 
 def sampled(rows: DataFrame) -> DataFrame:
@@ -67,7 +68,7 @@ class HotGroups:
     def in_sample(cls, sample: DataFrame, keys: Sequence[str]) -> HotGroups:
         """The same from rows that are already `sampled`."""
         spark = sample.sparkSession
-        threshold = _least_hot_rows(spark)
+        threshold = least_hot_rows(spark)
         largest = (
             sample.select(F.xxhash64(*keys).alias("group"))
             .rollup("group")

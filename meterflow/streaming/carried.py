@@ -17,7 +17,8 @@ from pyspark.sql.types import StructType
 from meterflow.functions.times import utc_day
 from meterflow.operators.ordered import Fold, largest, overall
 from meterflow.operators.readings import LOG, READING_COLUMNS, READING_SCHEMA, SENSOR, Arrivals
-from meterflow.sources.tables import Snapshot
+from meterflow.sources.filesystem import matching
+from meterflow.sources.tables import LOAD, Snapshot
 
 
 class ContinuedArrivals(Arrivals):
@@ -90,3 +91,10 @@ class OpenDays:
         )
         self._table.replace(merged, tag)
         return self._table.read().where("closed AND unpublished").select(*columns)
+
+
+def stale_state(spark: SparkSession, checkpoint: str) -> list[str]:
+    """The folders of carried state that earlier runs left beside a checkpoint, and that no restart needs."""
+    names = sorted({load.partition("/")[0] for load in matching(spark, checkpoint, f"*/{LOAD}=*")})
+    tables = (Snapshot(spark, f"{checkpoint}/{name}", StructType()) for name in names)
+    return [folder for table in tables for folder in table.obsolete_folders()]

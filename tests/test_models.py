@@ -53,6 +53,21 @@ def test_leaks_are_recognised_in_later_inspections(spark, sample_dir):
     assert _area_under_roc(queries.leak_classifier(spark, sample_dir), "leak_found", "leak_probability") > 0.85
 
 
+def test_planted_leaks_outscore_sound_days_despite_odd_rows(spark):
+    rng, rows, inspections = random.Random(8), [], []
+    for site in range(1, 7):
+        leaking = {day: rng.random() < 0.3 for day in range(4, 28)}
+        rises = [rng.uniform(105, 115) * (1.6 if leaks_today else 1) for leaks_today in leaking.values()]
+        rows += log("totalwater", "Wtot", [(march(day), sum(rises[: day - 4], 0.0)) for day in range(4, 29)], site)
+        used = [(march(day, "12:00"), value) for day in leaking for value in (60.0, math.nan, 40.0, None)]
+        rows += log("water", "W1", used, site)
+        inspections += [(100 * site + day, site, "water", march_day(day), leaking[day], None) for day in leaking] * 2
+    scores = leaks.score_inspections(
+        frame(spark, inputs.INSPECTIONS, inspections), readings_of(spark, rows), march_day(22)
+    )
+    assert _area_under_roc(scores, "leak_found", "leak_probability") == 1
+
+
 def test_leak_scores_use_neither_later_readings_nor_the_verdicts_they_predict(spark, odd_dir):
     inspections, readings, day = inputs.inspections(spark, odd_dir), inputs.readings(spark, odd_dir), march_day(22)
     until_then = inspections.where(F.col("inspected_on") <= day)
@@ -75,6 +90,20 @@ def test_presence_is_recognised_in_later_hours(spark, sample_dir):
     assert _area_under_roc(queries.occupancy_classifier(spark, sample_dir), "occupied", "probability") > 0.8
 
 
+def test_presence_learned_at_one_site_carries_over_to_a_larger_one_without_motion_sensors(spark):
+    rng, hours = random.Random(9), [SPLIT + hour * HOUR for hour in range(-200, 48)]
+    present = {hour: rng.random() < 0.3 for hour in hours}
+    used = [(hour, rng.uniform(9, 11) * (3 if present[hour] else 1)) for hour in hours]
+    readings = readings_of(
+        spark,
+        log("electrical", "MiAC1", [*used, (SPLIT, math.inf), (SPLIT, None)]),
+        log("motion", "Mov1", [(hour, float(present[hour])) for hour in hours]),
+        log("electrical", "MiAC1", [(hour, 50 * value) for hour, value in used], site_id=2),
+    )
+    scores = occupancy.estimate_presence(readings, frame(spark, inputs.SITES, []), SPLIT).where("site_id = 2")
+    assert [chance > 0.5 for _, chance in rows_of(scores, "hour_start", "probability")] == [*present.values()][200:]
+
+
 def test_presence_is_estimated_without_later_motion_and_at_sites_without_any(spark, odd_dir):
     readings, sites = inputs.readings(spark, odd_dir), inputs.sites(spark, odd_dir)
     informed = occupancy.estimate_presence(readings, sites, SPLIT)

@@ -1,11 +1,13 @@
 """The streaming jobs give the exact result whatever the batches, and wherever they fail."""
 
+import shutil
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from meterflow.cli import main
 from meterflow.jobs.ingest import quarantine_table
 from meterflow.plans import all_queries
 from meterflow.plans.live import queries as live
@@ -95,6 +97,20 @@ def test_a_water_total_appears_when_its_day_closes_and_is_then_revised(spark, fo
     assert rows_of(job.rejected.read(), "seq", "value") == [(8, 128), (9, 256)]
 
 
+def test_scheduled_runs_survive_compaction_and_housekeeping_between_them(spark, folders, deliver, capsys):
+    expired = []
+    for first in range(0, len(WATER_AT_THE_EDGES), 2):
+        job = daily.WaterTotals(spark, *folders)
+        job.totals.compact_every = 3
+        totals = deliver(job, WATER_AT_THE_EDGES[first : first + 2])
+        main(["stale-state", "--checkpoint", job.checkpoint])
+        for folder in capsys.readouterr().out.split() + job.totals.obsolete_folders():
+            shutil.rmtree(folder)
+            expired.append(folder)
+    assert [litres for _, litres, *_ in totals] == [43, 4, 512, 16]
+    assert all(any(f"/{table}/" in folder for folder in expired) for table in ("progress", "open_days", "totals"))
+
+
 def test_an_alert_is_written_when_it_opens_and_updated_when_it_clears(spark, folders, deliver):
     job = monitors.OverheatAlerts(spark, *folders)
     readings = log("thermo", "TH1", zip(map(march, (1, 2, 3, 1, 4, 5)), (27.0, 28.0, 26.5, 20.0, 31.0, 26.0)))
