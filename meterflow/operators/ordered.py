@@ -11,6 +11,7 @@ from __future__ import annotations
 import copy
 import math
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass, replace
 from typing import Self
 
@@ -18,10 +19,12 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from meterflow.operators.skew import HotGroups, sampled
+from meterflow.operators.skew import HotGroups, sampled, task_count
 from meterflow.session import cached
 
 SLICE = "_slice"
+# Caching the sample spares hot groups a second scan but always costs a job, which pays in sessions of this size.
+MIN_TASKS_TO_CACHE_SAMPLE = 500
 
 
 @dataclass(frozen=True)
@@ -72,14 +75,15 @@ def overall(fold: Fold) -> Fold:
 class Ordering:
     """The groups of `keys`, each ordered by the number or timestamp in column `position`.
 
-    Group sizes are measured once, in one scan of `measured`. The methods then accept those rows or any
+    Group sizes are measured once, on a sample of `measured`. The methods then accept those rows or any
     derived from them, provided that keys are not null. Rows at the same position come in any order.
     """
 
     def __init__(self, measured: DataFrame, keys: Sequence[str], position: str):
         self.keys = list(keys)
         self.position = position
-        with cached(sampled(measured).select(*keys, F.col(position).cast("double"))) as sample:
+        keep = cached if task_count(measured.sparkSession) >= MIN_TASKS_TO_CACHE_SAMPLE else nullcontext
+        with keep(sampled(measured).select(*keys, F.col(position).cast("double"))) as sample:
             self._hot = HotGroups.in_sample(sample, keys)
             self._cuts = self._even_cuts(sample) if self._hot else []
 

@@ -10,7 +10,7 @@ from meterflow.functions.values import utility_of_topic
 from meterflow.operators.balances import ACCOUNT, BALANCED_TOPICS, as_entries, topic_count
 from meterflow.operators.lateness import ON_TIME, REJECTED, is_on_time, with_clock, with_status
 from meterflow.operators.readings import READING_SCHEMA
-from meterflow.session import staged
+from meterflow.session import cached
 from meterflow.sources.tables import Table
 from meterflow.sources.upserts import KeyedTable
 from meterflow.streaming.carried import OpenDays, Progress
@@ -59,7 +59,7 @@ class WaterTotals(StreamJob):
 
     def process(self, batch: DataFrame, tag: str) -> None:
         rejected, on_time = F.col("status") == REJECTED, F.col("status") == ON_TIME
-        with staged(with_status(with_clock(batch, self._progress.advance(batch, tag))), "water") as classified:
+        with cached(with_status(with_clock(batch, self._progress.advance(batch, tag)))) as classified:
             self.rejected.append(classified.where(rejected), tag)
             additions = classified.where(~rejected).withColumns(
                 {

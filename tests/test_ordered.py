@@ -17,7 +17,7 @@ from meterflow.operators.ordered import (
 )
 from meterflow.operators.readings import Arrivals
 from meterflow.operators.skew import HotGroups, lookup, salted_join
-from tests.helpers import frame, physical_plan, rows_of
+from tests.helpers import frame, physical_plan, rows_of, settings
 
 
 @pytest.fixture(scope="module")
@@ -80,8 +80,10 @@ def lopsided(spark):
     return spark.range(1_200_000).select(key.alias("key"), (F.col("id") * F.col("id") * F.col("id")).alias("at"))
 
 
-def test_a_group_with_a_third_of_the_rows_is_cut_into_small_slices(lopsided):
-    order = Ordering(lopsided, ["key"], "at")
+@pytest.mark.parametrize("tasks", [8, 1000])
+def test_a_group_with_a_third_of_the_rows_is_cut_into_small_slices(spark, lopsided, tasks):
+    with settings(spark, {"spark.sql.shuffle.partitions": tasks}):
+        order = Ordering(lopsided, ["key"], "at")
     sizes = order.sliced(lopsided).groupBy(*order.slice_keys).count()
     assert sizes.agg(F.max("count")).first()[0] < 60_000
     assert sizes.where("key > 0").count() == 1000
