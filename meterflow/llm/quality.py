@@ -22,9 +22,10 @@ from meterflow.operators.skew import size_in_bytes
 from meterflow.session import staged
 
 SPACE = r"\x20\x09-\x0D"
-# The classes of characters that follow white space in a histogram: lower-case and caseless letters, capitals, digits,
-# and the punctuation of prose. Whatever is left, such as symbols, comes last.
-CHARACTER_CLASSES = (r"a-z\p{Ll}\p{Lo}\p{Lm}\p{M}", r"\p{Lu}\p{Lt}", r"\p{N}", r"\p{P}&&[^#%&*@\\_{}]")
+SMALL_LETTERS = r"\p{Ll}\p{Lo}\p{Lm}\p{M}"
+CAPITALS = r"\p{Lu}\p{Lt}"
+DIGITS = r"\p{N}"
+PUNCTUATION = r"[\p{P}&&[^#%&*@\\_{}]]"
 SYMBOLS = "#*$%&|<>"
 WINDOW_WORDS = 5
 
@@ -40,6 +41,8 @@ COMMON_WORDS = {
 }
 # The usual shares in prose of white space, small letters, capitals, digits, punctuation and the rest.
 PROSE_CHARACTERS = (0.165, 0.775, 0.025, 0.005, 0.03, 0.0)
+# The same in prose that is full of figures, such as dates, prices and phone numbers.
+FIGURES_CHARACTERS = (0.15, 0.63, 0.02, 0.15, 0.05, 0.0)
 
 REFERENCE = "struct<lang: string, characters: array<double>, words: map<string, double>, universal: boolean>"
 
@@ -64,16 +67,20 @@ class Rules:
 
     least_words: int = 10
     most_repeat_percent: int = 20
-    character_distance: float = 0.2
+    character_distance: float = 0.16
     characters_to_judge: int = 80
-    word_distance: float = 0.3
+    word_distance: float = 0.31
     words_to_judge: int = 30
 
 
-# By Zipf's law, the word of rank r has a share of about 0.1 / (r + 0.7).
-BUILT_IN = tuple(
-    Reference(lang, PROSE_CHARACTERS, {word: 0.1 / (rank + 0.7) for rank, word in enumerate(words.split(), 1)}, True)
-    for lang, words in COMMON_WORDS.items()
+def _by_zipf(words: str) -> dict[str, float]:
+    """By Zipf's law, the word of rank r has a share of about 0.1 / (r + 0.7)."""
+    return {word: 0.1 / (rank + 0.7) for rank, word in enumerate(words.split(), 1)}
+
+
+BUILT_IN = (
+    *(Reference(lang, PROSE_CHARACTERS, _by_zipf(words), universal=True) for lang, words in COMMON_WORDS.items()),
+    Reference("en", FIGURES_CHARACTERS, _by_zipf(COMMON_WORDS["en"]), universal=True),
 )
 
 
@@ -99,10 +106,10 @@ def references_for(docs: DataFrame) -> list[Reference]:
 
 
 def learn_references(docs: DataFrame, common_words: int = 24) -> list[Reference]:
-    """A reference for each non-null `lang` that has a word, from all its texts. Ties go to the word that sorts first."""
+    """A reference for each non-null `lang` with a word, from all its texts. Ties go to the word that sorts first."""
     texts = docs.where(F.col("lang").isNotNull()).select(F.col("lang").cast("string"), whole_text().alias("text"))
     text, classes = F.col("text"), range(len(PROSE_CHARACTERS))
-    measures = _with(_words(text), lambda words: F.struct(F.size(words).alias("n"), _classes(text, words).alias("of")))
+    measures = _with(_words(text), lambda words: _named(n=F.size(words), of=_classes(text, words, _marks(text))))
     totals = (
         texts.select("lang", F.inline(F.array(measures)))
         .groupBy("lang")
@@ -135,7 +142,7 @@ def jensen_shannon(shares: Column, reference: Column) -> Column:
 
 
 def _with(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Compute `value` once for `use`. The optimizer may copy a named column into a loop, but not a lambda's variable."""
+    """Compute `value` once for `use`. The optimizer may copy a column into a loop, but not a lambda's variable."""
     return F.transform(F.array(value), lambda bound: use(bound))[0]
 
 
@@ -156,21 +163,21 @@ def _assessment(references: Sequence[Reference], rules: Rules) -> Column:
     tried = F.filter(listed, lambda reference: reference.universal | (reference.lang == F.col("lang")))
     vocabulary = sorted({word for reference in references for word in reference.words})
 
-    def measure(text: Column, words: Column) -> Column:
+    def measure(text: Column, words: Column, marks: Column) -> Column:
         lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{SPACE}]"))
         return _named(
             words=F.size(words).cast("long"),
             characters=F.length(text).cast("long"),
-            classes=_classes(text, words),
-            symbols=F.length(F.regexp_replace(text, f"[^{SYMBOLS}]+", "")).cast("long"),
+            classes=_classes(text, words, marks),
+            symbols=_count(marks, SYMBOLS),
             dup_lines=_with(lines, lambda some: F.size(some) - F.size(F.array_distinct(some))).cast("long"),
             repeats=_repeated_words(words).cast("long"),
             common=_with(F.filter(words, lambda word: word.isin(vocabulary)), _histogram),
         )
 
-    def verdict(text: Column, character_distance: Column, nearest: Column) -> Column:
+    def verdict(text: Column, by_characters: Column, nearest: Column) -> Column:
         failed = (text.words < rules.least_words) | (100 * text.repeats > rules.most_repeat_percent * text.words)
-        odd_characters = _too_far(character_distance, rules.character_distance, text.characters, rules.characters_to_judge)
+        odd_characters = _too_far(by_characters, rules.character_distance, text.characters, rules.characters_to_judge)
         odd_words = _too_far(nearest.distance, rules.word_distance, text.words, rules.words_to_judge)
         return _named(
             n_words=text.words,
@@ -180,7 +187,7 @@ def _assessment(references: Sequence[Reference], rules: Rules) -> Column:
             n_repeat_words=text.repeats,
             base_failed=failed,
             kept=~(failed | odd_characters | odd_words),
-            character_distance=character_distance,
+            character_distance=by_characters,
             word_distance=nearest.distance,
             nearest_lang=nearest.lang,
         )
@@ -191,7 +198,10 @@ def _assessment(references: Sequence[Reference], rules: Rules) -> Column:
         nearest = F.when(text.words > 0, _named(characters=F.array_min(by_characters), words=F.array_min(by_words)))
         return _with(nearest, lambda least: verdict(text, least.characters, least.words))
 
-    return _with(_with(whole_text(), lambda text: _with(_words(text), lambda words: measure(text, words))), compare)
+    def measures(text: Column) -> Column:
+        return _with(_words(text), lambda words: _with(_marks(text), lambda marks: measure(text, words, marks)))
+
+    return _with(_with(whole_text(), measures), compare)
 
 
 def _too_far(distance: Column, limit: float, items: Column, least_items: int) -> Column:
@@ -223,39 +233,49 @@ def _histogram(words: Column) -> Column:
     return F.transform(F.array_distinct(words), entry)
 
 
-def _classes(text: Column, words: Column) -> Column:
-    """The number of characters in each class. Each class is removed from what the earlier ones left."""
+def _marks(text: Column) -> Column:
+    """A text without its white space and small letters. Little is left, so further passes over it are cheap."""
+    return F.regexp_replace(F.regexp_replace(text, "[a-z ]+", ""), f"[{SPACE}{SMALL_LETTERS}]+", "")
+
+
+def _count(marks: Column, characters: str) -> Column:
+    return F.length(F.regexp_replace(marks, f"[^{characters}]+", "")).cast("long")
 
-    def count(before: Column, left: Column, classes: Sequence[str]) -> Column:
-        def counts(rest: Column) -> Column:
-            size = F.length(rest)
-            later = count(size, F.regexp_replace(rest, f"[{classes[0]}]+", ""), classes[1:]) if classes else F.array(size)
-            return F.concat(F.array(before - size), later)
 
-        return _with(left, counts)
+def _classes(text: Column, words: Column, marks: Column) -> Column:
+    """The number of characters in each class, in the order of `PROSE_CHARACTERS`."""
 
-    return count(F.length(text), F.concat_ws("", words), CHARACTER_CLASSES)
+    def histogram(n: Column) -> Column:
+        rest = n.marks - _sum(n.named).cast("long")
+        return F.concat(F.array(n.text - n.in_words, n.in_words - n.marks), n.named, F.array(rest))
+
+    named = F.array(*(_count(marks, characters) for characters in (CAPITALS, DIGITS, PUNCTUATION)))
+    in_words = F.length(F.concat_ws("", words))
+    return _with(_named(text=F.length(text), in_words=in_words, marks=F.length(marks), named=named), histogram)
 
 
 def _repeated_words(words: Column) -> Column:
-    """How many words lie in a window that occurs twice or more. Sorting puts equal windows side by side."""
+    """How many words lie in a window that occurs twice or more.
+
+    Most texts have no such window. In the others, sorting brings equal windows together: first all of them as
+    numbers, with a checksum above the start, and then as text only those whose checksum occurs twice.
+    """
 
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(entry: Column, at: Column) -> Column:
-            return (F.get(ordered, at - 1).window == entry.window) | (F.get(ordered, at + 1).window == entry.window)
+    def twins(entries: Column, alike: Callable[[Column, Column], Column]) -> Column:
+        def beside_one_alike(row: Column) -> Column:
+            return F.filter(row, lambda one, at: alike(one, F.get(row, at - 1)) | alike(one, F.get(row, at + 1)))
 
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
+        return _with(F.sort_array(entries), beside_one_alike)
 
     def covered(starts: Column) -> Column:
         return _sum(F.transform(starts, lambda start, at: F.least(start - F.get(starts, at - 1), F.lit(WINDOW_WORDS))))
 
     def count(windows: Column) -> Column:
-        ordered = F.sort_array(F.transform(windows, lambda window, start: _named(window=window, start=start)))
-        any_twice = F.size(F.array_distinct(windows)) < F.size(windows)
-        return F.when(any_twice, _with(_with(ordered, repeated_starts), covered)).otherwise(0)
-
-    def window(first: Column, start: Column) -> Column:
-        return F.concat_ws(" ", first, *(words[start + step] for step in range(1, WINDOW_WORDS)))
-
-    firsts = F.slice(words, 1, F.greatest(F.size(words) - WINDOW_WORDS + 1, F.lit(0)))
-    return _with(F.transform(firsts, window), count)
+        numbers = F.transform(windows, lambda window, start: F.shiftleft(F.crc32(window), 31) + start)
+        suspects = F.transform(twins(numbers, lambda a, b: a.bitwiseXOR(b) < 2**31), lambda n: (n % 2**31).cast("int"))
+        texts = F.transform(suspects, lambda start: _named(text=windows[start], start=start))
+        repeated = F.sort_array(twins(texts, lambda a, b: a.text == b.text)["start"])
+        return F.when(F.size(F.array_distinct(windows)) < F.size(windows), _with(repeated, covered)).otherwise(0)
+
+    window = " ".join(["[^ ]+"] * WINDOW_WORDS)
+    return _with(F.regexp_extract_all(F.concat_ws(" ", F.lit(""), words), F.lit(f" (?=({window}))")), count)
