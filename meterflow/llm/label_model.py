@@ -31,18 +31,21 @@ class LabelModel:
     correlations: np.ndarray
 
     @classmethod
-    def fit(cls, votes: np.ndarray, counts: np.ndarray, labels: np.ndarray, iterations: int = 30) -> LabelModel:
+    def fit(
+        cls, votes: np.ndarray, counts: np.ndarray, labels: np.ndarray, iterations: int = 30, trust: float = 0.5
+    ) -> LabelModel:
         """Learn from distinct rows of votes, how often each occurs, and its label or NaN if that is unknown.
 
         Firing speaks for label 1 at the start; a voter may turn out to speak against it. Labelled rows together
-        weigh as much as the others, so that they anchor the model alike in a corpus of any size.
+        weigh as much as the others, so that they anchor the model alike in a corpus of any size. Without any, the
+        starting belief keeps the weight `trust`, lest the model explain the voters' agreement as mere correlation.
         """
         known = ~np.isnan(labels)
         if known.any() and not known.all():
             counts = np.where(known, counts, counts * counts[known].sum() / counts[~known].sum())
-        belief = 1 - 0.99 * 0.5 ** votes.sum(axis=1)
+        belief = start = 1 - 0.99 * 0.5 ** votes.sum(axis=1)
         for _ in range(iterations):
-            belief = np.where(known, labels, belief)
+            belief = np.where(known, labels, belief) if known.any() else trust * start + (1 - trust) * belief
             model = cls._likeliest(votes, counts * np.stack([1 - belief, belief]))
             belief = model.posterior(votes)
         return model

@@ -29,7 +29,9 @@ from meterflow.llm.voters import Panel
 from meterflow.session import cached, staged
 
 THRESHOLD = 0.3
-TERM_PRECISION = 0.8
+TERM_PRECISION = 0.75
+# A vote is a feature of this size and a term one of 1, so that the penalty trusts a rare word less than a voter.
+VOTE_SIZE = 4
 
 
 @dataclass(frozen=True)
@@ -126,7 +128,8 @@ def _features(panel: Panel, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     votes, text, term = panel.read(texts)
     width = len(panel.names) + len(panel.terms)
     voted, voter = np.nonzero(votes)
-    cells = np.unique(np.concatenate([voted * width + voter, text * width + len(panel.names) + term]))
+    terms = np.unique(text * width + len(panel.names) + term)
+    cells = np.sort(np.concatenate([np.repeat(voted * width + voter, VOTE_SIZE), terms]))
     return cells % width, np.searchsorted(cells, np.arange(len(texts) + 1) * width)
 
 

@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 from meterflow.llm import batches
 from meterflow.session import staged
 
-STEM_LENGTHS = (3, 4, 5, 6)
+STEM_LENGTHS = (3, 4, 5, 7)
+# Fewer uses than this cannot show that a term is toxic.
+LEAST_USES = 5
 
 # Common abusive words, by kind and language.
 LEXICONS = {
@@ -102,7 +104,8 @@ def telling_terms(examples: DataFrame, precision: float, most: int) -> list[str]
     copies of a toxic text do not make all its rare words look toxic.
     """
     with staged(_word_uses(examples), "word-uses") as words:
-        toxic_total, total, kinds = words.agg(F.sum("toxic"), F.sum("uses"), F.count("*")).first()
+        testable = F.count_if(F.col("uses") >= LEAST_USES)
+        toxic_total, total, tests = words.agg(F.sum("toxic"), F.sum("uses"), testable + 1).first()
         if not toxic_total or toxic_total == total:
             return []
         stems = [F.when(F.length("word") > n, F.concat(F.left("word", F.lit(n)), F.lit("*"))) for n in STEM_LENGTHS]
@@ -115,7 +118,8 @@ def telling_terms(examples: DataFrame, precision: float, most: int) -> list[str]
         toxic, clean = F.when(places < 48, places).otherwise(F.col("toxic")), F.col("uses") - F.col("toxic")
         share = F.try_divide(toxic, toxic + clean)
         evidence = toxic * F.log(share / usual) + F.zeroifnull(clean * F.log((1 - share) / (1 - usual)))
-        telling = (share >= max(precision, usual)) & (F.bit_count("texts") > 1) & (evidence > math.log(kinds))
+        supported = (toxic >= LEAST_USES) & (F.bit_count("texts") > 1)
+        telling = supported & (share >= max(precision, usual)) & (evidence > math.log(tests))
         return [row.term for row in terms.where(telling).orderBy(evidence.desc(), "term").limit(most).collect()]
 
 
