@@ -144,7 +144,8 @@ def render(
         text.alias("body"),
     )
     marked = F.concat("head", "body", F.lit(template.closing))
-    so_far = Window.partitionBy("conv_id", "part").orderBy("turn", "message_id").rowsBetween(Window.unboundedPreceding, 0)
+    in_order = Window.partitionBy("conv_id", "part").orderBy("turn", "message_id")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     start = F.sum(F.length(marked)).over(so_far) - len(template.closing) - F.length("body")
     placed = turns.withColumns({"marked": marked, "start": start.cast("int"), "length": F.length("body")})
     return placed.groupBy("conv_id", "part").agg(
