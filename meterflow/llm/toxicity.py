@@ -134,11 +134,18 @@ def _features(panel: Panel, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _fit_classifier(panel: Panel, examples: DataFrame) -> tuple[np.ndarray, float]:
-    """Minimise the expected log loss: each distinct set of features is a toxic and a clean row, weighted by belief."""
+    """Minimise the expected log loss: each distinct set of features is a toxic and a clean row, weighted by belief.
+
+    The votes alone explain a posterior label. So that other terms get a weight too, an example that has any is
+    shown a second time with only those.
+    """
+    unlisted = F.filter("all", lambda feature: feature >= len(panel.names) + panel.listed_terms)
+    views = F.when(F.size(unlisted) > 0, F.array("all", unlisted)).otherwise(F.array("all"))
     features = batches.sliced_udf(lambda texts: batches.pack(*_features(panel, texts)), "array<long>")
     rows = (
-        examples.select(features(F.col("text")).cast("array<string>").alias("present"), "toxic")
-        .groupBy("present")
+        examples.select(features(F.col("text")).alias("all"), "toxic")
+        .select(F.explode(views).alias("view"), "toxic")
+        .groupBy(F.col("view").cast("array<string>").alias("present"))
         .agg(F.array(F.sum(1 - F.col("toxic")), F.sum("toxic")).alias("weights"))
         .select("present", F.posexplode("weights").alias("label", "weight"))
         .coalesce(examples.sparkSession.sparkContext.defaultParallelism)

@@ -50,14 +50,16 @@ DENSE_SHARE = 0.005
 class Panel:
     """One voter per lexicon and pattern, one for a second listed word in a text, and one for a high share of them.
 
-    `other_terms` have no vote, but `read` reports them along with those of the lexicons.
+    `other_terms` have no vote, but `read` reports them too. They follow those of the lexicons in `terms`.
     """
 
     def __init__(
         self, lexicons: Mapping[str, Sequence[str]], patterns: Mapping[str, str], other_terms: Sequence[str] = ()
     ):
         self.names = [*lexicons, "repeated", "dense", *patterns]
-        self.terms = pa.array(sorted({*other_terms}.union(*lexicons.values())), pa.string())
+        listed = set().union(*lexicons.values())
+        self.terms = pa.array([*sorted(listed), *sorted(set(other_terms) - listed)], pa.string())
+        self.listed_terms = len(listed)
         self._patterns = list(patterns.values())
         # The last row stands for no term.
         self._listed = np.zeros((len(self.terms) + 1, len(lexicons)), bool)
