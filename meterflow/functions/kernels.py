@@ -15,6 +15,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # The most distances that are held in memory at once.
 _DISTANCES_AT_ONCE = 2**18
 _FIRST_HORIZON = 32
+# The roles of a piece's kept points, one bit each. Those between the second and the next to last share one.
+_FIRST, _SECOND, _INNER, _NEXT_TO_LAST, _LAST = 1, 2, 4, 8, 16
+_BANDS_PER_SPAN = 8
 
 
 def fewest_vertices(times: np.ndarray, values: np.ndarray, tolerance: float) -> np.ndarray:
@@ -67,6 +70,56 @@ def _shortcuts(
     return (lowest <= rise / run) & (rise / run <= highest), lowest[:, -1] <= highest[:, -1]
 
 
+def roles_of(kept: np.ndarray) -> np.ndarray:
+    """The role of each point of a piece, or 0 if it is not kept."""
+    roles, at = np.where(kept, _INNER, 0).astype(np.int32), np.flatnonzero(kept)
+    roles[at[-2:-1]], roles[at[1:2]], roles[at[-1]], roles[0] = _NEXT_TO_LAST, _SECOND, _LAST, _FIRST
+    return roles
+
+
+def outline(times: np.ndarray, values: np.ndarray, roles: np.ndarray) -> np.ndarray:
+    """Rows of time, low, high and role: the outer kept points, and the ends of straight bands around all others.
+
+    A line that is within a tolerance of both edges at both ends of a band is so of every point in the band.
+    """
+    anchors = np.flatnonzero(roles & ~_INNER)
+    rows = []
+    for anchor, following in zip(anchors, [*anchors[1:], len(times)]):
+        rows.append((times[anchor], values[anchor], values[anchor], roles[anchor]))
+        for band in filter(len, np.array_split(np.arange(anchor + 1, following), _BANDS_PER_SPAN)):
+            run = times[band] - times[band].mean()
+            slope = run @ (values[band] - values[band].mean()) / max(run @ run, 1)
+            trend = min(0 * run, slope * run, key=lambda line: np.ptp(values[band] - line))
+            rest = values[band] - trend
+            rows += [(times[band[end]], trend[end] + rest.min(), trend[end] + rest.max(), 0) for end in (0, -1)]
+    return np.array(rows, dtype=float)
+
+
+def spared_at_seams(outlines: list[np.ndarray], tolerance: float) -> np.ndarray:
+    """For each piece of a series, the roles that need not be kept. From each kept point, the longest line is taken."""
+    times, lows, highs, roles = np.concatenate(outlines).T
+    piece, roles = np.repeat(np.arange(len(outlines)), [len(rows) for rows in outlines]), roles.astype(np.int32)
+    anchors, spared, start = np.flatnonzero(roles), np.zeros(len(outlines), dtype=np.int32), 0
+    while start < anchors[-1]:
+        following, horizon, goes_on = anchors[np.searchsorted(anchors, start) + 1], _FIRST_HORIZON, True
+        while goes_on:
+            horizon *= 8
+            ahead = slice(start + 1, start + horizon)
+            run = times[ahead] - times[start]
+            lowest = np.maximum.accumulate((highs[ahead] - tolerance - lows[start]) / run)
+            highest = np.minimum.accumulate((lows[ahead] + tolerance - lows[start]) / run)
+            goes_on = lowest[-1] <= highest[-1] and ahead.stop < len(times)
+        slopes = (lows[ahead] - lows[start]) / run
+        reachable = start + 1 + np.flatnonzero((roles[ahead] > 0) & (lowest <= slopes) & (slopes <= highest))
+        end = reachable.max(initial=following)
+        if end > following:
+            passed = np.arange(start, end)
+            inner = np.where(roles[passed] == _SECOND, _INNER, 0)
+            np.bitwise_or.at(spared, piece[passed], (inner | roles[passed] * (passed > start)).astype(np.int32))
+        start = end
+    return spared
+
+
 def split_into_boxes(points: np.ndarray, owners: np.ndarray, depth: int, min_owners: int) -> list[np.ndarray]:
     """Halve space up to `depth` times at the median of the widest axis. Each box is a pair of corners [low, high).
 

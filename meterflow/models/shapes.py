@@ -37,9 +37,13 @@ def load_shapes(readings: DataFrame) -> DataFrame:
     )
 
 
-def similar_days(readings: DataFrame, count: int = 5) -> DataFrame:
-    """For each site-day with a shape, the `count` days at other sites with the nearest shapes."""
-    return nearest_at_other_sites(materialize(load_shapes(readings).drop("total_wh"), "shapes"), BLOCKS, count)
+def similar_days(readings: DataFrame, count: int = 5, reach: float = 1.0) -> DataFrame:
+    """For each site-day with a shape, the `count` days at other sites with the nearest shapes.
+
+    The search is exact. A `reach` below 1 is faster, and allows matches up to 1 / `reach` times too far.
+    """
+    shapes = materialize(load_shapes(readings).drop("total_wh"), "shapes")
+    return nearest_at_other_sites(shapes, BLOCKS, count, reach)
 
 
 def cluster_shapes(shapes: DataFrame, clusters: int = 5) -> tuple[DataFrame, DataFrame]:

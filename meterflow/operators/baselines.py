@@ -9,7 +9,7 @@ from meterflow import topics
 from meterflow.functions.values import ROUNDING_NOISE
 from meterflow.operators.readings import SENSOR, usable
 from meterflow.operators.skew import HotGroups
-from meterflow.session import cached, materialize
+from meterflow.session import Successive, cached
 
 # What a pass needs to know about the values that remain.
 _MOMENTS = {"kept": F.count, "baseline": F.avg, "deviation": F.stddev_pop, "lowest": F.min, "highest": F.max}
@@ -70,12 +70,13 @@ def _clip_across_tasks(values: DataFrame, deviations: float, max_passes: int) ->
     remains = F.col("value").between(F.col("lowest"), F.col("highest")) & ~_is_outlier("value", deviations)
 
     first = values.groupBy(*SENSOR).agg(F.count("*").alias("size"), F.lit(0).alias("passes"), *moments)
-    summaries = materialize(first, "baselines")
+    tables = Successive("baselines")
+    summaries = tables.store(first)
     for passes in range(1, max_passes + 1):
         unsettled = summaries.where(has_outliers)
         if unsettled.isEmpty():
             break
         remaining = values.join(F.broadcast(unsettled), list(SENSOR)).where(remains)
         clipped = remaining.groupBy(*SENSOR, "size").agg(F.lit(passes).alias("passes"), *moments)
-        summaries = materialize(clipped.unionByName(summaries.where(~has_outliers)), "baselines")
+        summaries = tables.store(clipped.unionByName(summaries.where(~has_outliers)))
     return summaries

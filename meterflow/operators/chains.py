@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.operators.skew import least_hot_rows, salted_join
-from meterflow.session import materialize
+from meterflow.session import Successive, materialize
 
 
 def follow_links(links: DataFrame) -> DataFrame:
@@ -34,9 +34,9 @@ def follow_links(links: DataFrame) -> DataFrame:
         "weight",
     )
     progress = (F.count("*"), F.count_distinct("ahead"), F.bool_or("lowered"))
-    targets_before = None
+    targets_before, walks = None, Successive("chains")
     while True:
-        walk = materialize(walk, "chains")
+        walk = walks.store(walk)
         unfinished = walk.where(F.col("ahead").isNotNull())
         walkers, targets, lowered = unfinished.agg(*progress).first()
         if targets == 0:

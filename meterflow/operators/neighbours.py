@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from meterflow.functions.kernels import nearest_of_others, split_into_boxes
 from meterflow.operators.skew import lookup, task_count
-from meterflow.session import materialize
+from meterflow.session import Successive, materialize, staged
 
 ID = ("site_id", "day")
 # One level of the tree halves a cell up to this many times, judging by a sample of this size.
@@ -27,13 +27,13 @@ _ROOT = 1
 
 
 def nearest_at_other_sites(
-    vectors: DataFrame, dimensions: int, count: int = 5, reach: float = 0.5, cell_rows: int = 2_048
+    vectors: DataFrame, dimensions: int, count: int = 5, reach: float = 1.0, cell_rows: int = 2_048
 ) -> DataFrame:
     """For each row of `vectors` (site_id, day, vector), the `count` nearest rows of other sites, with true distances.
 
     Cells are searched up to `reach` times the distance of the farthest match at home. At 1 the result is
-    exact. At 0.5 far fewer cells are searched, and a neighbour is seldom missed, since in many dimensions
-    little of the way to it leads across any one wall. `vectors` is read several times, so store it first.
+    exact at any size. Below that far fewer cells are searched, and no match is more than 1 / `reach` times as
+    far as the true one. `vectors` is read several times, so store it first.
     """
     candidates, levels = _grow_tree(_without_surplus_copies(vectors, count), dimensions, count + 1, cell_rows)
     everywhere = vectors.withColumn("radius", F.lit(math.inf))
@@ -109,18 +109,19 @@ def _grow_tree(
         return pd.DataFrame(children if len(boxes) > 1 else [], columns=["cell", "child", *corners])
 
     levels: list[DataFrame] = []
-    placed = materialize(vectors.withColumn("cell", F.lit(_ROOT).cast("long")), "cells")
+    cells = Successive("cells")
+    placed = cells.store(vectors.withColumn("cell", F.lit(_ROOT).cast("long")))
     while True:
         sizes = placed.groupBy("cell").agg(F.count("*").alias("size"))
-        crowded = materialize(sizes.where(F.col("size") > cell_rows), "crowded-cells")
-        if crowded.isEmpty():
-            return placed, levels
-        sample = lookup(placed, crowded, ["cell"], "inner").where(F.pmod(F.xxhash64(*ID), "size") < SAMPLE_PER_CELL)
-        level = materialize(sample.groupBy("cell").applyInPandas(split, schema), "tree-level")
+        with staged(sizes.where(F.col("size") > cell_rows), "crowded-cells") as crowded:
+            if crowded.isEmpty():
+                return placed, levels
+            sample = lookup(placed, crowded, ["cell"], "inner").where(F.pmod(F.xxhash64(*ID), "size") < SAMPLE_PER_CELL)
+            level = materialize(sample.groupBy("cell").applyInPandas(split, schema), "tree-level")
         if level.isEmpty():
             return placed, levels
         levels.append(level)
-        placed = materialize(_step_down(placed, level, dimensions, _holds_vector(dimensions)), "cells")
+        placed = cells.store(_step_down(placed, level, dimensions, _holds_vector(dimensions)))
 
 
 def _search(probes: DataFrame, candidates: DataFrame, count: int) -> DataFrame:

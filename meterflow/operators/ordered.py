@@ -77,11 +77,15 @@ class Ordering:
 
     Group sizes are measured once, on a sample of `measured`. The methods then accept those rows or any
     derived from them, provided that keys are not null. Rows at the same position come in any order.
+    A caller that knows all groups to be small passes None, and nothing is measured.
     """
 
-    def __init__(self, measured: DataFrame, keys: Sequence[str], position: str):
+    def __init__(self, measured: DataFrame | None, keys: Sequence[str], position: str):
         self.keys = list(keys)
         self.position = position
+        if measured is None:
+            self._hot, self._cuts = HotGroups(tuple(keys), (), 0, math.inf), []
+            return
         keep = cached if task_count(measured.sparkSession) >= MIN_TASKS_TO_CACHE_SAMPLE else nullcontext
         with keep(sampled(measured).select(*keys, F.col(position).cast("double"))) as sample:
             self._hot = HotGroups.in_sample(sample, keys)
@@ -98,6 +102,11 @@ class Ordering:
         """The columns that identify a slice among `sliced` or `colocated` rows."""
         return [*self.keys, SLICE] if self._hot else self.keys
 
+    @property
+    def is_sliced(self) -> Column:
+        """Whether a row's group may lie in several slices."""
+        return self._hot.holds_row
+
     @property
     def has_hot_position(self) -> bool:
         """Whether one position fills more than a slice. It cannot be cut, so its rows need merging before a shuffle."""

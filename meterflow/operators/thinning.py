@@ -2,35 +2,60 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterflow.functions.kernels import fewest_vertices
+from meterflow.functions.kernels import fewest_vertices, outline, roles_of, spared_at_seams
 from meterflow.operators.ordered import Ordering
 from meterflow.operators.skew import task_count
+from meterflow.session import Successive
 
-# Longer series are thinned in pieces of this many points, at the price of keeping each piece's two ends.
+# Longer series are thinned in pieces of this many points.
 PIECE_POINTS = 32_768
+_PIECE = ["site_id", "path", "piece_start"]
+_PIECE_SCHEMA = "site_id long, path string, piece_start long"
 
 
 def mark_kept(points: DataFrame, in_time: Ordering, tolerance: float) -> DataFrame:
-    """Add `kept` to points (site_id, path, ts, value): the fewest that redraw the others within `tolerance`.
+    """Store points (site_id, path, ts, value) with `kept`: few that redraw the others within `tolerance`.
 
-    `in_time` orders each series by ts. The choice is sequential by nature, so it runs in Python.
+    `in_time` orders each series by ts. Each piece keeps the fewest points possible, a choice that is sequential by
+    nature and so runs in Python. A second pass sees only an outline of a few dozen rows per piece, and drops the
+    points that a line across the seams makes needless.
     """
 
     def thin(piece: pd.DataFrame) -> pd.DataFrame:
-        piece = piece.sort_values("micros")[["site_id", "path", "micros", "value"]]
-        return piece.assign(kept=fewest_vertices(piece["micros"].to_numpy(), piece["value"].to_numpy(), tolerance))
-
-    place = F.row_number().over(Window.partitionBy(*in_time.slice_keys).orderBy("ts"))
-    return (
+        piece = piece.sort_values("micros")
+        times, values = piece["micros"].to_numpy(), piece["value"].to_numpy()
+        roles = roles_of(fewest_vertices(times, values, tolerance))
+        outlines = [None] * len(piece)
+        if piece["is_cut"].iloc[0]:
+            outlines[0] = outline(times, values, roles).ravel()
+        marked = piece[["site_id", "path", "micros", "value"]]
+        return marked.assign(piece_start=times[0], role=roles, outline=pd.Series(outlines, piece.index, object))
+
+    def join_seams(series: pd.DataFrame) -> pd.DataFrame:
+        series = series.sort_values("piece_start")
+        spared = spared_at_seams([rows.reshape(-1, 4) for rows in series["outline"]], tolerance)
+        return series[_PIECE].assign(spared=spared)
+
+    slices = Window.partitionBy(*in_time.slice_keys).orderBy("ts")
+    size = F.count("*").over(slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    place, tables = F.row_number().over(slices), Successive("thinned")
+    pieces = tables.store(
         in_time.sliced(points)
         .repartition(task_count(points.sparkSession), *in_time.slice_keys)
-        .withColumns({"piece": F.ceil(place / PIECE_POINTS), "micros": F.unix_micros("ts")})
-        .select(*in_time.slice_keys, "piece", "micros", "value")
+        .withColumns({"piece": F.ceil(place / PIECE_POINTS), "is_cut": in_time.is_sliced | (size > PIECE_POINTS)})
+        .select(*in_time.slice_keys, "piece", "is_cut", F.unix_micros("ts").alias("micros"), "value")
         .groupBy(*in_time.slice_keys, "piece")
-        .applyInPandas(thin, "site_id long, path string, micros long, value double, kept boolean")
-        .select("site_id", "path", F.timestamp_micros("micros").alias("ts"), "value", "kept")
+        .applyInPandas(thin, f"{_PIECE_SCHEMA}, micros long, value double, role int, outline array<double>")
     )
+    outlines = pieces.where(F.col("outline").isNotNull()).select(*_PIECE, "outline")
+    if not outlines.isEmpty():
+        seams = outlines.groupBy("site_id", "path").applyInPandas(join_seams, f"{_PIECE_SCHEMA}, spared int")
+        remaining = F.col("role").bitwiseAND(F.bitwise_not(F.zeroifnull("spared")))
+        pieces = tables.store(pieces.drop("outline").join(seams, _PIECE, "left").withColumn("role", remaining))
+    kept = (F.col("role") != 0).alias("kept")
+    return pieces.select("site_id", "path", F.timestamp_micros("micros").alias("ts"), "value", kept)

@@ -26,9 +26,9 @@ def hourly_load_forecast(spark: SparkSession, data_dir: str, start: datetime = F
     return load.forecast_hours(inputs.readings(spark, data_dir), inputs.sites(spark, data_dir), start)
 
 
-def similar_load_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def similar_load_days(spark: SparkSession, data_dir: str, reach: float = 1.0) -> DataFrame:
     """For each building's day, the five days at other buildings with the most similar load shape."""
-    return shapes.similar_days(inputs.readings(spark, data_dir))
+    return shapes.similar_days(inputs.readings(spark, data_dir), reach=reach)
 
 
 def load_shape_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -74,6 +74,23 @@ def staged(rows: DataFrame, name: str) -> Iterator[DataFrame]:
         folder.remove()
 
 
+class Successive:
+    """Like `materialize`, for the passes of a loop: each table is removed as soon as the next one is written."""
+
+    def __init__(self, name: str):
+        self._name = name
+        self._last: OwnFolder | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        spark = rows.sparkSession
+        folder = OwnFolder(spark, f"{shared_folder(spark)}/meterflow", f"{self._name}-")
+        rows.write.mode("append").parquet(folder.location)
+        if self._last:
+            self._last.remove()
+        self._last = folder
+        return spark.read.schema(rows.schema).parquet(folder.location)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` while several writes use them. The lineage stays, so lost blocks are computed again."""

@@ -38,23 +38,24 @@ def _found_and_true_distances(result, sites, vectors):
     return np.reshape([row[2] for row in matches], (-1, 5)), np.sort(distances)[:, :5]
 
 
-def test_full_reach_is_exact_despite_copies_and_a_site_that_stands_apart(spark, monkeypatch):
+def test_the_default_is_exact_despite_copies_and_a_site_that_stands_apart(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "HALVINGS_PER_LEVEL", 2)
     monkeypatch.setattr(neighbours, "PROBES_PER_TASK", 100)
     vectors, sites = _blobs(900), np.arange(900) % 40
     vectors[:300] = vectors[0]
     vectors[300:400] += 1
     sites[300:400] = 77
-    result = neighbours.nearest_at_other_sites(_table(spark, sites, vectors), 12, reach=1.0, cell_rows=60)
+    result = neighbours.nearest_at_other_sites(_table(spark, sites, vectors), 12, cell_rows=60)
     found, best = _found_and_true_distances(result, sites, vectors)
     assert found == pytest.approx(best)
 
 
-def test_the_default_reach_seldom_misses(spark, cluster_like):
+def test_half_the_reach_seldom_misses(spark, cluster_like):
     vectors, sites = _blobs(1500), np.arange(1500) % 60
-    result = neighbours.nearest_at_other_sites(_table(spark, sites, vectors), 12, cell_rows=40)
+    result = neighbours.nearest_at_other_sites(_table(spark, sites, vectors), 12, reach=0.5, cell_rows=40)
     found, best = _found_and_true_distances(result, sites, vectors)
     assert (found <= 1.1 * best[:, 4:]).mean() > 0.99
+    assert (found <= 2 * best + 1e-12).all()
 
 
 def test_with_few_foreign_shapes_all_of_them_are_returned(spark):

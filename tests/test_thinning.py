@@ -1,12 +1,16 @@
 import math
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from meterflow.functions.kernels import fewest_vertices
+from meterflow.functions.kernels import fewest_vertices, outline, roles_of, spared_at_seams
 from meterflow.jobs.maintenance import thin_archive
+from meterflow.operators.skew import HOT_ROWS_SETTING
 from meterflow.sources import inputs
+from tests import helpers
 from tests.helpers import frame, march, rows_of
 from tests.odd_tables import MINUTE
 
@@ -39,6 +43,35 @@ def test_a_long_straight_series_keeps_its_two_ends():
     assert fewest_vertices(times, times / 100, 0.5).sum() == 2
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.integers(-3, 3), min_size=2, max_size=120), st.integers(1, 30), st.integers(1, 9))
+def test_points_dropped_at_seams_can_still_be_redrawn(steps, piece_points, roughness):
+    times, values = np.arange(len(steps)), np.cumsum(steps) * roughness / 32
+    pieces = [slice(first, first + piece_points) for first in range(0, len(steps), piece_points)]
+    roles = [roles_of(fewest_vertices(times[piece], values[piece], 0.5)) for piece in pieces]
+    spared = spared_at_seams([outline(times[piece], values[piece], own) for piece, own in zip(pieces, roles)], 0.5)
+    kept = np.concatenate([own & ~needless for own, needless in zip(roles, spared)]) != 0
+    assert kept[0] and kept[-1] and _largest_error(times, values, kept) <= 0.500001
+
+
+@pytest.mark.parametrize("hot_rows", [10**7, 50_000])
+def test_long_flat_and_straight_series_keep_only_their_ends_however_they_are_cut(spark, tmp_path, hot_rows):
+    minute = F.col("id") % 300_000
+    writes = spark.range(600_000).select(
+        (F.col("id") / 300_000).cast("long").alias("site_id"),
+        F.lit("raw").alias("tier"),
+        F.lit("root.raw.thermo.TH1.value").alias("path"),
+        F.timestamp_seconds(1_700_000_000 + 60 * minute).alias("ts"),
+        F.when(F.col("id") < 300_000, 20.0).otherwise(12 + minute / 15_000).alias("value"),
+        F.lit(1).alias("batch_id"),
+        minute.alias("seq"),
+    )
+    with helpers.settings(spark, {HOT_ROWS_SETTING: hot_rows}):
+        marked = thin_archive(writes, str(tmp_path))
+    counts = marked.groupBy("site_id").agg(F.count("*").alias("points"), F.count_if("kept").alias("kept"))
+    assert rows_of(counts) == [(0, 300_000, 2), (1, 300_000, 2)]
+
+
 def test_the_archive_redraws_every_current_finite_point(spark, tmp_path, either_plan):
     def write(series, minute, value, batch_id=1):
         return (1, "raw", f"root.raw.{series}.value", march(1) + minute * MINUTE, value, batch_id, minute, march(2))
