@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterflow.functions.times import HOUR, day_start, is_weekend, shifted
+from meterflow.functions.times import HOUR, day_start, is_weekend, shifted, utc_day
 from meterflow.functions.values import clamp, is_finite
 from meterflow.operators.ordered import value_ranks
 from meterflow.operators.rollups import site_days
@@ -28,16 +28,29 @@ MAD_TO_SIGMA = 1.4826
 MIN_COMPARABLE_DAYS = 4
 # Deviations are cut off here while their correlations are estimated, so the outliers sought do not shape them.
 ORDINARY_LIMIT = 3.0
+# The silence of a topic that a site has on this share of its days counts as this deviation.
+USUAL_PRESENCE, SILENCE_Z = 0.8, -4.0
+# A day on which nothing arrived, and which has less than this share of the usual readings, stems from wrong times.
+LEAST_COVERAGE = 0.5
 
 
 def deviations(readings: DataFrame, sites: DataFrame) -> DataFrame:
     """Per site and day, each factor's robust z-score against the site's own days of the same kind.
 
-    The kinds are working days and weekends at the site. A factor whose topic was silent is null.
+    The kinds are working days and weekends at the site. A factor whose topic was silent is null, unless the site
+    usually has it. `coverage` is the day's share of the site's usual number of readings. A day that is only a
+    `clock_fault` has no z-scores, and shapes no other day's.
     """
-    midday = site_days(readings).withColumn("ts", shifted(day_start("day"), 12 * HOUR))
-    days = with_local_time(midday.repartition("site_id"), sites, summed=True)
+    counted = site_days(readings, heard=F.lit(True), same_day=utc_day("received_at") == utc_day("ts"))
+    midday = counted.withColumn("ts", shifted(day_start("day"), 12 * HOUR))
     site, same_kind = Window.partitionBy("site_id"), Window.partitionBy("site_id", is_weekend("local_day"))
+    lived, sound = F.col("same_day") > 0, ~F.col("clock_fault")
+    days = (
+        with_local_time(midday.repartition("site_id"), sites, summed=True)
+        .withColumn("usual", F.median(F.when(lived, F.col("heard"))).over(site))
+        .withColumn("coverage", F.col("heard") / F.coalesce("usual", F.max("heard").over(site)))
+        .withColumn("clock_fault", ~lived & (F.col("coverage") < LEAST_COVERAGE))
+    )
 
     def residual(figure: str) -> Column:
         enough = F.count(figure).over(same_kind) >= MIN_COMPARABLE_DAYS
@@ -46,19 +59,22 @@ def deviations(readings: DataFrame, sites: DataFrame) -> DataFrame:
     def z_score(factor: str, figure: str, least: float) -> Column:
         typical_miss = F.greatest(F.median(F.abs(factor)).over(same_kind), F.median(F.abs(factor)).over(site))
         usual = F.abs(F.col(figure) - F.col(factor))
-        return F.col(factor) / F.greatest(MAD_TO_SIGMA * typical_miss, LEAST_RELATIVE_SCATTER * usual, F.lit(least))
+        scatter = F.greatest(MAD_TO_SIGMA * typical_miss, LEAST_RELATIVE_SCATTER * usual, F.lit(least))
+        expected = F.count(figure).over(same_kind) >= USUAL_PRESENCE * F.count_if(sound).over(same_kind)
+        return F.coalesce(F.col(factor) / scatter, F.when(sound & expected, SILENCE_Z))
 
-    finite = days.withColumns({figure: F.when(is_finite(figure), F.col(figure)) for figure, _ in FACTORS.values()})
+    finite = days.withColumns({name: F.when(sound & is_finite(name), F.col(name)) for name, _ in FACTORS.values()})
     residuals = finite.withColumns({factor: residual(figure) for factor, (figure, _) in FACTORS.items()})
     z_scores = (z_score(factor, *FACTORS[factor]).alias(f"{factor}_z") for factor in FACTORS)
-    return residuals.select("site_id", "day", *z_scores)
+    return residuals.select("site_id", "day", "coverage", "clock_fault", *z_scores)
 
 
 def rank_days(readings: DataFrame, sites: DataFrame) -> DataFrame:
     """Give each site-day a `score`, its `fleet_rank` (1 is the most unusual) and the `main_factor` behind it.
 
     The score is the Mahalanobis length of the day's `deviations`. Factors that usually move together count
-    once when they do, and more when they part, as when energy rises while water and motion fall.
+    once when they do, and more when they part, as when energy rises while water and motion fall. Days that
+    are only clock faults score 0 and rank after all others.
     """
     days = materialize(deviations(readings, sites), "deviations")
     z = [F.zeroifnull(f"{factor}_z") for factor in FACTORS]
@@ -71,10 +87,10 @@ def rank_days(readings: DataFrame, sites: DataFrame) -> DataFrame:
             "fleet": F.lit(0),
         }
     )
-    ranks = value_ranks(scored, ["fleet"], "score").select("score", (F.col("above") + 1).alias("fleet_rank"))
-    return salted_join(scored, ranks, ["score"]).select(
-        "site_id", "day", "score", "fleet_rank", "main_factor", *(f"{factor}_z" for factor in FACTORS)
-    )
+    scored = scored.withColumn("standing", F.when(F.col("clock_fault"), -1.0).otherwise(F.col("score")))
+    ranks = value_ranks(scored, ["fleet"], "standing").select("standing", (F.col("above") + 1).alias("fleet_rank"))
+    details = "main_factor", "coverage", "clock_fault", *(f"{factor}_z" for factor in FACTORS)
+    return salted_join(scored, ranks, ["standing"]).select("site_id", "day", "score", "fleet_rank", *details)
 
 
 def _whitening(days: DataFrame, z: list[Column]) -> np.ndarray:

@@ -24,43 +24,71 @@ from meterflow.functions.times import (
     utc_hour,
 )
 from meterflow.functions.values import clamp, is_meter, sum_if, utility_of_topic
+from meterflow.functions.wire import is_valid_name
 from meterflow.operators.balances import ACCOUNT, midnight_balance
-from meterflow.operators.readings import SENSOR, usable
+from meterflow.operators.readings import LOG, SENSOR, usable
 from meterflow.operators.sites import with_local_time, with_site_columns
-from meterflow.operators.skew import salted_join
-from meterflow.session import materialize
+from meterflow.operators.skew import lookup, salted_join
+from meterflow.session import materialize, staged
 
 # A reading that is later or earlier than this has a broken clock, and must not stretch a device's life.
 LONGEST_DELAY, LONGEST_LEAD = 14 * DAY, HOUR
-# A name seen fewer times than this is a garbled message rather than a device.
-MIN_READINGS = 12
+# A device with fewer readings has too little history for more than a rough estimate, which is marked as such.
+SPARSE_READINGS = 12
+LONGEST_NAME = 64
 # Neither neighbours nor the meter scale an estimate by more than this, so a real leak stays visible.
 MAX_SCALE = 2.0
 # By what share an estimate, and a day's device total as predicted from the meter, are typically off.
 ESTIMATE_ERROR, METER_ERROR = 0.2, 0.05
 
 
-def device_slots(readings: DataFrame, sites: DataFrame) -> DataFrame:
-    """Every reporting slot of each device from its first reading to its last, with `value` null where it is lost.
+def _minutes(readings: DataFrame) -> DataFrame:
+    """One value per sensor and minute, and whether any of its readings arrived at a `credible` time for it."""
+    credible = micros_between("ts", "received_at").between(-micros(LONGEST_LEAD), micros(LONGEST_DELAY))
+    minutes = usable(readings, topics.SUBSCRIBED).groupBy(*SENSOR, floor_time("ts", MINUTE).alias("ts"))
+    return minutes.agg(F.max_by("value", "seq").alias("value"), F.bool_or(credible).alias("credible"))
 
-    Slots follow the register's interval or, where that is missing, the device's most common spacing.
+
+def _devices(minutes: DataFrame, sites: DataFrame) -> DataFrame:
+    """Each device's `step`, whether it is `sparse`, and its life from `born` to the last time its site was heard.
+
+    The step is the register's interval or else the commonest spacing: the device's own, or for a sparse one its
+    site's. A rare name that is malformed, or another name in different case, is a garbled message and no device.
     """
-    delay = micros_between("ts", "received_at")
-    minutes = (
-        usable(readings, topics.DEVICES)
-        .where(delay.between(-micros(LONGEST_LEAD), micros(LONGEST_DELAY)))
-        .groupBy(*SENSOR, floor_time("ts", MINUTE).alias("ts"))
-        .agg(F.max_by("value", "seq").alias("value"))
+    spacing = micros_between(F.lag("ts").over(Window.partitionBy(*SENSOR).orderBy("ts")), "ts")
+    sensors = minutes.where("credible").withColumn("spacing", spacing).groupBy(*SENSOR)
+    sensors = sensors.agg(
+        F.min("ts").alias("born"),
+        F.max(F.unix_micros("ts")).alias("last"),
+        F.count("*").alias("readings"),
+        F.mode("spacing", deterministic=True).alias("spacing"),
     )
-    device = Window.partitionBy(*SENSOR)
+    is_device, sparse = F.col("topic").isin(*topics.DEVICES), F.col("readings") < SPARSE_READINGS
+    # A meter's reading at midnight shows that the site lived up to that moment, but not that a slot began then.
+    lives = sensors.groupBy("site_id").agg(
+        F.max(F.col("last") - (~is_device).cast("long")).alias("site_until"),
+        F.mode(F.when(is_device & ~sparse, F.col("spacing")), deterministic=True).alias("site_spacing"),
+    )
+    outnumbered = F.col("readings") < F.max("readings").over(Window.partitionBy(*LOG, F.lower("sensor")))
+    garbled = sparse & (outnumbered | ~is_valid_name(F.col("sensor")) | (F.length("sensor") > LONGEST_NAME))
     stated = F.when(F.col("interval_minutes") > 0, F.col("interval_minutes").cast("long") * micros(MINUTE))
-    interval = F.coalesce(stated, F.mode("spacing", deterministic=True).over(device))
-    filled = (
-        with_site_columns(minutes, sites, "interval_minutes")
-        .withColumn("spacing", micros_between(F.lag("ts").over(device.orderBy("ts")), "ts"))
-        .withColumn("step", F.when(F.count("*").over(device) >= MIN_READINGS, interval))
+    step = F.coalesce(stated, F.when(sparse, F.col("site_spacing")), "spacing")
+    devices = sensors.where(is_device).withColumn("garbled", garbled).where("NOT garbled").join(lives, "site_id")
+    return (
+        with_site_columns(devices, sites, "interval_minutes", summed=True)
+        .select(*SENSOR, "born", "site_until", step.alias("step"), sparse.alias("sparse"))
         .where(F.col("step").isNotNull())
-        .groupBy(*SENSOR, "step", (F.unix_micros("ts") - micros_into_day("ts") % F.col("step")).alias("slot"))
+    )
+
+
+def _slots(minutes: DataFrame, devices: DataFrame) -> DataFrame:
+    """Every reporting slot in each device's life, with `value` null unless a reading, however late, fills it."""
+    device = Window.partitionBy(*SENSOR)
+    filled = (
+        lookup(minutes, devices, SENSOR, "inner")
+        .where((F.col("ts") >= F.col("born")) & (F.unix_micros("ts") <= F.col("site_until")))
+        .withColumn("slot", F.unix_micros("ts") - micros_into_day("ts") % F.col("step"))
+        .groupBy(*SENSOR, "step", "sparse", "site_until", "slot")
         .agg(F.sum("value").alias("value"))
     )
 
@@ -69,17 +97,22 @@ def device_slots(readings: DataFrame, sites: DataFrame) -> DataFrame:
     days = F.sequence(utc_day(F.timestamp_micros(slot)), utc_day(F.timestamp_micros(until)))
     ticks = F.sequence(F.greatest(slot, midnight), F.least(until, midnight + micros(DAY) - 1), "step")
     return (
-        filled.withColumn("until", F.coalesce(F.lead(slot).over(device.orderBy(slot)) - 1, slot))
+        filled.withColumn("until", F.coalesce(F.lead(slot).over(device.orderBy(slot)) - 1, "site_until"))
         .withColumn("day", F.explode(days))
         .withColumn("tick", F.explode(ticks))
         .withColumns({"ts": F.timestamp_micros("tick"), "value": F.when(F.col("tick") == slot, F.col("value"))})
-        .select(*SENSOR, "day", "ts", "value")
+        .select(*SENSOR, "sparse", "day", "ts", "value")
     )
 
 
 def estimate_lost_readings(readings: DataFrame, sites: DataFrame) -> DataFrame:
-    """One row per lost slot with its `estimate`, and the last `basis` that shaped it: history, neighbours or meter."""
-    slots = materialize(_with_history(device_slots(readings, sites), sites), "slots")
+    """One row per lost slot with its `estimate`, and the last `basis` that shaped it: history, neighbours or meter.
+
+    A device that falls silent is estimated for as long as its site is heard. One with very few readings has the
+    basis 'sparse'.
+    """
+    with staged(_minutes(readings), "minutes") as minutes, staged(_devices(minutes, sites), "devices") as devices:
+        slots = materialize(_with_history(_slots(minutes, devices), sites), "slots")
     heard, lost = slots.where(F.col("value").isNotNull()), slots.where(F.col("value").isNull())
     # Spikes and negative values say nothing about how busy the building was.
     sane = clamp(F.col("value"), 0.0, MAX_SCALE * F.col("usual"))
@@ -90,7 +123,12 @@ def estimate_lost_readings(readings: DataFrame, sites: DataFrame) -> DataFrame:
     guesses = materialize(guesses, "guesses")
 
     scaled = salted_join(guesses, _meter_scales(readings, slots, guesses), [*ACCOUNT, "day"])
-    basis = F.when(F.col("scale").isNotNull(), "meter").when(F.col("expected") > 0, "neighbours").otherwise("history")
+    basis = (
+        F.when(F.col("sparse"), "sparse")
+        .when(F.col("scale").isNotNull(), "meter")
+        .when(F.col("expected") > 0, "neighbours")
+        .otherwise("history")
+    )
     estimate = F.col("guess") * F.coalesce("scale", F.lit(1.0))
     return scaled.select(*SENSOR, "ts", estimate.alias("estimate"), basis.alias("basis"))
 

@@ -38,8 +38,11 @@ def motion_total(readings: DataFrame) -> DataFrame:
     )
 
 
-def site_days(readings: DataFrame) -> DataFrame:
-    """One wide row per site and day. A figure is null if its topic was silent that day."""
+def site_days(readings: DataFrame, **counted: Column) -> DataFrame:
+    """One wide row per site and day. A figure is null if its topic was silent that day.
+
+    Each condition in `counted` adds a column with the number of readings that meet it.
+    """
 
     def on(topic: str) -> Column:
         return F.col("topic") == topic
@@ -54,6 +57,7 @@ def site_days(readings: DataFrame) -> DataFrame:
         value=F.sum("value"),
         readings=F.count("*"),
         last_value=F.max_by("value", "seq"),
+        **{name: F.count_if(condition) for name, condition in counted.items()},
     )
     return parts.groupBy("site_id", "day").agg(
         sum_if(on(topics.ELECTRICAL)).alias("electrical_wh"),
@@ -63,4 +67,5 @@ def site_days(readings: DataFrame) -> DataFrame:
         (sum_if(on(topics.THERMO)) / sum_if(on(topics.THERMO), "readings")).alias("mean_c"),
         last_reading(topics.TOTAL_ENERGY).alias("energy_meter"),
         last_reading(topics.TOTAL_WATER).alias("water_meter"),
+        *(F.sum(name).alias(name) for name in counted),
     )

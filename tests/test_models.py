@@ -12,7 +12,7 @@ from meterflow.operators.readings import SENSOR, corrected, usable
 from meterflow.operators.usage import hourly_load
 from meterflow.plans.learning import queries
 from meterflow.sources import inputs
-from tests.helpers import assert_same_rows, frame, log, march, march_day, readings_of, rows_of
+from tests.helpers import assert_same_rows, at, frame, log, march, march_day, readings_of, rows_of
 from tests.odd_tables import HOUR
 
 SPLIT = queries.FIRST_SCORED_HOUR
@@ -161,3 +161,38 @@ def test_the_meter_tells_a_silent_device_from_one_that_was_off(spark, either_pla
     lost = rows_of(estimates, "ts", "basis", "estimate")
     assert [row[:2] for row in lost] == [(march(day) + slot * 6 * HOUR, "meter") for day in (5, 7) for slot in range(4)]
     assert [row[2] for row in lost] == pytest.approx([10] * 4 + [0] * 4)
+
+
+def _every_six_hours(slots):
+    return [(march(4) + slot * 6 * HOUR, 10.0) for slot in slots]
+
+
+def test_trailing_outages_and_sparse_devices_are_estimated_but_a_delivered_reading_is_not(spark):
+    very_late = [row | {"received_at": march(25)} for row in log("hvac", "HVAC2", _every_six_hours([7]), first_seq=900)]
+    readings = readings_of(
+        spark,
+        log("hvac", "HVAC1", _every_six_hours(range(20))),
+        log("hvac", "HVAC2", _every_six_hours(slot for slot in range(40) if slot != 7), first_seq=100),
+        very_late,
+        log("hvac", "hvac2", _every_six_hours([3]), first_seq=200),
+        log("electrical", "MiAC1", _every_six_hours(range(0, 33, 3))),
+        log("totalenergy", "Etot", [(march(day), 150.0 * day) for day in range(4, 15)]),
+    )
+    estimates = imputation.estimate_lost_readings(readings, frame(spark, inputs.SITES, []))
+    per_device = estimates.groupBy("sensor", "basis").agg(F.count("*").alias("slots"), F.min("ts").alias("first"))
+    assert rows_of(per_device) == [("HVAC1", "meter", 20, march(9)), ("MiAC1", "sparse", 29, march(4, "06:00"))]
+
+
+def test_days_from_broken_clocks_rank_last_and_a_silent_topic_ranks_first(spark):
+    times = [march(day) + slot * 6 * HOUR for day in range(4, 25) for slot in range(4)]
+    broken = log("hvac", "HVAC1", [(at("1969-12-31 23:00"), 1.0), (at("2024-06-01"), 9e9)], first_seq=900)
+    readings = readings_of(
+        spark,
+        log("hvac", "HVAC1", [(ts, 100.0) for ts in times]),
+        log("water", "W1", [(ts, 5.0) for ts in times if ts.day != 13]),
+        [row | {"received_at": march(9)} for row in broken],
+    )
+    ranked = anomalies.rank_days(readings, frame(spark, inputs.SITES, []))
+    days = rows_of(ranked, "fleet_rank", "day", "clock_fault", "coverage", "main_factor")
+    assert days[0] == (1, march_day(13), False, 0.5, "water")
+    assert [(rank, day.year, fault) for rank, day, fault, *_ in days[-2:]] == [(22, 1969, True), (22, 2024, True)]
