@@ -17,7 +17,7 @@ from meterflow.session import build_session
 from meterflow.sources import feeds, inputs
 from meterflow.sources.catalog import Catalog, standard_catalog
 from meterflow.sources.series_store import SeriesStore
-from meterflow.streaming import carried, daily, monitors, per_reading, presence, telemetry
+from meterflow.streaming import carried, daily, loaders, monitors, per_reading, presence, telemetry
 
 LIVE_VIEWS = {
     "daily-rollup": daily.DailyRollup,
@@ -32,6 +32,7 @@ LIVE_VIEWS = {
     "motion-sessions": presence.MotionSessions,
     "water-without-motion": presence.WaterWithoutMotion,
 }
+LOADERS = {"captures": loaders.CaptureLoader, "records": loaders.RecordLoader}
 
 
 def _utc_time(text: str) -> datetime:
@@ -51,10 +52,9 @@ def _readings(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Consume the sensor topics and keep every raw and derived series current."""
-    start = telemetry.start_raw_archive if args.raw_only else telemetry.start_telemetry
-    catalog, options = _catalog(spark, args), dict(args.source_option)
-    query = start(spark, args.source, catalog, args.store, args.checkpoint, args.every, args.forgiving, **options)
-    query.awaitTermination()
+    kind = telemetry.RawArchive if args.raw_only else telemetry.Telemetry
+    job = kind(spark, _catalog(spark, args), args.store, args.checkpoint, forgiving=args.forgiving, strict=args.strict)
+    job.run(args.source, args.every, **dict(args.source_option))
 
 
 def _watch(spark: SparkSession, args: Namespace) -> None:
@@ -63,19 +63,26 @@ def _watch(spark: SparkSession, args: Namespace) -> None:
     job.watch(args.readings, args.every, **dict(args.source_option)).awaitTermination()
 
 
+def _follow(spark: SparkSession, args: Namespace) -> None:
+    """Load rotated text captures, or broker records with any key, into a table of readings as they arrive."""
+    job = LOADERS[args.feed](spark, args.output, args.checkpoint)
+    job.watch(args.source, args.every, **dict(args.source_option)).awaitTermination()
+
+
 def _rebuild(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the whole store from the earliest message."""
-    rebuild.rebuild_store(spark, args.source, _catalog(spark, args), args.store, args.format, args.forgiving)
+    catalog, options = _catalog(spark, args), dict(args.source_option)
+    rebuild.rebuild_store(spark, args.source, catalog, args.store, args.format, args.forgiving, args.strict, **options)
 
 
 def _publish(spark: SparkSession, args: Namespace) -> None:
     """Encode typed readings as messages and publish them to their topics."""
-    publish.publish(_readings(spark, args), args.output, args.brokers)
+    publish.publish(_readings(spark, args), args.output, args.brokers, **dict(args.client_option))
 
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Decode a message log into a typed table of readings."""
-    messages = feeds.message_log(spark, args.source, file_format=args.format)
+    messages = feeds.message_log(spark, args.source, file_format=args.format, **dict(args.source_option))
     (ingest.ingest_strictly if args.strict else ingest.ingest)(messages, args.output)
 
 
@@ -133,7 +140,9 @@ def _deliver(result: DataFrame, args: Namespace) -> None:
         result.show(truncate=40)
 
 
+_PAIRS = {"nargs": 2, "action": "append", "default": [], "metavar": ("NAME", "VALUE")}
 _ARGUMENTS = {
+    "feed": {"choices": LOADERS},
     "view": {"choices": LIVE_VIEWS},
     "--source": {"required": True, "help": "the messages: kafka://host:port, or a path"},
     "--readings": {"required": True, "help": "Parquet files of typed readings"},
@@ -146,13 +155,8 @@ _ARGUMENTS = {
     "--before": {"required": True, "type": _utc_time, "help": "expire the points before this time (ISO 8601, UTC)"},
     "--catalog": {"help": "a Parquet table of series; by default the 25 of a standard building"},
     "--every": {"help": "run a batch at this interval, such as '5 minutes'; by default catch up and stop"},
-    "--source-option": {
-        "nargs": 2,
-        "action": "append",
-        "default": [],
-        "metavar": ("NAME", "VALUE"),
-        "help": "an option of Spark's source, such as maxOffsetsPerTrigger",
-    },
+    "--source-option": {**_PAIRS, "help": "an option of Spark's source, such as kafka.group.id"},
+    "--client-option": {**_PAIRS, "help": "an option of the Kafka producer, such as kafka.security.protocol"},
     "--brokers": {"help": "also send the messages to kafka://host:port"},
     "--save": {"help": "write the whole result to this new folder instead of showing its first rows"},
     "--raw-only": {"action": "store_true", "help": "keep only the raw tier"},
@@ -162,7 +166,7 @@ _ARGUMENTS = {
     "--path": {"action": "append", "help": "only this series, such as root.raw.water.W1.value; may be repeated"},
     "--start": {"type": _utc_time, "help": "only points at or after this time (ISO 8601, UTC)"},
     "--end": {"type": _utc_time, "help": "only points before this time (ISO 8601, UTC)"},
-    "--strict": {"action": "store_true", "help": "fail on an undecodable message instead of quarantining it"},
+    "--strict": {"action": "store_true", "help": "take nothing behind an undecodable message, and fail naming it"},
 }
 
 
@@ -176,13 +180,14 @@ def build_parser() -> argparse.ArgumentParser:
 
     parser = argparse.ArgumentParser(prog="meterflow", description="Building telemetry on Spark.")
     jobs = parser.add_subparsers(required=True, metavar="COMMAND")
-    streaming = ("--checkpoint", "--every", "--source-option")
+    streaming, validation = ("--checkpoint", "--every", "--source-option"), ("--forgiving", "--strict")
     for name, run, arguments in (
-        ("stream", _stream, ("--source", "--store", *streaming, "--catalog", "--raw-only", "--forgiving")),
+        ("stream", _stream, ("--source", "--store", *streaming, "--catalog", "--raw-only", *validation)),
         ("watch", _watch, ("view", "--readings", "--output", *streaming)),
-        ("rebuild", _rebuild, ("--source", "--store", "--catalog", "--format", "--forgiving")),
-        ("publish", _publish, ("--readings", "--output", "--brokers")),
-        ("ingest", _ingest, ("--source", "--output", "--format", "--strict")),
+        ("follow", _follow, ("feed", "--source", "--output", *streaming)),
+        ("rebuild", _rebuild, ("--source", "--store", "--source-option", "--catalog", "--format", *validation)),
+        ("publish", _publish, ("--readings", "--output", "--brokers", "--client-option")),
+        ("ingest", _ingest, ("--source", "--output", "--source-option", "--format", "--strict")),
         ("repair", _repair, ("--output",)),
         ("refresh", _refresh, ("--readings", "--output", "--until")),
         ("import", _import, ("--writes", "--store")),

@@ -41,9 +41,11 @@ def readings_table(spark: SparkSession, output: str) -> Table:
 
 
 def quarantine_table(spark: SparkSession, output: str) -> KeyedTable:
-    schema = "site_id long, topic string, seq long, payload string, reason string"
-    # Every batch touches every reason, so compacting on a schedule would rewrite the whole history each time.
-    return KeyedTable(spark, f"{output}/quarantine", schema, MESSAGE, ["reason"], compact_every=None)
+    schema = "site_id long, topic string, seq long, payload string, reason string, received_at timestamp"
+    # Messages without a site may share a seq, so the key is the whole row. Every batch touches every reason, so
+    # compacting would rewrite the whole history each time; the loads are folded instead.
+    key = [*MESSAGE, "payload", "received_at"]
+    return KeyedTable(spark, f"{output}/quarantine", schema, key, ["reason"], compact_every=None)
 
 
 def verdicts_table(spark: SparkSession, output: str) -> Table:

@@ -12,29 +12,44 @@ from meterflow.functions.times import EPOCH, HOUR, micros
 from meterflow.functions.values import is_finite
 from meterflow.operators.ordered import Ordering, even_cuts
 from meterflow.operators.points import SERIES, current_points, declared_series, downsample, merge_summaries
+from meterflow.operators.skew import HotGroups, least_hot_rows, lookup
 from meterflow.operators.thinning import mark_kept
-from meterflow.session import materialize
+from meterflow.session import cached
 from meterflow.sources.catalog import RAW, Catalog
-from meterflow.sources.series_store import SeriesStore
+from meterflow.sources.series_store import POINT, SeriesStore
 from meterflow.sources.tables import Table, check_adds_up
 
 logger = logging.getLogger(__name__)
 
 RAW_TEMPERATURES = "root.raw.thermo."
-_IMPORT_TAG = "batches_until_"
+_IMPORT_TAG = "import_"
 
 
 def import_write_log(log: DataFrame, store: SeriesStore, loads: int = 3) -> None:
-    """Apply a write log in loads of whole batches, then compact the store.
+    """Apply the batches of a write log that the store lacks, in loads of whole batches, then compact the store.
 
-    A later run, or one after a failure, goes on after the last batch that was applied.
+    Batches may come in any order and over any number of runs. The loads' batches are recorded first, and each
+    record counts once the store has that load. A batch that comes again with other rows raises an error.
     """
-    applied = store.highest_tag(_IMPORT_TAG)
-    batch_id = F.col("batch_id")
-    pending = log if applied is None else log.where(batch_id > applied)
-    for cut in even_cuts(pending, batch_id, loads):
-        store.import_writes(pending.where(batch_id <= cut), f"{_IMPORT_TAG}{cut}")
-        pending = log.where(batch_id > cut)
+    record, batch_id = store.imported_batches, F.col("batch_id")
+    last_step = store.highest_tag(_IMPORT_TAG) or 0
+    applied = record.read().where(F.col("step") <= last_step)
+    # The extremes of hashes and of seq tell different sets of writes apart, whichever rows are repeated.
+    write = F.xxhash64("site_id", "path", "seq")
+    digest = F.xxhash64(F.min(write), F.max(write), F.min("seq"), F.max("seq"))
+    offered = log.groupBy("batch_id").agg(digest.alias("digest"), F.count("*").alias("size"))
+    with cached(offered.join(applied, ["batch_id", "digest"], "left_anti")) as new:
+        if last_step and (changed := new.join(applied, "batch_id", "left_semi").first()):
+            raise ValueError(f"Batch {changed.batch_id} was imported with other rows. Import whole batches.")
+        size = new.agg(F.sum("size")).first()[0] or 0
+        may_be_hot = size > least_hot_rows(log.sparkSession) and bool(HotGroups.find(log, POINT))
+        pending = lookup(log, new.select("batch_id"), ["batch_id"], "inner") if last_step else log
+        if cuts := even_cuts(new, batch_id, loads):
+            planned = sum(((batch_id > cut).cast("long") for cut in cuts), F.lit(last_step + 1))
+            record.replace(applied.unionByName(new.select("batch_id", "digest", planned.alias("step"))))
+        for step, cut in enumerate(cuts, last_step + 1):
+            store.import_writes(pending.where(batch_id <= cut), f"{_IMPORT_TAG}{step:06d}", may_be_hot)
+            pending = pending.where(batch_id > cut)
     store.compact()
 
 
@@ -58,8 +73,8 @@ def expire_raw_points(
 ) -> DataFrame:
     """Replace the finite raw points older than `before` by summaries, and return all summaries so far.
 
-    The summaries are written first, and the points only go once the counts show that each is accounted
-    for. Only days with such points are rewritten. Both writes are tagged with the limit, so running again
+    Only days with such points are rewritten. The summaries and those days are both read back and counted,
+    and the points only go if the counts add up. Both writes are tagged with the limit, so running again
     with the same limit changes nothing.
     """
     tag = f"before_{micros(before - EPOCH)}"
@@ -71,10 +86,12 @@ def expire_raw_points(
         summaries.append(fresh, tag)
         written = summaries.read().where(F.col("expired_before") == before).agg(F.sum("points")).first()[0]
         per_day = points.groupBy("day").agg(F.count("*").alias("points"), F.count_if(expired).alias("expired"))
-        days = per_day.withColumn("day", F.col("day").cast("string")).collect()
-        remaining = sum(day.points - day.expired for day in days)
-        check_adds_up(sum(day.points for day in days), summarised=written or 0, remaining=remaining)
-        store.remove(expired, [day.day for day in days if day.expired], tag)
+        days = dict(per_day.where("expired > 0").select(F.col("day").cast("string"), "points").collect())
+
+        def check(rewritten: DataFrame) -> None:
+            check_adds_up(sum(days.values()), summarised=written or 0, remaining=rewritten.count())
+
+        store.remove(expired, days, tag, check)
     return merge_summaries(summaries.read())
 
 
@@ -86,6 +103,6 @@ def thin_archive(writes: DataFrame, path: str, prefix: str = RAW_TEMPERATURES, t
     chosen = writes.where(F.col("path").startswith(prefix))
     points = current_points(chosen).where(is_finite("value"))
     # A value exactly at the tolerance must not be kept because of rounding noise.
-    marked = materialize(mark_kept(points, Ordering(chosen, SERIES, "ts"), tolerance + 1e-9), "thinned")
+    marked = mark_kept(points, Ordering(chosen, SERIES, "ts"), tolerance + 1e-9)
     Table(writes.sparkSession, path, marked.drop("kept").schema).replace(marked.where("kept"))
     return marked

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.operators.messages import encode, unencodable
+from meterflow.operators.ordered import even_cuts
 from meterflow.operators.readings import LOG, MESSAGE, READING_SCHEMA
-from meterflow.operators.skew import lookup
-from meterflow.session import materialize
+from meterflow.operators.skew import HotGroups, lookup
+from meterflow.session import materialize, staged
 from meterflow.sources.feeds import send_to_kafka
 from meterflow.sources.tables import Table
 
@@ -21,21 +25,36 @@ def unpublishable(spark: SparkSession, output: str) -> Table:
     return Table(spark, f"{output}/unpublishable", f"{READING_SCHEMA}, reason string")
 
 
-def publish(readings: DataFrame, output: str, brokers: str | None = None) -> DataFrame:
+def publish(readings: DataFrame, output: str, brokers: str | None = None, **options: str) -> DataFrame:
     """Publish the readings that no earlier run has, set aside those that cannot be, and return the whole log.
 
-    With `brokers`, a kafka:// location, the new messages are sent there before they are recorded in the
-    topic folders. A run that fails in between therefore sends them again.
+    With `brokers`, a kafka:// location with client `options`, the new messages are sent there slice by slice,
+    and each slice is recorded in the topic folders once it is sent. A run that fails in between sends that
+    slice again, which consumers recognise by the seq in each record's header.
     """
     log, set_aside = topic_folders(readings.sparkSession, output), unpublishable(readings.sparkSession, output)
     set_aside.append_missing(unencodable(readings), MESSAGE)
     new = _unpublished(encode(readings), log)
-    if brokers:
-        send_to_kafka(new, brokers)
-    log.append(new)
+    if not brokers:
+        log.append(new)
+        return log.read()
+    with staged(new, "outbox") as outbox:
+        for messages in _slices(outbox):
+            send_to_kafka(messages, brokers, **options)
+            log.append(messages)
     return log.read()
 
 
+def _slices(messages: DataFrame) -> Iterator[DataFrame]:
+    """The ordinary logs whole, and then the hot ones in consecutive ranges of seq, each small enough for a task."""
+    hot = HotGroups.find(messages, LOG)
+    yield messages.where(~hot.holds_row)
+    waiting = messages.where(hot.holds_row)
+    for cut in even_cuts(waiting, F.col("seq"), math.ceil(hot.rows / hot.threshold)) if hot else ():
+        yield waiting.where(F.col("seq") <= cut)
+        waiting = messages.where(hot.holds_row & (F.col("seq") > cut))
+
+
 def _unpublished(messages: DataFrame, log: Table) -> DataFrame:
     """The messages that the log lacks. Its history before each log's first new seq is never shuffled."""
     if not log.loads():

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterflow.jobs.ingest import quarantine_table
-from meterflow.operators.messages import decode, decoded_readings, repair, undecodable
+from meterflow.jobs.ingest import UndecodableMessage, quarantine_table
+from meterflow.operators.messages import decode, decoded_readings, first_undecodable, repair, undecodable
+from meterflow.operators.readings import LOG
 from meterflow.operators.series import all_points
 from meterflow.operators.skew import spread
 from meterflow.session import staged
@@ -21,15 +22,20 @@ def rebuild_store(
     store: str,
     file_format: str = "parquet",
     forgiving: bool = False,
+    strict: bool = False,
+    **options: str,
 ) -> DataFrame:
     """Replace the store by every declared series of the message log at `source`, unfinished days included.
 
     Undecodable messages go to the quarantine beside the points; a `forgiving` run first tries to repair
-    them. Readers see the old store until the new one is complete. Returns the new store.
+    them, and a `strict` one raises `UndecodableMessage` and changes nothing. `options` go to the source.
+    Readers see the old store until the new one is complete. Returns the new store.
     """
-    messages = decode(spread(message_log(spark, source, catalog.topics, file_format)))
+    messages = decode(spread(message_log(spark, source, catalog.topics, file_format, **options)))
     points = SeriesStore(spark, store)
     with staged(repair(messages) if forgiving else messages, "decoded") as decoded:
+        if strict and (stop := first_undecodable(decoded).orderBy(*LOG).first()):
+            raise UndecodableMessage(*stop)
         quarantine_table(spark, store).replace(undecodable(decoded))
         points.rebuild(all_points(decoded_readings(decoded), catalog), origin="rebuild")
     return points.read()

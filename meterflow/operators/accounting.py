@@ -18,13 +18,17 @@ from meterflow.operators.lateness import (
 )
 from meterflow.operators.messages import decode, decoded_readings, subscribed, with_family
 from meterflow.operators.readings import LOG, SENSOR, is_named, usable
-from meterflow.session import materialize
+from meterflow.session import materialize, staged
 from meterflow.sources.catalog import BALANCE, RAW, Catalog
 
 
 def message_fates(messages: DataFrame) -> DataFrame:
     """Per subscribed log, its `deliveries` split into repeats, undecodable messages and readings by status."""
-    decoded = materialize(decode(subscribed(messages)).drop("payload"), "decoded")
+    with staged(decode(subscribed(messages)).drop("payload", "received_at"), "decoded") as decoded:
+        return materialize(_fates(decoded), "fates")
+
+
+def _fates(decoded: DataFrame) -> DataFrame:
     delivered = with_family(decoded).groupBy(*LOG).agg(
         F.count("*").alias("deliveries"),
         F.count_distinct(F.when(F.col("reason").isNotNull(), F.col("seq"))).alias("undecodable"),

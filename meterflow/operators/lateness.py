@@ -35,10 +35,10 @@ def days_behind(clock: str = "clock") -> Column:
     return F.coalesce(F.datediff(utc_day(clock), "day"), F.lit(0))
 
 
-def sums_by_lateness(clocked: DataFrame) -> DataFrame:
+def sums_by_lateness(clocked: DataFrame, *more: Column) -> DataFrame:
     """The `total` and number of `readings` per sensor, day and `days_late`, from which any allowance can be applied."""
     days = clocked.groupBy(*SENSOR, "day", F.greatest(days_behind(), F.lit(0)).alias("days_late"))
-    return days.agg(F.sum("value").alias("total"), F.count("*").alias("readings"))
+    return days.agg(F.sum("value").alias("total"), F.count("*").alias("readings"), *more)
 
 
 def topic_allowance() -> Column:

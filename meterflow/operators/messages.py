@@ -14,39 +14,52 @@ from meterflow.operators.readings import LOG, MESSAGE, READING_COLUMNS
 from meterflow.operators.skew import lookup
 from meterflow.session import materialize
 
+BAD_KEY = "bad_key"
+_KEPT_IF_BAD = ("payload", "received_at")
+
 
 def subscribed(messages: DataFrame, families: Sequence[str] = topics.SUBSCRIBED) -> DataFrame:
     return messages.where(F.col("topic").isin(topics.full_names(families)))
 
 
-def decode(messages: DataFrame) -> DataFrame:
+def decode(messages: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     """Give each message the `sensor`, `ts` and `value` of its payload's first tuple, or else a `reason`.
 
-    The reasons, in the order they are tried, are no_match, bad_time and bad_value. Only messages with a
-    reason keep their payload, so the result is narrow enough to store and to shuffle.
+    The reasons, in the order they are tried, are bad_key (no site), no_match, bad_time and bad_value. Only
+    messages with a reason keep their payload and `received_at`, so the result is narrow enough to store and
+    to shuffle. The columns in `carried` pass through.
     """
+    if "received_at" not in messages.columns:
+        messages = messages.withColumn("received_at", F.lit(None).cast("timestamp"))
+    kept = (*MESSAGE, *_KEPT_IF_BAD, *carried)
     # Exploding a single element stops the optimizer from copying the parsing into every later filter.
-    found = messages.select(*MESSAGE, "payload", F.explode(F.array(wire.first_tuple("payload"))).alias("found"))
+    found = messages.select(*kept, F.explode(F.array(wire.first_tuple("payload"))).alias("found"))
     fields = F.struct(
         wire.tuple_name(F.col("found")).alias("sensor"),
         wire.tuple_time(F.col("found")).alias("ts"),
         wire.tuple_value(F.col("found")).alias("value"),
     )
     reason = (
-        F.when(F.col("sensor") == "", "no_match")
+        F.when(F.col("site_id").isNull(), BAD_KEY)
+        .when(F.col("sensor") == "", "no_match")
         .when(F.col("ts").isNull(), "bad_time")
         .when(F.col("value").isNull(), "bad_value")
     )
-    parsed = found.select(*MESSAGE, "payload", F.inline(F.array(fields)))
-    payload = F.when(reason.isNotNull(), F.col("payload"))
-    return parsed.select(*READING_COLUMNS, reason.alias("reason"), payload.alias("payload"))
+    parsed = found.select(*kept, F.inline(F.array(fields)))
+    evidence = (F.when(reason.isNotNull(), F.col(name)).alias(name) for name in _KEPT_IF_BAD)
+    return parsed.select(*READING_COLUMNS, reason.alias("reason"), *evidence, *carried)
 
 
 def repair(decoded: DataFrame) -> DataFrame:
-    """Try a more forgiving grammar on the messages that did not decode. Those that it can read lose their `reason`."""
-    tried = decoded.withColumn("repaired", F.explode(F.array(wire.sloppy_reading("payload"))))
+    """Try a more forgiving grammar on the messages that did not decode. Those that it can read lose their `reason`.
+
+    A repair is a guess, and one ahead of the message's arrival is a wrong guess that would close days early.
+    """
+    guessed = decoded.withColumn("repaired", F.explode(F.array(wire.sloppy_reading("payload"))))
+    wrong = F.col("site_id").isNull() | (F.col("repaired.ts") > F.col("received_at"))
+    tried = guessed.withColumn("repaired", F.when(wrong, None).otherwise(F.col("repaired")))
     fields = {name: F.coalesce(f"repaired.{name}", name) for name in ("sensor", "ts", "value")}
-    faults = {name: F.when(F.col("repaired").isNull(), F.col(name)) for name in ("reason", "payload")}
+    faults = {name: F.when(F.col("repaired").isNull(), F.col(name)) for name in ("reason", *_KEPT_IF_BAD)}
     return tried.withColumns(fields | faults).drop("repaired")
 
 
@@ -72,7 +85,13 @@ def decode_strictly(messages: DataFrame) -> DataFrame:
 
 def undecodable(decoded: DataFrame) -> DataFrame:
     """Each message that did not decode, once and unchanged, with the reason."""
-    return decoded.where(F.col("reason").isNotNull()).select(*MESSAGE, "payload", "reason").distinct()
+    return decoded.where(F.col("reason").isNotNull()).select(*MESSAGE, "payload", "reason", "received_at").distinct()
+
+
+def first_undecodable(decoded: DataFrame) -> DataFrame:
+    """The `seq` and `reason` of the first message of each log that did not decode."""
+    bad = decoded.where(F.col("reason").isNotNull()).groupBy(*LOG)
+    return bad.agg(F.min("seq").alias("seq"), F.min_by("reason", "seq").alias("reason"))
 
 
 def strict_verdicts(messages: DataFrame) -> DataFrame:

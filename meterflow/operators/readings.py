@@ -65,7 +65,7 @@ class Arrivals(Ordering):
     Its folds must be ones that a repeated row cannot change, such as `largest` and `nearest`.
     """
 
-    def __init__(self, readings: DataFrame, keys: Sequence[str] = LOG):
+    def __init__(self, readings: DataFrame | None, keys: Sequence[str] = LOG):
         super().__init__(readings, keys, "seq")
 
     def preceding(self, rows: DataFrame, **folds: Fold) -> DataFrame:

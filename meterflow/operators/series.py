@@ -15,6 +15,7 @@ from meterflow.functions.times import day_start, utc_day
 from meterflow.operators.lateness import days_behind, sums_by_lateness, with_clock
 from meterflow.operators.meters import with_difference
 from meterflow.operators.readings import LOG, Arrivals, at_day_start
+from meterflow.session import materialize
 from meterflow.sources.catalog import BALANCE, COPY, DIFF, LATE, MEAN, SUM, Catalog
 
 POINT_COLUMNS = ("site_id", "tier", "path", "ts", "value")
@@ -29,7 +30,7 @@ def feeding(readings: DataFrame, catalog: Catalog) -> DataFrame:
 
 def route(readings: DataFrame, catalog: Catalog) -> DataFrame:
     """Each reading once for every series that takes it, with that series' route."""
-    routed = feeding(readings, catalog).join(catalog.routes(readings.sparkSession), "topic")
+    routed = catalog.with_routes(feeding(readings, catalog))
     return routed.where(F.col("only_sensor").isNull() | (F.col("only_sensor") == F.col("sensor")))
 
 
@@ -83,16 +84,22 @@ def daily_points(tallies: DataFrame) -> DataFrame:
 def first_open_days(readings: DataFrame, catalog: Catalog) -> DataFrame:
     """Per site and daily series, the `open_day` that its slowest topic is in. A silent topic leaves no row."""
     progress = readings.groupBy(*LOG).agg(F.max("ts").alias("ts"))
-    inputs = progress.join(catalog.derived_by(*DAILY).routes(readings.sparkSession), "topic")
+    inputs = catalog.derived_by(*DAILY).with_routes(progress)
     slowest = inputs.groupBy("site_id", "path", "inputs").agg(F.min("ts").alias("ts"), F.count("*").alias("heard"))
     return slowest.where(F.col("heard") == F.col("inputs")).select("site_id", "path", utc_day("ts").alias("open_day"))
 
 
-def derive(readings: DataFrame, arrivals: Arrivals, catalog: Catalog) -> tuple[DataFrame, DataFrame]:
-    """The points that stem from one reading each, and the readings' `contributions` to the daily figures."""
-    clocked = with_clock(readings, arrivals)
-    routed = (copies(readings, catalog), differences(readings, arrivals, catalog), rejects(clocked, catalog))
-    return last_to_arrive(*routed), contributions(sums_by_lateness(clocked), catalog)
+def day_parts(readings: DataFrame, arrivals: Arrivals) -> DataFrame:
+    """The `sums_by_lateness` with the `value` and `seq` of each one's last reading: all that needs a clock."""
+    last = F.max_by("value", "seq").alias("value"), F.max("seq").alias("seq")
+    return sums_by_lateness(with_clock(readings, arrivals), *last)
+
+
+def single_points(readings: DataFrame, arrivals: Arrivals, parts: DataFrame, catalog: Catalog) -> DataFrame:
+    """The points that stem from one reading each. The rejected ones come from the readings' `day_parts`."""
+    too_late = route(parts, catalog.derived_by(LATE)).where("days_late > lateness_days")
+    routed = copies(readings, catalog), differences(readings, arrivals, catalog)
+    return last_to_arrive(*routed, too_late.withColumn("ts", day_start("day")))
 
 
 def all_points(readings: DataFrame, catalog: Catalog, closed_only: bool = False) -> DataFrame:
@@ -100,8 +107,9 @@ def all_points(readings: DataFrame, catalog: Catalog, closed_only: bool = False)
 
     With `closed_only`, daily figures wait until all their topics have passed the day, as on a stream.
     """
-    points, parts = derive(readings, Arrivals(readings), catalog)
-    tallies = tally(parts)
+    arrivals = Arrivals(readings)
+    parts = materialize(day_parts(readings, arrivals), "day-parts")
+    points, tallies = single_points(readings, arrivals, parts, catalog), tally(contributions(parts, catalog))
     if closed_only:
         tallies = tallies.join(first_open_days(readings, catalog), ["site_id", "path"]).where("day < open_day")
     return points.unionByName(daily_points(tallies))

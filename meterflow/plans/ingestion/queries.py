@@ -41,7 +41,7 @@ def strict_ingest_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each message that does not decode, in folders by reason, for repair and replay."""
-    return ingest.quarantine(inputs.messages(spark, data_dir), work_folder(spark, "quarantine"))
+    return ingest.quarantine(inputs.messages(spark, data_dir), work_folder(spark, "quarantine")).drop("received_at")
 
 
 def repair_quarantined_messages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -24,23 +22,35 @@ def _replay_readings(spark: SparkSession, data_dir: str, job: type[StreamJob]) -
     return replay_readings(inputs.readings(spark, data_dir), job(spark, f"{folder}/output", f"{folder}/checkpoint"))
 
 
-def _replay_messages(spark: SparkSession, data_dir: str, start: Callable[..., StreamingQuery], store: str) -> DataFrame:
+def _replay_messages(
+    spark: SparkSession, data_dir: str, job: type[telemetry.StoreJob], store: str, strict: bool = False
+) -> DataFrame:
     catalog, checkpoint = Catalog.read(spark, data_dir), work_folder(spark, "checkpoint")
-    replay(inputs.messages(spark, data_dir), "seq", lambda inbox: start(spark, inbox, catalog, store, checkpoint))
+
+    def restart(inbox: str) -> StreamingQuery:
+        return job(spark, catalog, store, checkpoint, strict=strict).watch(inbox)
+
+    replay(inputs.messages(spark, data_dir), "seq", restart)
     return SeriesStore(spark, store).read()
 
 
 def telemetry_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main job: consume all topics and keep every raw and derived series of every site current."""
     store = work_folder(spark, "store")
-    return _replay_messages(spark, data_dir, telemetry.start_telemetry, store).select(*POINT, "value")
+    return _replay_messages(spark, data_dir, telemetry.Telemetry, store).select(*POINT, "value")
+
+
+def telemetry_strict_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main job with strict validation: nothing behind a log's first undecodable message reaches the store."""
+    store = work_folder(spark, "store")
+    return _replay_messages(spark, data_dir, telemetry.Telemetry, store, strict=True).select(*POINT, "value")
 
 
 def raw_archive_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive every incoming reading at its own time, on top of the raw points already stored."""
     store = work_folder(spark, "archive")
     import_write_log(inputs.writes(spark, data_dir).where(F.col("tier") == RAW), SeriesStore(spark, store), loads=1)
-    return _replay_messages(spark, data_dir, telemetry.start_raw_archive, store).select(*POINT, "value", "origin")
+    return _replay_messages(spark, data_dir, telemetry.RawArchive, store).select(*POINT, "value", "origin")
 
 
 def stream_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

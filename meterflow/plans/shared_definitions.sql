@@ -78,14 +78,14 @@ subscribed AS (
                     'sensors.totalenergy', 'sensors.totalwater', 'sensors.water')
 ),
 judged_messages AS (
-    SELECT site_id, topic, seq, payload, part.name AS sensor,
+    SELECT site_id, topic, seq, payload, received_at, part.name AS sensor,
            try_strptime(part.time, '%Y-%m-%d %H:%M') AS ts, try_cast(part.number AS DOUBLE) AS value,
            CASE WHEN coalesce(part.name, '') = '' THEN 'no_match'
                 WHEN strftime(ts, '%Y-%m-%d %H:%M') IS DISTINCT FROM part.time THEN 'bad_time'
                 WHEN NOT regexp_full_match(part.number, '-?([0-9]+\.?[0-9]*|\.[0-9]+)')
                      OR NOT coalesce(isfinite(value), false) THEN 'bad_value' END AS reason
     FROM (
-        SELECT DISTINCT site_id, topic, seq, payload,
+        SELECT DISTINCT site_id, topic, seq, payload, timezone('UTC', received_at) AS received_at,
                regexp_extract(payload, '\(''([A-Za-z0-9_]+)'', ''([0-9 :-]+)'', ([0-9.-]+)\)',
                               ['name', 'time', 'number']) AS part
         FROM subscribed

@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable
 from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from meterflow import topics
+from meterflow.operators.skew import broadcast_limit
 from meterflow.sources.inputs import read_table
 
 RAW, PROCESSED = "raw", "processed"
 COPY, DIFF, SUM, MEAN, LATE, BALANCE = "copy", "diff", "sum", "mean", "late", "balance"
 
-# The catalog is configuration that all sites share. This bound is what allows broadcasting it.
-MAX_SERIES = 10_000
+# Up to this many routes are written into the plan, which spares a job. More are joined as a table.
+INLINE_ROUTES = 200
 
 _ROUTE_SCHEMA = pa.schema(
     {
@@ -62,17 +65,15 @@ class Series:
 
 
 class Catalog:
+    """Configuration that all sites share. It grows neither with the fleet nor with time."""
+
     def __init__(self, series: Iterable[Series]):
         self.series = tuple(series)
-        if len(self.series) > MAX_SERIES:
-            raise ValueError(f"A catalog may declare at most {MAX_SERIES} series.")
 
     @classmethod
     def from_table(cls, table: DataFrame) -> Catalog:
         rows = table.withColumn("minus_topics", F.array_distinct(F.array_compact("minus_topics"))).drop("kind")
-        return cls(
-            Series(**{**row.asDict(), "minus_topics": tuple(row.minus_topics)}) for row in rows.take(MAX_SERIES + 1)
-        )
+        return cls(Series(**{**row.asDict(), "minus_topics": tuple(row.minus_topics)}) for row in rows.collect())
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> Catalog:
@@ -90,15 +91,26 @@ class Catalog:
         return sorted({topic for series in self.series for topic in (series.topic, *series.minus_topics)})
 
     def table(self, spark: SparkSession) -> DataFrame:
-        """One row per series, marked for broadcast."""
+        """One row per series, marked for broadcast if its size allows."""
         rows = [{name: getattr(series, name) for name in _SERIES_SCHEMA.names} for series in self.series]
-        return F.broadcast(spark.createDataFrame(pa.Table.from_pylist(rows, _SERIES_SCHEMA)))
+        return _for_joining(spark, pa.Table.from_pylist(rows, _SERIES_SCHEMA))
 
-    def routes(self, spark: SparkSession) -> DataFrame:
-        """One row per series and topic that feeds it, marked for broadcast.
+    def with_routes(self, rows: DataFrame) -> DataFrame:
+        """Each row once for every series that its `topic` feeds, with the columns of that route.
 
-        `sign` is -1 on the topics that a balance subtracts, and `inputs` counts the series' rows.
+        `sign` is -1 on the topics that a balance subtracts, and `inputs` counts the series' routes.
         """
+        routes = self._routes()
+        if len(routes) > INLINE_ROUTES:
+            return rows.join(_for_joining(rows.sparkSession, routes), "topic")
+        by_topic: dict[str, list[dict]] = {}
+        for route in routes.to_pylist():
+            by_topic.setdefault(route.pop("topic"), []).append(route)
+        route_type = from_arrow_schema(routes.drop_columns("topic").schema).simpleString()
+        listed = F.from_json(F.lit(json.dumps(by_topic)), f"map<string, array<{route_type}>>")
+        return rows.select("*", F.inline(listed[F.col("topic")]))
+
+    def _routes(self) -> pa.Table:
         rows = []
         for series in self.series:
             subtracted = series.minus_topics if series.derivation == BALANCE else ()
@@ -107,7 +119,13 @@ class Catalog:
                 {**vars(series), "topic": topic, "only_sensor": sensor, "sign": sign, "inputs": len(inputs)}
                 for topic, sensor, sign in inputs
             ]
-        return F.broadcast(spark.createDataFrame(pa.Table.from_pylist(rows, _ROUTE_SCHEMA)))
+        return pa.Table.from_pylist(rows, _ROUTE_SCHEMA)
+
+
+def _for_joining(spark: SparkSession, rows: pa.Table) -> DataFrame:
+    table = spark.createDataFrame(rows)
+    # Spark's rows take about twice the memory of Arrow's.
+    return F.broadcast(table) if 2 * rows.nbytes <= broadcast_limit(spark) else table
 
 
 # The standard installation: category, series, topic, whether the name must match, daily derivation, unit.

@@ -6,86 +6,117 @@ named ``topic=<name>``, as the publishing job leaves them.
 
 On a stream, each site's messages on a topic must arrive in the order of their `seq`. Kafka sees to that.
 With files, let a whole delivery appear at once: write it elsewhere and move its folder in, or run the
-job only between deliveries.
+job only between deliveries. Options that would cut a delivery into batches file by file are refused.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from meterflow import topics
-from meterflow.sources import inputs
+from meterflow.session import materialize
+from meterflow.sources import captures, inputs
 from meterflow.sources.tables import TEXT_OPTIONS
 
 KAFKA_SCHEME = "kafka://"
 LOG_FORMATS = ("parquet", "json", "text")
 # Records without a key come from an installation with a single building.
 DEFAULT_SITE = 0
+# A publisher names a message's seq in this header, so that sending it again under a new offset changes nothing.
+SEQ_HEADER = "seq"
+RECORDS = (
+    "key binary, value binary, topic string, partition long, offset long, timestamp timestamp, "
+    "headers array<struct<key: string, value: binary>>"
+)
+_SPLITTING_OPTIONS = {"maxfilespertrigger", "maxbytespertrigger"}
 
 
 def is_kafka(location: str) -> bool:
     return location.startswith(KAFKA_SCHEME)
 
 
-def kafka_options(spark: SparkSession, location: str, families: Sequence[str]) -> dict[str, str]:
+def kafka_options(spark: SparkSession, location: str, families: Sequence[str], **options: str) -> dict[str, str]:
+    """The source's settings. The user's `options`, such as ``kafka.group.id``, go above the defaults."""
     return {
         "kafka.bootstrap.servers": location.removeprefix(KAFKA_SCHEME),
         "subscribe": ",".join(topics.full_names(families)),
         "startingOffsets": "earliest",
+        "includeHeaders": "true",
         # A large site's log lies in one Kafka partition. This lets many tasks read it.
         "minPartitions": str(spark.sparkContext.defaultParallelism),
+        **options,
     }
 
 
-def from_kafka_records(records: DataFrame) -> DataFrame:
-    """Messages from Kafka records. The key is the site, so its records share a partition and offsets order them."""
-    key = F.col("key").cast("string")
-    unknown_site = F.raise_error(F.concat(F.lit("A record key must be a site id, unlike "), F.make_valid_utf8(key)))
-    site_id = F.when(key.isNull(), DEFAULT_SITE).otherwise(F.coalesce(key.try_cast("long"), unknown_site))
+def from_kafka_records(records: DataFrame, *more: Column) -> DataFrame:
+    """Messages from Kafka records. The key is the site, so its records share a partition and offsets order them.
+
+    A key that is no decimal site id gives a null `site_id`, which sends the message to the quarantine.
+    """
+    site_id = F.when(F.col("key").isNull(), DEFAULT_SITE).otherwise(_decimal(F.col("key")))
+    seq = F.col("offset")
+    if "headers" in records.columns:
+        stated = F.get(F.filter("headers", lambda header: header.key == SEQ_HEADER), 0)
+        seq = F.coalesce(_decimal(stated["value"]), seq)
     return records.select(
         site_id.alias("site_id"),
         "topic",
-        F.col("offset").alias("seq"),
+        seq.alias("seq"),
         F.make_valid_utf8(F.col("value").cast("string")).alias("payload"),
         F.col("timestamp").alias("received_at"),
+        *more,
     )
 
 
+def _decimal(digits: Column) -> Column:
+    text = F.make_valid_utf8(digits.cast("string"))
+    return F.when(text.rlike(r"\A[+-]?[0-9]+\z"), text.try_cast("long"))
+
+
 def to_kafka_records(messages: DataFrame) -> DataFrame:
     """Kafka records, with each log in one task and in order, which is the only way a broker keeps the order."""
     in_order = messages.repartition("site_id", "topic").sortWithinPartitions("site_id", "topic", "seq")
-    return in_order.select("topic", F.col("site_id").cast("string").alias("key"), F.col("payload").alias("value"))
+    seq = F.struct(F.lit(SEQ_HEADER).alias("key"), F.col("seq").cast("string").cast("binary").alias("value"))
+    key = F.col("site_id").cast("string").alias("key")
+    return in_order.select("topic", key, F.col("payload").alias("value"), F.array(seq).alias("headers"))
 
 
-def send_to_kafka(messages: DataFrame, location: str) -> None:
-    servers = location.removeprefix(KAFKA_SCHEME)
-    to_kafka_records(messages).write.format("kafka").option("kafka.bootstrap.servers", servers).save()
+def send_to_kafka(messages: DataFrame, location: str, **options: str) -> None:
+    settings = {"kafka.bootstrap.servers": location.removeprefix(KAFKA_SCHEME), **options}
+    to_kafka_records(messages).write.format("kafka").options(**settings).save()
 
 
 def message_log(
-    spark: SparkSession, location: str, families: Sequence[str] = topics.SUBSCRIBED, file_format: str = "parquet"
+    spark: SparkSession,
+    location: str,
+    families: Sequence[str] = topics.SUBSCRIBED,
+    file_format: str = "parquet",
+    **options: str,
 ) -> DataFrame:
-    """All messages on the families' topics so far. Files are in one of the `LOG_FORMATS`."""
+    """All messages on the families' topics so far. Files are in one of the `LOG_FORMATS`.
+
+    Text files are `captures` in folders ``site_id=<id>/topic=<name>``. `options` go to the source.
+    """
     if is_kafka(location):
-        source = spark.read.format("kafka").options(**kafka_options(spark, location, families))
+        source = spark.read.format("kafka").options(**kafka_options(spark, location, families, **options))
         return from_kafka_records(source.load())
     if file_format == "text":
-        files = _captured_lines(spark, location)
+        files = _numbered(spark.read.options(recursiveFileLookup="true", **options).text(location))
     else:
-        files = spark.read.format(file_format).schema(inputs.MESSAGES).options(**TEXT_OPTIONS).load(location)
+        files = spark.read.format(file_format).schema(inputs.MESSAGES).load(location, **{**TEXT_OPTIONS, **options})
     return _on_topics(files.select(*StructType.fromDDL(inputs.MESSAGES).names), families)
 
 
-def _captured_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Payloads as a gateway prints them, a line each, with one file in each folder ``site_id=<id>/topic=<name>``."""
-    lines = spark.read.schema("payload string, site_id long, topic string").text(folder)
-    # The seq must rise with the line. Above the 33 bits that count a task's rows goes the split's offset in KiB.
-    seq = F.shiftleft(F.shiftright("_metadata.file_block_start", 10), 33) + F.monotonically_increasing_id() % 2**33
-    return lines.withColumns({"seq": seq, "received_at": F.col("_metadata.file_modification_time")})
+def _numbered(text: DataFrame) -> DataFrame:
+    """A line's seq is its number in its log, counted across all the log's files."""
+    lines = captures.counted(captures.captured_lines(text))
+    lines = lines.withColumn("topic", captures.folder_value(F.col("file"), "topic"))
+    splits = materialize(captures.split_sizes(lines, ["site_id", "topic"]), "splits")
+    return captures.with_line_numbers(lines, splits).withColumnRenamed("line_no", "seq")
 
 
 def message_stream(
@@ -93,23 +124,44 @@ def message_stream(
 ) -> DataFrame:
     """The families' topics as a stream, from the earliest message.
 
-    `options` go to the source, for example ``maxOffsetsPerTrigger`` or ``maxBytesPerTrigger``.
+    `options` go to the source, for example ``maxOffsetsPerTrigger`` or ``kafka.group.id``.
     """
     if is_kafka(location):
-        source = spark.readStream.format("kafka").options(**{**kafka_options(spark, location, families), **options})
-        return from_kafka_records(source.load())
-    topic = F.coalesce("topic", F.regexp_extract("_metadata.file_path", "/topic=([^/]+)/", 1))
+        return from_kafka_records(record_stream(spark, location, families, **options))
+    topic = F.coalesce("topic", captures.folder_value(F.col("_metadata.file_path"), "topic"))
     return _on_topics(_file_stream(spark, location, inputs.MESSAGES, options).withColumn("topic", topic), families)
 
 
+def record_stream(
+    spark: SparkSession, location: str, families: Sequence[str] = topics.SUBSCRIBED, **options: str
+) -> DataFrame:
+    """Raw records from a broker, or from Parquet files into which they were dumped with the schema `RECORDS`."""
+    if is_kafka(location):
+        return spark.readStream.format("kafka").options(**kafka_options(spark, location, families, **options)).load()
+    return _on_topics(_file_stream(spark, location, RECORDS, options), families)
+
+
+def capture_stream(spark: SparkSession, folder: str, **options: str) -> DataFrame:
+    """The lines of the `captures` that arrive below a folder."""
+    return captures.captured_lines(_file_stream(spark, folder, "value string", options, "text"))
+
+
 def reading_stream(spark: SparkSession, location: str, **options: str) -> DataFrame:
     """The typed readings that arrive as Parquet files in a folder or below it."""
     return _file_stream(spark, location, inputs.READINGS, options)
 
 
+def require_whole_deliveries(options: Mapping[str, str]) -> None:
+    """For jobs that depend on the order of a log: Spark picks files by their age, not by the seqs in them."""
+    if splitting := [name for name in options if name.lower() in _SPLITTING_OPTIONS]:
+        raise ValueError(f"{splitting[0]} would read a delivery's files out of order. Make smaller deliveries instead.")
+
+
 def _on_topics(messages: DataFrame, families: Sequence[str]) -> DataFrame:
     return messages.where(F.col("topic").isin(topics.full_names(families)))
 
 
-def _file_stream(spark: SparkSession, folder: str, schema: str, options: dict[str, str]) -> DataFrame:
-    return spark.readStream.schema(schema).options(recursiveFileLookup="true", **options).parquet(folder)
+def _file_stream(
+    spark: SparkSession, folder: str, schema: str, options: dict[str, str], file_format: str = "parquet"
+) -> DataFrame:
+    return spark.readStream.load(folder, file_format, schema, recursiveFileLookup="true", **options)

@@ -7,8 +7,13 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+def _java(spark: SparkSession, name: str):
+    """A class by its full name. Going there package by package would take a call to the JVM for each."""
+    return getattr(spark._jvm, name)
+
+
 def _open(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = _java(spark, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
@@ -20,6 +25,23 @@ def matching(spark: SparkSession, parent: str, pattern: str) -> list[str]:
     return sorted("/".join(path.split("/")[-levels:]) for path in found)
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in a folder, from one listing whose result leaves the JVM in one piece."""
+    filesystem, path = _open(spark, folder)
+    if not filesystem.exists(path):
+        return []
+    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(filesystem.listStatus(path))
+    if not len(paths):
+        return []
+    listed = _java(spark, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+    return sorted(name[:-1] for name in listed.split(f"{paths[0].getParent().toString()}/")[1:])
+
+
+def make_file(spark: SparkSession, location: str) -> None:
+    filesystem, path = _open(spark, location)
+    filesystem.create(path, False).close()
+
+
 def make_folder(spark: SparkSession, location: str) -> None:
     filesystem, path = _open(spark, location)
     filesystem.mkdirs(path)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.functions.times import utc_day
-from meterflow.operators.skew import colocated
+from meterflow.sources.tables import Check, Table
 from meterflow.sources.upserts import MergedTable
 
 POINT = ("site_id", "path", "ts")
@@ -44,6 +44,7 @@ class SeriesStore(MergedTable):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, f"{folder}/points", _SCHEMA, partition_by=("tier", "day"))
+        self.imported_batches = Table(spark, f"{folder}/imported_batches", "batch_id long, digest long, step long")
 
     def upsert(self, points: DataFrame, origin: str, tag: str | None = None) -> None:
         """Write points (site_id, tier, path, ts, value, seq), each at most once."""
@@ -53,9 +54,12 @@ class SeriesStore(MergedTable):
         """Make these points the whole store."""
         self.replace(self._as_writes(points, origin))
 
-    def import_writes(self, log: DataFrame, tag: str) -> None:
-        """Apply part of a write log. Identical rows count once, so all copies of a row belong in one part."""
-        once = colocated(log, POINT).dropDuplicates([*POINT, "tier", "batch_id", "seq"])
+    def import_writes(self, log: DataFrame, tag: str, may_be_hot: bool = True) -> None:
+        """Apply part of a write log. Identical rows count once, so all copies of a row belong in one part.
+
+        If no point is hot, one shuffle serves both for dropping the copies and for picking the last writes.
+        """
+        once = (log if may_be_hot else log.repartition(*POINT)).dropDuplicates([*POINT, "tier", "batch_id", "seq"])
         writes = once.withColumns({"origin": F.lit(IMPORTED), "writes": F.lit(1), "day": utc_day("ts")})
         self.append(last_writes(writes), tag)
 
@@ -78,10 +82,10 @@ class SeriesStore(MergedTable):
             points = points.where((F.col("ts") < end) & (F.col("day") <= end.astimezone(UTC).date()))
         return points.select(*POINT, "value")
 
-    def remove(self, unwanted: Column, days: Iterable[str], tag: str) -> None:
+    def remove(self, unwanted: Column, days: Iterable[str], tag: str, check: Check | None = None) -> None:
         """Drop the points of these days (yyyy-MM-dd) that meet a condition. Other days' files stay as they are."""
         parts = self._live_parts()
-        self._rewrite([parts[f"day={day}"] for day in days], ~unwanted.eqNullSafe(True), tag)
+        self._rewrite([parts[f"day={day}"] for day in days], ~unwanted.eqNullSafe(True), tag, check)
 
     def _merge(self, versions: DataFrame) -> DataFrame:
         # A load holds a point once, so none is hot, and combining before the shuffle would only add a sort.

@@ -4,28 +4,37 @@ Every write is an ordinary Spark write into a new subfolder, a *load*, which cou
 left its ``_SUCCESS`` marker there. Nothing is overwritten, so readers never see half a write, and a
 failed run leaves the table as it was. A load may carry a tag, such as the id of a micro-batch; writing
 the same tag again does nothing. A table has one writer at a time.
+
+So that folders do not pile up under a stream, runs of appended loads are folded into one. A writer removes
+the loads that it wrote itself once they have been obsolete from one such upkeep to the next.
 """
 
 from __future__ import annotations
 
 import re
-from collections import deque
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DateType, StructType
 
-from meterflow.sources.filesystem import OwnFolder, make_folder, matching
+from meterflow.sources.filesystem import OwnFolder, exists, make_file, make_folder, names_in
 
 LOAD = "load"
 # A load adds to the table, takes its place, or takes the place of the partitions that it holds.
 APPEND, REPLACE, REWRITE = "append", "replace", "rewrite"
+# Followed by a number, this mode takes the place of all loads from that number on.
+FOLD = "fold"
+LOADS_PER_FOLD = 24
+SUCCESS = "_SUCCESS"
 # For JSON and CSV: keep microseconds, write times in UTC, and refuse lines that do not fit the schema.
 TEXT_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC", "mode": "FAILFAST"}
 
 _TAG = r"[A-Za-z0-9_-]+"
-_MARKER = re.compile(rf"(?P<folder>{LOAD}=(?P<number>\d+)\.(?P<mode>[a-z]+)\.(?:(?P<tag>{_TAG})\.)?\w+)/_SUCCESS")
+_LOAD_NAME = re.compile(rf"{LOAD}=(?P<number>\d+)\.(?P<mode>[a-z]+\d*)\.(?:(?P<tag>{_TAG})\.)?\w+")
+
+# Gets a load's rows as read back before it counts, and raises if they are wrong.
+Check = Callable[[DataFrame], None]
 
 
 @dataclass(frozen=True)
@@ -35,10 +44,24 @@ class Load:
     mode: str
     tag: str | None
 
+    @property
+    def first(self) -> int:
+        """The number of the earliest load that this one stands for."""
+        if self.mode.startswith(FOLD):
+            return int(self.mode.removeprefix(FOLD))
+        return 1 if self.mode == REPLACE else self.number
+
+    @property
+    def span(self) -> int:
+        return self.number - self.first + 1
+
 
 class Table:
     """The rows of the newest replacing load and of all loads appended since."""
 
+    # So many loads of like span are folded into one. Live loads, and rewrites of a row, then grow only as a logarithm.
+    fold_every = LOADS_PER_FOLD
+
     def __init__(
         self,
         spark: SparkSession,
@@ -54,11 +77,19 @@ class Table:
         self.partition_by = list(partition_by)
         self._format = file_format
         self._options = dict(options or {})
+        self._complete: dict[str, Load] = {}
+        self._written: dict[str, OwnFolder] = {}
+        self._expiring: set[str] = set()
 
     def loads(self) -> list[Load]:
-        """All complete loads, oldest first."""
-        markers = filter(None, map(_MARKER.fullmatch, matching(self.spark, self.path, "*/_SUCCESS")))
-        return [Load(marker["folder"], int(marker["number"]), marker["mode"], marker["tag"]) for marker in markers]
+        """All complete loads, oldest first. Only folders not yet known to be complete are looked into."""
+        names = filter(None, map(_LOAD_NAME.fullmatch, names_in(self.spark, self.path)))
+        self._complete = {
+            name[0]: Load(name[0], int(name["number"]), name["mode"], name["tag"])
+            for name in names
+            if name[0] in self._complete or exists(self.spark, f"{self.path}/{name[0]}/{SUCCESS}")
+        }
+        return list(self._complete.values())
 
     def has_load(self, tag: str | None) -> bool:
         return tag is not None and any(load.tag == tag for load in self.loads())
@@ -76,7 +107,9 @@ class Table:
         return self._scan(self._live_folders(before)).drop(LOAD)
 
     def append(self, rows: DataFrame, tag: str | None = None) -> None:
-        if not self.has_load(tag):
+        loads = self.loads()
+        if tag is None or all(load.tag != tag for load in loads):
+            self._keep_up(loads)
             self._write(rows, APPEND, tag)
 
     def replace(self, rows: DataFrame, tag: str | None = None) -> None:
@@ -98,19 +131,34 @@ class Table:
         kept = {load.folder for load in (*records.values(), *loads[-1:])} | set(map(load_of, self._needed_folders()))
         return [f"{self.path}/{load.folder}" for load in loads if load.folder not in kept]
 
+    def _keep_up(self, loads: Sequence[Load]) -> None:
+        """Runs ahead of an append, so that the newest load is always one that a retry can read from before."""
+        folded = False
+        while len(run := self._foldable(loads)) == self.fold_every and run[0].span < 2 * run[-1].span:
+            self._write(self._folded(run), f"{FOLD}{run[0].first}", None)
+            loads, folded = self.loads(), True
+        if folded:
+            self._remove_own_obsolete()
+
+    def _foldable(self, loads: Sequence[Load]) -> list[Load]:
+        """The newest live loads. A fold adds to earlier ones, so it cannot stand for a rewrite, which hides them."""
+        return [load for load in _live(loads)[-self.fold_every :] if load.mode != REWRITE]
+
+    def _folded(self, run: Sequence[Load]) -> DataFrame:
+        return self._scan([load.folder for load in run])
+
+    def _remove_own_obsolete(self) -> None:
+        obsolete = self._written.keys() & self.obsolete_folders()
+        for location in obsolete & self._expiring:
+            self._written.pop(location).remove()
+        self._expiring = obsolete
+
     def _needed_folders(self) -> set[str]:
         newest_tag = next((load.tag for load in reversed(self.loads()) if load.tag), None)
         return {*self._live_folders(), *self._live_folders(before=newest_tag)}
 
     def _live_loads(self, before: str | None = None) -> list[Load]:
-        live: list[Load] = []
-        for load in self.loads():
-            if before is not None and load.tag == before:
-                break
-            if load.mode == REPLACE:
-                live.clear()
-            live.append(load)
-        return live
+        return _live(self.loads(), before)
 
     def _live_folders(self, before: str | None = None) -> list[str]:
         return [load.folder for load in self._live_loads(before)]
@@ -124,12 +172,14 @@ class Table:
         reader = self.spark.read.format(self._format).schema(schema).options(basePath=self.path, **self._options)
         return reader.load([f"{self.path}/{folder}" for folder in folders]).select(*schema.names)
 
-    def _write(self, rows: DataFrame, mode: str, tag: str | None, partitions: Iterable[str] = ()) -> OwnFolder:
+    def _write(
+        self, rows: DataFrame, mode: str, tag: str | None, partitions: Iterable[str] = (), check: Check | None = None
+    ) -> OwnFolder:
         """Write one load. The folders in `partitions` are part of it even if no row falls into them."""
         if tag is not None and not re.fullmatch(_TAG, tag):
             raise ValueError(f"A tag may only hold letters, digits, '-' and '_', unlike {tag!r}.")
         rows = rows.selectExpr(*(f"CAST(`{field.name}` AS {field.dataType.simpleString()})" for field in self.schema))
-        if any(self.schema[name].dataType == DateType() for name in self.partition_by):
+        if mode.startswith(FOLD) or any(self.schema[name].dataType == DateType() for name in self.partition_by):
             # Every task would leave a file in every day. This gathers small days and splits large ones instead.
             rows = rows.hint("rebalance", *self.partition_by)
 
@@ -137,24 +187,24 @@ class Table:
         folder = OwnFolder(self.spark, self.path, f"{name}.")
         for partition in partitions:
             make_folder(self.spark, f"{folder.location}/{partition}")
-        options = {**self._options, "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+        options = {**self._options, "mapreduce.fileoutputcommitter.marksuccessfuljobs": check is None}
         rows.write.options(**options).save(folder.location, self._format, mode="append", partitionBy=self.partition_by)
+        if check:
+            check(self._scan([folder.location.rpartition("/")[2]]))
+            make_file(self.spark, f"{folder.location}/{SUCCESS}")
+        self._written[folder.location] = folder
         return folder
 
 
-class Snapshot(Table):
-    """A table that a stream replaces with every batch. A run keeps only the last two of the loads that it wrote."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
-        super().__init__(spark, path, schema)
-        self._written: deque[OwnFolder] = deque()
-
-    def replace(self, rows: DataFrame, tag: str | None = None) -> None:
-        if not self.has_load(tag):
-            self._written.append(self._write(rows, REPLACE, tag))
-        # A retry of the newest batch starts from the load before it.
-        if len(self._written) > 2:
-            self._written.popleft().remove()
+def _live(loads: Sequence[Load], before: str | None = None) -> list[Load]:
+    live: list[Load] = []
+    for load in loads:
+        if before is not None and load.tag == before:
+            break
+        while live and live[-1].number >= load.first:
+            live.pop()
+        live.append(load)
+    return live
 
 
 def load_of(folder: str) -> str:

@@ -9,13 +9,14 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Collection, Iterable, Sequence
+from functools import cached_property
 from itertools import chain, groupby, takewhile
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.sources.filesystem import OwnFolder, matching
-from meterflow.sources.tables import APPEND, LOAD, REWRITE, Table, load_of
+from meterflow.sources.tables import APPEND, LOAD, REWRITE, Check, Load, Table, load_of
 
 DELETED = "is_deleted"
 APPENDS_PER_COMPACTION = 24
@@ -25,6 +26,7 @@ class MergedTable(Table, ABC):
     """Each load holds a key at most once. Subclasses say how the rows of a key from several loads combine."""
 
     # After this many appended loads the table compacts itself, which bounds the versions that a reader meets.
+    # With None it only folds its loads, as a plain table does.
     compact_every: int | None = APPENDS_PER_COMPACTION
 
     @abstractmethod
@@ -35,12 +37,6 @@ class MergedTable(Table, ABC):
         """One row per key. Filters on the key, and on partition columns that follow from it, reach the files."""
         return self._read_parts(self._live_parts(before).values())
 
-    def append(self, rows: DataFrame, tag: str | None = None) -> None:
-        uncompacted = list(takewhile(lambda load: load.mode == APPEND, reversed(self.loads())))
-        if self.compact_every and len(uncompacted) >= self.compact_every:
-            self.compact()
-        super().append(rows, tag)
-
     def compact(self) -> None:
         """Rewrite the parts that lie in several loads, so that the table's files hold one row per key."""
         if scattered := list(filter(_is_scattered, self._live_parts().values())):
@@ -52,9 +48,21 @@ class MergedTable(Table, ABC):
         superseded = [folder for folder in self._data_folders(kept) if folder not in needed and folder not in kept]
         return whole_loads + [f"{self.path}/{folder}" for folder in superseded]
 
-    def _rewrite(self, parts: Collection[list[str]], keep: Column, tag: str | None = None) -> None:
+    def _keep_up(self, loads: Sequence[Load]) -> None:
+        if not self.compact_every:
+            super()._keep_up(loads)
+        elif len(list(takewhile(lambda load: load.mode == APPEND, reversed(loads)))) >= self.compact_every:
+            self.compact()
+            self._remove_own_obsolete()
+
+    def _folded(self, run: Sequence[Load]) -> DataFrame:
+        return self._merge(super()._folded(run))
+
+    def _rewrite(
+        self, parts: Collection[list[str]], keep: Column, tag: str | None = None, check: Check | None = None
+    ) -> None:
         partitions = {folder.partition("/")[2] for folder in chain(*parts)}
-        self._write(self._read_parts(parts).where(keep), REWRITE, tag, partitions)
+        self._write(self._read_parts(parts).where(keep), REWRITE, tag, partitions, check)
 
     def _read_parts(self, parts: Collection[list[str]]) -> DataFrame:
         settled = self._scan([folder for part in parts if not _is_scattered(part) for folder in part]).drop(LOAD)
@@ -77,8 +85,17 @@ class MergedTable(Table, ABC):
 
     def _data_folders(self, loads: Collection[str]) -> list[str]:
         """The innermost folders of these loads, oldest load first."""
-        pattern = "/".join(f"{name}=*" for name in (LOAD, *self.partition_by))
-        return [folder for folder in matching(self.spark, self.path, pattern) if load_of(folder) in loads]
+        partitions = [f"{name}=*" for name in self.partition_by]
+        for gone in self._listed.keys() - self._complete.keys():
+            del self._listed[gone]
+        for load in set(loads) - self._listed.keys():
+            self._listed[load] = matching(self.spark, self.path, "/".join([load, *partitions]))
+        return [folder for load in sorted(loads) for folder in self._listed[load]]
+
+    @cached_property
+    def _listed(self) -> dict[str, list[str]]:
+        """A complete load never changes, so its folders are listed only once."""
+        return {}
 
 
 def _is_scattered(part: list[str]) -> bool:
@@ -117,6 +134,8 @@ class KeyedTable(MergedTable):
     def _read_parts(self, parts: Collection[list[str]]) -> DataFrame:
         return super()._read_parts(parts).where(~F.col(DELETED)).drop(DELETED)
 
-    def _write(self, rows: DataFrame, mode: str, tag: str | None, partitions: Iterable[str] = ()) -> OwnFolder:
+    def _write(
+        self, rows: DataFrame, mode: str, tag: str | None, partitions: Iterable[str] = (), check: Check | None = None
+    ) -> OwnFolder:
         flagged = rows if DELETED in rows.columns else rows.withColumn(DELETED, F.lit(False))
-        return super()._write(flagged, mode, tag, partitions)
+        return super()._write(flagged, mode, tag, partitions, check)

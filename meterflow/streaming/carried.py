@@ -3,7 +3,7 @@
 Spark's watermark is one clock for all sites, moves only between batches and discards late rows unseen,
 so it cannot give the lateness rule. Keyed state functions could, but would put each log's share of a
 batch through one task. Instead, small tables beside the checkpoint summarise the past, and each batch
-runs the same skew-proof operators as a batch job.
+runs the same skew-proof operators as a batch job. A batch reads and writes only the state of its own sites.
 """
 
 from __future__ import annotations
@@ -16,24 +16,83 @@ from pyspark.sql.types import StructType
 
 from meterflow.functions.times import utc_day
 from meterflow.operators.ordered import Fold, largest, overall
-from meterflow.operators.readings import LOG, READING_COLUMNS, READING_SCHEMA, SENSOR, Arrivals
+from meterflow.operators.readings import LOG, READING_COLUMNS, READING_SCHEMA, SENSOR, Arrivals, delivered_once
+from meterflow.operators.skew import least_hot_rows, lookup
 from meterflow.sources.filesystem import matching
-from meterflow.sources.tables import LOAD, Snapshot
+from meterflow.sources.tables import LOAD, Table
+from meterflow.sources.upserts import DELETED, KeyedTable
+
+# The reason of a reading whose log had already got to its seq: a repeated delivery, or one out of order.
+SEQ_PASSED = "seq_already_passed"
+# Up to this many sites are picked from the state by a filter that reaches the files. More are picked by a join.
+LISTED_SITES = 5_000
+BATCHES_PER_COMPACTION = 24
+# Runs of this many site ids share one of so many folders.
+SITES_PER_RUN, BUCKETS = 4096, 64
+
+
+class Batch:
+    """A micro-batch's `rows` and `tag`, with what one look at it tells: its sites, and whether it is small."""
+
+    def __init__(self, rows: DataFrame, tag: str):
+        sizes = dict(rows.groupBy("site_id").count().take(LISTED_SITES + 1))
+        self.tag = tag
+        self.is_empty = not sizes
+        self._sites = [site for site in sizes if site is not None] if len(sizes) <= LISTED_SITES else None
+        self.is_small = self._sites is not None and sum(sizes.values()) <= least_hot_rows(rows.sparkSession)
+        self.rows = self.sized(rows)
+
+    def sized(self, rows: DataFrame) -> DataFrame:
+        """A batch that is smaller than any hot group fits one task, where none of its steps needs a shuffle."""
+        return rows.coalesce(1) if self.is_small else rows
+
+    def at_own_sites(self, state: DataFrame) -> DataFrame:
+        if self._sites is None:
+            return state.join(self.rows.select("site_id").distinct(), "site_id", "left_semi")
+        buckets = sorted({site // SITES_PER_RUN % BUCKETS for site in self._sites})
+        listed = F.expr(f"site_id IN ({', '.join(f'{site}L' for site in self._sites) or 'NULL'})")
+        return self.sized(state.where(F.col("bucket").isin(buckets) & listed))
+
+
+class SiteState(KeyedTable):
+    """A table keyed by site and more, in folders by site."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]):
+        super().__init__(spark, path, f"{schema}, bucket int", key, ["bucket"], BATCHES_PER_COMPACTION)
+
+    def before(self, batch: Batch) -> DataFrame:
+        """The rows of the batch's sites, as the earlier batches left them."""
+        return batch.at_own_sites(self.read(before=batch.tag)).drop("bucket")
+
+    def update(self, rows: DataFrame, batch: Batch, forget: Column | bool = False) -> DataFrame:
+        """Upsert rows, dropping those that meet `forget`. Returns all of them as stored, which a retry repeats."""
+        bucket = F.pmod(F.shiftright("site_id", SITES_PER_RUN.bit_length() - 1), F.lit(BUCKETS))
+        self.append(rows.withColumns({"bucket": bucket, DELETED: F.lit(forget)}), batch.tag)
+        own = [load.folder for load in self.loads() if load.tag == batch.tag]
+        return batch.sized(self._scan(own).drop(LOAD, DELETED, "bucket"))
 
 
 class ContinuedArrivals(Arrivals):
     """The order of arrival within a batch, continued from the stand-ins of all earlier batches.
 
-    Logs arrive in order, so a seq that a group has already passed is a repeated delivery, and is dropped.
+    `sensors` holds the stand-ins of the batch's sites from before it and after it. A reading with a seq that its
+    group has already passed has no place in that order, and is left out.
     """
 
-    def __init__(self, batch: DataFrame, stand_ins: DataFrame, keys: Sequence[str]):
-        self._stand_ins = stand_ins.withColumn("carried_seq", F.col("seq"))
-        super().__init__(self._after_stand_ins(batch), keys)
+    def __init__(self, readings: DataFrame, sensors: DataFrame, keys: Sequence[str], is_small: bool):
+        self.sensors = sensors
+        past = sensors.where(F.col("past_seq").isNotNull())
+        stand_in = (F.col(f"past_{name}").alias(name) for name in ("seq", "ts", "value"))
+        self._stand_ins = past.select(*SENSOR, *stand_in, "past_seq")
+        super().__init__(None if is_small else self._after_stand_ins(readings), keys)
 
     def preceding(self, rows: DataFrame, **folds: Fold) -> DataFrame:
-        marked = super().preceding(self._after_stand_ins(rows), passed=overall(largest("carried_seq")), **folds)
-        return marked.where("passed IS NULL OR seq > passed").drop("carried_seq", "passed")
+        marked = super().preceding(self._after_stand_ins(rows), passed=overall(largest("past_seq")), **folds)
+        return marked.where("passed IS NULL OR seq > passed").drop("past_seq", "passed")
+
+    def open_days(self) -> DataFrame:
+        """The `open_day` of each log after the batch. All days before it are closed."""
+        return self.sensors.groupBy(*LOG).agg(utc_day(F.max("ts")).alias("open_day"))
 
     def _after_stand_ins(self, rows: DataFrame) -> DataFrame:
         return rows.unionByName(self._stand_ins, allowMissingColumns=True)
@@ -42,59 +101,72 @@ class ContinuedArrivals(Arrivals):
 class Progress:
     """One stand-in reading per sensor, with its last seq, its last value and its largest time.
 
-    Clocks and differences need nothing else from the past.
+    Clocks and differences need nothing else from the past. That is too little to tell a repeated delivery from
+    one that was overtaken, so neither changes a figure, and both go to the table `set_aside` in the output.
     """
 
-    def __init__(self, spark: SparkSession, checkpoint: str):
-        self._table = Snapshot(spark, f"{checkpoint}/progress", READING_SCHEMA)
+    def __init__(self, spark: SparkSession, output: str, checkpoint: str):
+        schema = f"{READING_SCHEMA}, past_seq long, past_ts timestamp, past_value double, first_new_seq long"
+        self._state = SiteState(spark, f"{checkpoint}/progress", schema, SENSOR)
+        self.set_aside = Table(spark, f"{output}/set_aside", f"{READING_SCHEMA}, passed long, reason string")
 
-    def advance(self, batch: DataFrame, tag: str, keys: Sequence[str] = LOG) -> Arrivals:
+    def advance(self, readings: DataFrame, batch: Batch, keys: Sequence[str] = LOG) -> ContinuedArrivals:
         """Record the batch's readings, and return their order of arrival as it continues from earlier batches."""
-        past = self._table.read(before=tag)
-        latest = (F.max("seq").alias("seq"), F.max("ts").alias("ts"), F.max_by("value", "seq").alias("value"))
-        self._table.replace(batch.select(*READING_COLUMNS).unionByName(past).groupBy(*SENSOR).agg(*latest), tag)
-        return ContinuedArrivals(batch, past, keys)
-
-    def sensors(self) -> DataFrame:
-        return self._table.read()
+        carried = {f"past_{name}": F.col(name) for name in ("seq", "ts", "value")}
+        past = self._state.before(batch).select(*READING_COLUMNS).withColumns(carried)
+        both = readings.select(*READING_COLUMNS).unionByName(past, allowMissingColumns=True)
+        latest = both.groupBy(*SENSOR).agg(
+            F.max("seq").alias("seq"),
+            F.max("ts").alias("ts"),
+            F.max_by("value", "seq").alias("value"),
+            F.min(F.when(F.col("past_seq").isNull(), F.col("seq"))).alias("first_new_seq"),
+            *(F.max(name).alias(name) for name in carried),
+        )
+        sensors = self._state.update(latest, batch)
 
-    def open_days(self) -> DataFrame:
-        """The `open_day` of each log. All days before it are closed."""
-        return self.sensors().groupBy(*LOG).agg(utc_day(F.max("ts")).alias("open_day"))
+        groups = sensors.groupBy(*keys).agg(F.max("past_seq").alias("passed"), F.min("first_new_seq").alias("first"))
+        overtaken = groups.where("first <= passed")
+        if not overtaken.isEmpty():
+            behind = lookup(readings.select(*READING_COLUMNS), overtaken, keys, "inner").where("seq <= passed")
+            self.set_aside.append(delivered_once(behind).withColumn("reason", F.lit(SEQ_PASSED)), batch.tag)
+        return ContinuedArrivals(readings, sensors, keys, batch.is_small)
 
 
 class OpenDays:
     """Daily sums of `figures` by `keys`, both given as DDL, held until their day can no longer be revised."""
 
     def __init__(self, spark: SparkSession, checkpoint: str, keys: str, figures: str, revisable_days: Column | int = 0):
-        schema = f"{keys}, day date, {figures}, unpublished boolean, closed boolean, final boolean"
-        self._table = Snapshot(spark, f"{checkpoint}/open_days", schema)
         self._keys = [*StructType.fromDDL(keys).names, "day"]
         self._figures = StructType.fromDDL(figures).names
         self._revisable_days = revisable_days
+        schema = f"{keys}, day date, {figures}, closed boolean, due boolean"
+        self._state = SiteState(spark, f"{checkpoint}/open_days", schema, self._keys)
 
-    def advance(self, additions: DataFrame, open_days: DataFrame, tag: str) -> DataFrame:
+    def advance(self, additions: DataFrame, open_days: DataFrame, batch: Batch) -> DataFrame:
         """Add a batch's rows to the sums, and return the whole sums of the days that it closed or revised.
 
-        `open_days` gives the `open_day` by some of the keys; a key that it lacks has closed nothing.
+        `open_days` gives the `open_day` by some of the keys; a key that it lacks has closed nothing. A day that
+        the batch leaves as it was, such as one that waits for a silent topic, is not written again.
         """
         columns = [*self._keys, *self._figures]
-        held = self._table.read(before=tag).where("NOT final").selectExpr(*columns, "NOT closed AS unpublished")
+        held = self._state.before(batch).selectExpr(*columns, "false AS added", "closed AS published")
+        flags = (F.bool_or(name).alias(name) for name in ("added", "published"))
         days_closed = F.zeroifnull(F.datediff("open_day", "day"))
-        merged = (
-            additions.selectExpr(*columns, "true AS unpublished")
+        changed = (
+            additions.selectExpr(*columns, "true AS added", "false AS published")
             .unionByName(held)
             .groupBy(*self._keys)
-            .agg(*(F.sum(name).alias(name) for name in self._figures), F.bool_or("unpublished").alias("unpublished"))
+            .agg(*(F.sum(name).alias(name) for name in self._figures), *flags)
             .join(open_days, [name for name in open_days.columns if name != "open_day"], "left")
             .withColumns({"closed": days_closed > 0, "final": days_closed > self._revisable_days})
+            .withColumn("due", F.expr("closed AND (added OR NOT published)"))
+            .where("added OR due OR final")
         )
-        self._table.replace(merged, tag)
-        return self._table.read().where("closed AND unpublished").select(*columns)
+        return self._state.update(changed, batch, forget=F.col("final")).where("due").select(*columns)
 
 
 def stale_state(spark: SparkSession, checkpoint: str) -> list[str]:
     """The folders of carried state that earlier runs left beside a checkpoint, and that no restart needs."""
-    names = sorted({load.partition("/")[0] for load in matching(spark, checkpoint, f"*/{LOAD}=*")})
-    tables = (Snapshot(spark, f"{checkpoint}/{name}", StructType()) for name in names)
+    names = sorted({folder.partition("/")[0] for folder in matching(spark, checkpoint, f"*/{LOAD}=*/bucket=*")})
+    tables = (SiteState(spark, f"{checkpoint}/{name}", "site_id long", ["site_id"]) for name in names)
     return [folder for table in tables for folder in table.obsolete_folders()]

@@ -13,12 +13,12 @@ from meterflow.operators.readings import READING_SCHEMA
 from meterflow.session import cached
 from meterflow.sources.tables import Table
 from meterflow.sources.upserts import KeyedTable
-from meterflow.streaming.carried import OpenDays, Progress
-from meterflow.streaming.job import StreamJob
+from meterflow.streaming.carried import Batch, OpenDays, Progress
+from meterflow.streaming.job import StatefulJob
 from meterflow.topics import ELECTRICAL, HVAC, LATENESS_DAYS, MOTION, THERMO, WATER
 
 
-class DailyRollup(StreamJob):
+class DailyRollup(StatefulJob):
     """Appends each sensor's daily total, or mean temperature, once. Readings for a closed day are dropped."""
 
     topics = (ELECTRICAL, HVAC, MOTION, THERMO)
@@ -27,23 +27,24 @@ class DailyRollup(StreamJob):
         super().__init__(spark, output, checkpoint)
         schema = "site_id long, topic string, sensor string, day date, value double, readings long"
         self.days = Table(spark, f"{output}/days", schema)
-        self._progress = Progress(spark, checkpoint)
+        self.progress = Progress(spark, output, checkpoint)
         self._open = OpenDays(
             spark, checkpoint, keys="site_id long, topic string, sensor string", figures="total double, readings long"
         )
 
-    def process(self, batch: DataFrame, tag: str) -> None:
-        on_time = with_clock(batch, self._progress.advance(batch, tag)).where(is_on_time())
+    def apply(self, batch: Batch) -> None:
+        arrivals = self.progress.advance(batch.rows, batch)
+        on_time = with_clock(batch.rows, arrivals).where(is_on_time())
         additions = on_time.withColumns({"total": F.col("value"), "readings": F.lit(1)})
-        closed = self._open.advance(additions, self._progress.open_days(), tag)
+        closed = self._open.advance(additions, arrivals.open_days(), batch)
         value = F.when(F.col("topic") == THERMO, F.col("total") / F.col("readings")).otherwise(F.col("total"))
-        self.days.append(closed.withColumn("value", value), tag)
+        self.days.append(closed.withColumn("value", value), batch.tag)
 
     def result(self) -> DataFrame:
         return self.days.read()
 
 
-class WaterTotals(StreamJob):
+class WaterTotals(StatefulJob):
     """Upserts a day's water total when it closes and whenever it is revised. Rejected readings go to a side table."""
 
     topics = (WATER,)
@@ -54,13 +55,14 @@ class WaterTotals(StreamJob):
         schema = f"site_id long, day date, {figures}, month date"
         self.totals = KeyedTable(spark, f"{output}/totals", schema, ["site_id", "day"], ["month"])
         self.rejected = Table(spark, f"{output}/rejected", f"{READING_SCHEMA}, clock timestamp")
-        self._progress = Progress(spark, checkpoint)
+        self.progress = Progress(spark, output, checkpoint)
         self._open = OpenDays(spark, checkpoint, "site_id long, topic string", figures, LATENESS_DAYS[WATER])
 
-    def process(self, batch: DataFrame, tag: str) -> None:
+    def apply(self, batch: Batch) -> None:
+        arrivals = self.progress.advance(batch.rows, batch)
         rejected, on_time = F.col("status") == REJECTED, F.col("status") == ON_TIME
-        with cached(with_status(with_clock(batch, self._progress.advance(batch, tag)))) as classified:
-            self.rejected.append(classified.where(rejected), tag)
+        with cached(with_status(with_clock(batch.rows, arrivals))) as classified:
+            self.rejected.append(classified.where(rejected), batch.tag)
             additions = classified.where(~rejected).withColumns(
                 {
                     "litres": F.col("value"),
@@ -68,14 +70,14 @@ class WaterTotals(StreamJob):
                     "revisions": (~on_time).cast("long"),
                 }
             )
-            due = self._open.advance(additions, self._progress.open_days(), tag)
-        self.totals.upsert(due.withColumn("month", month_start("day")), tag)
+            due = self._open.advance(additions, arrivals.open_days(), batch)
+        self.totals.upsert(due.withColumn("month", month_start("day")), batch.tag)
 
     def result(self) -> DataFrame:
         return self.totals.read().drop("month")
 
 
-class LeakBalance(StreamJob):
+class LeakBalance(StatefulJob):
     """Appends each day's energy and water balance once, when the slowest of its topics has passed midnight."""
 
     topics = BALANCED_TOPICS
@@ -83,19 +85,20 @@ class LeakBalance(StreamJob):
     def __init__(self, spark: SparkSession, output: str, checkpoint: str):
         super().__init__(spark, output, checkpoint)
         self.balances = Table(spark, f"{output}/balances", "site_id long, utility string, day date, balance double")
-        self._progress = Progress(spark, checkpoint)
+        self.progress = Progress(spark, output, checkpoint)
         self._open = OpenDays(spark, checkpoint, keys="site_id long, utility string", figures="balance double")
 
-    def process(self, batch: DataFrame, tag: str) -> None:
-        entries = as_entries(with_clock(batch, self._progress.advance(batch, tag)))
+    def apply(self, batch: Batch) -> None:
+        arrivals = self.progress.advance(batch.rows, batch)
+        entries = as_entries(with_clock(batch.rows, arrivals))
         additions = entries.where("counted").withColumnRenamed("amount", "balance")
         slowest = (
-            self._progress.open_days()
+            arrivals.open_days()
             .withColumn("utility", utility_of_topic())
             .groupBy(*ACCOUNT)
             .agg(F.when(F.count("*") == topic_count(), F.min("open_day")).alias("open_day"))
         )
-        self.balances.append(self._open.advance(additions, slowest, tag), tag)
+        self.balances.append(self._open.advance(additions, slowest, batch), batch.tag)
 
     def result(self) -> DataFrame:
         return self.balances.read()

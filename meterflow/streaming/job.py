@@ -12,7 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from meterflow.functions.times import HOUR, micros, micros_between
 from meterflow.operators.readings import usable
-from meterflow.sources.feeds import reading_stream
+from meterflow.sources.feeds import reading_stream, require_whole_deliveries
+from meterflow.streaming.carried import Batch
 
 # Live views take a reading only if its time is this close to its arrival, which screens out broken clocks.
 LIVE_TOLERANCE = 72 * HOUR
@@ -71,3 +72,20 @@ class StreamJob(ABC):
         # The query's id lasts as long as its checkpoint, so a fresh start never reuses a tag.
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         self.process(batch, f"{query_id}_{batch_id}")
+
+
+class StatefulJob(StreamJob):
+    """A job that carries state per site from batch to batch, and so needs each log in order."""
+
+    def watch(self, folder: str, every: str | None = None, **options: str) -> StreamingQuery:
+        require_whole_deliveries(options)
+        return super().watch(folder, every, **options)
+
+    def process(self, batch: DataFrame, tag: str) -> None:
+        measured = Batch(batch, tag)
+        if not measured.is_empty:
+            self.apply(measured)
+
+    @abstractmethod
+    def apply(self, batch: Batch) -> None:
+        """Apply one micro-batch that has rows to the state and the tables."""

@@ -7,35 +7,25 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow.functions.times import HOUR, month_start, shifted, utc_day
+from meterflow.functions.times import HOUR, floor_time, month_start, shifted, utc_day
 from meterflow.operators.ordered import largest
-from meterflow.operators.readings import SENSOR
+from meterflow.operators.readings import SENSOR, days_in
 from meterflow.operators.temperature import overheat_alerts, plausible
-from meterflow.session import staged
-from meterflow.sources.tables import Snapshot
+from meterflow.session import cached, staged
 from meterflow.sources.upserts import KeyedTable
-from meterflow.streaming.carried import Progress
-from meterflow.streaming.job import LIVE_TOLERANCE, StreamJob, timely
+from meterflow.streaming.carried import Batch, Progress, SiteState
+from meterflow.streaming.job import StatefulJob, StreamJob, timely
 from meterflow.topics import ENERGY_DEVICES, THERMO
 
 
-class AggregateJob(StreamJob):
-    """A streaming aggregation in Spark's own state store, whose changed rows are upserted into `table`."""
+class SensorStatus(StreamJob):
+    """Each sensor's newest value, and whether it has been `silent` while the rest of the fleet went on.
+
+    This is a streaming aggregation in Spark's own state store, whose changed rows are upserted into `table`.
+    """
 
     arrives_by = "received_at"
     output_mode = "update"
-    table: KeyedTable
-
-    def process(self, batch: DataFrame, tag: str) -> None:
-        if self.table.has_load(tag):
-            # The state store only moves on if the batch is computed, also when its rows are already stored.
-            batch.write.format("noop").mode("append").save()
-        else:
-            self.table.upsert(batch, tag)
-
-
-class SensorStatus(AggregateJob):
-    """Each sensor's newest value, and whether it has been `silent` while the rest of the fleet went on."""
 
     def __init__(self, spark: SparkSession, output: str, checkpoint: str, patience: timedelta = 48 * HOUR):
         super().__init__(spark, output, checkpoint)
@@ -54,45 +44,54 @@ class SensorStatus(AggregateJob):
             F.max("received_at").alias("last_received_at"),
         )
 
+    def process(self, batch: DataFrame, tag: str) -> None:
+        if self.table.has_load(tag):
+            # The state store only moves on if the batch is computed, also when its rows are already stored.
+            batch.write.format("noop").mode("append").save()
+        else:
+            self.table.upsert(batch, tag)
+
     def result(self) -> DataFrame:
         sensors = self.table.read()
         now = self.table.read().agg(F.max("last_received_at")).scalar()
         return sensors.withColumn("silent", shifted("last_received_at", self._patience) < now)
 
 
-class SlidingLoad(AggregateJob):
-    """Each site's energy use in four-hour windows that start on every full hour."""
+class SlidingLoad(StreamJob):
+    """Each site's energy use in four-hour windows that start on every full hour.
+
+    A batch is added to the stored windows that it touches. There is no watermark, so one site's backlog counts
+    however far the others have got.
+    """
 
     topics = ENERGY_DEVICES
+    arrives_by = "received_at"
 
     def __init__(self, spark: SparkSession, output: str, checkpoint: str):
         super().__init__(spark, output, checkpoint)
         schema = "site_id long, window_start timestamp, energy_wh double, readings long, max_reading_wh double"
-        self.table = KeyedTable(
-            spark, f"{output}/windows", f"{schema}, month date", ["site_id", "window_start"], ["month"]
-        )
+        self.table = KeyedTable(spark, f"{output}/windows", f"{schema}, day date", ["site_id", "window_start"], ["day"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        # One reading may run ahead of its arrival by the tolerance and the next lag by as much. On a feed in
-        # order of arrival, this delay therefore frees old windows without ever dropping a reading.
-        delay = 2 * LIVE_TOLERANCE
-        return (
-            timely(super().prepare(stream))
-            .withWatermark("ts", f"{delay // HOUR} hours")
-            .groupBy("site_id", F.window("ts", "4 hours", "1 hour"))
-            .agg(
-                F.sum("value").alias("energy_wh"),
-                F.count("*").alias("readings"),
-                F.max("value").alias("max_reading_wh"),
-            )
-            .withColumns({"window_start": F.col("window.start"), "month": month_start(utc_day("window.start"))})
-        )
+        return timely(super().prepare(stream))
+
+    def process(self, batch: DataFrame, tag: str) -> None:
+        starts = F.array(*(shifted(floor_time("ts", HOUR), -back * HOUR) for back in range(4)))
+        figures = {"energy_wh": F.col("value"), "readings": F.lit(1), "max_reading_wh": F.col("value")}
+        singles = batch.withColumn("window_start", F.explode(starts)).withColumns(figures)
+        with cached(self._summed(singles.withColumn("day", utc_day("window_start")))) as fresh:
+            stored = self.table.read(before=tag).where(F.col("day").isin(days_in(fresh)))
+            self.table.upsert(self._summed(fresh.unionByName(stored.join(fresh, self.table.key, "left_semi"))), tag)
 
     def result(self) -> DataFrame:
-        return self.table.read().drop("month")
+        return self.table.read().drop("day")
+
+    def _summed(self, windows: DataFrame) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in ("energy_wh", "readings"))
+        return windows.groupBy(*self.table.key).agg(*sums, F.max("max_reading_wh").alias("max_reading_wh"))
 
 
-class OverheatAlerts(StreamJob):
+class OverheatAlerts(StatefulJob):
     """Writes an alert when a thermometer overheats, and updates it until it clears.
 
     Readings that are not newer than all the thermometer's earlier ones are ignored.
@@ -106,22 +105,22 @@ class OverheatAlerts(StreamJob):
         self.alerts = KeyedTable(
             spark, f"{output}/alerts", f"{schema}, month date", ["site_id", "sensor", "opened_at"], ["month"]
         )
-        self._active = Snapshot(spark, f"{checkpoint}/active_alerts", schema)
-        self._progress = Progress(spark, checkpoint)
+        self._active = SiteState(spark, f"{checkpoint}/active_alerts", schema, ["site_id", "sensor", "opened_at"])
+        self.progress = Progress(spark, output, checkpoint)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return plausible(stream)
 
-    def process(self, batch: DataFrame, tag: str) -> None:
-        marked = self._progress.advance(batch, tag, SENSOR).preceding(batch, newest=largest("ts"))
+    def apply(self, batch: Batch) -> None:
+        marked = self.progress.advance(batch.rows, batch, SENSOR).preceding(batch.rows, newest=largest("ts"))
         newer = marked.where("newest IS NULL OR ts > newest")
-        still_open = self._active.read(before=tag).where(F.col("cleared_at").isNull())
+        still_open = self._active.before(batch)
         steps = newer.select("site_id", "sensor", "ts", "value", F.lit(1).alias("readings")).unionByName(
             still_open.withColumnsRenamed({"opened_at": "ts", "peak_c": "value"}).drop("cleared_at")
         )
         with staged(steps, "temperatures") as stored_steps:
-            self._active.replace(overheat_alerts(stored_steps), tag)
-        self.alerts.upsert(self._active.read().withColumn("month", month_start(utc_day("opened_at"))), tag)
+            alerts = self._active.update(overheat_alerts(stored_steps), batch, forget=F.col("cleared_at").isNotNull())
+        self.alerts.upsert(alerts.withColumn("month", month_start(utc_day("opened_at"))), batch.tag)
 
     def result(self) -> DataFrame:
         return self.alerts.read().drop("month")

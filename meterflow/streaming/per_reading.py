@@ -14,30 +14,31 @@ from meterflow.operators.ordered import Ordering, largest
 from meterflow.operators.readings import LOG, READING_COLUMNS, READING_SCHEMA, SENSOR
 from meterflow.operators.skew import broadcast_limit
 from meterflow.sources.tables import Table
-from meterflow.streaming.carried import Progress
-from meterflow.streaming.job import StreamJob
+from meterflow.streaming.carried import Batch, Progress
+from meterflow.streaming.job import StatefulJob, StreamJob
 from meterflow.topics import METERS
 
 # What a 64-bit key takes in a broadcast hash table.
 _BYTES_PER_KEY = 32
 
 
-class LateRouting(StreamJob):
+class LateRouting(StatefulJob):
     """Writes each reading to one of three folders by its status, so that nothing is dropped unseen."""
 
     def __init__(self, spark: SparkSession, output: str, checkpoint: str):
         super().__init__(spark, output, checkpoint)
         self.routed = Table(spark, f"{output}/routed", f"{READING_SCHEMA}, clock timestamp, status string", ["status"])
-        self._progress = Progress(spark, checkpoint)
+        self.progress = Progress(spark, output, checkpoint)
 
-    def process(self, batch: DataFrame, tag: str) -> None:
-        self.routed.append(with_status(with_clock(batch, self._progress.advance(batch, tag))), tag)
+    def apply(self, batch: Batch) -> None:
+        arrivals = self.progress.advance(batch.rows, batch)
+        self.routed.append(with_status(with_clock(batch.rows, arrivals)), batch.tag)
 
     def result(self) -> DataFrame:
         return self.routed.read()
 
 
-class MeterDifferences(StreamJob):
+class MeterDifferences(StatefulJob):
     """Appends each meter reading with its difference from that meter's previous one."""
 
     topics = METERS
@@ -45,10 +46,11 @@ class MeterDifferences(StreamJob):
     def __init__(self, spark: SparkSession, output: str, checkpoint: str):
         super().__init__(spark, output, checkpoint)
         self.differences = Table(spark, f"{output}/differences", f"{READING_SCHEMA}, diff double")
-        self._progress = Progress(spark, checkpoint)
+        self.progress = Progress(spark, output, checkpoint)
 
-    def process(self, batch: DataFrame, tag: str) -> None:
-        self.differences.append(with_difference(batch, self._progress.advance(batch, tag, SENSOR)), tag)
+    def apply(self, batch: Batch) -> None:
+        arrivals = self.progress.advance(batch.rows, batch, SENSOR)
+        self.differences.append(with_difference(batch.rows, arrivals), batch.tag)
 
     def result(self) -> DataFrame:
         return self.differences.read()

@@ -40,19 +40,23 @@ class MotionSessions(StreamJob):
         return as_sessions(timely(motion_events(stream)))
 
     def process(self, batch: DataFrame, tag: str) -> None:
-        first_day = batch.agg(utc_day(shifted(F.min("first_ts"), -SESSION_GAP))).first()[0]
-        if first_day is None:
-            return
+        earliest = shifted(F.min("first_ts"), -SESSION_GAP).alias("earliest")
+        with cached(batch.groupBy(F.col("site_id").alias("heard")).agg(earliest)) as sites:
+            if first_day := sites.agg(utc_day(F.min("earliest"))).first()[0]:
+                recent = self.sessions.read(before=tag).where(F.col("last_day") >= first_day)
+                self._merge(batch, recent.join(sites, F.expr("site_id = heard AND last_ts >= earliest"), "semi"), tag)
+
+    def result(self) -> DataFrame:
+        return self.sessions.read().drop("last_day")
+
+    def _merge(self, batch: DataFrame, stored: DataFrame, tag: str) -> None:
+        """`stored` holds only the sessions that an event of their own site can reach."""
         key = self.sessions.key
-        stored = self.sessions.read(before=tag).where(F.col("last_day") >= first_day)
         joined = merge_sessions(batch.unionByName(stored.drop("last_day"))).withColumn("last_day", utc_day("last_ts"))
         with cached(joined) as merged:
             grown = merged.join(stored, [*key, "events"], "left_anti")
             self.sessions.upsert(grown, tag, delete=stored.join(merged, key, "left_anti"))
 
-    def result(self) -> DataFrame:
-        return self.sessions.read().drop("last_day")
-
 
 class WaterWithoutMotion(StreamJob):
     """Flags the draws of more than `min_litres` with no motion event at the site within `reach` either way."""

@@ -25,18 +25,20 @@ def replay(
     delivery, so the job stops after every batch and restarts from its checkpoint, as a scheduled job does.
     """
     spark, position = table.sparkSession, F.col(order).cast("long")
-    folder = work_folder(spark, "replay")
-    waiting, inbox = f"{folder}/waiting", f"{folder}/inbox"
-
     cuts = even_cuts(table, position, batches)
     delivery = sum(((position > cut).cast("int") for cut in cuts), F.lit(0))
-    table.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(waiting)
+    replay_files(spark, table.withColumn("delivery", delivery).write.partitionBy("delivery").parquet, start)
 
+
+def replay_files(spark: SparkSession, write: Callable[[str], None], start: Callable[[str], StreamingQuery]) -> None:
+    """The same for files of any format, which `write` puts into a new folder, in subfolders ``delivery=<number>``."""
+    folder = work_folder(spark, "replay")
+    waiting, inbox = f"{folder}/waiting", f"{folder}/inbox"
+    write(waiting)
     filesystem.make_folder(spark, inbox)
-    for number in range(len(cuts)):
-        if filesystem.exists(spark, f"{waiting}/delivery={number}"):
-            filesystem.move(spark, f"{waiting}/delivery={number}", f"{inbox}/{number:06d}")
-            start(inbox).awaitTermination()
+    for number in sorted(int(name.partition("=")[2]) for name in filesystem.matching(spark, waiting, "delivery=*")):
+        filesystem.move(spark, f"{waiting}/delivery={number}", f"{inbox}/{number:06d}")
+        start(inbox).awaitTermination()
 
 
 def replay_readings(readings: DataFrame, job: StreamJob, batches: int = DEFAULT_BATCHES) -> DataFrame:

@@ -2,49 +2,100 @@
 
 from __future__ import annotations
 
+import logging
 from abc import abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from meterflow.jobs.ingest import quarantine_table
+from meterflow.jobs.ingest import UndecodableMessage, quarantine_table
 from meterflow.operators import series
-from meterflow.operators.messages import decode, decoded_readings, repair, subscribed, undecodable
-from meterflow.operators.skew import spread
+from meterflow.operators.messages import decode, decoded_readings, first_undecodable, repair, subscribed, undecodable
+from meterflow.operators.readings import LOG, MESSAGE
+from meterflow.operators.skew import lookup, spread
 from meterflow.session import cached
 from meterflow.sources.catalog import RAW, Catalog
-from meterflow.sources.feeds import message_stream
+from meterflow.sources.feeds import message_stream, require_whole_deliveries
 from meterflow.sources.series_store import SeriesStore
-from meterflow.streaming.carried import OpenDays, Progress
-from meterflow.streaming.job import StreamJob
+from meterflow.streaming.carried import Batch, OpenDays, Progress, SiteState
+from meterflow.streaming.job import StatefulJob
 
+logger = logging.getLogger(__name__)
 
-class StoreJob(StreamJob):
+
+class HaltedLogs:
+    """The logs that a strict job has stopped reading, each with the seq and reason of its bad message."""
+
+    def __init__(self, spark: SparkSession, store: str):
+        self._state = SiteState(spark, f"{store}/halted", "site_id long, topic string, seq long, reason string", LOG)
+
+    def read(self) -> DataFrame:
+        return self._state.read().select(*MESSAGE, "reason")
+
+    def admit(self, decoded: DataFrame, batch: Batch) -> DataFrame:
+        """Record the logs that halt in this batch, and return the messages ahead of every halt."""
+        known = decoded.where(F.col("site_id").isNotNull()).select(*MESSAGE, "reason")
+        halts = self._state.update(first_undecodable(known.unionByName(self._state.before(batch))), batch)
+        if stop := halts.first():
+            logger.error("At least one log is halted. %s", UndecodableMessage(*stop))
+            marked = lookup(decoded, halts.select(*LOG, F.col("seq").alias("stop_seq")), LOG)
+            return marked.where("stop_seq IS NULL OR seq < stop_seq")
+        return decoded
+
+    def raise_first(self) -> None:
+        if stop := self.read().orderBy(*LOG).first():
+            raise UndecodableMessage(*stop)
+
+
+class StoreJob(StatefulJob):
     """Decodes messages, sets the bad ones aside, and upserts the points of the rest in one write per batch.
 
-    A `forgiving` job first tries to repair the messages that do not decode.
+    A `forgiving` job first tries to repair the messages that do not decode. A `strict` job halts a log for good at
+    its first bad message, while the other logs go on. Messages without a site are in no log, and halt none.
     """
 
-    def __init__(self, spark: SparkSession, catalog: Catalog, store: str, checkpoint: str, forgiving: bool = False):
+    def __init__(
+        self,
+        spark: SparkSession,
+        catalog: Catalog,
+        store: str,
+        checkpoint: str,
+        forgiving: bool = False,
+        strict: bool = False,
+    ):
         super().__init__(spark, store, checkpoint)
         self.forgiving = forgiving
         self.catalog = catalog
         self.topics = catalog.topics
         self.store = SeriesStore(spark, store)
         self.quarantine = quarantine_table(spark, store)
+        self.halted = HaltedLogs(spark, store) if strict else None
+
+    def watch(self, source: str, every: str | None = None, **options: str) -> StreamingQuery:
+        """Start on the topics at `source`, from the earliest message or from where the job last stopped."""
+        require_whole_deliveries(options)
+        return self.start(message_stream(self.spark, source, self.topics, **options), every=every)
+
+    def run(self, source: str, every: str | None = None, **options: str) -> None:
+        """`watch` until the query ends. If a log is halted, then raise `UndecodableMessage` for its bad message."""
+        self.watch(source, every, **options).awaitTermination()
+        if self.halted:
+            self.halted.raise_first()
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return subscribed(stream, self.topics)
 
-    def process(self, batch: DataFrame, tag: str) -> None:
-        messages = decode(spread(batch))
-        with cached(repair(messages) if self.forgiving else messages) as decoded:
-            self.quarantine.upsert(undecodable(decoded), tag)
-            self.store.upsert(self.points(decoded_readings(decoded), tag), "stream", tag)
+    def apply(self, batch: Batch) -> None:
+        messages = decode(batch.rows if batch.is_small else spread(batch.rows))
+        with cached(repair(messages) if self.forgiving else messages) as stored:
+            decoded = batch.sized(stored)
+            self.quarantine.upsert(undecodable(decoded), batch.tag)
+            self.store_points(decoded_readings(self.halted.admit(decoded, batch) if self.halted else decoded), batch)
 
     @abstractmethod
-    def points(self, readings: DataFrame, tag: str) -> DataFrame:
-        """The points that a batch of readings adds or changes."""
+    def store_points(self, readings: DataFrame, batch: Batch) -> None:
+        """Upsert the points that a batch's readings add or change."""
 
     def result(self) -> DataFrame:
         return self.store.read()
@@ -53,8 +104,9 @@ class StoreJob(StreamJob):
 class RawArchive(StoreJob):
     """Archives every reading at its own time, however late it is. It needs no memory of earlier batches."""
 
-    def points(self, readings: DataFrame, tag: str) -> DataFrame:
-        return series.last_to_arrive(series.copies(readings, self.catalog.in_tier(RAW)))
+    def store_points(self, readings: DataFrame, batch: Batch) -> None:
+        points = series.last_to_arrive(series.copies(readings, self.catalog.in_tier(RAW)))
+        self.store.upsert(points, "stream", batch.tag)
 
 
 class Telemetry(StoreJob):
@@ -64,9 +116,9 @@ class Telemetry(StoreJob):
     topics have passed the day, and stored again whenever an accepted late reading changes it.
     """
 
-    def __init__(self, spark: SparkSession, catalog: Catalog, store: str, checkpoint: str, forgiving: bool = False):
-        super().__init__(spark, catalog, store, checkpoint, forgiving)
-        self._progress = Progress(spark, checkpoint)
+    def __init__(self, spark: SparkSession, catalog: Catalog, store: str, checkpoint: str, **validation: bool):
+        super().__init__(spark, catalog, store, checkpoint, **validation)
+        self.progress = Progress(spark, store, checkpoint)
         self._days = OpenDays(
             spark,
             checkpoint,
@@ -75,10 +127,13 @@ class Telemetry(StoreJob):
             revisable_days=series.revisable_days(),
         )
 
-    def points(self, readings: DataFrame, tag: str) -> DataFrame:
-        points, contributions = series.derive(readings, self._progress.advance(readings, tag), self.catalog)
-        due = self._days.advance(contributions, series.first_open_days(self._progress.sensors(), self.catalog), tag)
-        return points.unionByName(series.daily_points(due))
+    def store_points(self, readings: DataFrame, batch: Batch) -> None:
+        arrivals = self.progress.advance(readings, batch)
+        with cached(series.day_parts(readings, arrivals)) as stored:
+            parts, open_days = batch.sized(stored), series.first_open_days(arrivals.sensors, self.catalog)
+            due = self._days.advance(series.contributions(parts, self.catalog), open_days, batch)
+            points = series.single_points(readings, arrivals, parts, self.catalog)
+            self.store.upsert(points.unionByName(series.daily_points(due)), "stream", batch.tag)
 
 
 def start_telemetry(
@@ -92,20 +147,4 @@ def start_telemetry(
     **options: str,
 ) -> StreamingQuery:
     """Run the main job on the topics at `source`, from the earliest message or from where it last stopped."""
-    job = Telemetry(spark, catalog, store, checkpoint, forgiving)
-    return job.start(message_stream(spark, source, job.topics, **options), every=every)
-
-
-def start_raw_archive(
-    spark: SparkSession,
-    source: str,
-    catalog: Catalog,
-    store: str,
-    checkpoint: str,
-    every: str | None = None,
-    forgiving: bool = False,
-    **options: str,
-) -> StreamingQuery:
-    """Keep only the raw tier current, on top of whatever the store already holds."""
-    job = RawArchive(spark, catalog, store, checkpoint, forgiving)
-    return job.start(message_stream(spark, source, job.topics, **options), every=every)
+    return Telemetry(spark, catalog, store, checkpoint, forgiving=forgiving).watch(source, every, **options)

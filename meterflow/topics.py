@@ -29,6 +29,16 @@ LATENESS_DAYS = {WATER: 3}
 # The sensors that have a series of their own. Other topics are stored as a whole, whatever the names.
 ENERGY_SENSORS = {ELECTRICAL: ("MiAC1", "MiAC2"), HVAC: ("HVAC1", "HVAC2")}
 THERMOMETERS = {THERMO: ("TH1", "TH2")}
+# The family of each sensor name without its trailing digits, for lines that carry no topic.
+FAMILY_OF_NAME = {
+    "MiAC": ELECTRICAL,
+    "HVAC": HVAC,
+    "TH": THERMO,
+    "Mov": MOTION,
+    "W": WATER,
+    "Etot": TOTAL_ENERGY,
+    "Wtot": TOTAL_WATER,
+}
 
 
 @dataclass(frozen=True)

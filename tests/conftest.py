@@ -1,11 +1,13 @@
 import os
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from meterflow.operators.skew import BROADCAST_BYTES_SETTING, HOT_ROWS_SETTING
 from meterflow.session import SHARED_FOLDER_SETTING, build_session
-from tests.helpers import settings
+from meterflow.sources import inputs
+from tests.helpers import arrow_table, rows_of, settings
 from tests.odd_tables import write_odd_tables
 
 TEST_SETTINGS = {
@@ -18,6 +20,12 @@ TEST_SETTINGS = {
 }
 
 
+def pytest_collection_modifyitems(items):
+    for item in items:
+        if {"data_root", "odd_dir"} & set(item.fixturenames) or item.path.name == "test_queries.py":
+            item.add_marker(pytest.mark.slow)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session("meterflow-tests", "local[*]", TEST_SETTINGS)
@@ -30,6 +38,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -54,3 +64,26 @@ def odd_dir(spark, tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("odd")
     write_odd_tables(folder)
     return str(folder)
+
+
+@pytest.fixture
+def inbox(tmp_path) -> Path:
+    (tmp_path / "inbox").mkdir()
+    return tmp_path / "inbox"
+
+
+@pytest.fixture
+def deliver(spark, inbox):
+    """Put rows into the job's inbox, run it until it has caught up, and return its result."""
+
+    def run(job, rows, schema=inputs.READINGS):
+        pq.write_table(arrow_table(schema, rows), inbox / f"{len(list(inbox.iterdir()))}.parquet")
+        job.watch(str(inbox)).awaitTermination()
+        return rows_of(job.result().drop("site_id"))
+
+    return run
+
+
+@pytest.fixture
+def folders(tmp_path):
+    return str(tmp_path / "output"), str(tmp_path / "checkpoint")

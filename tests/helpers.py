@@ -53,8 +53,8 @@ def crash_after_writes(chosen=lambda tag: True):
     """Fail right after each table's first write with a chosen tag, as a job that dies between two steps would."""
     write, crashed = Table._write, set()
 
-    def write_then_crash(table, rows, mode, tag, partitions=()):
-        folder = write(table, rows, mode, tag, partitions)
+    def write_then_crash(table, rows, mode, tag, *details):
+        folder = write(table, rows, mode, tag, *details)
         if chosen(tag or "") and table.path not in crashed:
             crashed.add(table.path)
             raise Crash(table.path)

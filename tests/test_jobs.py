@@ -13,7 +13,18 @@ from meterflow.plans.store import queries
 from meterflow.sources import inputs
 from meterflow.sources.catalog import Catalog, standard_catalog
 from meterflow.sources.series_store import POINT, SeriesStore
-from tests.helpers import Crash, assert_matches_sql, assert_same_rows, at, crash_after_writes, frame, march, rows_of
+from tests.helpers import (
+    Crash,
+    assert_matches_sql,
+    assert_same_rows,
+    at,
+    crash_after_writes,
+    frame,
+    log,
+    march,
+    readings_of,
+    rows_of,
+)
 
 UPSERTED = (*POINT, "tier", "value", "batch_id", "writes")
 
@@ -79,8 +90,10 @@ def test_a_rebuild_after_a_failed_or_a_finished_one_leaves_the_same_store(spark,
 
 def test_an_interrupted_or_repeated_import_counts_no_write_twice(spark, odd_dir, tmp_path):
     writes, store = inputs.writes(spark, odd_dir), SeriesStore(spark, str(tmp_path))
-    with crash_after_writes(), pytest.raises(Crash):
-        maintenance.import_write_log(writes, store)
+    with crash_after_writes():
+        for _ in ("record of batches", "points"):
+            with pytest.raises(Crash):
+                maintenance.import_write_log(writes, store)
     maintenance.import_write_log(writes, store)
     loads = store.loads()
     maintenance.import_write_log(writes, store)
@@ -96,6 +109,47 @@ def test_write_batches_may_be_applied_in_any_order(spark, odd_dir, tmp_path):
     assert_matches_sql(store.read().select(*UPSERTED), queries.series_store_upsert, odd_dir)
 
 
+def test_importing_the_later_half_first_equals_one_whole_import(spark, odd_dir, tmp_path):
+    writes, store = inputs.writes(spark, odd_dir), SeriesStore(spark, str(tmp_path))
+    later = F.col("batch_id") >= writes.agg(F.median("batch_id")).first()[0]
+    for part in (writes.where(later), writes.where(~later)):
+        assert not part.isEmpty()
+        maintenance.import_write_log(part, store, loads=1)
+    loads = store.loads()
+    maintenance.import_write_log(writes.union(writes), store)
+    assert store.loads() == loads
+    assert_matches_sql(store.read().select(*UPSERTED), queries.series_store_upsert, odd_dir)
+    with pytest.raises(ValueError, match="whole batches"):
+        maintenance.import_write_log(writes.withColumn("site_id", F.col("site_id") + 100), store)
+
+
+def test_a_hot_log_is_sent_in_recorded_slices_of_rising_seq(spark, tmp_path, cluster_like, monkeypatch):
+    readings, sent = readings_of(spark, log("water", "W1", [(march(1), 1.0)] * 100)).coalesce(1), []
+
+    def send(messages, brokers, **options):
+        assert options == {"kafka.acks": "all"}
+        sent.append([seq for (seq,) in rows_of(messages, "seq")])
+        if len(sent) == 3:
+            raise Crash
+
+    monkeypatch.setattr(publish, "send_to_kafka", send)
+    with pytest.raises(Crash):
+        publish.publish(readings, str(tmp_path), "kafka://nowhere", **{"kafka.acks": "all"})
+    publish.publish(readings, str(tmp_path), "kafka://nowhere", **{"kafka.acks": "all"})
+    assert sum(sent[:2] + sent[3:], []) == list(range(1, 101)) and max(map(len, sent)) <= 40
+
+
+def test_an_expiry_that_loses_a_live_point_fails_and_leaves_the_store(store, tmp_path, monkeypatch):
+    def remove_everything(unwanted, *details):
+        SeriesStore.remove(store, F.lit(True), *details)
+
+    before = rows_of(store.read(), *POINT)
+    monkeypatch.setattr(store, "remove", remove_everything)
+    with pytest.raises(RuntimeError, match="do not add up"):
+        maintenance.expire_raw_points(store, at("2024-04-04 02:00"), str(tmp_path / "summaries"))
+    assert rows_of(store.read(), *POINT) == before
+
+
 def test_repeating_a_backfill_changes_no_value(spark, odd_dir, store):
     first = backfill.backfill(inputs.readings(spark, odd_dir), standard_catalog(), store)
     second = backfill.backfill(inputs.readings(spark, odd_dir), standard_catalog(), store)

@@ -62,7 +62,7 @@ def test_the_first_tuple_is_decoded(spark):
 
 def test_undecodable_messages_keep_their_payload_and_get_the_first_reason(spark):
     bad = messages.undecodable(messages.decode(_messages(spark, CORRUPT)))
-    assert [row[3:] for row in rows_of(bad)] == list(CORRUPT.items())
+    assert [row[3:5] for row in rows_of(bad)] == list(CORRUPT.items())
 
 
 def test_repair_reads_sloppy_messages_and_leaves_all_others_as_they_are(spark):
@@ -84,6 +84,21 @@ def test_the_lines_of_a_captured_log_keep_their_order_across_splits(spark, tmp_p
     assert len({row[2] for row in captured}) == len(lines)
 
 
+def test_rotated_files_continue_one_log_in_the_order_of_their_numbers(spark, tmp_path):
+    (folder := tmp_path / "site_id=7" / "topic=sensors.water").mkdir(parents=True)
+    for number in (9, 10):
+        (folder / f"out.{number}").write_text(f"first of {number}\n\nlast of {number}\n")
+    lines = ["first of 9", "", "last of 9", "first of 10", "", "last of 10"]
+    captured = feeds.message_log(spark, str(tmp_path), file_format="text")
+    assert rows_of(captured, "seq", "payload") == list(enumerate(lines, 1))
+
+
+def test_a_repair_ahead_of_the_messages_arrival_is_refused(spark):
+    payloads = ["('W1', '2024-02-30 08:30', 1)", "('W1', '2024-02-30 08:31', 2)", "('W1', '2024-03-32 08:30', 3)"]
+    repaired = messages.repair(messages.decode(_messages(spark, payloads)))
+    assert rows_of(repaired, "seq", "reason") == [(0, None), (1, "bad_time"), (2, "bad_time")]
+
+
 def test_strict_decoding_fails_on_a_bad_message_and_names_it(spark):
     with pytest.raises(PySparkException, match=f"site 1, topic sensors.water, seq {len(SOUND)}: no_match"):
         messages.decode_strictly(_messages(spark, [*SOUND, None])).collect()
@@ -135,20 +150,33 @@ def test_kafka_records_become_messages(spark):
         (feeds.DEFAULT_SITE, "sensors.hvac", 6, "\N{REPLACEMENT CHARACTER}", HALF_PAST),
         (12, "sensors.water", 5, "text", HALF_PAST),
     ]
-    with pytest.raises(PySparkException, match="must be a site id"):
-        feeds.from_kafka_records(frame(spark, KAFKA_RECORD, records).withColumn("key", F.lit(b"north"))).collect()
+
+
+def test_a_record_with_a_foreign_key_is_quarantined_and_never_repaired(spark):
+    keys = [b"north", b"", b" 12", b"1.0", b"\xff", b"9" * 20]
+    records = [(key, next(iter(SOUND)).encode(), "sensors.water", seq, HALF_PAST) for seq, key in enumerate(keys)]
+    decoded = messages.repair(messages.decode(feeds.from_kafka_records(frame(spark, KAFKA_RECORD, records))))
+    assert rows_of(messages.undecodable(decoded), "site_id", "reason") == [(None, "bad_key")] * len(keys)
+
+
+def test_a_message_sent_again_under_a_new_offset_keeps_its_seq(spark):
+    sent = feeds.to_kafka_records(_messages(spark, ["a", "b"]))
+    records = sent.union(sent).withColumns({"offset": F.monotonically_increasing_id(), "timestamp": F.lit(HALF_PAST)})
+    assert rows_of(feeds.from_kafka_records(records).distinct(), "seq", "payload") == [(0, "a"), (1, "b")]
 
 
 def test_messages_become_kafka_records_keyed_by_site_and_in_order(spark):
     shuffled = _messages(spark, [str(number) for number in range(50)]).repartition(4)
     records = feeds.to_kafka_records(shuffled).collect()
-    assert [tuple(record) for record in records] == [("sensors.water", "1", str(number)) for number in range(50)]
+    assert [record[:3] for record in records] == [("sensors.water", "1", str(number)) for number in range(50)]
 
 
 def test_kafka_is_read_from_the_earliest_offset_with_all_cores(spark):
-    assert feeds.kafka_options(spark, "kafka://a:9092,b:9092", ["water", "hvac"]) == {
+    assert feeds.kafka_options(spark, "kafka://a:9092,b:9092", ["water", "hvac"], **{"kafka.group.id": "g"}) == {
         "kafka.bootstrap.servers": "a:9092,b:9092",
         "subscribe": "sensors.water,sensors.hvac",
         "startingOffsets": "earliest",
+        "includeHeaders": "true",
+        "kafka.group.id": "g",
         "minPartitions": str(spark.sparkContext.defaultParallelism),
     }

@@ -14,7 +14,7 @@ from meterflow.plans.live import queries as live
 from meterflow.sources import inputs
 from meterflow.sources.catalog import standard_catalog
 from meterflow.sources.series_store import SeriesStore
-from meterflow.streaming import daily, monitors, presence
+from meterflow.streaming import carried, daily, monitors, presence
 from meterflow.streaming.job import StreamJob
 from meterflow.streaming.telemetry import start_telemetry
 from tests.helpers import (
@@ -64,25 +64,6 @@ def test_odd_rows_with_hot_groups(spark, odd_dir, cluster_like, name):
     assert_matches_sql(LIVE[name](spark, odd_dir), LIVE[name], odd_dir)
 
 
-@pytest.fixture
-def deliver(spark, tmp_path):
-    """Put readings into the job's inbox, run it until it has caught up, and return its result."""
-    inbox = tmp_path / "inbox"
-    inbox.mkdir()
-
-    def run(job, readings):
-        pq.write_table(arrow_table(inputs.READINGS, readings), inbox / f"{len(list(inbox.iterdir()))}.parquet")
-        job.watch(str(inbox)).awaitTermination()
-        return rows_of(job.result().drop("site_id"))
-
-    return run
-
-
-@pytest.fixture
-def folders(tmp_path):
-    return str(tmp_path / "output"), str(tmp_path / "checkpoint")
-
-
 def test_a_water_total_appears_when_its_day_closes_and_is_then_revised(spark, folders, deliver):
     job = daily.WaterTotals(spark, *folders)
     assert deliver(job, WATER_AT_THE_EDGES[:2]) == []
@@ -97,7 +78,8 @@ def test_a_water_total_appears_when_its_day_closes_and_is_then_revised(spark, fo
     assert rows_of(job.rejected.read(), "seq", "value") == [(8, 128), (9, 256)]
 
 
-def test_scheduled_runs_survive_compaction_and_housekeeping_between_them(spark, folders, deliver, capsys):
+def test_scheduled_runs_survive_compaction_and_housekeeping_between_them(spark, folders, deliver, capsys, monkeypatch):
+    monkeypatch.setattr(carried, "BATCHES_PER_COMPACTION", 2)
     expired = []
     for first in range(0, len(WATER_AT_THE_EDGES), 2):
         job = daily.WaterTotals(spark, *folders)

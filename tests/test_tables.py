@@ -1,17 +1,21 @@
 import shutil
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import patch
 from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from meterflow.session import SHARED_FOLDER_SETTING, shared_folder, staged
+from meterflow.operators.series import copies
+from meterflow.session import SHARED_FOLDER_SETTING, Successive, shared_folder, staged
+from meterflow.sources import tables, upserts
 from meterflow.sources.catalog import Catalog, standard_catalog
-from meterflow.sources.tables import Snapshot, Table
+from meterflow.sources.tables import Table
 from meterflow.sources.upserts import KeyedTable
-from tests.helpers import frame, physical_plan, rows_of
+from tests.helpers import frame, log, march, physical_plan, readings_of, rows_of
 
 SCHEMA = "id long, part string, value double"
 
@@ -108,13 +112,60 @@ def test_housekeeping_keeps_the_record_of_each_jobs_progress(spark, tmp_path, ro
     assert table.highest_tag("import_") == 7
 
 
-def test_a_snapshot_removes_only_its_own_old_loads(spark, tmp_path, rows):
-    Snapshot(spark, str(tmp_path), SCHEMA).replace(rows((1, "a", 0.0)), "earlier_run")
-    snapshot = Snapshot(spark, str(tmp_path), SCHEMA)
-    for number in (1, 2, 3, 4, 4):
-        snapshot.replace(rows((1, "a", float(number))), f"batch_{number}")
-    assert [load.tag for load in snapshot.loads()] == ["earlier_run", "batch_3", "batch_4"]
-    assert rows_of(snapshot.read(before="batch_4")) == [(1, "a", 3)]
+def test_a_writer_removes_only_its_own_loads_and_only_long_after_they_are_obsolete(spark, tmp_path, rows):
+    KeyedTable(spark, str(tmp_path), SCHEMA, ["id"]).upsert(rows((1, "a", 0.0)), "run_0")
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["id"], compact_every=2)
+    for number in range(1, 9):
+        earlier = table.read()
+        table.upsert(rows((1, "a", float(number))).coalesce(1), f"run_{number}")
+    assert [load.tag for load in table.loads() if load.tag] == ["run_0", "run_4", "run_5", "run_6", "run_7", "run_8"]
+    assert rows_of(earlier) == rows_of(table.read(before="run_8")) == [(1, "a", 7)]
+
+
+def test_appended_loads_are_folded_so_that_folders_do_not_pile_up(spark, tmp_path, rows):
+    table = Table(spark, str(tmp_path), SCHEMA, ["part"])
+    table.fold_every = 3
+    for number in range(20):
+        table.append(rows((number, "a", 0.0)).coalesce(1), f"run_{number}")
+    assert rows_of(table.read(), "id") == [(number,) for number in range(20)]
+    assert table.read(before="run_19").count() == 19
+    assert len(table.read().inputFiles()) <= 6 and len(table.loads()) <= 14
+
+
+def test_folding_a_keyed_table_keeps_its_deletes(spark, tmp_path, rows):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["id"], ["part"], compact_every=None)
+    table.fold_every = 2
+    for number in range(1, 8):
+        table.upsert(rows((0, "a", float(number)), (number, "b", 0.0)), delete=rows((number - 3, "b", 0.0)))
+    assert rows_of(table.read()) == [(0, "a", 7), (5, "b", 0), (6, "b", 0), (7, "b", 0)]
+
+
+def test_only_new_loads_are_looked_into(spark, tmp_path, rows):
+    table = KeyedTable(spark, str(tmp_path / "odd, name"), SCHEMA, ["id"], ["part"])
+    for number in range(3):
+        table.read()
+        table.upsert(rows((number, "a", 0.0)).coalesce(1))
+    with (
+        patch.object(upserts, "matching", wraps=upserts.matching) as globs,
+        patch.object(tables, "exists", wraps=tables.exists) as markers,
+    ):
+        assert table.read().count() == table.read().count() == 3
+    assert (globs.call_count, markers.call_count) == (1, 1)
+
+
+def test_a_loop_leaves_only_its_last_table(rows):
+    passes = Successive("trial")
+    first = passes.store(rows((1, "a", 1.0)))
+    folder = Path(urlparse(first.inputFiles()[0]).path).parent
+    assert rows_of(passes.store(first.withColumn("value", F.col("value") + 1))) == [(1, "a", 2)]
+    assert not folder.exists()
+
+
+def test_a_catalog_of_any_size_routes_readings(spark, either_plan):
+    model = standard_catalog().series[0]
+    catalog = Catalog(replace(model, path=f"path{number}", sensor=f"MiAC{number}") for number in range(12_000))
+    readings = readings_of(spark, log("electrical", "MiAC11999", [(march(1), 2.0)]))
+    assert rows_of(copies(readings, catalog), "path", "value") == [("path11999", 2)]
 
 
 def test_a_staged_table_is_gone_after_its_block(rows):
