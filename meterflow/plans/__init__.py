@@ -12,6 +12,7 @@ import inspect
 import pkgutil
 from collections.abc import Callable
 from importlib import resources
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,7 +32,7 @@ def all_queries() -> dict[str, Query]:
 
 def defining_sql(query: Query) -> str | None:
     """The SQL that states a query's result over views named like the input tables, if there is any."""
-    statement = resources.files(query.__module__.rpartition(".")[0]) / f"{query.__name__}.sql"
+    statement = Path(inspect.getfile(query)).with_name(f"{query.__name__}.sql")
     if not statement.is_file():
         return None
     shared = (resources.files(__name__) / "shared_definitions.sql").read_text()
