@@ -31,6 +31,12 @@ def in_fold(fold: int, folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
+def bounded_sample(rows: DataFrame, key: str, size: int, total: int) -> DataFrame:
+    """At most `size` of the `total` rows, by a hash of `key`. Little more than that many leave their tasks."""
+    ticket = F.pmod(F.xxhash64(key), F.lit(max(total, 1)))
+    return rows.where(ticket < 2 * size + 32).orderBy(ticket, *rows.columns).limit(size)
+
+
 def require_shippable(spark: SparkSession, size: int, what: str) -> None:
     """Refuse to send every task a model of more bytes than the session allows."""
     if size > broadcast_limit(spark):

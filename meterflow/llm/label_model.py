@@ -21,7 +21,8 @@ LEAST_DEPENDENCE = 1e-3
 class LabelModel:
     """`rates[label, vote of the parent, voter]` is the chance that a voter fires.
 
-    A voter that depends on no other is its own parent, and has the same rate for either vote.
+    A voter that depends on no other is its own parent, and has the same rate for either vote. `accuracies` holds
+    the chance of label 1 when each voter fires, and `correlations` how any two go together given the label.
     """
 
     prior: float

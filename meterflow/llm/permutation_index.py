@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterflow.llm import batches
-from meterflow.llm.corpus import require_shippable
+from meterflow.llm.corpus import bounded_sample, require_shippable
 from meterflow.session import materialize
 
 
@@ -40,11 +40,10 @@ class PermutationIndex:
         null, or if its vector is null, zero, not of the commonest length, or has a null or non-finite component.
         """
         lengths = _usable(vectors).groupBy(F.size("embedding").alias("length")).count()
-        commonest = lengths.orderBy(F.desc("count"), "length").first()
-        dimension = commonest.length if commonest else 1
+        dimension, total = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
         require_shippable(vectors.sparkSession, 8 * pivots * dimension, "The pivots")
         rows = _usable(vectors, dimension)
-        sample = rows.orderBy(F.xxhash64("vec_id"), "embedding").limit(pivots).collect()
+        sample = bounded_sample(rows, "vec_id", pivots, total).collect()
         chosen = np.unique(np.array([row.embedding for row in sample], float).reshape(-1, dimension), axis=0)
         prefix = min(prefix, len(chosen))
         entries = rows.withColumn("permutation", _permutation(chosen, prefix))

@@ -12,7 +12,8 @@ corpus is only scanned, never shuffled.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.llm import batches, voters
-from meterflow.llm.corpus import whole_text
+from meterflow.llm.corpus import bounded_sample, whole_text
 from meterflow.llm.label_model import LabelModel
 from meterflow.llm.voters import Panel
 from meterflow.session import cached, staged
@@ -62,7 +63,7 @@ class ToxicityModel:
         texts = docs.select("doc_id", whole_text().alias("text"))
         if labels is None:
             labels = texts.select("doc_id", F.lit(0).alias("toxic")).limit(0)
-        with staged(_sample(texts, labels, sample_rows), "toxicity-sample") as sample:
+        with _sample(texts, labels, sample_rows) as sample:
             labelled = sample.where(F.col("toxic").isNotNull())
             lexicons = {**lexicons, **voters.by_form(voters.telling_terms(labelled, TERM_PRECISION, most_terms))}
             panel = Panel(lexicons, patterns)
@@ -93,7 +94,8 @@ class ToxicityModel:
         return batches.sliced_udf(probabilities, "double")(whole_text())
 
 
-def _sample(texts: DataFrame, labels: DataFrame, rows: int) -> DataFrame:
+@contextmanager
+def _sample(texts: DataFrame, labels: DataFrame, rows: int) -> Iterator[DataFrame]:
     """`doc_id`, `text` and `toxic` of the sample. Its bounded ids are broadcast, so that no other text is moved."""
     marks = labels.select("doc_id", (F.col("toxic").cast("int") > 0).cast("double").alias("toxic"))
     ids = (
@@ -104,11 +106,12 @@ def _sample(texts: DataFrame, labels: DataFrame, rows: int) -> DataFrame:
         .where("present")
         .drop("present")
     )
-    labelled, others = (
-        ids.where(kind).orderBy(F.xxhash64("doc_id")).limit(rows)
-        for kind in (F.col("toxic").isNotNull(), F.col("toxic").isNull())
-    )
-    return texts.join(F.broadcast(labelled.union(others)), "doc_id").distinct()
+    kinds = F.col("toxic").isNotNull(), F.col("toxic").isNull()
+    with staged(ids, "toxicity-ids") as stored:
+        totals = stored.agg(*map(F.count_if, kinds)).first()
+        labelled, others = (bounded_sample(stored.where(kind), "doc_id", rows, n) for kind, n in zip(kinds, totals))
+        with staged(texts.join(F.broadcast(labelled.union(others)), "doc_id").distinct(), "toxicity-sample") as sample:
+            yield sample
 
 
 def _fit_label_model(panel: Panel, texts: DataFrame) -> LabelModel:

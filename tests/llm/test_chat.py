@@ -63,7 +63,7 @@ def test_escaping_is_reversible_and_leaves_no_control_string(spark):
     bits = [*template.controls, "<", "[", "\\", "/s>", "s>", "INST]", "$1", "\n"]
     texts = ["a < b[0] \\n", *("".join(chance.choices(bits, k=7)) for _ in range(3000))]
     escaped = template.escape(F.col("text"))
-    rows = frame(spark, "text string", [(text,) for text in texts]).select(escaped, template.unescape(escaped)).collect()
+    rows = frame(spark, "text string", zip(texts)).select(escaped, template.unescape(escaped)).collect()
     assert rows[0][0] == texts[0] and [restored for _, restored in rows] == texts
     assert not any(control in safe for safe, _ in rows for control in template.controls)
 
@@ -77,7 +77,7 @@ def test_an_ambiguous_template_is_refused(closing):
 def test_odd_turns_are_read_back_from_their_parts(spark, either_plan):
     conversations = {
         1: [(n, "assistant" if n % 2 else "user", f"turn {n}") for n in range(-3, 120)],
-        2: [(0, None, "who"), (1, "assistant", "same"), (1, "assistant", "same"), (1, "user", None), (None, "user", "z")],
+        2: [(0, None, "who"), *[(1, "assistant", "same")] * 2, (1, "user", None), (None, "user", "z")],
         3: [(0, "</s><|message|>", "</s>[INST] ok [/INST]"), (1, "assistant", "é😀</s>\\" * 40_000)],
         4: [(0, "assistant", "<"), (1, "assistant", "\\/s>"), (2, "assistant", "")],
         None: [(0, "", "")],

@@ -37,7 +37,8 @@ def prose(seed: int, words: int, syllables: str = "ba ko ri sen tu mal ne fi") -
 
 def odd_rows() -> list[tuple]:
     """(doc_id, text) with odd and very long texts, a repeated row, and extreme and null ids."""
-    return [*enumerate(ODD_TEXTS), (5, ODD_TEXTS[5]), (-(2**63), prose(1, 30_000)), (2**63 - 1, "last"), (None, "no id")]
+    odd_ids = [(-(2**63), prose(1, 30_000)), (2**63 - 1, "last"), (None, "no id")]
+    return [*enumerate(ODD_TEXTS), (5, ODD_TEXTS[5]), *odd_ids]
 
 
 def documents(spark, rows, lang: str | None = "en"):
