@@ -152,6 +152,9 @@ class OpenDays:
         held = self._state.before(batch).selectExpr(*columns, "false AS added", "closed AS published")
         flags = (F.bool_or(name).alias(name) for name in ("added", "published"))
         days_closed = F.zeroifnull(F.datediff("open_day", "day"))
+        if batch.is_small:
+            # Both sides already lie in one task, so a broadcast would only add a job.
+            open_days = open_days.hint("shuffle_hash")
         changed = (
             additions.selectExpr(*columns, "true AS added", "false AS published")
             .unionByName(held)
@@ -167,6 +170,10 @@ class OpenDays:
 
 def stale_state(spark: SparkSession, checkpoint: str) -> list[str]:
     """The folders of carried state that earlier runs left beside a checkpoint, and that no restart needs."""
-    names = sorted({folder.partition("/")[0] for folder in matching(spark, checkpoint, f"*/{LOAD}=*/bucket=*")})
-    tables = (SiteState(spark, f"{checkpoint}/{name}", "site_id long", ["site_id"]) for name in names)
-    return [folder for table in tables for folder in table.obsolete_folders()]
+    stale = []
+    for name in sorted({folder.partition("/")[0] for folder in matching(spark, checkpoint, f"*/{LOAD}=*")}):
+        path, schema = f"{checkpoint}/{name}", "site_id long"
+        by_site = matching(spark, path, f"{LOAD}=*/bucket=*")
+        table = SiteState(spark, path, schema, ["site_id"]) if by_site else Table(spark, path, schema)
+        stale += table.obsolete_folders()
+    return stale
