@@ -57,8 +57,8 @@ class ToxicityModel:
         """Learn from `docs` and, if given, `labels` with `doc_id` and `toxic` as 0 or 1.
 
         The classifier sees at most `sample_rows` labelled documents and as many others, picked by a hash of the id.
-        Each of the two mining steps adds at most `most_terms` terms. Null labels and labels of other documents are
-        ignored, and labels of one document that disagree count as toxic.
+        Copies of a text count once there. Each of the two mining steps adds at most `most_terms` terms. Null labels
+        and labels of other documents are ignored, and labels of one document that disagree count as toxic.
         """
         texts = docs.select("doc_id", whole_text().alias("text"))
         if labels is None:
@@ -110,7 +110,8 @@ def _sample(texts: DataFrame, labels: DataFrame, rows: int) -> Iterator[DataFram
     with staged(ids, "toxicity-ids") as stored:
         totals = stored.agg(*map(F.count_if, kinds)).first()
         labelled, others = (bounded_sample(stored.where(kind), "doc_id", rows, n) for kind, n in zip(kinds, totals))
-        with staged(texts.join(F.broadcast(labelled.union(others)), "doc_id").distinct(), "toxicity-sample") as sample:
+        picked = texts.join(F.broadcast(labelled.union(others)), "doc_id")
+        with staged(picked.groupBy("text", "toxic").agg(F.min("doc_id").alias("doc_id")), "toxicity-sample") as sample:
             yield sample
 
 

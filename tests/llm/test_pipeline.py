@@ -7,8 +7,7 @@ import pyarrow.parquet as pq
 import corpus_pipeline
 from meterflow.llm import corpus
 from tests.helpers import arrow_table
-from tests.llm.test_toxicity import with_words
-from tests.llm.texts import prose
+from tests.llm.texts import prose, with_words
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long, score string, fingerprint string"
 

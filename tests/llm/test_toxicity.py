@@ -1,7 +1,5 @@
 """All abusive texts here are made up for the tests."""
 
-import random
-
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -10,14 +8,7 @@ from meterflow.llm import queries, voters
 from meterflow.llm.label_model import LabelModel
 from meterflow.llm.toxicity import ToxicityModel
 from tests.helpers import frame
-from tests.llm.texts import by_id, documents, fold_of, odd_rows, prose
-
-
-def with_words(seed: int, inserted: list[str]) -> str:
-    chance, words = random.Random(seed), prose(seed, 60).split(" ")
-    for word in chance.choices(inserted, k=3):
-        words.insert(chance.randrange(len(words)), word)
-    return " ".join(words)
+from tests.llm.texts import by_id, documents, fold_of, odd_rows, prose, with_words
 
 
 def test_the_label_model_finds_accuracies_and_a_copied_voter_without_labels():
