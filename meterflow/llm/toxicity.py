@@ -33,6 +33,8 @@ THRESHOLD = 0.3
 TERM_PRECISION = 0.75
 # A vote is a feature of this size and a term one of 1, so that the penalty trusts a rare word less than a voter.
 VOTE_SIZE = 4
+# The weight of an example with its votes hidden. It is small, so that a term needs many toxic texts to count alone.
+HIDDEN_VOTES_WEIGHT = 0.03
 
 
 @dataclass(frozen=True)
@@ -145,12 +147,13 @@ def _fit_classifier(panel: Panel, examples: DataFrame) -> tuple[np.ndarray, floa
     """
     unlisted = F.filter("all", lambda feature: feature >= len(panel.names) + panel.listed_terms)
     views = F.when(F.size(unlisted) > 0, F.array("all", unlisted)).otherwise(F.array("all"))
+    weight = F.when(F.col("hidden") == 1, HIDDEN_VOTES_WEIGHT).otherwise(1.0)
     features = batches.sliced_udf(lambda texts: batches.pack(*_features(panel, texts)), "array<long>")
     rows = (
         examples.select(features(F.col("text")).alias("all"), "toxic")
-        .select(F.explode(views).alias("view"), "toxic")
+        .select(F.posexplode(views).alias("hidden", "view"), "toxic")
         .groupBy(F.col("view").cast("array<string>").alias("present"))
-        .agg(F.array(F.sum(1 - F.col("toxic")), F.sum("toxic")).alias("weights"))
+        .agg(F.array(F.sum(weight * (1 - F.col("toxic"))), F.sum(weight * F.col("toxic"))).alias("weights"))
         .select("present", F.posexplode("weights").alias("label", "weight"))
         .coalesce(examples.sparkSession.sparkContext.defaultParallelism)
     )

@@ -43,7 +43,7 @@ PATTERNS = {
     "shouting": r"[A-Z]{3} [A-Z]{3,} [A-Z]{3,}!",
 }
 
-# The share of a text's words from which those in any lexicon count as dense.
+# The share of a text's words from which those in any lexicon, not counting the first, are dense.
 DENSE_SHARE = 0.005
 
 
@@ -78,7 +78,8 @@ class Panel:
         listed = self._listed[found].any(axis=1)
         hits = batches.sums_between(listed.any(axis=1), bounds)
         matched = [np.asarray(pc.match_substring_regex(texts, pattern)) for pattern in self._patterns]
-        votes = [batches.sums_between(listed, bounds) > 0, hits > 1, hits > DENSE_SHARE * np.diff(offsets), *matched]
+        dense = hits - 1 > DENSE_SHARE * np.diff(offsets)
+        votes = [batches.sums_between(listed, bounds) > 0, hits > 1, dense, *matched]
         place, form = np.nonzero(found >= 0)
         return np.column_stack(votes).astype(np.int8), batches.owners_of(bounds)[place], found[place, form]
 
