@@ -33,7 +33,8 @@ def rebuild_store(
     """
     messages = decode(spread(message_log(spark, source, catalog.topics, file_format, **options)))
     points = SeriesStore(spark, store)
-    with staged(repair(messages) if forgiving else messages, "decoded") as decoded:
+    # With these folders, the steps for bad messages and for meters read only their own few rows.
+    with staged(repair(messages) if forgiving else messages, "decoded", ["reason", "topic"]) as decoded:
         if strict and (stop := first_undecodable(decoded).orderBy(*LOG).first()):
             raise UndecodableMessage(*stop)
         quarantine_table(spark, store).replace(undecodable(decoded))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,12 +63,12 @@ def materialize(rows: DataFrame, name: str) -> DataFrame:
 
 
 @contextmanager
-def staged(rows: DataFrame, name: str) -> Iterator[DataFrame]:
+def staged(rows: DataFrame, name: str, partition_by: Sequence[str] = ()) -> Iterator[DataFrame]:
     """Like `materialize`, for a job that is done with the table at the end of the block, where it is removed."""
     spark = rows.sparkSession
     folder = OwnFolder(spark, f"{shared_folder(spark)}/meterflow", f"{name}-")
     try:
-        rows.write.mode("append").parquet(folder.location)
+        rows.write.mode("append").parquet(folder.location, partitionBy=list(partition_by) or None)
         yield spark.read.schema(rows.schema).parquet(folder.location)
     finally:
         folder.remove()
