@@ -20,9 +20,13 @@ from meterflow.llm import batches
 from meterflow.llm.corpus import whole_text
 
 BLOCK_BYTES = 32 * 2**20
+# A text may have a key for every byte, so the arrays for a slice take dozens of times its size.
+SLICE_BYTES = 2**20
 
 # Gives the list of keys, such as words, of each text.
 KeysOf = Callable[[pa.Array], pa.Array]
+# Given the table's rows for a block, gives the function from some of its texts to their columns.
+Scorer = Callable[[pa.Table], Callable[[pa.Array], dict[str, np.ndarray]]]
 
 
 @dataclass(frozen=True)
@@ -44,26 +48,23 @@ class BlockedCorpus:
 
         def count(docs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in docs:
-                parts = [_count(batch[part], keys_of) for part in batches.slices(batch["text"])]
+                parts = [_count(batch[part], keys_of) for part in batches.slices(batch["text"], SLICE_BYTES)]
                 summed = pa.concat_tables(parts).group_by("key", use_threads=False).aggregate([("n", "sum")])
                 yield from summed.rename_columns({"n_sum": "n"}).select(["key", "n"]).to_batches()
 
         partial = self.docs.select("text", "trains").mapInArrow(count, f"key {key_type}, n long")
         return partial.groupBy("key").agg(F.sum("n").alias("n"))
 
-    def score(
-        self, keys_of: KeysOf, table: DataFrame, score_block: Callable[[pa.Array, pa.Table], dict], columns: str
-    ) -> DataFrame:
-        """`doc_id` and the `columns` that `score_block` gives for a block's texts and its rows of `table`."""
+    def score(self, keys_of: KeysOf, table: DataFrame, scorer: Scorer, columns: str) -> DataFrame:
+        """`doc_id` and the `columns` that the `scorer` for a block's rows of `table` gives for its texts."""
 
         def ask(block: pa.Table) -> pa.Table:
-            texts = block["text"].combine_chunks()
-            keys = pa.chunked_array([keys_of(texts[part]).flatten().unique() for part in batches.slices(texts)])
-            distinct = keys.unique()
-            return pa.table({"asker": pa.repeat(block["block"][0], len(distinct)), "key": distinct})
+            keys = pa.chunked_array([keys_of(docs["text"]).flatten().unique() for docs in _sliced(block)]).unique()
+            return pa.table({"asker": pa.repeat(block["block"][0], len(keys)), "key": keys})
 
         def answer(block: pa.Table, answers: pa.Table) -> pa.Table:
-            return pa.table({"doc_id": block["doc_id"], **score_block(block["text"].combine_chunks(), answers)})
+            scores = scorer(answers)
+            return pa.concat_tables(pa.table({"doc_id": d["doc_id"], **scores(d["text"])}) for d in _sliced(block))
 
         block = F.pmod(F.xxhash64("doc_id"), F.lit(self.blocks)).alias("block")
         # All uses of these blocks within one plan read the same shuffle.
@@ -74,6 +75,12 @@ class BlockedCorpus:
         return blocks.cogroup(answers).applyInArrow(answer, f"doc_id {id_type}, {columns}")
 
 
+def _sliced(block: pa.Table) -> Iterator[pa.RecordBatch]:
+    for batch in block.to_batches():
+        yield from (batch[part] for part in batches.slices(batch["text"], SLICE_BYTES))
+    pa.default_memory_pool().release_unused()
+
+
 def _count(docs: pa.RecordBatch, keys_of: KeysOf) -> pa.Table:
     keys, offsets = batches.unpack(keys_of(docs["text"]))
     coded = keys.dictionary_encode()

@@ -16,6 +16,7 @@ The weights depend only on counts, not on the order of the texts, which makes th
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -49,17 +50,19 @@ def score(corpus: BlockedCorpus, depth: int = 4) -> DataFrame:
     def grams_of(texts: pa.Array) -> pa.Array:
         return batches.pack(*_grams(texts, depth))
 
-    def score_block(texts: pa.Array, lengths: pa.Table) -> dict:
+    def scorer(lengths: pa.Table) -> Callable[[pa.Array], dict]:
         index, bits_of = pd.Index(lengths["key"].to_numpy()), lengths["bits"].to_numpy()
-        size, bits = np.empty(len(texts), np.int64), np.empty(len(texts))
-        for part in batches.slices(texts, 2**20):
-            grams, offsets = _grams(texts[part], depth)
-            size[part], bits[part] = np.diff(offsets), batches.sums_between(bits_of[index.get_indexer(grams)], offsets)
-        return {"n_bytes": size, "bits_per_byte": bits / size, "score": -bits * math.log10(2)}
+
+        def scores(texts: pa.Array) -> dict:
+            grams, offsets = _grams(texts, depth)
+            size, bits = np.diff(offsets), batches.sums_between(bits_of[index.get_indexer(grams)], offsets)
+            return {"n_bytes": size, "bits_per_byte": bits / size, "score": -bits * math.log10(2)}
+
+        return scores
 
     with staged(corpus.counts(grams_of, "long"), "gram-counts") as counts:
         lengths = materialize(code_lengths(counts, depth), "code-lengths")
-    return corpus.score(grams_of, lengths, score_block, "n_bytes long, bits_per_byte double, score double")
+    return corpus.score(grams_of, lengths, scorer, "n_bytes long, bits_per_byte double, score double")
 
 
 def code_lengths(counts: DataFrame, depth: int, shard_grams: int = SHARD_GRAMS) -> DataFrame:

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,22 +23,27 @@ def score(corpus: BlockedCorpus) -> DataFrame:
     Repeated rows each count.
     """
     counts = materialize(corpus.counts(batches.lower_words, "string").where(F.col("n") > 0), "word-counts")
-    words, kinds = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    uses, kinds = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     ends = corpus.docs.where("trains").count()
-    tokens = words + ends
+    tokens = uses + ends
     mass = tokens + (kinds + (ends > 0) + 1) / 2
 
-    def score_block(texts: pa.Array, known: pa.Table) -> dict:
-        lists = pa.chunked_array([batches.lower_words(texts[part]) for part in batches.slices(texts)])
-        offsets = batches.offsets_of(pc.list_value_length(lists))
-        row = np.asarray(pc.index_in(pc.list_flatten(lists), known["key"]).fill_null(-1))
-        scores = np.log10((np.append(known["n"], 0) + 0.5) / mass)
-        return {
-            "n_tokens": np.diff(offsets) + 1,
-            "n_known": batches.sums_between(row >= 0, offsets).astype(np.int64) + (ends > 0),
-            "train_tokens": np.full(len(texts), tokens),
-            "base_score": batches.sums_between(scores[row], offsets) + np.log10((ends + 0.5) / mass),
-        }
+    def scorer(known: pa.Table) -> Callable[[pa.Array], dict]:
+        index = pd.Index(known["key"].to_numpy())
+        of_word = np.log10((np.append(known["n"], 0) + 0.5) / mass)
+
+        def scores(texts: pa.Array) -> dict:
+            words, offsets = batches.unpack(batches.lower_words(texts))
+            coded = words.dictionary_encode()
+            row = index.get_indexer(np.asarray(coded.dictionary))[np.asarray(coded.indices)]
+            return {
+                "n_tokens": np.diff(offsets) + 1,
+                "n_known": batches.sums_between(row >= 0, offsets).astype(np.int64) + (ends > 0),
+                "train_tokens": np.full(len(texts), tokens),
+                "base_score": batches.sums_between(of_word[row], offsets) + np.log10((ends + 0.5) / mass),
+            }
+
+        return scores
 
     columns = "n_tokens long, n_known long, train_tokens long, base_score double"
-    return corpus.score(batches.lower_words, counts, score_block, columns)
+    return corpus.score(batches.lower_words, counts, scorer, columns)
