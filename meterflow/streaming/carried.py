@@ -51,7 +51,9 @@ class Batch:
             return state.join(self.rows.select("site_id").distinct(), "site_id", "left_semi")
         buckets = sorted({site // SITES_PER_RUN % BUCKETS for site in self._sites})
         listed = F.expr(f"site_id IN ({', '.join(f'{site}L' for site in self._sites) or 'NULL'})")
-        return self.sized(state.where(F.col("bucket").isin(buckets) & listed))
+        own = state.where(F.col("bucket").isin(buckets) & listed)
+        # The many files of a large fleet are searched by many tasks, even if what they find fits one.
+        return own.repartition(1) if self.is_small and len(state.inputFiles()) > BUCKETS else self.sized(own)
 
 
 class SiteState(KeyedTable):
