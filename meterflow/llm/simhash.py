@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from meterflow.llm import batches
 from meterflow.llm.components import LINKS, components, stars
 from meterflow.llm.corpus import whole_text
-from meterflow.operators.skew import broadcast_limit, lookup, size_in_bytes, task_count
+from meterflow.operators.skew import broadcast_limit, lookup, salted_join, size_in_bytes, task_count
 from meterflow.session import materialize, staged
 
 BITS = 64
@@ -76,15 +76,14 @@ def link(prints: DataFrame, radius: int = 4, bucket_variants: int = BUCKET_VARIA
     distinct = prints.dropna().groupBy("fingerprint").agg(F.min("doc_id").cast("long").alias("node"))
     with ExitStack() as stored:
         nodes = stored.enter_context(staged(distinct.repartition(task_count(prints.sparkSession)), "nodes"))
-        levels = _buckets(nodes, math.ceil(radius / 2), bucket_variants, stored)
-        links = reduce(DataFrame.union, [_collisions(rows, bits, radius) for rows, bits in levels])
+        links = _collisions(dict(_buckets(nodes, math.ceil(radius / 2), bucket_variants, stored)), radius)
         component = F.coalesce("component", "node").alias("component_id")
         named = materialize(nodes.join(components(links), "node", "left").select("fingerprint", component), "groups")
-    return lookup(prints, named, ["fingerprint"]).select("doc_id", "fingerprint", "component_id")
+    return salted_join(prints, named, ["fingerprint"]).select("doc_id", "fingerprint", "component_id")
 
 
-def _buckets(nodes: DataFrame, half: int, limit: int, stored: ExitStack) -> Iterator[tuple[DataFrame, int]]:
-    """Rows of `node`, `fingerprint` and `bucket`, the leading bits of some variants, with the number of those bits.
+def _buckets(nodes: DataFrame, half: int, limit: int, stored: ExitStack) -> Iterator[tuple[int, DataFrame]]:
+    """Numbers of bits, each with rows of `node`, `fingerprint` and `bucket`: so many leading bits of some variants.
 
     Together they stand for every variant once. Buckets of over `limit` variants are split until the key is whole.
     """
@@ -94,17 +93,17 @@ def _buckets(nodes: DataFrame, half: int, limit: int, stored: ExitStack) -> Iter
         step = min(max(math.ceil(math.log2(max(2 * load / limit, 2))), 12 if bits else 1), SPLIT_BITS, BITS - bits)
         rows, bits = _split(rows, bits, step, half), bits + step
         if bits == BITS:
-            yield rows, bits
+            yield bits, rows
             return
         sizes = F.lit([_ball_size(BITS - bits, half - spent) for spent in range(half + 1)])
         loads = rows.groupBy("bucket").agg(F.sum(sizes[_flipped(bits)]).alias("load"))
         crowded = stored.enter_context(staged(loads.where(F.col("load") > limit), "crowded"))
         load = crowded.agg(F.max("load")).first()[0]
         if load is None:
-            yield rows, bits
+            yield bits, rows
             return
         marked = lookup(rows, crowded, ["bucket"])
-        yield marked.where(F.col("load").isNull()).drop("load"), bits
+        yield bits, marked.where(F.col("load").isNull()).drop("load")
         rows = stored.enter_context(staged(marked.where(F.col("load").isNotNull()).drop("load"), "crowd"))
 
 
@@ -126,16 +125,18 @@ def _split(rows: DataFrame, bits: int, step: int, half: int) -> DataFrame:
     return flips.select("node", "fingerprint", unflipped.bitwiseXOR(F.col("flips")).alias("bucket"))
 
 
-def _collisions(rows: DataFrame, bits: int, radius: int) -> DataFrame:
+def _collisions(rows_by_bits: dict[int, DataFrame], radius: int) -> DataFrame:
     """Verified links that connect whatever the colliding pairs within the radius connect.
 
     Of the fingerprints that share a variant, each is paired with the one nearest to that variant only. Any two
     within the radius share a variant halfway between them, whose nearest is then within the radius of both.
     """
-    half, rest = math.ceil(radius / 2), np.uint64((1 << BITS - bits) - 1)
-    balls = [_ball(BITS - bits, half - spent) for spent in range(half + 1)]
+    half = math.ceil(radius / 2)
+    balls_by_bits = {bits: [_ball(BITS - bits, half - spent) for spent in range(half + 1)] for bits in rows_by_bits}
 
     def collide(bucket: pa.Table) -> pa.Table:
+        bits = bucket["bits"][0].as_py()
+        balls, rest = balls_by_bits[bits], np.uint64((1 << BITS - bits) - 1)
         node, prints = bucket["node"].to_numpy(), bucket["fingerprint"].to_numpy().view(np.uint64)
         centres = bucket["bucket"].to_numpy().view(np.uint64) | prints & rest
         by_spent = [np.flatnonzero(np.bitwise_count(centres ^ prints) == spent) for spent in range(half + 1)]
@@ -154,7 +155,8 @@ def _collisions(rows: DataFrame, bits: int, radius: int) -> DataFrame:
         verified = np.bitwise_count(prints[one] ^ prints[other]) <= radius
         return stars(node[one[verified]], node[other[verified]])
 
-    return rows.groupBy("bucket").applyInArrow(collide, LINKS)
+    rows = reduce(DataFrame.unionByName, (own.withColumn("bits", F.lit(bits)) for bits, own in rows_by_bits.items()))
+    return rows.groupBy("bucket", "bits").applyInArrow(collide, LINKS)
 
 
 def _ball_size(bits: int, radius: int) -> int:
