@@ -1,8 +1,8 @@
 """Packing documents into training sequences by first-fit decreasing.
 
 A document is cut only if it is longer than a sequence. Documents are dealt into random groups of a fixed size, and
-each group is packed by itself, so the job is one shuffle and no task grows with the corpus. A tournament tree over
-the room left in each sequence finds the first one that fits in logarithmic time (Johnson, 1974).
+each group is packed by itself, so the job is one shuffle and no group grows with the corpus or with its longest text.
+A tournament tree over the room left in each sequence finds the first one that fits in logarithmic time (Johnson, 1974).
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from meterflow.llm.corpus import whole_text
 ID_BYTES = 4
 CAPACITY = 2048
 GROUP_DOCUMENTS = 8192
+GROUP_BYTES = 16 * 2**20
 
 
 def pack(docs: DataFrame, tokenizer: Tokenizer, end_id: int, capacity: int = CAPACITY, seed: int = 0) -> DataFrame:
@@ -29,8 +30,10 @@ def pack(docs: DataFrame, tokenizer: Tokenizer, end_id: int, capacity: int = CAP
     return place(cut(docs, tokenizer, end_id, capacity), group_count(docs), capacity, seed)
 
 
-def group_count(docs: DataFrame, group_documents: int = GROUP_DOCUMENTS) -> int:
-    return max(1, math.ceil(docs.count() / group_documents))
+def group_count(docs: DataFrame, group_documents: int = GROUP_DOCUMENTS, group_bytes: int = GROUP_BYTES) -> int:
+    """Enough groups for an average one to stay within both sizes, whether the texts are headlines or books."""
+    count, size = docs.agg(F.count("*"), F.sum(F.octet_length(F.col("text").cast("string")))).first()
+    return max(1, math.ceil(count / group_documents), math.ceil((size or 0) / group_bytes))
 
 
 def cut(docs: DataFrame, tokenizer: Tokenizer, end_id: int, capacity: int = CAPACITY) -> DataFrame:
@@ -63,6 +66,7 @@ def place(pieces: DataFrame, groups: int, capacity: int = CAPACITY, seed: int =
 
     Other columns are carried along, so drop `ids` first if only the plan is wanted. Of equally long pieces the
     smaller `doc_id` and `start` go first. The group follows from the id and `seed`, so a retried task repeats it.
+    A full piece shares its sequence with nothing, so those of a long document are dealt over all groups.
     """
     pieces = pieces.drop("sequence_id", "offset")
     schema = StructType(list(pieces.schema)).add("sequence_id", "long").add("offset", "long")
@@ -74,7 +78,8 @@ def place(pieces: DataFrame, groups: int, capacity: int = CAPACITY, seed: int =
         placed = ordered.drop_columns("sequence_id").append_column("sequence_id", numbered)
         return placed.append_column("offset", pa.array(offsets))
 
-    first_of_group = F.shiftleft(F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(groups)), 32)
+    start_if_full = F.when(F.col("length") == capacity, F.col("start"))
+    first_of_group = F.shiftleft(F.pmod(F.xxhash64("doc_id", start_if_full, F.lit(seed)), F.lit(groups)), 32)
     return pieces.withColumn("sequence_id", first_of_group).groupBy("sequence_id").applyInArrow(place_group, schema)
 
 

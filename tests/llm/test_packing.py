@@ -79,3 +79,12 @@ def test_packed_pieces(spark, sample_dir, sample_docs, library_tokenizer):
         filled[piece.sequence_id] += piece.length
     assert covered == {doc_id: len(own) for doc_id, own in ids.items()}
     assert max(filled.values()) == 2048 and sum(filled.values()) > 0.99 * 2048 * len(filled)
+
+
+def test_a_few_long_texts_make_many_groups_of_even_size(spark, tokenizer):
+    docs = documents(spark, [(1, "word " * 40_000), (2, "word " * 100), (3, None)])
+    groups = packing.group_count(docs, group_bytes=25_000)
+    placed = packing.place(packing.cut(docs, tokenizer, 1, capacity=64), groups, capacity=64).collect()
+    tokens = np.bincount([row.sequence_id >> 32 for row in placed], [row.length for row in placed])
+    assert len(tokens) == groups == 9 and tokens.sum() == 40_103 and tokens.max() < 1.5 * tokens.mean()
+    assert len({(row.sequence_id, row.offset) for row in placed}) == len(placed)
