@@ -99,6 +99,12 @@ def packing_manifest(docs: DataFrame) -> DataFrame:
     return packing.place(summed, packing.group_count(docs))
 
 
+def packed_tokens(docs: DataFrame) -> DataFrame:
+    """The `packing_manifest` with the `ids` themselves, from which `packing.sequences` makes a trainer's rows."""
+    pieces = packing.pack(docs, _tokenizer(), END_ID).withColumn("ids_crc32", F.crc32("ids"))
+    return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids")
+
+
 def toxicity_model(docs: DataFrame, data_dir: str) -> ToxicityModel:
     """A model of `docs` and the folder's labels that has seen nothing of the held-out quarter."""
     return ToxicityModel.fit(docs.where(~_toxicity_held_out()), corpus.read(docs.sparkSession, data_dir, "labels"))

@@ -2,10 +2,11 @@
 
 from pathlib import Path
 
+import numpy as np
 import pyarrow.parquet as pq
 
 import corpus_pipeline
-from meterflow.llm import corpus
+from meterflow.llm import corpus, packing
 from tests.helpers import arrow_table
 from tests.llm.texts import prose, with_words
 
@@ -33,12 +34,16 @@ def test_each_stage_removes_what_it_is_for(spark, tmp_path):
         stage(spark, docs, folder).write.parquet(str(tmp_path / name))
         docs = spark.read.parquet(str(tmp_path / name))
         assert {row.doc_id for row in docs.select("doc_id").collect()} == set(left)
-    assert docs.columns == ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
+    assert docs.columns == ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids"]
 
 
-def test_a_whole_run_keeps_one_of_two_copies(spark, tmp_path):
+def test_a_whole_run_gives_the_tokens_of_one_of_two_copies(spark, tmp_path, library_tokenizer):
     folder = write_corpus(tmp_path, {1: prose(1, 80), 2: prose(1, 80), 3: None})
-    assert [(row.doc_id, row.offset) for row in corpus_pipeline.run(spark, folder).collect()] == [(1, 0)]
+    pieces = corpus_pipeline.run(spark, folder)
+    assert [(row.doc_id, row.offset) for row in pieces.collect()] == [(1, 0)]
+    (sequence,) = packing.sequences(pieces).collect()
+    ids = [*library_tokenizer.encode(prose(1, 80), add_special_tokens=False).ids, 1]
+    assert np.frombuffer(sequence.ids, "<u4").tolist() == ids + [0] * sequence.padding
 
 
 def test_an_empty_corpus(spark, tmp_path):
