@@ -1,4 +1,4 @@
-"""From raw documents to a plan of training sequences: drop toxic texts, junk and near copies, and pack the rest."""
+"""From raw documents to training sequences: drop toxic texts, junk and near copies, and pack the rest."""
 
 from __future__ import annotations
 
@@ -26,8 +26,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document its place in a sequence of 2,048 tokens, and a checksum of its ids."""
-    return queries.packing_manifest(docs)
+    """Every piece of every document: its token ids, their checksum and its place in a sequence of 2,048 tokens."""
+    return queries.packed_tokens(docs)
 
 
 STAGES = [
