@@ -32,14 +32,17 @@ SITES_PER_RUN, BUCKETS = 4096, 64
 
 
 class Batch:
-    """A micro-batch's `rows` and `tag`, with what one look at it tells: its sites, and whether it is small."""
+    """A micro-batch's `rows` and `tag`, with what one look at it tells: its sites, and how large they are."""
 
     def __init__(self, rows: DataFrame, tag: str):
-        sizes = dict(rows.groupBy("site_id").count().take(LISTED_SITES + 1))
+        sizes = dict(rows.groupBy("site_id").count().orderBy(F.desc("count")).take(LISTED_SITES + 1))
+        hot_rows = least_hot_rows(rows.sparkSession)
         self.tag = tag
         self.is_empty = not sizes
         self._sites = [site for site in sizes if site is not None] if len(sizes) <= LISTED_SITES else None
-        self.is_small = self._sites is not None and sum(sizes.values()) <= least_hot_rows(rows.sparkSession)
+        self.is_small = self._sites is not None and sum(sizes.values()) <= hot_rows
+        # No log is larger than its site, so most batches need no sample to tell that none is hot.
+        self.may_be_hot = max(sizes.values(), default=0) > hot_rows
         self.rows = self.sized(rows)
 
     def sized(self, rows: DataFrame) -> DataFrame:
@@ -81,12 +84,12 @@ class ContinuedArrivals(Arrivals):
     group has already passed has no place in that order, and is left out.
     """
 
-    def __init__(self, readings: DataFrame, sensors: DataFrame, keys: Sequence[str], is_small: bool):
+    def __init__(self, readings: DataFrame, sensors: DataFrame, keys: Sequence[str], may_be_hot: bool):
         self.sensors = sensors
         past = sensors.where(F.col("past_seq").isNotNull())
         stand_in = (F.col(f"past_{name}").alias(name) for name in ("seq", "ts", "value"))
         self._stand_ins = past.select(*SENSOR, *stand_in, "past_seq")
-        super().__init__(None if is_small else self._after_stand_ins(readings), keys)
+        super().__init__(self._after_stand_ins(readings) if may_be_hot else None, keys)
 
     def preceding(self, rows: DataFrame, **folds: Fold) -> DataFrame:
         marked = super().preceding(self._after_stand_ins(rows), passed=overall(largest("past_seq")), **folds)
@@ -131,7 +134,7 @@ class Progress:
         if not overtaken.isEmpty():
             behind = lookup(readings.select(*READING_COLUMNS), overtaken, keys, "inner").where("seq <= passed")
             self.set_aside.append(delivered_once(behind).withColumn("reason", F.lit(SEQ_PASSED)), batch.tag)
-        return ContinuedArrivals(readings, sensors, keys, batch.is_small)
+        return ContinuedArrivals(readings, sensors, keys, batch.may_be_hot)
 
 
 class OpenDays:

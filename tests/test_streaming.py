@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from meterflow.cli import main
 from meterflow.jobs.ingest import quarantine_table
+from meterflow.operators.skew import HOT_ROWS_SETTING
 from meterflow.plans import all_queries
 from meterflow.plans.live import queries as live
 from meterflow.sources import inputs
@@ -26,7 +27,9 @@ from tests.helpers import (
     log,
     march,
     march_day,
+    readings_of,
     rows_of,
+    settings,
 )
 
 LIVE = {name: query for name, query in all_queries().items() if query.__module__ == live.__name__}
@@ -78,6 +81,20 @@ def test_a_water_total_appears_when_its_day_closes_and_is_then_revised(spark, fo
     assert rows_of(job.rejected.read(), "seq", "value") == [(8, 128), (9, 256)]
 
 
+def test_a_large_batch_of_small_sites_is_not_searched_for_hot_logs(spark, folders, deliver, monkeypatch):
+    monkeypatch.delattr("meterflow.operators.ordered.sampled")
+    fleet = [row | {"site_id": site} for site in range(3) for row in WATER_AT_THE_EDGES[:4]]
+    with settings(spark, {HOT_ROWS_SETTING: 4}):
+        assert deliver(daily.WaterTotals(spark, *folders), fleet) == [(march_day(1), 11, 3, 1)] * 3
+
+
+def test_a_hot_site_is_noticed_among_more_sites_than_a_batch_lists(spark, monkeypatch):
+    monkeypatch.setattr(carried, "LISTED_SITES", 2)
+    fleet = (log("water", "W1", [(march(1), 1.0)] * (5 if site == 17 else 1), site) for site in range(40))
+    with settings(spark, {HOT_ROWS_SETTING: 4}):
+        assert carried.Batch(readings_of(spark, *fleet), "first").may_be_hot
+
+
 def test_scheduled_runs_survive_compaction_and_housekeeping_between_them(spark, folders, deliver, capsys, monkeypatch):
     monkeypatch.setattr(carried, "BATCHES_PER_COMPACTION", 2)
     expired = []
