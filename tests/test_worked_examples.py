@@ -16,10 +16,10 @@ UNUSABLE = [(march(1), None), (march(1), math.nan), (march(1), math.inf), (None,
 
 @pytest.fixture
 def run(spark, tmp_path):
-    """Run a ready-made query on tables that hold only the given readings and sites."""
+    """Run a ready-made query on tables that hold only the given rows."""
 
-    def query(name: str, *logs, sites=()):
-        write_tables(tmp_path, sensor_readings=[row for rows in logs for row in rows], sites=sites)
+    def query(name: str, *logs, **other_tables):
+        write_tables(tmp_path, sensor_readings=[row for rows in logs for row in rows], **other_tables)
         return rows_of(all_queries()[name](spark, str(tmp_path)))
 
     return query
@@ -29,6 +29,14 @@ def hourly(*values: float, day: int = 4):
     return [(march(day) + hour * HOUR, float(value)) for hour, value in enumerate(values)]
 
 
+def writes(*entries):
+    """A write log from (tier and series, ts, value, day of April on which it was written), one batch for each."""
+    return [
+        (1, name.partition(".")[0], f"root.{name}.value", ts, value, batch_id, -batch_id, at(f"2024-04-0{day}"))
+        for batch_id, (name, ts, value, day) in enumerate(entries)
+    ]
+
+
 def test_daily_energy_counts_late_and_resent_readings_of_declared_devices_only(spark):
     used = [(march(1), 1.0), (march(2), 2.0), (march(1, "23:59:59.999999"), 4.0), (march(1), 1.0), (march(2), -0.5)]
     readings = readings_of(
@@ -185,3 +193,45 @@ def test_what_late_water_readings_do_to_the_daily_figures(run):
     assert restated == [(march_day(1), 4, -3, -427), (march_day(3), 1, None, -512)]
     closed = [(day.day, seq, delay) for _, _, day, seq, _, delay in run("day_closing_delay", WATER_AT_THE_EDGES)]
     assert closed == [(1, 3, 0), (2, 5, 2879), (4, 7, 0)]
+
+
+def test_a_night_of_flow_needs_three_positive_readings_before_six(run):
+    times = [march(4, time) for time in ("00:00", "02:00", "05:59", "06:00", "02:00")]
+    corrected, stopped = zip(times, (1.0, 0.0, 2.0, 0.0, 4.0)), zip(times, (1.0, 4.0, 2.0, 8.0, 0.0))
+    found = run("night_flow_screen", log("water", "W1", corrected), log("water", "W1", stopped, 2))
+    assert found == [(1, "W1", march_day(4), 3, 1, 7)]
+
+
+def test_a_building_is_occupied_for_exactly_two_hours_after_motion(run):
+    motion = log("motion", "Mov1", [(march(3, "23:00"), 1.0), (march(4, "02:00"), 0.0), (march(4, "03:00"), 1.0)])
+    found = run("unoccupied_energy", motion, *(log("hvac", "A", hourly(1, 2, 4, 8), site) for site in (1, 2)))
+    assert found == [(1, "hvac", march_day(4), 15, 4, 1)]
+
+
+def test_a_longer_allowance_trades_rejected_readings_for_revised_days(run):
+    found = [row[1:] for row in run("lateness_allowance_tradeoff", WATER_AT_THE_EDGES)]
+    assert found[:5] == [(0, 10, 0, 5, 0), (1, 10, 1, 4, 1), (2, 10, 2, 3, 2), (3, 10, 3, 2, 2), (5, 10, 5, 0, 2)]
+
+
+def test_the_log_audit_counts_bytes_and_a_repeated_delivery_once(run):
+    # The payloads are made up for the test.
+    sent = [(1, 1, "é"), (1, 1, "é"), (1, 2, ""), (2, 1, None)]
+    messages = [(site, "sensors.Water", seq, payload, march(4)) for site, seq, payload in sent]
+    assert run("topic_log_audit", sensor_messages=messages) == [("sensors.Water", march_day(4), False, 4, 3, 2, 2, 2)]
+
+
+def test_a_point_written_again_with_its_old_value_is_no_change(run):
+    history = [(1, 1.0, 4), (2, math.nan, 4), (3, 3.0, 4), (1, 2.0, 5), (2, math.nan, 5), (3, 3.0, 5), (4, 4.0, 5)]
+    points = writes(*(("raw.water.W1", march(day), value, written) for day, value, written in history))
+    found = run("store_changes_since", series_points=points)
+    assert [row[2:] for row in found] == [(march(1), "revised", 1, 2), (march(4), "added", None, 4)]
+
+
+def test_the_store_audit_finds_missing_and_differing_totals_but_not_rounded_ones(run):
+    raw = [("raw.water.W1", march(day, "10:00"), 2.0, 1) for day in (1, 2, 3)]
+    totals = [("processed.water.W1", march(day), total, 1) for day, total in enumerate((2.00004, 2.5, math.nan, 1), 1)]
+    assert [row[2:] for row in run("store_totals_audit", series_points=writes(*raw, *totals))] == [
+        (march_day(2), "differs", 2.5, 2),
+        (march_day(3), "no_total", None, 2),
+        (march_day(4), "no_raw", 1, None),
+    ]
