@@ -22,6 +22,8 @@ SLOPPY_TUPLE_PATTERN = (
 )
 DECIMALS = 4
 MAGNITUDE_LIMIT = 1e14
+# Below this magnitude, a double scaled to its last place is off by less than the margin, which cannot tip its rounding.
+SCALABLE_MAGNITUDE, TIE_MARGIN = 1e9, 0.01
 # Families whose whole numbers are sent without a decimal point.
 COUNTING_TOPICS = (topics.MOTION, topics.TOTAL_ENERGY, topics.TOTAL_WATER)
 
@@ -74,9 +76,19 @@ def minute_text(ts: Column) -> Column:
 def number_text(value: Column, bare_whole_numbers: Column) -> Column:
     """The value to at most four places, ties to even, without exponent, trailing zeros or a sign on zero.
 
-    The cast keeps every digit of the double's shortest decimal form, so the value is rounded only once.
+    Most values are rounded as doubles. One that is huge or close to a tie goes through a wide decimal, which is
+    slow but keeps every digit of the double's shortest form, so that it too is rounded only once.
     """
-    fixed = F.bround(value.cast("decimal(38,23)"), DECIMALS).cast("string")
+    scaled = value * 10**DECIMALS
+    is_clear = (F.abs(value) < SCALABLE_MAGNITUDE) & (F.abs(scaled - F.rint(scaled)) < 0.5 - TIE_MARGIN)
+    units = F.abs(F.rint(scaled)).try_cast("long")
+    from_units = F.concat(
+        F.when(scaled < -0.5, "-").otherwise(""),
+        F.call_function("div", units, F.lit(10**DECIMALS)).cast("string"),
+        F.lit("."),
+        F.lpad((units % 10**DECIMALS).cast("string"), DECIMALS, "0"),
+    )
+    fixed = F.when(is_clear, from_units).otherwise(F.bround(value.cast("decimal(38,23)"), DECIMALS).cast("string"))
     trimmed = F.rtrim(F.rtrim(fixed, F.lit("0")), F.lit("."))
     return F.when(bare_whole_numbers | trimmed.contains("."), trimmed).otherwise(F.concat(trimmed, F.lit(".0")))
 

@@ -115,6 +115,8 @@ def test_numbers_are_rounded_half_even_and_survive_a_round_trip(spark):
     values = [0.0, -0.0, -1e-9, 5e-324, 0.0001, 0.00005, 0.00015, 100.0, 12_480_000.0, 2.675, math.nextafter(1e14, 0)]
     values += [float(f"{rng.randrange(10 ** rng.randrange(12))}.{rng.randrange(10_000):04d}5") for _ in range(2000)]
     values += [rng.uniform(-1, 1) * 10 ** rng.randrange(-6, 15) for _ in range(2000)]
+    values += [-0.00004, -0.00006, 0.99996, -9.99996, 999_999_999.99994, 999_999_999.99996, 1e9]
+    values += [float(f"{rng.randrange(10**9)}.{rng.randrange(10_000):04d}{near}") for near in range(4850, 5150)]
     for topic, bare in (("water", False), ("totalwater", True)):
         readings = readings_of(spark, log(topic, "W1", [(at("1969-12-31 23:59:59.9"), value) for value in values]))
         sent = messages.encode(readings)
