@@ -12,7 +12,7 @@ from meterflow.operators.messages import encode, unencodable
 from meterflow.operators.ordered import even_cuts
 from meterflow.operators.readings import LOG, MESSAGE, READING_SCHEMA
 from meterflow.operators.skew import HotGroups, lookup
-from meterflow.session import materialize, staged
+from meterflow.session import alongside, materialize, staged
 from meterflow.sources.feeds import send_to_kafka
 from meterflow.sources.tables import Table
 
@@ -33,16 +33,20 @@ def publish(readings: DataFrame, output: str, brokers: str | None = None, **opti
     slice again, which consumers recognise by the seq in each record's header.
     """
     log, set_aside = topic_folders(readings.sparkSession, output), unpublishable(readings.sparkSession, output)
-    set_aside.append_missing(unencodable(readings), MESSAGE)
-    new = _unpublished(encode(readings), log)
-    if not brokers:
-        log.append(new)
-        return log.read()
+    with alongside(readings.sparkSession, lambda: set_aside.append_missing(unencodable(readings), MESSAGE)):
+        new = _unpublished(encode(readings), log)
+        if brokers:
+            _send(new, log, brokers, options)
+        else:
+            log.append(new)
+    return log.read()
+
+
+def _send(new: DataFrame, log: Table, brokers: str, options: dict[str, str]) -> None:
     with staged(new, "outbox") as outbox:
         for messages in _slices(outbox):
             send_to_kafka(messages, brokers, **options)
             log.append(messages)
-    return log.read()
 
 
 def _slices(messages: DataFrame) -> Iterator[DataFrame]:

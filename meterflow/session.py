@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from meterflow.sources.filesystem import OwnFolder
@@ -98,3 +100,16 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows.persist()
     finally:
         rows.unpersist()
+
+
+@contextmanager
+def alongside(spark: SparkSession, work: Callable[[], object]) -> Iterator[None]:
+    """Run the Spark jobs of `work` while the block runs its own, which must not depend on them.
+
+    The block ends only when both are done, and fails if either does. The jobs belong to the caller's job group,
+    so stopping a query stops them too.
+    """
+    with ThreadPoolExecutor(1) as thread:
+        outcome = thread.submit(inheritable_thread_target(spark)(work))
+        yield
+        outcome.result()

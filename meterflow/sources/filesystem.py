@@ -62,7 +62,8 @@ class OwnFolder:
     """A new folder that this run creates. It is the only kind of path that the library ever removes."""
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str):
-        self.location = f"{parent}/{prefix}{uuid.uuid4().hex[:12]}"
+        self.name = f"{prefix}{uuid.uuid4().hex[:12]}"
+        self.location = f"{parent}/{self.name}"
         self._filesystem, self._path = _open(spark, self.location)
         if self._filesystem.exists(self._path):
             raise FileExistsError(self.location)

@@ -78,6 +78,7 @@ class Table:
         self._format = file_format
         self._options = dict(options or {})
         self._complete: dict[str, Load] = {}
+        self._last_number = 0
         self._written: dict[str, OwnFolder] = {}
         self._expiring: set[str] = set()
 
@@ -89,10 +90,11 @@ class Table:
             for name in names
             if name[0] in self._complete or exists(self.spark, f"{self.path}/{name[0]}/{SUCCESS}")
         }
+        self._last_number = max((load.number for load in self._complete.values()), default=0)
         return list(self._complete.values())
 
     def has_load(self, tag: str | None) -> bool:
-        return tag is not None and any(load.tag == tag for load in self.loads())
+        return _tagged(self.loads(), tag) is not None
 
     def highest_tag(self, prefix: str) -> int | None:
         """The largest number among the tags made of `prefix` and a number. Jobs record their progress this way."""
@@ -106,11 +108,13 @@ class Table:
         """The current rows, or the rows as they stood before the load tagged `before`."""
         return self._scan(self._live_folders(before)).drop(LOAD)
 
-    def append(self, rows: DataFrame, tag: str | None = None) -> None:
+    def append(self, rows: DataFrame, tag: str | None = None) -> str:
+        """Add `rows`, unless a load has this tag already. Returns the name of the load, new or old."""
         loads = self.loads()
-        if tag is None or all(load.tag != tag for load in loads):
-            self._keep_up(loads)
-            self._write(rows, APPEND, tag)
+        if earlier := _tagged(loads, tag):
+            return earlier.folder
+        self._keep_up(loads)
+        return self._write(rows, APPEND, tag).name
 
     def replace(self, rows: DataFrame, tag: str | None = None) -> None:
         """Make `rows` the whole table. They may be computed from the table itself."""
@@ -175,7 +179,7 @@ class Table:
     def _write(
         self, rows: DataFrame, mode: str, tag: str | None, partitions: Iterable[str] = (), check: Check | None = None
     ) -> OwnFolder:
-        """Write one load. The folders in `partitions` are part of it even if no row falls into them."""
+        """Write the load that follows those last listed. The folders in `partitions` belong to it even if empty."""
         if tag is not None and not re.fullmatch(_TAG, tag):
             raise ValueError(f"A tag may only hold letters, digits, '-' and '_', unlike {tag!r}.")
         rows = rows.selectExpr(*(f"CAST(`{field.name}` AS {field.dataType.simpleString()})" for field in self.schema))
@@ -183,19 +187,24 @@ class Table:
             # Every task would leave a file in every day. This gathers small days and splits large ones instead.
             rows = rows.hint("rebalance", *self.partition_by)
 
-        name = ".".join(filter(None, (f"{LOAD}={self.next_number():010d}", mode, tag)))
+        self._last_number += 1
+        name = ".".join(filter(None, (f"{LOAD}={self._last_number:010d}", mode, tag)))
         folder = OwnFolder(self.spark, self.path, f"{name}.")
         for partition in partitions:
             make_folder(self.spark, f"{folder.location}/{partition}")
         options = {**self._options, "mapreduce.fileoutputcommitter.marksuccessfuljobs": check is None}
         rows.write.options(**options).save(folder.location, self._format, mode="append", partitionBy=self.partition_by)
         if check:
-            check(self._scan([folder.location.rpartition("/")[2]]))
+            check(self._scan([folder.name]))
             make_file(self.spark, f"{folder.location}/{SUCCESS}")
         self._written[folder.location] = folder
         return folder
 
 
+def _tagged(loads: Sequence[Load], tag: str | None) -> Load | None:
+    return next((load for load in loads if tag is not None and load.tag == tag), None)
+
+
 def _live(loads: Sequence[Load], before: str | None = None) -> list[Load]:
     live: list[Load] = []
     for load in loads:

@@ -8,7 +8,8 @@ runs the same skew-proof operators as a batch job. A batch reads and writes only
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from meterflow.functions.times import utc_day
 from meterflow.operators.ordered import Fold, largest, overall
 from meterflow.operators.readings import LOG, READING_COLUMNS, READING_SCHEMA, SENSOR, Arrivals, delivered_once
 from meterflow.operators.skew import least_hot_rows, lookup
+from meterflow.session import alongside, cached
 from meterflow.sources.filesystem import matching
 from meterflow.sources.tables import LOAD, Table
 from meterflow.sources.upserts import DELETED, KeyedTable
@@ -31,10 +33,14 @@ BATCHES_PER_COMPACTION = 24
 SITES_PER_RUN, BUCKETS = 4096, 64
 
 
-class Batch:
-    """A micro-batch's `rows` and `tag`, with what one look at it tells: its sites, and how large they are."""
+class Batch(ExitStack):
+    """A micro-batch's `rows` and `tag`, with what one look at it tells: its sites, and how large they are.
+
+    Leaving its ``with`` block waits for its side outputs, and frees what it has cached.
+    """
 
     def __init__(self, rows: DataFrame, tag: str):
+        super().__init__()
         sizes = dict(rows.groupBy("site_id").count().orderBy(F.desc("count")).take(LISTED_SITES + 1))
         hot_rows = least_hot_rows(rows.sparkSession)
         self.tag = tag
@@ -49,6 +55,14 @@ class Batch:
         """A batch that is smaller than any hot group fits one task, where none of its steps needs a shuffle."""
         return rows.coalesce(1) if self.is_small else rows
 
+    def cached(self, rows: DataFrame) -> DataFrame:
+        """Keep rows that several writes of this batch use."""
+        return self.sized(self.enter_context(cached(rows)))
+
+    def meanwhile(self, write: Callable[[], object]) -> None:
+        """Write a side output that no later step reads, without holding those up. If it fails, so does the batch."""
+        self.enter_context(alongside(self.rows.sparkSession, write))
+
     def at_own_sites(self, state: DataFrame) -> DataFrame:
         if self._sites is None:
             return state.join(self.rows.select("site_id").distinct(), "site_id", "left_semi")
@@ -72,9 +86,8 @@ class SiteState(KeyedTable):
     def update(self, rows: DataFrame, batch: Batch, forget: Column | bool = False) -> DataFrame:
         """Upsert rows, dropping those that meet `forget`. Returns all of them as stored, which a retry repeats."""
         bucket = F.pmod(F.shiftright("site_id", SITES_PER_RUN.bit_length() - 1), F.lit(BUCKETS))
-        self.append(rows.withColumns({"bucket": bucket, DELETED: F.lit(forget)}), batch.tag)
-        own = [load.folder for load in self.loads() if load.tag == batch.tag]
-        return batch.sized(self._scan(own).drop(LOAD, DELETED, "bucket"))
+        load = self.append(rows.withColumns({"bucket": bucket, DELETED: F.lit(forget)}), batch.tag)
+        return batch.sized(self._scan([load]).drop(LOAD, DELETED, "bucket"))
 
 
 class ContinuedArrivals(Arrivals):
@@ -128,13 +141,15 @@ class Progress:
             *(F.max(name).alias(name) for name in carried),
         )
         sensors = self._state.update(latest, batch)
+        batch.meanwhile(lambda: self._set_aside_overtaken(readings, sensors, keys, batch.tag))
+        return ContinuedArrivals(readings, sensors, keys, batch.may_be_hot)
 
+    def _set_aside_overtaken(self, readings: DataFrame, sensors: DataFrame, keys: Sequence[str], tag: str) -> None:
         groups = sensors.groupBy(*keys).agg(F.max("past_seq").alias("passed"), F.min("first_new_seq").alias("first"))
         overtaken = groups.where("first <= passed")
         if not overtaken.isEmpty():
             behind = lookup(readings.select(*READING_COLUMNS), overtaken, keys, "inner").where("seq <= passed")
-            self.set_aside.append(delivered_once(behind).withColumn("reason", F.lit(SEQ_PASSED)), batch.tag)
-        return ContinuedArrivals(readings, sensors, keys, batch.may_be_hot)
+            self.set_aside.append(delivered_once(behind).withColumn("reason", F.lit(SEQ_PASSED)), tag)
 
 
 class OpenDays:

@@ -10,7 +10,6 @@ from meterflow.functions.values import utility_of_topic
 from meterflow.operators.balances import ACCOUNT, BALANCED_TOPICS, as_entries, topic_count
 from meterflow.operators.lateness import ON_TIME, REJECTED, is_on_time, with_clock, with_status
 from meterflow.operators.readings import READING_SCHEMA
-from meterflow.session import cached
 from meterflow.sources.tables import Table
 from meterflow.sources.upserts import KeyedTable
 from meterflow.streaming.carried import Batch, OpenDays, Progress
@@ -61,16 +60,16 @@ class WaterTotals(StatefulJob):
     def apply(self, batch: Batch) -> None:
         arrivals = self.progress.advance(batch.rows, batch)
         rejected, on_time = F.col("status") == REJECTED, F.col("status") == ON_TIME
-        with cached(with_status(with_clock(batch.rows, arrivals))) as classified:
-            self.rejected.append(classified.where(rejected), batch.tag)
-            additions = classified.where(~rejected).withColumns(
-                {
-                    "litres": F.col("value"),
-                    "on_time_litres": F.when(on_time, F.col("value")).otherwise(0.0),
-                    "revisions": (~on_time).cast("long"),
-                }
-            )
-            due = self._open.advance(additions, arrivals.open_days(), batch)
+        classified = batch.cached(with_status(with_clock(batch.rows, arrivals)))
+        batch.meanwhile(lambda: self.rejected.append(classified.where(rejected), batch.tag))
+        additions = classified.where(~rejected).withColumns(
+            {
+                "litres": F.col("value"),
+                "on_time_litres": F.when(on_time, F.col("value")).otherwise(0.0),
+                "revisions": (~on_time).cast("long"),
+            }
+        )
+        due = self._open.advance(additions, arrivals.open_days(), batch)
         self.totals.upsert(due.withColumn("month", month_start("day")), batch.tag)
 
     def result(self) -> DataFrame:

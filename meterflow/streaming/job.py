@@ -82,9 +82,9 @@ class StatefulJob(StreamJob):
         return super().watch(folder, every, **options)
 
     def process(self, batch: DataFrame, tag: str) -> None:
-        measured = Batch(batch, tag)
-        if not measured.is_empty:
-            self.apply(measured)
+        with Batch(batch, tag) as measured:
+            if not measured.is_empty:
+                self.apply(measured)
 
     @abstractmethod
     def apply(self, batch: Batch) -> None:

@@ -14,7 +14,6 @@ from meterflow.operators import series
 from meterflow.operators.messages import decode, decoded_readings, first_undecodable, repair, subscribed, undecodable
 from meterflow.operators.readings import LOG, MESSAGE
 from meterflow.operators.skew import lookup, spread
-from meterflow.session import cached
 from meterflow.sources.catalog import RAW, Catalog
 from meterflow.sources.feeds import message_stream, require_whole_deliveries
 from meterflow.sources.series_store import SeriesStore
@@ -88,10 +87,9 @@ class StoreJob(StatefulJob):
 
     def apply(self, batch: Batch) -> None:
         messages = decode(batch.rows if batch.is_small else spread(batch.rows))
-        with cached(repair(messages) if self.forgiving else messages) as stored:
-            decoded = batch.sized(stored)
-            self.quarantine.upsert(undecodable(decoded), batch.tag)
-            self.store_points(decoded_readings(self.halted.admit(decoded, batch) if self.halted else decoded), batch)
+        decoded = batch.cached(repair(messages) if self.forgiving else messages)
+        batch.meanwhile(lambda: self.quarantine.upsert(undecodable(decoded), batch.tag))
+        self.store_points(decoded_readings(self.halted.admit(decoded, batch) if self.halted else decoded), batch)
 
     @abstractmethod
     def store_points(self, readings: DataFrame, batch: Batch) -> None:
@@ -129,11 +127,11 @@ class Telemetry(StoreJob):
 
     def store_points(self, readings: DataFrame, batch: Batch) -> None:
         arrivals = self.progress.advance(readings, batch)
-        with cached(series.day_parts(readings, arrivals)) as stored:
-            parts, open_days = batch.sized(stored), series.first_open_days(arrivals.sensors, self.catalog)
-            due = self._days.advance(series.contributions(parts, self.catalog), open_days, batch)
-            points = series.single_points(readings, arrivals, parts, self.catalog)
-            self.store.upsert(points.unionByName(series.daily_points(due)), "stream", batch.tag)
+        parts = batch.cached(series.day_parts(readings, arrivals))
+        open_days = series.first_open_days(arrivals.sensors, self.catalog)
+        due = self._days.advance(series.contributions(parts, self.catalog), open_days, batch)
+        points = series.single_points(readings, arrivals, parts, self.catalog)
+        self.store.upsert(points.unionByName(series.daily_points(due)), "stream", batch.tag)
 
 
 def start_telemetry(

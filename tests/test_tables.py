@@ -153,6 +153,16 @@ def test_only_new_loads_are_looked_into(spark, tmp_path, rows):
     assert (globs.call_count, markers.call_count) == (1, 1)
 
 
+def test_a_write_lists_its_table_once_and_follows_the_loads_of_an_earlier_writer(spark, tmp_path, rows):
+    first, second = (Table(spark, str(tmp_path), SCHEMA) for _ in range(2))
+    with patch.object(tables, "names_in", wraps=tables.names_in) as listings:
+        name = first.append(rows((1, "a", 1.0)), "one")
+        second.replace(rows((2, "a", 2.0)))
+        assert first.append(rows((1, "a", 1.0)), "one") == name
+    assert listings.call_count == 3
+    assert [(load.number, load.mode) for load in first.loads()] == [(1, "append"), (2, "replace")]
+
+
 def test_a_loop_leaves_only_its_last_table(rows):
     passes = Successive("trial")
     first = passes.store(rows((1, "a", 1.0)))
