@@ -23,9 +23,10 @@ from meterflow.functions.times import (
     utc_day,
     utc_hour,
 )
-from meterflow.functions.values import clamp, is_meter, sum_if, utility_of_topic
+from meterflow.functions.values import ROUNDING_NOISE, clamp, is_meter, sum_if, utility_of_topic
 from meterflow.functions.wire import is_valid_name
 from meterflow.operators.balances import ACCOUNT, midnight_balance
+from meterflow.operators.ordered import Ordering, largest, smallest
 from meterflow.operators.readings import LOG, SENSOR, usable
 from meterflow.operators.sites import with_local_time, with_site_columns
 from meterflow.operators.skew import lookup, salted_join
@@ -40,6 +41,8 @@ LONGEST_NAME = 64
 MAX_SCALE = 2.0
 # By what share an estimate, and a day's device total as predicted from the meter, are typically off.
 ESTIMATE_ERROR, METER_ERROR = 0.2, 0.05
+# A device's history is summed up in these cells, of which it has about a hundred however long it has lived.
+PROFILE_CELL = (*SENSOR, "weekend", "local_hour", "utc_hour")
 
 
 def _minutes(readings: DataFrame) -> DataFrame:
@@ -49,14 +52,14 @@ def _minutes(readings: DataFrame) -> DataFrame:
     return minutes.agg(F.max_by("value", "seq").alias("value"), F.bool_or(credible).alias("credible"))
 
 
-def _devices(minutes: DataFrame, sites: DataFrame) -> DataFrame:
+def _devices(minutes: DataFrame, in_time: Ordering, sites: DataFrame) -> DataFrame:
     """Each device's `step`, whether it is `sparse`, and its life from `born` to the last time its site was heard.
 
     The step is the register's interval or else the commonest spacing: the device's own, or for a sparse one its
     site's. A rare name that is malformed, or another name in different case, is a garbled message and no device.
     """
-    spacing = micros_between(F.lag("ts").over(Window.partitionBy(*SENSOR).orderBy("ts")), "ts")
-    sensors = minutes.where("credible").withColumn("spacing", spacing).groupBy(*SENSOR)
+    paired = in_time.preceding(minutes.where("credible"), previous=largest("ts"))
+    sensors = paired.withColumn("spacing", micros_between("previous", "ts")).groupBy(*SENSOR)
     sensors = sensors.agg(
         F.min("ts").alias("born"),
         F.max(F.unix_micros("ts")).alias("last"),
@@ -81,15 +84,15 @@ def _devices(minutes: DataFrame, sites: DataFrame) -> DataFrame:
     )
 
 
-def _slots(minutes: DataFrame, devices: DataFrame) -> DataFrame:
+def _slots(minutes: DataFrame, in_time: Ordering, devices: DataFrame) -> DataFrame:
     """Every reporting slot in each device's life, with `value` null unless a reading, however late, fills it."""
-    device = Window.partitionBy(*SENSOR)
     filled = (
         lookup(minutes, devices, SENSOR, "inner")
         .where((F.col("ts") >= F.col("born")) & (F.unix_micros("ts") <= F.col("site_until")))
         .withColumn("slot", F.unix_micros("ts") - micros_into_day("ts") % F.col("step"))
         .groupBy(*SENSOR, "step", "sparse", "site_until", "slot")
         .agg(F.sum("value").alias("value"))
+        .withColumn("ts", F.timestamp_micros("slot"))
     )
 
     # Each filled slot brings the empty ones up to the next. Slots start afresh at midnight.
@@ -97,7 +100,8 @@ def _slots(minutes: DataFrame, devices: DataFrame) -> DataFrame:
     days = F.sequence(utc_day(F.timestamp_micros(slot)), utc_day(F.timestamp_micros(until)))
     ticks = F.sequence(F.greatest(slot, midnight), F.least(until, midnight + micros(DAY) - 1), "step")
     return (
-        filled.withColumn("until", F.coalesce(F.lead(slot).over(device.orderBy(slot)) - 1, "site_until"))
+        in_time.following(filled, next_slot=smallest("slot"))
+        .withColumn("until", F.coalesce(F.col("next_slot") - 1, "site_until"))
         .withColumn("day", F.explode(days))
         .withColumn("tick", F.explode(ticks))
         .withColumns({"ts": F.timestamp_micros("tick"), "value": F.when(F.col("tick") == slot, F.col("value"))})
@@ -111,9 +115,12 @@ def estimate_lost_readings(readings: DataFrame, sites: DataFrame) -> DataFrame:
     A device that falls silent is estimated for as long as its site is heard. One with very few readings has the
     basis 'sparse'.
     """
-    with staged(_minutes(readings), "minutes") as minutes, staged(_devices(minutes, sites), "devices") as devices:
-        slots = materialize(_with_history(_slots(minutes, devices), sites), "slots")
-    heard, lost = slots.where(F.col("value").isNotNull()), slots.where(F.col("value").isNull())
+    with staged(_minutes(readings), "minutes") as minutes:
+        in_time = Ordering(minutes, SENSOR, "ts")
+        with staged(_devices(minutes, in_time, sites), "devices") as devices:
+            slots = materialize(_in_cells(_slots(minutes, in_time, devices), sites), "slots")
+    profiled = lookup(slots, materialize(_profiles(slots), "profiles"), PROFILE_CELL, "inner")
+    heard, lost = profiled.where(F.col("value").isNotNull()), profiled.where(F.col("value").isNull())
     # Spikes and negative values say nothing about how busy the building was.
     sane = clamp(F.col("value"), 0.0, MAX_SCALE * F.col("usual"))
     activity = heard.groupBy(*ACCOUNT, "ts").agg(F.sum(sane).alias("seen"), F.sum("usual").alias("expected"))
@@ -133,13 +140,21 @@ def estimate_lost_readings(readings: DataFrame, sites: DataFrame) -> DataFrame:
     return scaled.select(*SENSOR, "ts", estimate.alias("estimate"), basis.alias("basis"))
 
 
-def _with_history(slots: DataFrame, sites: DataFrame) -> DataFrame:
-    """Add `usual`: the device's median at that local hour and kind of day, or at that hour, or at all."""
-    ever_wider = ([is_weekend("local_day"), "local_hour"], [utc_hour("ts")], [])
-    usual = F.coalesce(*(F.median("value").over(Window.partitionBy(*SENSOR, *keys)) for keys in ever_wider))
-    return with_local_time(slots, sites).select(
-        *slots.columns, utility_of_topic().alias("utility"), F.greatest(usual, F.lit(0.0)).alias("usual")
-    )
+def _in_cells(slots: DataFrame, sites: DataFrame) -> DataFrame:
+    cell = {"weekend": is_weekend("local_day"), "utc_hour": utc_hour("ts"), "utility": utility_of_topic()}
+    return with_local_time(slots, sites).withColumns(cell).drop("local_day")
+
+
+def _profiles(slots: DataFrame) -> DataFrame:
+    """Each cell's `usual` value: the device's median at that local hour and kind of day, or at that hour, or at all.
+
+    A cell's median comes from a summary of bounded size. Wider ones weigh the cells' medians by their readings.
+    """
+    middle = F.percentile_approx("value", [0.5, 0.5 + ROUNDING_NOISE])
+    cells = slots.groupBy(*PROFILE_CELL).agg(((middle[0] + middle[1]) / 2).alias("median"), F.count("value").alias("n"))
+    ever_wider = (Window.partitionBy(*SENSOR, *keys) for keys in (["weekend", "local_hour"], ["utc_hour"], []))
+    usual = F.coalesce(*(F.percentile("median", 0.5, F.col("n")).over(cells_alike) for cells_alike in ever_wider))
+    return cells.repartition(*SENSOR).select(*PROFILE_CELL, F.greatest(usual, F.lit(0.0)).alias("usual"))
 
 
 def _meter_scales(readings: DataFrame, slots: DataFrame, guesses: DataFrame) -> DataFrame:

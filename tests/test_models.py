@@ -183,6 +183,15 @@ def test_trailing_outages_and_sparse_devices_are_estimated_but_a_delivered_readi
     assert rows_of(per_device) == [("HVAC1", "meter", 20, march(9)), ("MiAC1", "sparse", 29, march(4, "06:00"))]
 
 
+def test_a_hot_device_is_estimated_across_its_slices_from_the_median_of_each_hour(spark, cluster_like):
+    # Monday to Friday with Wednesday lost, so each hour has the values 1, 2, 4 and 100 times its number.
+    levels = {4: 1.0, 5: 2.0, 7: 4.0, 8: 100.0}
+    heard = [(march(day) + hour * HOUR, hour * level) for day, level in levels.items() for hour in range(24)]
+    readings = readings_of(spark, log("hvac", "HVAC1", heard))
+    estimates = imputation.estimate_lost_readings(readings, frame(spark, inputs.SITES, []))
+    assert rows_of(estimates, "ts", "estimate") == [(march(6) + hour * HOUR, 3.0 * hour) for hour in range(24)]
+
+
 def test_days_from_broken_clocks_rank_last_and_a_silent_topic_ranks_first(spark):
     times = [march(day) + slot * 6 * HOUR for day in range(4, 25) for slot in range(4)]
     broken = log("hvac", "HVAC1", [(at("1969-12-31 23:00"), 1.0), (at("2024-06-01"), 9e9)], first_seq=900)
