@@ -12,6 +12,7 @@ from __future__ import annotations
 import base64
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import pairwise
 from pathlib import Path
 
@@ -30,7 +31,12 @@ UNDETERMINED = "und"
 LETTER = r"\p{L}"
 # The share of each language's probability that is spread evenly, so that unseen pieces stay possible.
 SMOOTHING = 1e-3
-LATTICE_BYTES = 2**16
+LATTICE_BYTES = 2**17
+# Texts are split into words slice by slice, and a word that several of these slices share is scored once.
+SLICES_SCORED_TOGETHER = 8
+# Words of up to this many bytes are summed without logarithms, if a double can hold their probability.
+SHORT_WORD_BYTES = 40
+_LEAST_LOG_PROBABILITY = -650.0
 
 
 def read_pieces(path: str) -> list[bytes]:
@@ -73,19 +79,47 @@ class LanguageIdentifier:
         A text without a letter gets 'und' and 0, as does any text if no language was learned. Ties go to the
         language that sorts first.
         """
-        limit = batches.SLICE_BYTES // max(1, len(self.languages) // 8)
+        limit = SLICES_SCORED_TOGETHER * self._slice_bytes
         guess = batches.sliced_udf(self._likeliest, "lang_pred string, score double", limit)(whole_text())
         return docs.select("doc_id", guess.alias("guess")).select("doc_id", "guess.*")
 
     def log_likelihoods(self, texts: pa.Array) -> np.ndarray:
         """The log probability of each text in each language."""
-        words, offsets = batches.unpack(batches.letter_words(texts))
-        coded = words.dictionary_encode()
-        of_word = np.empty((len(coded.dictionary), len(self.languages)))
-        for part in batches.slices(coded.dictionary, LATTICE_BYTES):
-            lattice = Lattice(coded.dictionary[part], self.pieces)
-            of_word[part] = lattice.forward(self.log_probabilities, lattice.piece)[lattice.last]
-        return batches.sums_between(of_word[np.asarray(coded.indices)], offsets)
+        parts = list(batches.slices(texts, self._slice_bytes)) or [slice(0)]
+        split = (batches.unpack(batches.letter_words(texts[part])) for part in parts)
+        coded, offsets = zip(*((words.dictionary_encode(), ends) for words, ends in split))
+        coded = pa.chunked_array(coded).unify_dictionaries().chunks
+        of_word = self._word_likelihoods(coded[0].dictionary)
+        in_order = (of_word.take(np.asarray(words.indices), axis=0) for words in coded)
+        return np.concatenate(list(map(batches.sums_between, in_order, offsets)))
+
+    def _word_likelihoods(self, words: pa.Array) -> np.ndarray:
+        of_word = np.empty((len(words), len(self.languages)))
+        for at, short in self._runs(words):
+            if short:
+                of_word[at] = np.log(ShortLattice(words.take(at), self.pieces).totals(self._probabilities))
+            else:
+                lattice = Lattice(words.take(at), self.pieces)
+                of_word[at] = lattice.forward(self.log_probabilities, lattice.piece)[lattice.last]
+        return of_word
+
+    @property
+    def _slice_bytes(self) -> int:
+        return batches.SLICE_BYTES // max(1, len(self.languages) // 8)
+
+    @cached_property
+    def _probabilities(self) -> np.ndarray:
+        return np.exp(self.log_probabilities, dtype=np.float64, order="C")
+
+    def _runs(self, words: pa.Array) -> Iterator[tuple[np.ndarray, bool]]:
+        """The places of words of like length, longest first, and whether those are short enough for `ShortLattice`."""
+        # Every word can be spelled byte by byte, which bounds its probability from below.
+        limit = min(SHORT_WORD_BYTES, _LEAST_LOG_PROBABILITY / self.log_probabilities.min(initial=-1) - 1)
+        sizes = np.asarray(pc.binary_length(words))
+        order = np.argsort(-sizes, kind="stable")
+        for places, short in zip(np.split(order, [np.count_nonzero(sizes > limit)]), (False, True)):
+            for part in batches.slices(words.take(places), LATTICE_BYTES):
+                yield places[part], short
 
     def _likeliest(self, texts: pa.Array) -> pa.Array:
         choice, score = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
@@ -107,19 +141,70 @@ class LanguageIdentifier:
         return LanguageIdentifier(self.pieces, self.languages, np.log(shares).astype(np.float32))
 
     def _expected_uses(self, word_counts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = self.log_probabilities.ravel()
-        uses = np.zeros(len(table))
-        for words in (batch[part] for batch in word_counts for part in batches.slices(batch["word"], LATTICE_BYTES)):
-            lattice = Lattice(words["word"], self.pieces)
-            language = np.asarray(pc.index_in(words["lang"], pa.array(self.languages)))
-            cell = lattice.piece * len(self.languages) + language[lattice.word]
-            before, after = lattice.forward(table, cell), lattice.backward(table, cell)
-            through = before[lattice.source] + table[cell] + after[lattice.target] - before[lattice.last][lattice.word]
-            np.add.at(uses, cell, np.exp(through) * np.asarray(words["n"])[lattice.word])
+        uses = np.zeros(self.log_probabilities.size)
+        for batch in word_counts:
+            language, n = np.asarray(pc.index_in(batch["lang"], pa.array(self.languages))), np.asarray(batch["n"])
+            for at, short in self._runs(batch["word"]):
+                lattice = (ShortLattice if short else Lattice)(batch["word"].take(at), self.pieces)
+                cell = lattice.piece * len(self.languages) + language[at][lattice.word]
+                table = self._probabilities if short else self.log_probabilities
+                np.add.at(uses, cell, lattice.shares(table.ravel(), cell) * n[at][lattice.word])
         used = np.flatnonzero(uses)
         yield pa.record_batch({"cell": used, "uses": uses[used]})
 
 
+class ShortLattice:
+    """A `Lattice` of short words, longest first, that works on plain probabilities.
+
+    Its edges are found in the order in which they are summed, so it needs neither a sort nor a logarithm per edge.
+    """
+
+    def __init__(self, words: pa.Array, pieces: Trie):
+        data, offsets = batches.unpack_bytes(pc.binary_replace_slice(words, 0, 0, " "))
+        self._sizes = np.diff(offsets)
+        # For each start and end in turn, the words that have a piece there, and those pieces.
+        self._spans = []
+        for start in range(self._sizes[0]):
+            word = np.flatnonzero(self._sizes > start)
+            node, end = np.zeros_like(word), start
+            while len(word):
+                node, piece = pieces.step(node, data[offsets[word] + end])
+                end, whole = end + 1, np.flatnonzero(piece >= 0)
+                self._spans.append((start, end, word[whole], piece[whole]))
+                going = np.flatnonzero((node > 0) & (self._sizes[word] > end))
+                word, node = word[going], node[going]
+        self.word, self.piece = map(np.concatenate, list(zip(*self._spans))[2:])
+
+    def totals(self, table: np.ndarray) -> np.ndarray:
+        """The summed probability of each word's segmentations. `table` has a row for each piece."""
+        return self._backward([table.take(piece, axis=0) for *_, piece in self._spans])[0]
+
+    def shares(self, table: np.ndarray, row: np.ndarray) -> np.ndarray:
+        """The share of its word's probability that passes through each edge. An edge has the weight in its `row`."""
+        weights = np.split(table[row], np.cumsum([len(piece) for *_, piece in self._spans[:-1]]))
+        after = self._backward(weights)
+        before, through = [1 / after[0], *map(np.zeros_like, after[1:])], []
+        for (start, end, word, _), weight in zip(self._spans, weights):
+            arriving = before[start][word] * weight
+            before[end][word] += arriving
+            through.append(arriving * after[end][word])
+        return np.concatenate(through)
+
+    def _backward(self, weights: list[np.ndarray]) -> list[np.ndarray]:
+        """For each place in the words that reach it, the summed probability of all paths from there to the end."""
+        sums = []
+        for place in range(self._sizes[0] + 1):
+            sums.append(np.zeros((np.count_nonzero(self._sizes >= place), *weights[0].shape[1:])))
+            sums[-1][np.count_nonzero(self._sizes > place) :] = 1
+        for (start, end, word, _), weight in zip(self._spans[::-1], weights[::-1]):
+            paths = sums[end].take(word, axis=0) * weight
+            if len(word) and word[-1] < len(word):
+                sums[start][: len(word)] += paths
+            else:
+                sums[start][word] = sums[start].take(word, axis=0) + paths
+        return sums
+
+
 class Lattice:
     """All segmentations of some words, each after a space: a node between any two bytes, and an edge per piece."""
 
@@ -137,6 +222,11 @@ class Lattice:
         """The same for all paths from each node to the end of its word."""
         return self._sweep(self.target, self.source, self.last[self.word] - self.source, table, row)
 
+    def shares(self, table: np.ndarray, row: np.ndarray) -> np.ndarray:
+        """The share of its word's probability that passes through each edge."""
+        before, after = self.forward(table, row), self.backward(table, row)
+        return np.exp(before[self.source] + table[row] + after[self.target] - before[self.last][self.word])
+
     def _sweep(self, source, target, step, table, row) -> np.ndarray:
         """Fill in the nodes that are one step along in all words, then those that are two steps along, and so on."""
         sums = np.zeros((self.last[-1] + 1, *table.shape[1:]))

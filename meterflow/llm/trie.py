@@ -24,14 +24,19 @@ class Trie:
         self._arcs = pd.Index(list(arcs), dtype=np.int64)
         self._entry_at = np.array([-1, *(entry_at.get(node, -1) for node in arcs.values())])
 
+    def step(self, nodes: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The node that each symbol leads to, or 0, and the entry that ends there, or -1. Walks start at node 0."""
+        nodes = self._arcs.get_indexer(nodes * self._alphabet + symbols) + 1
+        return nodes, self._entry_at[nodes]
+
     def find(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Four rows with the text, start, end and entry of each occurrence. Negative symbols match nothing."""
         start = np.flatnonzero(symbols >= 0)
         text, end, node = owners_of(offsets)[start], start, np.zeros_like(start)
         found = [np.empty((4, 0), np.int64)]
         while len(start):
-            node = self._arcs.get_indexer(node * self._alphabet + symbols[end]) + 1
-            end, entry = end + 1, self._entry_at[node]
+            node, entry = self.step(node, symbols[end])
+            end = end + 1
             whole = np.flatnonzero(entry >= 0)
             found.append(np.stack([text[whole], start[whole], end[whole], entry[whole]]))
             going = np.flatnonzero((node > 0) & (end < offsets[text + 1]))

@@ -5,7 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from meterflow.llm import queries
+from meterflow.llm import batches, language_id, queries
 from meterflow.llm.language_id import SMOOTHING, LanguageIdentifier
 from meterflow.llm.trie import Trie
 from meterflow.operators.skew import BROADCAST_BYTES_SETTING
@@ -45,6 +45,35 @@ def test_a_training_step_counts_the_expected_uses_of_each_piece(spark):
     assert np.exp(model.log_probabilities[:, 0]) == pytest.approx(expected, rel=1e-5)
 
 
+def test_only_long_words_are_summed_in_logarithms_and_both_ways_agree(monkeypatch):
+    shares = np.random.default_rng(0).dirichlet(np.ones(len(PIECES)), 2).T
+    model = LanguageIdentifier(Trie(PIECES, 256), ("x", "y"), np.log(shares))
+    words = pa.array(["a", "abba" * 500, "babab", "é", "ab" * 15, "zaab"])
+    counted = pa.record_batch({"lang": list("xyxyxy"), "word": words, "n": [1, 2, 3, 4, 5, 6]})
+    lattice, swept = language_id.Lattice, []
+    monkeypatch.setattr(language_id, "Lattice", lambda some, trie: swept.extend(some.tolist()) or lattice(some, trie))
+
+    def figures() -> np.ndarray:
+        return np.append(model.log_likelihoods(words), next(model._expected_uses([counted]))["uses"])
+
+    mixed = figures()
+    assert set(swept) == {"abba" * 500} and np.isfinite(mixed).all()
+    monkeypatch.setattr(language_id, "SHORT_WORD_BYTES", 0)
+    assert mixed == pytest.approx(figures(), rel=1e-12)
+
+
+def test_a_word_in_several_slices_is_scored_once(monkeypatch):
+    model = LanguageIdentifier(Trie(PIECES, 256), ("x",), np.full((len(PIECES), 1), -np.log(len(PIECES))))
+    texts = pa.array(["abab aa", "123456", "aa bab", "", "bab abab"])
+    expected = model.log_likelihoods(texts)
+    short, scored = language_id.ShortLattice, []
+    monkeypatch.setattr(language_id, "ShortLattice", lambda some, trie: scored.extend(some) or short(some, trie))
+    monkeypatch.setattr(batches, "SLICE_BYTES", 4)
+    assert model.log_likelihoods(texts) == pytest.approx(expected)
+    assert len(scored) == 3
+    assert model.log_likelihoods(texts[:0]).shape == (0, 1)
+
+
 def test_odd_rows_and_tied_languages(spark):
     alike = [documents(spark, [(1, prose(1, 200)), (2, None)], lang) for lang in ("b", "a", None)]
     training = alike[0].union(alike[1]).union(alike[2]).union(documents(spark, [(3, "123")], "wordless"))
