@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from meterflow.sources.filesystem import OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 # No result depends on these settings; they only help speed and the display of times.
 RECOMMENDED_SETTINGS = {
@@ -24,6 +25,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A micro-batch compiles more classes than the default cache holds, and the next one needs the same again.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # By default Spark starts a task for each folder that it lists, and captures have a folder per site.
+    LISTING_TASKS_SETTING: "200",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
@@ -102,6 +105,19 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def bulk_listings(spark: SparkSession) -> Iterator[None]:
+    """Within the block, list folders with a task per core instead of one per folder, unless the session has a limit."""
+    if spark.conf.get(LISTING_TASKS_SETTING, None):
+        yield
+        return
+    spark.conf.set(LISTING_TASKS_SETTING, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(LISTING_TASKS_SETTING)
+
+
 @contextmanager
 def alongside(spark: SparkSession, work: Callable[[], object]) -> Iterator[None]:
     """Run the Spark jobs of `work` while the block runs its own, which must not depend on them.

@@ -1,12 +1,13 @@
 """Captures: what a gateway prints, a payload per line, in files that are rotated as they grow.
 
 A capture's files lie below a folder ``site_id=<id>``, and go in the order of the numbers in the rest of their paths,
-so ``9.txt`` comes before ``10.txt``. A file must be complete when it appears.
+so ``9.txt`` comes before ``10.txt``. A folder ``number=<n>`` above the sites' folders numbers a file of each at once,
+and counts first. A file must be complete when it appears.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ def captured_lines(text: DataFrame) -> DataFrame:
     """From Spark's text source, batch or stream: each `payload` with its `site_id`, `file` and `block` there."""
     file = F.col("_metadata.file_path")
     return text.select(
-        folder_value(file, "site_id").try_cast("long").alias("site_id"),
+        site_of(file).alias("site_id"),
         F.make_valid_utf8("value").alias("payload"),
         F.col("_metadata.file_modification_time").alias("received_at"),
         file.alias("file"),
@@ -33,22 +34,30 @@ def folder_value(file: Column, name: str) -> Column:
     return F.nullif(F.regexp_extract(file, f"^.*/{name}=([^/]+)/", 1), F.lit(""))
 
 
+def site_of(file: Column) -> Column:
+    return folder_value(file, "site_id").try_cast("long")
+
+
 def counted(lines: DataFrame) -> DataFrame:
     """Add `row`, straight after the scan. A task reads a split from start to end, so it counts up along each."""
     return lines.withColumn("row", F.monotonically_increasing_id())
 
 
-def split_sizes(lines: DataFrame, capture: Sequence[str]) -> DataFrame:
-    """One row per split of `counted` lines, with its number of `lines` and the `lines_before` it in its capture."""
+def split_sizes(lines: DataFrame, capture: Mapping[str, Column]) -> DataFrame:
+    """One row per split of `counted` lines, with its number of `lines` and the `lines_before` it in its capture.
+
+    The columns that identify a `capture` follow from `file`, so they are worked out per split and not per line.
+    """
     name = F.regexp_replace("file", "^.*/site_id=[^/]*/", "")
     numbers = F.transform(F.regexp_extract_all(name, F.lit("[0-9]+"), 0), lambda digits: F.lpad(digits, 40, "0"))
-    in_order = Window.partitionBy(*capture).orderBy(numbers, *SPLIT)
-    splits = lines.groupBy(*capture, *SPLIT).agg(F.min("row").alias("first_row"), F.count("*").alias("lines"))
-    return splits.withColumn("lines_before", F.sum("lines").over(in_order) - F.col("lines"))
+    shared_number = folder_value(F.regexp_extract("file", "^(.*/)site_id=", 1), "number").try_cast("long")
+    in_order = Window.partitionBy(*capture).orderBy(shared_number, numbers, *SPLIT)
+    splits = lines.groupBy(*SPLIT).agg(F.min("row").alias("first_row"), F.count("*").alias("lines"))
+    return splits.withColumns(dict(capture)).withColumn("lines_before", F.sum("lines").over(in_order) - F.col("lines"))
 
 
-def with_line_numbers(lines: DataFrame, splits: DataFrame) -> DataFrame:
-    """Add `line_no`, from 1, given the stored `split_sizes` of these very lines. No line is sorted."""
-    placed = lookup(lines, splits.select(*SPLIT, "first_row", "lines_before"), SPLIT)
+def with_line_numbers(lines: DataFrame, splits: DataFrame, *more: str) -> DataFrame:
+    """Add `line_no`, from 1, and `more` columns of the stored `split_sizes` of these very lines. No line is sorted."""
+    placed = lookup(lines, splits.select(*SPLIT, "first_row", "lines_before", *more), SPLIT)
     line_no = F.col("lines_before") + F.col("row") - F.col("first_row") + 1
-    return placed.select(*lines.columns, line_no.alias("line_no"))
+    return placed.select(*lines.columns, *more, line_no.alias("line_no"))

@@ -114,8 +114,9 @@ def message_log(
 def _numbered(text: DataFrame) -> DataFrame:
     """A line's seq is its number in its log, counted across all the log's files."""
     lines = captures.counted(captures.captured_lines(text))
-    lines = lines.withColumn("topic", captures.folder_value(F.col("file"), "topic"))
-    splits = materialize(captures.split_sizes(lines, ["site_id", "topic"]), "splits")
+    log = {"site_id": captures.site_of(F.col("file")), "topic": captures.folder_value(F.col("file"), "topic")}
+    lines = lines.withColumns(log)
+    splits = materialize(captures.split_sizes(lines, log), "splits")
     return captures.with_line_numbers(lines, splits).withColumnRenamed("line_no", "seq")
 
 

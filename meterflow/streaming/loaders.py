@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,18 +11,19 @@ from pyspark.sql.streaming import StreamingQuery
 from meterflow.functions.values import mapped
 from meterflow.operators.messages import BAD_KEY, decode, subscribed
 from meterflow.operators.readings import with_day
+from meterflow.operators.skew import task_count
 from meterflow.session import cached
 from meterflow.sources import captures, feeds
 from meterflow.sources.tables import Table
 from meterflow.sources.upserts import KeyedTable
 from meterflow.streaming.carried import Batch, SiteState
-from meterflow.streaming.job import StatefulJob, StreamJob
+from meterflow.streaming.job import StreamJob
 from meterflow.topics import FAMILY_OF_NAME, SUBSCRIBED
 
 _READING = "sensor string, ts timestamp, value double, day date"
 
 
-class CaptureLoader(StatefulJob):
+class CaptureLoader(StreamJob):
     """Follows each site's capture as it is rotated, and numbers its lines from 1 across files, batches and restarts.
 
     A line that decodes becomes a reading, on the topic that its sensor's name implies or on none. Every other line
@@ -40,24 +43,33 @@ class CaptureLoader(StatefulJob):
         return self.start(feeds.capture_stream(self.spark, folder, **options), every=every)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream
+        # A line takes its site from its split, which spares parsing the path once per line.
+        return stream.drop("site_id")
 
     def process(self, batch: DataFrame, tag: str) -> None:
-        super().process(captures.counted(batch), tag)
-
-    def apply(self, batch: Batch) -> None:
-        with cached(captures.split_sizes(batch.rows, ["site_id"])) as splits:
-            past = self._lines.before(batch).withColumn("earlier", F.col("lines"))
-            both = splits.select("site_id", "lines").unionByName(past, allowMissingColumns=True)
-            totals = both.groupBy("site_id").agg(F.sum("lines").alias("lines"), F.sum("earlier").alias("earlier"))
-            continued = splits.join(self._lines.update(totals, batch).drop("lines"), "site_id", "left")
-            continued = continued.withColumn("lines_before", F.col("lines_before") + F.zeroifnull("earlier"))
-            lines = captures.with_line_numbers(batch.rows, continued)
-            messages = lines.withColumns({"seq": F.col("line_no"), "topic": F.lit(None).cast("string")})
-            with cached(decode(messages, carried=["line_no", "file"])) as decoded:
-                self.rejected.append(decoded.where("reason IS NOT NULL"), batch.tag)
-                sound = decoded.where("reason IS NULL").withColumn("name", F.regexp_replace("sensor", "[0-9]+$", ""))
-                self.readings.append(with_day(sound).withColumn("topic", mapped("name", FAMILY_OF_NAME)), batch.tag)
+        # Spark gives a task only a few dozen files, however small they are.
+        lines = captures.counted(batch).coalesce(task_count(self.spark))
+        sizes = captures.split_sizes(lines, {"site_id": captures.site_of(F.col("file"))})
+        with cached(sizes) as splits, Batch(splits, tag) as of_splits:
+            if not of_splits.is_empty:
+                self._store(captures.with_line_numbers(lines, self._continued(of_splits), "site_id"), tag)
+
+    def _continued(self, splits: Batch) -> DataFrame:
+        """Record how many lines each site has now, and count those of earlier batches among the `lines_before`."""
+        past = self._lines.before(splits).withColumn("earlier", F.col("lines"))
+        both = splits.rows.select("site_id", "lines").unionByName(past, allowMissingColumns=True)
+        totals = both.groupBy("site_id").agg(F.sum("lines").alias("lines"), F.sum("earlier").alias("earlier"))
+        continued = splits.rows.join(self._lines.update(totals, splits).drop("lines"), "site_id", "left")
+        return continued.withColumn("lines_before", F.col("lines_before") + F.zeroifnull("earlier"))
+
+    def _store(self, lines: DataFrame, tag: str) -> None:
+        messages = lines.withColumns({"seq": F.col("line_no"), "topic": F.lit(None).cast("string")})
+        file_if_bad = F.when(F.col("reason").isNotNull(), F.col("file"))
+        with cached(decode(messages, carried=["line_no", "file"]).withColumn("file", file_if_bad)) as decoded:
+            self.rejected.append(decoded.where("reason IS NOT NULL"), tag)
+            name = F.rtrim("sensor", F.lit(string.digits))
+            sound = with_day(decoded.where("reason IS NULL")).withColumn("name", name)
+            self.readings.append(sound.withColumn("topic", mapped("name", FAMILY_OF_NAME)), tag)
 
     def result(self) -> DataFrame:
         return self.readings.read().drop("day")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from meterflow.operators.ordered import even_cuts
-from meterflow.session import work_folder
+from meterflow.session import bulk_listings, work_folder
 from meterflow.sources import filesystem
 from meterflow.streaming.job import StreamJob
 
@@ -38,7 +38,8 @@ def replay_files(spark: SparkSession, write: Callable[[str], None], start: Calla
     filesystem.make_folder(spark, inbox)
     for number in sorted(int(name.partition("=")[2]) for name in filesystem.matching(spark, waiting, "delivery=*")):
         filesystem.move(spark, f"{waiting}/delivery={number}", f"{inbox}/{number:06d}")
-        start(inbox).awaitTermination()
+        with bulk_listings(spark):
+            start(inbox).awaitTermination()
 
 
 def replay_readings(readings: DataFrame, job: StreamJob, batches: int = DEFAULT_BATCHES) -> DataFrame:

@@ -5,11 +5,13 @@ from pyspark.errors import StreamingQueryException
 
 from meterflow.cli import main
 from meterflow.jobs.ingest import UndecodableMessage
+from meterflow.session import LISTING_TASKS_SETTING
 from meterflow.sources import feeds, inputs
 from meterflow.sources.catalog import standard_catalog
 from meterflow.streaming.loaders import CaptureLoader, RecordLoader
+from meterflow.streaming.replay import replay_files
 from meterflow.streaming.telemetry import RawArchive, Telemetry
-from tests.helpers import at, crash_after_writes, march, rows_of, settings
+from tests.helpers import at, crash_after_writes, frame, march, rows_of, settings
 
 
 def water(site_id: int, seq: int, time: str, value: object) -> tuple:
@@ -79,6 +81,23 @@ def test_lines_are_numbered_across_splits_files_and_crashes(spark, folders, inbo
     assert rows_of(job.rejected.read(), "site_id", "line_no", "payload") == [(1, 2, ""), (1, 105, "noise")]
 
 
+def test_a_replay_lists_many_captures_in_few_tasks_and_shared_folders_number_their_files(spark, folders):
+    schema = "delivery int, number int, site_id int, value string"
+    files = [(0, n, site, f"('W1', '2024-03-01 08:30', {n})") for site in range(40) for n in (9, 10)]
+    job, listing_tasks = CaptureLoader(spark, *folders), []
+
+    def start(inbox: str):
+        listing_tasks.append(int(spark.conf.get(LISTING_TASKS_SETTING)))
+        return job.watch(inbox)
+
+    with settings(spark, {LISTING_TASKS_SETTING: 1}):
+        spark.conf.unset(LISTING_TASKS_SETTING)
+        replay_files(spark, frame(spark, schema, files).write.partitionBy("delivery", "number", "site_id").text, start)
+        assert spark.conf.get(LISTING_TASKS_SETTING, None) is None
+    assert listing_tasks == [spark.sparkContext.defaultParallelism]
+    assert rows_of(job.result(), "site_id", "line_no", "value") == [(site, n - 8, n) for _, n, site, _ in files]
+
+
 def test_foreign_records_are_quarantined_unchanged_and_repeats_count_once(spark, folders, deliver):
     body = b"\xff('W1', '2024-03-01 00:00', 2)"
     contents = [(b"-12", body), (None, body), (b"gw\xff", body), (b"", None), (b"3", b"\xfe"), (b"3", None)]
