@@ -18,7 +18,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from meterflow.operators.skew import HotGroups, sampled
+from meterflow.operators.skew import HotGroups, sampled, shuffled
 from meterflow.session import cached
 
 SLICE = "_slice"
@@ -110,7 +110,8 @@ class Ordering:
 
     def colocated(self, rows: DataFrame) -> DataFrame:
         """Shuffle by slice, so that merging repeated positions by `slice_keys` shares one shuffle with later folds."""
-        return self.sliced(rows) if self.has_hot_position else self.sliced(rows).repartition(*self.slice_keys)
+        sliced = self.sliced(rows)
+        return sliced if self.has_hot_position else shuffled(sliced, self.slice_keys, self._hot.all_rows)
 
     def sliced(self, rows: DataFrame) -> DataFrame:
         """Mark each row's slice. Doing so ahead of several folds lets them share one shuffle."""

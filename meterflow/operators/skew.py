@@ -4,10 +4,13 @@ One campus, or one runaway sensor, can hold a third of a table. Plain aggregatio
 because Spark combines rows before the shuffle. Windows and joins do not, so operators that need them
 first ask which groups are hot and spread those over many tasks. The answer only shapes the plan:
 every row is processed, and the result is the same whichever groups are called hot.
+
+The same sample tells how many rows there are in all, and so into how many tasks they are shuffled.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -17,8 +20,10 @@ from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
 HOT_ROWS_SETTING = "spark.meterflow.hotGroupRows"
 BROADCAST_BYTES_SETTING = "spark.meterflow.broadcastBytes"
+TASK_ROWS_SETTING = "spark.meterflow.taskRows"
 
 MIN_HOT_ROWS = 100_000
+DEFAULT_TASK_ROWS = 500_000
 DEFAULT_BROADCAST_BYTES = 64 * 2**20
 # Sizes are estimated from a sample in which the smallest possible hot group has this many rows.
 SAMPLED_ROWS_PER_HOT_GROUP = 200
@@ -32,6 +37,24 @@ def task_count(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
+def tasks_for(spark: SparkSession, size: float) -> int | None:
+    """How many tasks keep `size` rows within ``spark.meterflow.taskRows`` each, or None if Spark's own choice does.
+
+    Spark merges shuffle partitions by their compressed bytes, and readings take some thirty times that in a task.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    needed = size / int(spark.conf.get(TASK_ROWS_SETTING, None) or DEFAULT_TASK_ROWS)
+    if needed <= min(cores, int(spark.conf.get("spark.sql.shuffle.partitions"))):
+        return None
+    return cores * math.ceil(needed / cores)
+
+
+def shuffled(rows: DataFrame, keys: Sequence[str], size: float) -> DataFrame:
+    """Shuffle about `size` rows by `keys`. More rows make more tasks, not larger ones."""
+    tasks = tasks_for(rows.sparkSession, size)
+    return rows.repartition(tasks, *keys) if tasks else rows.repartition(*keys)
+
+
 def least_hot_rows(spark: SparkSession) -> int:
     """No group of up to this many rows is hot."""
     return int(spark.conf.get(HOT_ROWS_SETTING, None) or MIN_HOT_ROWS)
@@ -51,13 +74,15 @@ class HotGroups:
     """The groups too large for one task, known by the hash of their key. False if there are none.
 
     A group is hot if it exceeds both `MIN_HOT_ROWS` and half an average task, or else the number of rows
-    in the setting ``spark.meterflow.hotGroupRows``.
+    in the setting ``spark.meterflow.hotGroupRows``. `all_rows` estimates the rows of all groups, and is 0 if they
+    are too few for any to be hot.
     """
 
     keys: tuple[str, ...]
     hashes: tuple[int, ...]
     rows: float
     threshold: float
+    all_rows: float = 0
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> HotGroups:
@@ -82,7 +107,7 @@ class HotGroups:
         if not spark.conf.get(HOT_ROWS_SETTING, None):
             threshold = max(threshold, grand_total / task_count(spark) / 2)
         hot = {group: size for group, size in sizes.items() if size > threshold}
-        return cls(tuple(keys), tuple(hot), sum(hot.values()), threshold)
+        return cls(tuple(keys), tuple(hot), sum(hot.values()), threshold, grand_total)
 
     def __bool__(self) -> bool:
         return bool(self.hashes)
