@@ -48,24 +48,35 @@ PROFILE_CELL = (*SENSOR, "weekend", "local_hour", "utc_hour")
 def _minutes(readings: DataFrame) -> DataFrame:
     """One value per sensor and minute, and whether any of its readings arrived at a `credible` time for it."""
     credible = micros_between("ts", "received_at").between(-micros(LONGEST_LEAD), micros(LONGEST_DELAY))
-    minutes = usable(readings, topics.SUBSCRIBED).groupBy(*SENSOR, floor_time("ts", MINUTE).alias("ts"))
-    return minutes.agg(F.max_by("value", "seq").alias("value"), F.bool_or(credible).alias("credible"))
+    timed = usable(readings, topics.SUBSCRIBED).withColumns({"credible": credible, "ts": floor_time("ts", MINUTE)})
+    # Rows that stay with their sensor and in order compress far better, here and in every later shuffle.
+    in_time = Ordering(timed, SENSOR, "ts")
+    return (
+        in_time.colocated(timed)
+        .groupBy(*in_time.slice_keys, "ts")
+        .agg(F.max_by("value", "seq").alias("value"), F.bool_or("credible").alias("credible"))
+        .sortWithinPartitions(*SENSOR, "ts")
+        .select(*SENSOR, "ts", "value", "credible")
+    )
 
 
-def _devices(minutes: DataFrame, in_time: Ordering, sites: DataFrame) -> DataFrame:
-    """Each device's `step`, whether it is `sparse`, and its life from `born` to the last time its site was heard.
-
-    The step is the register's interval or else the commonest spacing: the device's own, or for a sparse one its
-    site's. A rare name that is malformed, or another name in different case, is a garbled message and no device.
-    """
-    paired = in_time.preceding(minutes.where("credible"), previous=largest("ts"))
-    sensors = paired.withColumn("spacing", micros_between("previous", "ts")).groupBy(*SENSOR)
-    sensors = sensors.agg(
+def _sensors(minutes: DataFrame, in_time: Ordering) -> DataFrame:
+    """Of each sensor's credible readings: when it was `born`, its `last` time, their number and commonest spacing."""
+    paired = in_time.preceding(in_time.colocated(minutes.where("credible")), previous=largest("ts"))
+    return paired.withColumn("spacing", micros_between("previous", "ts")).groupBy(*SENSOR).agg(
         F.min("ts").alias("born"),
         F.max(F.unix_micros("ts")).alias("last"),
         F.count("*").alias("readings"),
         F.mode("spacing", deterministic=True).alias("spacing"),
     )
+
+
+def _devices(sensors: DataFrame, sites: DataFrame) -> DataFrame:
+    """Each device's `step`, whether it is `sparse`, and its life from `born` to the last time its site was heard.
+
+    The step is the register's interval or else the commonest spacing: the device's own, or for a sparse one its
+    site's. A rare name that is malformed, or another name in different case, is a garbled message and no device.
+    """
     is_device, sparse = F.col("topic").isin(*topics.DEVICES), F.col("readings") < SPARSE_READINGS
     # A meter's reading at midnight shows that the site lived up to that moment, but not that a slot began then.
     lives = sensors.groupBy("site_id").agg(
@@ -86,13 +97,16 @@ def _devices(minutes: DataFrame, in_time: Ordering, sites: DataFrame) -> DataFra
 
 def _slots(minutes: DataFrame, in_time: Ordering, devices: DataFrame) -> DataFrame:
     """Every reporting slot in each device's life, with `value` null unless a reading, however late, fills it."""
-    filled = (
+    slotted = (
         lookup(minutes, devices, SENSOR, "inner")
         .where((F.col("ts") >= F.col("born")) & (F.unix_micros("ts") <= F.col("site_until")))
-        .withColumn("slot", F.unix_micros("ts") - micros_into_day("ts") % F.col("step"))
-        .groupBy(*SENSOR, "step", "sparse", "site_until", "slot")
+        .withColumn("ts", F.timestamp_micros(F.unix_micros("ts") - micros_into_day("ts") % F.col("step")))
+    )
+    filled = (
+        in_time.colocated(slotted)
+        .groupBy(*in_time.slice_keys, "step", "sparse", "site_until", "ts")
         .agg(F.sum("value").alias("value"))
-        .withColumn("ts", F.timestamp_micros("slot"))
+        .withColumn("slot", F.unix_micros("ts"))
     )
 
     # Each filled slot brings the empty ones up to the next. Slots start afresh at midnight.
@@ -109,6 +123,13 @@ def _slots(minutes: DataFrame, in_time: Ordering, devices: DataFrame) -> DataFra
     )
 
 
+def _at_moments_of_loss(slots: DataFrame) -> DataFrame:
+    """The lost slots, and those of their neighbours at the same times. No other slot needs its usual value."""
+    in_time = Ordering(slots, ACCOUNT, "ts")
+    any_lost = F.bool_or(F.col("value").isNull()).over(Window.partitionBy(*in_time.slice_keys, "ts"))
+    return in_time.colocated(slots).withColumn("any_lost", any_lost).where("any_lost").select(*slots.columns)
+
+
 def estimate_lost_readings(readings: DataFrame, sites: DataFrame) -> DataFrame:
     """One row per lost slot with its `estimate`, and the last `basis` that shaped it: history, neighbours or meter.
 
@@ -117,9 +138,13 @@ def estimate_lost_readings(readings: DataFrame, sites: DataFrame) -> DataFrame:
     """
     with staged(_minutes(readings), "minutes") as minutes:
         in_time = Ordering(minutes, SENSOR, "ts")
-        with staged(_devices(minutes, in_time, sites), "devices") as devices:
+        with (
+            staged(_sensors(minutes, in_time), "sensors") as sensors,
+            staged(_devices(sensors, sites), "devices") as devices,
+        ):
             slots = materialize(_in_cells(_slots(minutes, in_time, devices), sites), "slots")
-    profiled = lookup(slots, materialize(_profiles(slots), "profiles"), PROFILE_CELL, "inner")
+    concerned = materialize(_at_moments_of_loss(slots), "moments-of-loss")
+    profiled = lookup(concerned, materialize(_profiles(slots), "profiles"), PROFILE_CELL, "inner")
     heard, lost = profiled.where(F.col("value").isNotNull()), profiled.where(F.col("value").isNull())
     # Spikes and negative values say nothing about how busy the building was.
     sane = clamp(F.col("value"), 0.0, MAX_SCALE * F.col("usual"))

@@ -5,9 +5,11 @@ import re
 import pytest
 
 from meterflow.functions.times import MINUTE
+from meterflow.models import imputation
 from meterflow.operators import quality
 from meterflow.operators.skew import HOT_ROWS_SETTING, TASK_ROWS_SETTING, tasks_for
-from tests.helpers import log, march, physical_plan, readings_of, rows_of, settings
+from meterflow.sources import inputs
+from tests.helpers import frame, log, march, physical_plan, readings_of, rows_of, settings
 
 TASK_ROWS = 100
 SITES = range(40)
@@ -60,3 +62,14 @@ def test_spikes_rank_values_in_bounded_tasks(fleet, monkeypatch):
     found = rows_of(quality.spikes(fleet), "site_id", "value", "usual_low", "usual_high")
     assert found == [(site_id, 1000, 4, 90) for site_id in SITES]
     assert_one_bounded_shuffle(stored["usual-ranges"])
+
+
+def test_imputation_shuffles_once_per_step_and_profiles_only_the_moments_of_loss(spark, fleet, monkeypatch):
+    staged, stored = recorded(monkeypatch, imputation, "staged"), recorded(monkeypatch, imputation, "materialize")
+    estimates = imputation.estimate_lost_readings(fleet, frame(spark, inputs.SITES, []))
+    medians = {20: 68.5, 21: 68.5, 22: 70.0}
+    expected = [(site_id, time_of(slot), median) for site_id in SITES for slot, median in medians.items()]
+    assert rows_of(estimates, "site_id", "ts", "estimate") == expected
+    for step in (staged["minutes"], staged["sensors"], stored["slots"], stored["moments-of-loss"]):
+        assert_one_bounded_shuffle(step)
+    assert stored["moments-of-loss"].count() == len(expected)
