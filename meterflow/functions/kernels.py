@@ -6,6 +6,7 @@ The module is shipped with the tasks, so executors do not need the package insta
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterator
 
 import numpy as np
 from pyspark import cloudpickle
@@ -14,6 +15,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # The most distances that are held in memory at once.
 _DISTANCES_AT_ONCE = 2**18
+_POINTS_PER_LEAF = 512
+# Screening by squared distance leaves this share of room for rounding. What passes is then measured exactly.
+_SCREEN_MARGIN = 1e-9
 _FIRST_HORIZON = 32
 # The roles of a piece's kept points, one bit each. Those between the second and the next to last share one.
 _FIRST, _SECOND, _INNER, _NEXT_TO_LAST, _LAST = 1, 2, 4, 8, 16
@@ -159,3 +163,77 @@ def nearest_of_others(
     foreign = probe_owners[probe] != owners[point]
     probe, point = probe[foreign], point[foreign]
     return probe, point, np.linalg.norm(probes[probe] - points[point], axis=1)
+
+
+class _Box:
+    """The tight box around some points, halved along its widest axis until the leaves are small."""
+
+    def __init__(self, points: np.ndarray, members: np.ndarray):
+        inside = points[members]
+        self.members, self.low, self.high, self.halves = members, inside.min(axis=0), inside.max(axis=0), ()
+        if len(members) > _POINTS_PER_LEAF:
+            self.axis, middle = inside.var(axis=0).argmax(), len(members) // 2
+            order = members[np.argsort(inside[:, self.axis], kind="stable")]
+            self.cut = points[order[middle], self.axis]
+            self.halves = [_Box(points, np.sort(half)) for half in (order[:middle], order[middle:])]
+
+    def homes(self, probes: np.ndarray, asking: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The members of each leaf, with those of the `asking` probes that fall on its side of every cut."""
+        if self.halves:
+            below = probes[asking, self.axis] < self.cut
+            yield from self.halves[0].homes(probes, asking[below])
+            yield from self.halves[1].homes(probes, asking[~below])
+        else:
+            yield self.members, asking
+
+    def near(self, probes: np.ndarray, asking: np.ndarray, radii: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """The members of each leaf, with the probes whose radius reaches it. Radii may shrink along the way."""
+        gap = probes.take(asking, axis=0)
+        gap -= np.minimum(np.maximum(gap, self.low), self.high)
+        asking = asking[np.einsum("ij,ij->i", gap, gap) <= (1 + _SCREEN_MARGIN) * radii[asking] ** 2]
+        if len(asking) and not self.halves:
+            yield self.members, asking
+        for half in self.halves if len(asking) else ():
+            yield from half.near(probes, asking, radii)
+
+
+def _any_within(probes: np.ndarray, radii: np.ndarray, points: np.ndarray) -> np.ndarray:
+    """Whether each probe may have a point within its radius, by one matrix product and without ranking them."""
+    centre = points.mean(axis=0)
+    probes, points = probes - centre, points - centre
+    probe_norms, norms = np.einsum("ij,ij->i", probes, probes), np.einsum("ij,ij->i", points, points)
+    left, right = np.column_stack([-2 * points, norms]), np.column_stack([probes, np.ones(len(probes))])
+    step = max(1, _DISTANCES_AT_ONCE // 4 // len(points))
+    least = np.concatenate([(left @ right[at : at + step].T).min(axis=0) for at in range(0, len(probes), step)])
+    return least + probe_norms <= radii**2 + _SCREEN_MARGIN * (probe_norms + norms.max())
+
+
+def nearest_within(
+    probes: np.ndarray, probe_owners: np.ndarray, radii: np.ndarray, points: np.ndarray, owners: np.ndarray, count: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Those of the `nearest_of_others` that lie within each probe's radius. Boxes of points beyond it are skipped."""
+    best, distances = np.full((len(probes), count), -1), np.full((len(probes), count), np.inf)
+    radii, home, box = radii.copy(), np.full(len(probes), -1), _Box(points, np.arange(len(points)))
+
+    def improve(members: np.ndarray, asking: np.ndarray) -> None:
+        if not len(asking):
+            return
+        probe, point, distance = nearest_of_others(
+            probes[asking], probe_owners[asking], points[members], owners[members], count
+        )
+        place = count + np.arange(len(probe)) - np.searchsorted(probe, probe)
+        found = np.hstack([best[asking], np.full((len(asking), count), -1)])
+        apart = np.hstack([distances[asking], np.full((len(asking), count), np.inf)])
+        found[probe, place], apart[probe, place] = members[point], distance
+        order = np.lexsort((found, apart))[:, :count]
+        best[asking], distances[asking] = np.take_along_axis(found, order, 1), np.take_along_axis(apart, order, 1)
+        radii[asking] = np.minimum(radii[asking], distances[asking, -1])
+
+    for members, asking in box.homes(probes, np.flatnonzero(np.isinf(radii))):
+        home[asking] = members[0]
+        improve(members, asking)
+    for members, asking in box.near(probes, np.arange(len(probes)), radii):
+        if len(asking := asking[home[asking] != members[0]]):
+            improve(members, asking[_any_within(probes.take(asking, axis=0), radii[asking], points[members])])
+    probe, place = np.nonzero((best >= 0) & (distances <= radii[:, None]))
+    return probe, best[probe, place], distances[probe, place]

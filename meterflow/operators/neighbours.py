@@ -3,6 +3,7 @@
 Space is cut into boxes, *cells*, of a bounded number of vectors: a k-d tree whose levels are tables, so
 it can grow with the data. A vector is first matched within its own cell. The farthest of those matches
 then tells which other cells are near enough to hold better ones, and all such cells are searched too.
+Each such visit is a shuffled row, so cells are large, and a task skips the parts of its cell that are too far.
 """
 
 from __future__ import annotations
@@ -11,10 +12,11 @@ import math
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from meterflow.functions.kernels import nearest_of_others, split_into_boxes
+from meterflow.functions.kernels import nearest_within, split_into_boxes
 from meterflow.operators.skew import lookup, task_count
 from meterflow.session import Successive, materialize, staged
 
@@ -27,7 +29,7 @@ _ROOT = 1
 
 
 def nearest_at_other_sites(
-    vectors: DataFrame, dimensions: int, count: int = 5, reach: float = 1.0, cell_rows: int = 2_048
+    vectors: DataFrame, dimensions: int, count: int = 5, reach: float = 1.0, cell_rows: int = 32_768
 ) -> DataFrame:
     """For each row of `vectors` (site_id, day, vector), the `count` nearest rows of other sites, with true distances.
 
@@ -127,14 +129,15 @@ def _grow_tree(
 def _search(probes: DataFrame, candidates: DataFrame, count: int) -> DataFrame:
     """Each probe's best matches in its `cell` and within its `radius`. A much-probed cell is copied to many tasks."""
 
-    def match(asking: pd.DataFrame, stored: pd.DataFrame) -> pd.DataFrame:
-        stored = stored.sort_values(list(ID))
-        sites, days = stored["site_id"].to_numpy(), stored["day"].to_numpy()
-        probe, point, distance = nearest_of_others(
-            np.stack(asking["vector"]), asking["site_id"].to_numpy(), np.stack(stored["vector"]), sites, count
+    def match(asking: pa.Table, stored: pa.Table) -> pa.Table:
+        stored = stored.sort_by([(name, "ascending") for name in ID])
+        probes, points = (
+            (np.asarray(rows["vector"].combine_chunks().flatten()).reshape(len(rows), -1), rows["site_id"].to_numpy())
+            for rows in (asking, stored)
         )
-        found = asking.iloc[probe].assign(match_site_id=sites[point], match_day=days[point], distance=distance)
-        return found.loc[found["distance"] <= found["radius"], [*ID, "cell", "match_site_id", "match_day", "distance"]]
+        probe, point, distance = nearest_within(*probes, asking["radius"].to_numpy(), *points, count)
+        asked = {name: asking[name].take(probe) for name in (*ID, "cell")}
+        return pa.table({**asked, **{f"match_{name}": stored[name].take(point) for name in ID}, "distance": distance})
 
     def by_share(rows: DataFrame) -> GroupedData:
         # The rows are few for the work they cause, so Spark must not merge their partitions by size.
@@ -146,4 +149,4 @@ def _search(probes: DataFrame, candidates: DataFrame, count: int) -> DataFrame:
     dealt = lookup(probes, shares, ["cell"]).select(*ID, "vector", "radius", "cell", own_share)
     copied = lookup(candidates, shares, ["cell"], "inner").select(*ID, "vector", "cell", every_share)
     schema = "site_id long, day date, cell long, match_site_id long, match_day date, distance double"
-    return by_share(dealt).cogroup(by_share(copied)).applyInPandas(match, schema)
+    return by_share(dealt).cogroup(by_share(copied)).applyInArrow(match, schema)

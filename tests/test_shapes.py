@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from meterflow.functions import kernels
 from meterflow.jobs.exports import write_typical_shapes
 from meterflow.models import shapes
 from meterflow.operators import neighbours
@@ -50,6 +51,23 @@ def test_the_default_is_exact_despite_copies_and_a_site_that_stands_apart(spark,
     assert found == pytest.approx(best)
 
 
+def test_a_large_cell_is_searched_exactly_while_few_of_its_pairs_are_ranked(monkeypatch):
+    vectors, sites = _blobs(8000), np.arange(8000) % 40
+    vectors[:700] = vectors[0]
+    vectors[700:1400] += 1
+    sites[700:1400] = 77
+    probes, owners, radii = vectors[::8], sites[::8], np.tile([np.inf, 0.012], 500)
+    rank, ranked = kernels.nearest_of_others, []
+    probe, _, distance = rank(probes, owners, vectors, sites, 5)
+    expected = sorted(pair for pair in zip(probe, distance) if pair[1] <= radii[pair[0]])
+
+    monkeypatch.setattr(kernels, "nearest_of_others", lambda *given: ranked.append(given) or rank(*given))
+    probe, point, distance = kernels.nearest_within(probes, owners, radii, vectors, sites, 5)
+    assert sorted(zip(probe, distance)) == expected
+    assert len(set(zip(probe, point))) == len(probe) and (owners[probe] != sites[point]).all()
+    assert sum(len(given[0]) * len(given[2]) for given in ranked) < len(probes) * len(vectors) / 3
+
+
 def test_half_the_reach_seldom_misses(spark, cluster_like):
     vectors, sites = _blobs(1500), np.arange(1500) % 60
     result = neighbours.nearest_at_other_sites(_table(spark, sites, vectors), 12, reach=0.5, cell_rows=40)
