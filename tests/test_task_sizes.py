@@ -73,3 +73,10 @@ def test_imputation_shuffles_once_per_step_and_profiles_only_the_moments_of_loss
     for step in (staged["minutes"], staged["sensors"], stored["slots"], stored["moments-of-loss"]):
         assert_one_bounded_shuffle(step)
     assert stored["moments-of-loss"].count() == len(expected)
+
+
+def test_stuck_runs_are_found_in_bounded_tasks(fleet, monkeypatch):
+    stored = recorded(monkeypatch, quality, "materialize")
+    found = rows_of(quality.stuck_runs(fleet), "site_id", "first_ts", "last_ts", "readings", "value")
+    assert found == [(site_id, time_of(90), time_of(95), 6, 90) for site_id in SITES]
+    assert_one_bounded_shuffle(stored["repeats"])
