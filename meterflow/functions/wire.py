@@ -12,7 +12,7 @@ from meterflow.functions.values import is_finite
 # The grammar that gateways and consumers agree on.
 NAME_PATTERN = r"[A-Za-z0-9_]+"
 TUPLE_PATTERN = rf"\('{NAME_PATTERN}', '[0-9 :-]+', [0-9.-]+\)"
-MINUTE_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}\z"
+MINUTE_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} (?:[01][0-9]|2[0-3]):[0-5][0-9]\z"
 # What sloppy gateways send instead: other spacing, unpadded fields, a T or seconds in the time, and numbers
 # with an exponent or inside a numpy wrapper. The groups are the name, the five fields of the time and the number.
 SLOPPY_TUPLE_PATTERN = (
@@ -38,15 +38,21 @@ def tuple_name(found: Column) -> Column:
 
 
 def tuple_time(found: Column) -> Column:
-    """The tuple's time, read as UTC; null unless it is a real minute with every field padded."""
-    text = F.substring_index(F.substring_index(found, "'", 4), "'", -1)
-    return F.when(text.rlike(MINUTE_PATTERN), F.concat(text, F.lit(":00Z")).try_cast("timestamp"))
+    return F.substring_index(F.substring_index(found, "'", 4), "'", -1)
 
 
-def tuple_value(found: Column) -> Column:
-    """The tuple's number; null unless it is a finite decimal."""
-    number = F.rtrim(F.substring_index(found, " ", -1), F.lit(")")).try_cast("double")
-    return F.when(is_finite(number), number)
+def tuple_number(found: Column) -> Column:
+    """The tuple's number, which is infinite if it has too many digits; null unless it is a decimal."""
+    return F.substring_index(F.substring_index(found, " ", -1), ")", 1).try_cast("double")
+
+
+def utc_minute(text: Column) -> Column:
+    """A time read as UTC; null unless it is a real minute with every field padded."""
+    # A cast to a timestamp would need a zone in the text, and Spark would look that up again for every row.
+    hour, minute = (F.substring(text, start, 2).cast("long") for start in (12, 15))
+    midnight = F.unix_micros(day_start(F.substring(text, 1, 10).try_cast("date")))
+    instant = F.timestamp_micros(midnight + (60 * hour + minute) * micros(MINUTE))
+    return F.when(text.rlike(MINUTE_PATTERN), instant)
 
 
 def sloppy_reading(payload: Column | str) -> Column:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from meterflow import topics
 from meterflow.functions import wire
 from meterflow.functions.times import utc_day
+from meterflow.functions.values import is_finite
 from meterflow.operators.readings import LOG, MESSAGE, READING_COLUMNS
 from meterflow.operators.skew import lookup
 from meterflow.session import materialize
@@ -34,10 +35,11 @@ def decode(messages: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     kept = (*MESSAGE, *_KEPT_IF_BAD, *carried)
     # Exploding a single element stops the optimizer from copying the parsing into every later filter.
     found = messages.select(*kept, F.explode(F.array(wire.first_tuple("payload"))).alias("found"))
+    found = found.withColumns({"time": wire.tuple_time(F.col("found")), "number": wire.tuple_number(F.col("found"))})
     fields = F.struct(
         wire.tuple_name(F.col("found")).alias("sensor"),
-        wire.tuple_time(F.col("found")).alias("ts"),
-        wire.tuple_value(F.col("found")).alias("value"),
+        wire.utc_minute(F.col("time")).alias("ts"),
+        F.when(is_finite("number"), F.col("number")).alias("value"),
     )
     reason = (
         F.when(F.col("site_id").isNull(), BAD_KEY)

@@ -17,6 +17,7 @@ from meterflow.operators.meters import with_difference
 from meterflow.operators.readings import LOG, Arrivals, at_day_start
 from meterflow.session import materialize
 from meterflow.sources.catalog import BALANCE, COPY, DIFF, LATE, MEAN, SUM, Catalog
+from meterflow.sources.series_store import arrange
 
 POINT_COLUMNS = ("site_id", "tier", "path", "ts", "value")
 DAILY = (SUM, MEAN, BALANCE)
@@ -34,11 +35,15 @@ def route(readings: DataFrame, catalog: Catalog) -> DataFrame:
     return routed.where(F.col("only_sensor").isNull() | (F.col("only_sensor") == F.col("sensor")))
 
 
-def last_to_arrive(*routed: DataFrame) -> DataFrame:
-    """The points that routed readings leave: of several at the same time in a series, the last to arrive."""
+def last_to_arrive(*routed: DataFrame, size: float = 0) -> DataFrame:
+    """The points that routed readings leave: of several at the same time in a series, the last to arrive.
+
+    A caller that knows their `size`, and that no point is hot, gets them arranged for the store.
+    """
     candidates = reduce(DataFrame.unionByName, (part.select(*POINT_COLUMNS, "seq") for part in routed))
-    points = candidates.groupBy("site_id", "tier", "path", "ts")
-    return points.agg(F.max_by("value", "seq").alias("value"), F.max("seq").alias("seq"))
+    keys = "site_id", "tier", "path", "ts"
+    points = arrange(candidates, size).groupBy(*keys, "day") if size else candidates.groupBy(*keys)
+    return points.agg(F.max_by("value", F.zeroifnull("seq")).alias("value"), F.max("seq").alias("seq")).drop("day")
 
 
 def copies(readings: DataFrame, catalog: Catalog) -> DataFrame:
@@ -95,11 +100,11 @@ def day_parts(readings: DataFrame, arrivals: Arrivals) -> DataFrame:
     return sums_by_lateness(with_clock(readings, arrivals), *last)
 
 
-def single_points(readings: DataFrame, arrivals: Arrivals, parts: DataFrame, catalog: Catalog) -> DataFrame:
-    """The points that stem from one reading each. The rejected ones come from the readings' `day_parts`."""
+def single_candidates(readings: DataFrame, arrivals: Arrivals, parts: DataFrame, catalog: Catalog) -> list[DataFrame]:
+    """The candidates for points that stem from one reading each. Rejected ones come from the readings' `day_parts`."""
     too_late = route(parts, catalog.derived_by(LATE)).where("days_late > lateness_days")
     routed = copies(readings, catalog), differences(readings, arrivals, catalog)
-    return last_to_arrive(*routed, too_late.withColumn("ts", day_start("day")))
+    return [*routed, too_late.withColumn("ts", day_start("day"))]
 
 
 def all_points(readings: DataFrame, catalog: Catalog, closed_only: bool = False) -> DataFrame:
@@ -109,7 +114,8 @@ def all_points(readings: DataFrame, catalog: Catalog, closed_only: bool = False)
     """
     arrivals = Arrivals(readings)
     parts = materialize(day_parts(readings, arrivals), "day-parts")
-    points, tallies = single_points(readings, arrivals, parts, catalog), tally(contributions(parts, catalog))
+    points = last_to_arrive(*single_candidates(readings, arrivals, parts, catalog))
+    tallies = tally(contributions(parts, catalog))
     if closed_only:
         tallies = tallies.join(first_open_days(readings, catalog), ["site_id", "path"]).where("day < open_day")
     return points.unionByName(daily_points(tallies))

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.functions.times import utc_day
+from meterflow.operators.skew import shuffled, tasks_for
 from meterflow.sources.tables import Check, Table
 from meterflow.sources.upserts import MergedTable
 
@@ -22,6 +23,16 @@ _SCHEMA = (
 )
 
 
+def arrange(points: DataFrame, size: float) -> DataFrame:
+    """Add `day` to about `size` rows without a hot point, and cut them into bounded tasks of few days each.
+
+    That one shuffle serves both for picking each point's value and for writing the store's files.
+    """
+    spark = points.sparkSession
+    tasks = tasks_for(spark, size) or spark.sparkContext.defaultParallelism
+    return points.withColumn("day", utc_day("ts")).repartitionByRange(tasks, "day", *POINT)
+
+
 def last_writes(writes: DataFrame) -> DataFrame:
     """Reduce rows of the store's schema to one per point, adding up how often it was written."""
     computed = F.col("origin") != IMPORTED
@@ -46,9 +57,9 @@ class SeriesStore(MergedTable):
         super().__init__(spark, f"{folder}/points", _SCHEMA, partition_by=("tier", "day"))
         self.imported_batches = Table(spark, f"{folder}/imported_batches", "batch_id long, digest long, step long")
 
-    def upsert(self, points: DataFrame, origin: str, tag: str | None = None) -> None:
-        """Write points (site_id, tier, path, ts, value, seq), each at most once."""
-        self.append(self._as_writes(points, origin), tag)
+    def upsert(self, points: DataFrame, origin: str, tag: str | None = None, arranged: bool = False) -> None:
+        """Write points (site_id, tier, path, ts, value, seq), each at most once. See `arrange` for `arranged` ones."""
+        self.append(self._as_writes(points, origin), tag, arranged)
 
     def rebuild(self, points: DataFrame, origin: str) -> None:
         """Make these points the whole store."""
@@ -89,7 +100,8 @@ class SeriesStore(MergedTable):
 
     def _merge(self, versions: DataFrame) -> DataFrame:
         # A load holds a point once, so none is hot, and combining before the shuffle would only add a sort.
-        return last_writes(versions.repartition(*POINT))
+        # Counting the rows reads only the footers of their files.
+        return last_writes(shuffled(versions, POINT, versions.count()))
 
     def _as_writes(self, points: DataFrame, origin: str) -> DataFrame:
         stamps = {"origin": origin, "batch_id": self.next_number(), "writes": 1}

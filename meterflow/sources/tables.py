@@ -108,13 +108,16 @@ class Table:
         """The current rows, or the rows as they stood before the load tagged `before`."""
         return self._scan(self._live_folders(before)).drop(LOAD)
 
-    def append(self, rows: DataFrame, tag: str | None = None) -> str:
-        """Add `rows`, unless a load has this tag already. Returns the name of the load, new or old."""
+    def append(self, rows: DataFrame, tag: str | None = None, arranged: bool = False) -> str:
+        """Add `rows`, unless a load has this tag already. Returns the name of the load, new or old.
+
+        Rows that are `arranged` already lie in tasks of few partitions each, and are written without a shuffle.
+        """
         loads = self.loads()
         if earlier := _tagged(loads, tag):
             return earlier.folder
         self._keep_up(loads)
-        return self._write(rows, APPEND, tag).name
+        return self._write(rows, APPEND, tag, (), None, arranged).name
 
     def replace(self, rows: DataFrame, tag: str | None = None) -> None:
         """Make `rows` the whole table. They may be computed from the table itself."""
@@ -177,13 +180,20 @@ class Table:
         return reader.load([f"{self.path}/{folder}" for folder in folders]).select(*schema.names)
 
     def _write(
-        self, rows: DataFrame, mode: str, tag: str | None, partitions: Iterable[str] = (), check: Check | None = None
+        self,
+        rows: DataFrame,
+        mode: str,
+        tag: str | None,
+        partitions: Iterable[str] = (),
+        check: Check | None = None,
+        arranged: bool = False,
     ) -> OwnFolder:
         """Write the load that follows those last listed. The folders in `partitions` belong to it even if empty."""
         if tag is not None and not re.fullmatch(_TAG, tag):
             raise ValueError(f"A tag may only hold letters, digits, '-' and '_', unlike {tag!r}.")
         rows = rows.selectExpr(*(f"CAST(`{field.name}` AS {field.dataType.simpleString()})" for field in self.schema))
-        if mode.startswith(FOLD) or any(self.schema[name].dataType == DateType() for name in self.partition_by):
+        by_day = any(self.schema[name].dataType == DateType() for name in self.partition_by)
+        if mode.startswith(FOLD) or (by_day and not arranged):
             # Every task would leave a file in every day. This gathers small days and splits large ones instead.
             rows = rows.hint("rebalance", *self.partition_by)
 

@@ -135,7 +135,13 @@ class KeyedTable(MergedTable):
         return super()._read_parts(parts).where(~F.col(DELETED)).drop(DELETED)
 
     def _write(
-        self, rows: DataFrame, mode: str, tag: str | None, partitions: Iterable[str] = (), check: Check | None = None
+        self,
+        rows: DataFrame,
+        mode: str,
+        tag: str | None,
+        partitions: Iterable[str] = (),
+        check: Check | None = None,
+        arranged: bool = False,
     ) -> OwnFolder:
         flagged = rows if DELETED in rows.columns else rows.withColumn(DELETED, F.lit(False))
-        return super()._write(flagged, mode, tag, partitions, check)
+        return super()._write(flagged, mode, tag, partitions, check, arranged)

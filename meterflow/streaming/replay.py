@@ -25,9 +25,16 @@ def replay(
     delivery, so the job stops after every batch and restarts from its checkpoint, as a scheduled job does.
     """
     spark, position = table.sparkSession, F.col(order).cast("long")
-    cuts = even_cuts(table, position, batches)
-    delivery = sum(((position > cut).cast("int") for cut in cuts), F.lit(0))
-    replay_files(spark, table.withColumn("delivery", delivery).write.partitionBy("delivery").parquet, start)
+    cuts = even_cuts(table, position, batches)[:-1]
+    delivery = F.zeroifnull(sum(((position > cut).cast("int") for cut in cuts), F.lit(0)))
+
+    def write(folder: str) -> None:
+        # A partitioned write would sort all that a task reads, which costs more than a scan per delivery.
+        for number in range(len(cuts) + 1):
+            table.where(delivery == number).write.parquet(f"{folder}/delivery={number}")
+
+    if cuts or not table.isEmpty():
+        replay_files(spark, write, start)
 
 
 def replay_files(spark: SparkSession, write: Callable[[str], None], start: Callable[[str], StreamingQuery]) -> None:

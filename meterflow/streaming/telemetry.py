@@ -13,7 +13,7 @@ from meterflow.jobs.ingest import UndecodableMessage, quarantine_table
 from meterflow.operators import series
 from meterflow.operators.messages import decode, decoded_readings, first_undecodable, repair, subscribed, undecodable
 from meterflow.operators.readings import LOG, MESSAGE
-from meterflow.operators.skew import lookup, spread
+from meterflow.operators.skew import HotGroups, lookup, spread
 from meterflow.sources.catalog import RAW, Catalog
 from meterflow.sources.feeds import message_stream, require_whole_deliveries
 from meterflow.sources.series_store import SeriesStore
@@ -88,6 +88,9 @@ class StoreJob(StatefulJob):
     def apply(self, batch: Batch) -> None:
         messages = decode(batch.rows if batch.is_small else spread(batch.rows))
         decoded = batch.cached(repair(messages) if self.forgiving else messages)
+        if not batch.is_small:
+            # Otherwise the quarantine and the main steps would race to decode the same messages.
+            decoded.count()
         batch.meanwhile(lambda: self.quarantine.upsert(undecodable(decoded), batch.tag))
         self.store_points(decoded_readings(self.halted.admit(decoded, batch) if self.halted else decoded), batch)
 
@@ -98,13 +101,19 @@ class StoreJob(StatefulJob):
     def result(self) -> DataFrame:
         return self.store.read()
 
+    def _upsert(self, readings: DataFrame, batch: Batch, *candidates: DataFrame) -> None:
+        """Store the last of the `candidates` for each point, in a single shuffle unless a point is hot."""
+        size = 0
+        if not batch.is_small and not (hot := HotGroups.find(readings, [*LOG, "ts"])):
+            size = hot.all_rows
+        self.store.upsert(series.last_to_arrive(*candidates, size=size), "stream", batch.tag, arranged=size > 0)
+
 
 class RawArchive(StoreJob):
     """Archives every reading at its own time, however late it is. It needs no memory of earlier batches."""
 
     def store_points(self, readings: DataFrame, batch: Batch) -> None:
-        points = series.last_to_arrive(series.copies(readings, self.catalog.in_tier(RAW)))
-        self.store.upsert(points, "stream", batch.tag)
+        self._upsert(readings, batch, series.copies(readings, self.catalog.in_tier(RAW)))
 
 
 class Telemetry(StoreJob):
@@ -130,8 +139,8 @@ class Telemetry(StoreJob):
         parts = batch.cached(series.day_parts(readings, arrivals))
         open_days = series.first_open_days(arrivals.sensors, self.catalog)
         due = self._days.advance(series.contributions(parts, self.catalog), open_days, batch)
-        points = series.single_points(readings, arrivals, parts, self.catalog)
-        self.store.upsert(points.unionByName(series.daily_points(due)), "stream", batch.tag)
+        singles = series.single_candidates(readings, arrivals, parts, self.catalog)
+        self._upsert(readings, batch, *singles, series.daily_points(due))
 
 
 def start_telemetry(

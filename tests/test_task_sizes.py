@@ -3,12 +3,16 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from meterflow.functions.times import MINUTE
 from meterflow.models import imputation
 from meterflow.operators import quality
 from meterflow.operators.skew import HOT_ROWS_SETTING, TASK_ROWS_SETTING, tasks_for
 from meterflow.sources import inputs
+from meterflow.sources.catalog import standard_catalog
+from meterflow.streaming.replay import replay
+from meterflow.streaming.telemetry import Telemetry
 from tests.helpers import frame, log, march, physical_plan, readings_of, rows_of, settings
 
 TASK_ROWS = 100
@@ -50,6 +54,19 @@ def recorded(monkeypatch, module, function: str) -> dict:
     return stored
 
 
+@pytest.fixture
+def shuffles_into(monkeypatch):
+    """For the name of a table, the `shuffles_of` each load that was appended to it."""
+    save, loads = DataFrameWriter.save, []
+
+    def noted(writer, path, *details, **options):
+        loads.append((path, shuffles_of(writer._df)))
+        save(writer, path, *details, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "save", noted)
+    return lambda table: [tasks for path, tasks in loads if re.search(rf"/{table}/load=\d+\.append", path)]
+
+
 def test_tasks_grow_with_the_rows_in_whole_waves(spark):
     cores = spark.sparkContext.defaultParallelism
     assert tasks_for(spark, TASK_ROWS) is None
@@ -80,3 +97,19 @@ def test_stuck_runs_are_found_in_bounded_tasks(fleet, monkeypatch):
     found = rows_of(quality.stuck_runs(fleet), "site_id", "first_ts", "last_ts", "readings", "value")
     assert found == [(site_id, time_of(90), time_of(95), 6, 90) for site_id in SITES]
     assert_one_bounded_shuffle(stored["repeats"])
+
+
+def test_the_main_job_stores_a_batch_straight_from_the_shuffle_that_picks_its_points(spark, folders, shuffles_into):
+    messages = [
+        (site_id, "sensors.hvac", slot, f"('HVAC1', '{time_of(slot):%Y-%m-%d %H:%M}', {value})", time_of(slot))
+        for site_id in SITES
+        for slot, value in VALUES.items()
+    ]
+    job = Telemetry(spark, standard_catalog(), *folders)
+    replay(frame(spark, inputs.MESSAGES, messages), "seq", job.watch, batches=1)
+    first_day = ("processed", march(4), sum(value for slot, value in VALUES.items() if slot < 48))
+    points = [first_day, *(("raw", time_of(slot), value) for slot, value in VALUES.items())]
+    expected = [(site_id, *point) for site_id in SITES for point in points]
+    assert rows_of(job.result(), "site_id", "tier", "ts", "value") == expected
+    ((last_shuffle, *_),) = shuffles_into("points")
+    assert last_shuffle * TASK_ROWS >= len(messages)
