@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.functions.times import utc_day
-from meterflow.operators.skew import shuffled, tasks_for
+from meterflow.operators.skew import least_hot_rows, shuffled, tasks_for
 from meterflow.sources.tables import Check, Table
 from meterflow.sources.upserts import MergedTable
 
@@ -65,14 +65,17 @@ class SeriesStore(MergedTable):
         """Make these points the whole store."""
         self.replace(self._as_writes(points, origin))
 
-    def import_writes(self, log: DataFrame, tag: str, may_be_hot: bool = True) -> None:
+    def import_writes(self, log: DataFrame, tag: str, may_be_hot: bool = True, size: int = 0) -> None:
         """Apply part of a write log. Identical rows count once, so all copies of a row belong in one part.
 
         If no point is hot, one shuffle serves both for dropping the copies and for picking the last writes.
+        Given the `size` of a large part, it also bounds the tasks and lays out the files.
         """
-        once = (log if may_be_hot else log.repartition(*POINT)).dropDuplicates([*POINT, "tier", "batch_id", "seq"])
-        writes = once.withColumns({"origin": F.lit(IMPORTED), "writes": F.lit(1), "day": utc_day("ts")})
-        self.append(last_writes(writes), tag)
+        log, arranged = log.withColumn("day", utc_day("ts")), not may_be_hot and size > least_hot_rows(self.spark)
+        if not may_be_hot:
+            log = arrange(log, size) if arranged else log.repartition(*POINT)
+        once = log.dropDuplicates([*POINT, "day", "tier", "batch_id", "seq"])
+        self.append(last_writes(once.withColumns({"origin": F.lit(IMPORTED), "writes": F.lit(1)})), tag, arranged)
 
     def points(
         self,

@@ -6,11 +6,13 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from meterflow.functions.times import MINUTE
+from meterflow.jobs import maintenance
 from meterflow.models import imputation
 from meterflow.operators import quality
 from meterflow.operators.skew import HOT_ROWS_SETTING, TASK_ROWS_SETTING, tasks_for
 from meterflow.sources import inputs
 from meterflow.sources.catalog import standard_catalog
+from meterflow.sources.series_store import SeriesStore
 from meterflow.streaming.replay import replay
 from meterflow.streaming.telemetry import Telemetry
 from tests.helpers import frame, log, march, physical_plan, readings_of, rows_of, settings
@@ -37,6 +39,14 @@ def fleet(spark):
     return readings_of(spark, *(log("hvac", "HVAC1", entries, site_id) for site_id in SITES))
 
 
+def writes(batch_id: int, values: dict[int, float]) -> list[tuple]:
+    return [
+        (site_id, "raw", "root.raw.electrical.HVAC1.value", time_of(slot), value, batch_id, slot, march(9))
+        for site_id in SITES
+        for slot, value in values.items()
+    ]
+
+
 def shuffles_of(result) -> list[int]:
     """The number of tasks after each shuffle of a plan."""
     return [int(tasks) for tasks in re.findall(r"Exchange \w+partitioning\(.*, (\d+)\)", physical_plan(result))]
@@ -113,3 +123,13 @@ def test_the_main_job_stores_a_batch_straight_from_the_shuffle_that_picks_its_po
     assert rows_of(job.result(), "site_id", "tier", "ts", "value") == expected
     ((last_shuffle, *_),) = shuffles_into("points")
     assert last_shuffle * TASK_ROWS >= len(messages)
+
+
+def test_a_write_log_is_imported_in_one_bounded_shuffle(spark, tmp_path, shuffles_into):
+    store = SeriesStore(spark, str(tmp_path))
+    maintenance.import_write_log(frame(spark, inputs.WRITES, writes(1, VALUES) + 2 * writes(2, {0: -1.0})), store, 1)
+    points = [(time_of(slot), value, 1) if slot else (time_of(0), -1, 2) for slot, value in VALUES.items()]
+    expected = [(site_id, *point) for site_id in SITES for point in points]
+    assert rows_of(store.read(), "site_id", "ts", "value", "writes") == expected
+    ((tasks,),) = shuffles_into("points")
+    assert tasks * TASK_ROWS >= len(expected)
