@@ -47,9 +47,10 @@ def import_write_log(log: DataFrame, store: SeriesStore, loads: int = 3) -> None
         if cuts := even_cuts(new, batch_id, loads):
             planned = sum(((batch_id > cut).cast("long") for cut in cuts), F.lit(last_step + 1))
             record.replace(applied.unionByName(new.select("batch_id", "digest", planned.alias("step"))))
-        for step, cut in enumerate(cuts, last_step + 1):
-            store.import_writes(pending.where(batch_id <= cut), f"{_IMPORT_TAG}{step:06d}", may_be_hot, size)
-            pending = pending.where(batch_id > cut)
+            sizes = dict(new.groupBy(planned).sum("size").collect()) if len(cuts) > 1 else {last_step + 1: size}
+            for step, cut in enumerate(cuts, last_step + 1):
+                store.import_writes(pending.where(batch_id <= cut), f"{_IMPORT_TAG}{step:06d}", may_be_hot, sizes[step])
+                pending = pending.where(batch_id > cut)
     store.compact()
 
 

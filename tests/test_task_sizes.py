@@ -133,3 +133,13 @@ def test_a_write_log_is_imported_in_one_bounded_shuffle(spark, tmp_path, shuffle
     assert rows_of(store.read(), "site_id", "ts", "value", "writes") == expected
     ((tasks,),) = shuffles_into("points")
     assert tasks * TASK_ROWS >= len(expected)
+
+
+def test_each_load_ahead_of_retention_gets_the_tasks_that_its_own_size_needs(spark, tmp_path, shuffles_into):
+    store = SeriesStore(spark, str(tmp_path))
+    maintenance.import_write_log(frame(spark, inputs.WRITES, writes(1, VALUES) + writes(2, {0: -1.0})), store)
+    (large,), small = shuffles_into("points")
+    assert large * TASK_ROWS >= len(SITES) * len(VALUES) and max(small) == 2
+    summaries = maintenance.expire_raw_points(store, time_of(12), str(tmp_path / "summaries"))
+    found = rows_of(summaries, "site_id", "points", "open_value", "max_value", "close_value")
+    assert found == [(site_id, 12, -1, 1000, 11) for site_id in SITES]
