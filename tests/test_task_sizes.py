@@ -9,10 +9,11 @@ from meterflow.functions.times import MINUTE
 from meterflow.jobs import maintenance
 from meterflow.models import imputation
 from meterflow.operators import quality
-from meterflow.operators.skew import HOT_ROWS_SETTING, TASK_ROWS_SETTING, tasks_for
+from meterflow.operators.skew import BROADCAST_BYTES_SETTING, HOT_ROWS_SETTING, TASK_ROWS_SETTING, tasks_for
 from meterflow.sources import inputs
 from meterflow.sources.catalog import standard_catalog
 from meterflow.sources.series_store import SeriesStore
+from meterflow.streaming.per_reading import ResendFilter
 from meterflow.streaming.replay import replay
 from meterflow.streaming.telemetry import Telemetry
 from tests.helpers import frame, log, march, physical_plan, readings_of, rows_of, settings
@@ -143,3 +144,16 @@ def test_each_load_ahead_of_retention_gets_the_tasks_that_its_own_size_needs(spa
     summaries = maintenance.expire_raw_points(store, time_of(12), str(tmp_path / "summaries"))
     found = rows_of(summaries, "site_id", "points", "open_value", "max_value", "close_value")
     assert found == [(site_id, 12, -1, 1000, 11) for site_id in SITES]
+
+
+def test_a_large_batch_meets_only_the_stored_readings_that_it_can_repeat(spark, fleet, folders, shuffles_into):
+    job = ResendFilter(spark, *folders)
+    entries = [(time_of(slot), 90.0) for slot in range(95, 105)]
+    later = readings_of(spark, *(log("hvac", "HVAC1", entries, site_id, first_seq=100) for site_id in SITES))
+    with settings(spark, {BROADCAST_BYTES_SETTING: 5000}):
+        job.process(fleet, "first")
+        job.process(later, "second")
+    assert rows_of(job.judged.read().where("resend"), "site_id", "seq") == [(site_id, 100) for site_id in SITES]
+    assert job.result().count() == len(SITES) * (len(VALUES) + 9)
+    sizes = len(SITES) * len(VALUES), len(SITES) * (len(entries) + 1)
+    assert [max(tasks) for tasks in shuffles_into("readings")] == [tasks_for(spark, size) for size in sizes]
