@@ -127,7 +127,8 @@ class HotGroups:
 
 def colocated(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Shuffle by `keys` once for several aggregations within them, unless a hot group needs combining first."""
-    return rows if HotGroups.find(rows, keys) else rows.repartition(*keys)
+    hot = HotGroups.find(rows, keys)
+    return rows if hot else shuffled(rows, keys, hot.all_rows)
 
 
 def spread(scan: DataFrame) -> DataFrame:

@@ -157,3 +157,9 @@ def test_a_large_batch_meets_only_the_stored_readings_that_it_can_repeat(spark,
     assert job.result().count() == len(SITES) * (len(VALUES) + 9)
     sizes = len(SITES) * len(VALUES), len(SITES) * (len(entries) + 1)
     assert [max(tasks) for tasks in shuffles_into("readings")] == [tasks_for(spark, size) for size in sizes]
+
+
+def test_completeness_is_counted_in_bounded_tasks(spark, fleet):
+    days = quality.completeness(fleet, frame(spark, inputs.SITES, []))
+    assert_one_bounded_shuffle(days)
+    assert rows_of(days, "site_id", "filled_slots") == [(site_id, filled) for site_id in SITES for filled in (45, 48)]
