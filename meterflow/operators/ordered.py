@@ -18,7 +18,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from meterflow.operators.skew import HotGroups, sampled, shuffled
+from meterflow.operators.skew import HotGroups, sampled, shuffled, tasks_for
 from meterflow.session import cached
 
 SLICE = "_slice"
@@ -91,6 +91,8 @@ class Ordering:
         """The ordering of the smaller groups that one more key gives, without measuring again."""
         finer = copy.copy(self)
         finer.keys = [*self.keys, key]
+        # Rows that already lie by the wider groups must not be shuffled again just to size the tasks.
+        finer._hot = replace(self._hot, all_rows=0)
         return finer
 
     @property
@@ -134,7 +136,10 @@ class Ordering:
     def _fold(self, rows: DataFrame, folds: dict[str, Fold], direction: Callable, at_end: Callable) -> DataFrame:
         sliced = self.sliced(rows)
         within_slice = Window.partitionBy(*self.slice_keys).orderBy(direction(self.position))
-        local = sliced.withColumns({name: fold.over(within_slice, fold.value) for name, fold in folds.items()})
+        # Spark drops this shuffle if the rows already lie that way.
+        tasks = tasks_for(rows.sparkSession, self._hot.all_rows)
+        placed = sliced.repartition(tasks, *self.slice_keys) if tasks else sliced
+        local = placed.withColumns({name: fold.over(within_slice, fold.value) for name, fold in folds.items()})
         if not self._hot:
             return local
 

@@ -163,3 +163,9 @@ def test_completeness_is_counted_in_bounded_tasks(spark, fleet):
     days = quality.completeness(fleet, frame(spark, inputs.SITES, []))
     assert_one_bounded_shuffle(days)
     assert rows_of(days, "site_id", "filled_slots") == [(site_id, filled) for site_id in SITES for filled in (45, 48)]
+
+
+def test_gaps_are_found_in_bounded_tasks(spark, fleet):
+    gaps = quality.gaps(fleet, frame(spark, inputs.SITES, []))
+    assert_one_bounded_shuffle(gaps)
+    assert rows_of(gaps, "site_id", "gap_start", "missed") == [(site_id, time_of(19), 3) for site_id in SITES]
