@@ -12,6 +12,7 @@ import copy
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from itertools import pairwise
 from typing import Self
 
 from pyspark.ml.feature import Bucketizer
@@ -75,16 +76,17 @@ class Ordering:
     Group sizes are measured once, on a sample of `measured`. The methods then accept those rows or any
     derived from them, provided that keys are not null. Rows at the same position come in any order.
     A caller that knows all groups to be small passes None, and nothing is measured.
+    A group of more than `most_rows` is sliced even if it is a small share of all rows.
     """
 
-    def __init__(self, measured: DataFrame | None, keys: Sequence[str], position: str):
+    def __init__(self, measured: DataFrame | None, keys: Sequence[str], position: str, most_rows: float = math.inf):
         self.keys = list(keys)
         self.position = position
         if measured is None:
             self._hot, self._cuts = HotGroups(tuple(keys), (), 0, math.inf), []
             return
         with cached(sampled(measured).select(*keys, F.col(position).cast("double"))) as sample:
-            self._hot = HotGroups.in_sample(sample, keys)
+            self._hot = HotGroups.in_sample(sample, keys, most_rows)
             self._cuts = self._even_cuts(sample) if self._hot else []
 
     def refined(self, key: str) -> Self:
@@ -110,10 +112,25 @@ class Ordering:
         """Whether one position fills more than a slice. It cannot be cut, so its rows need merging before a shuffle."""
         return len(set(self._cuts)) < len(self._cuts)
 
-    def colocated(self, rows: DataFrame) -> DataFrame:
-        """Shuffle by slice, so that merging repeated positions by `slice_keys` shares one shuffle with later folds."""
-        sliced = self.sliced(rows)
-        return sliced if self.has_hot_position else shuffled(sliced, self.slice_keys, self._hot.all_rows)
+    def colocated(self, rows: DataFrame, merge: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """Shuffle by slice, so that merging repeated positions by `slice_keys` shares one shuffle with later folds.
+
+        The rows at hot positions first go through `merge`, which leaves one row per group and position, with the
+        same columns. Without it, a hot position leaves the shuffle of all rows to the caller's aggregation.
+        """
+        if self.has_hot_position:
+            if merge is None:
+                return self.sliced(rows)
+            positions = sorted({cut for cut, next_cut in pairwise(self._cuts) if cut == next_cut})
+            crowded = (self._hot.holds_row & F.col(self.position).cast("double").isin(positions)).eqNullSafe(True)
+            rows = rows.where(~crowded).unionByName(merge(rows.where(crowded)))
+        return shuffled(self.sliced(rows), self.slice_keys, self._hot.all_rows)
+
+    def rejoined(self, pieces: DataFrame, key: str, *figures: Column) -> DataFrame:
+        """From one row per slice and `key`, one per group and `key`. `figures` aggregate the other columns."""
+        if not self._hot:
+            return pieces
+        return shuffled(pieces, [*self.keys, key], self._hot.all_rows).groupBy(*self.keys, key).agg(*figures)
 
     def sliced(self, rows: DataFrame) -> DataFrame:
         """Mark each row's slice. Doing so ahead of several folds lets them share one shuffle."""

@@ -59,9 +59,9 @@ def stuck_runs(readings: DataFrame, min_readings: int = 6) -> DataFrame:
     paired = in_time.preceding(timeline, place=total(F.lit(1)), previous=nearest("value"), previous_ts=largest("ts"))
     repeats = materialize(paired.where(F.col("value") == F.col("previous")), "repeats")
     # Along a run, a reading's place among all and among the repeats rise together, so their difference names the run.
-    runs = (
+    pieces = (
         in_time.preceding(repeats, earlier_repeats=total(F.lit(1)))
-        .groupBy(*SENSOR, (F.col("place") - F.zeroifnull("earlier_repeats")).alias("run"))
+        .groupBy(*in_time.slice_keys, (F.col("place") - F.zeroifnull("earlier_repeats")).alias("run"))
         .agg(
             F.min("previous_ts").alias("first_ts"),
             F.max("ts").alias("last_ts"),
@@ -69,6 +69,15 @@ def stuck_runs(readings: DataFrame, min_readings: int = 6) -> DataFrame:
             F.min_by("previous", "ts").alias("value"),
         )
     )
+    # Each piece of a run starts at the reading that ends the piece before it.
+    runs = in_time.rejoined(
+        pieces,
+        "run",
+        F.min("first_ts").alias("first_ts"),
+        F.max("last_ts").alias("last_ts"),
+        (F.sum(F.col("readings") - 1) + 1).alias("readings"),
+        F.min_by("value", "first_ts").alias("value"),
+    )
     return runs.where(F.col("readings") >= min_readings).drop("run")
 
 

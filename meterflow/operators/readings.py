@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from meterflow.functions.times import DAY, floor_time, utc_day
 from meterflow.functions.values import is_finite
 from meterflow.operators.ordered import Fold, Ordering, largest
+from meterflow.operators.skew import task_rows
 
 # What identifies one site's log of one topic, one message in that log, and one sensor.
 LOG = ("site_id", "topic")
@@ -79,7 +80,15 @@ def corrected(readings: DataFrame, keys: Sequence[str] = SENSOR) -> DataFrame:
     return readings.groupBy(*keys, "ts").agg(F.max_by("value", "seq").alias("value"))
 
 
+def _last_arrivals(readings: DataFrame) -> DataFrame:
+    return readings.groupBy(*SENSOR, "ts").agg(F.max_by("value", "seq").alias("value"), F.max("seq").alias("seq"))
+
+
 def timelines(readings: DataFrame) -> tuple[DataFrame, Ordering]:
-    """The `corrected` readings, with the ordering that runs along each sensor in time."""
-    in_time = Ordering(readings, SENSOR, "ts")
-    return corrected(in_time.colocated(readings), in_time.slice_keys), in_time
+    """The `corrected` readings, with the ordering that runs along each sensor in time.
+
+    Tasks keep their size however long a sensor's history is, and however many readings a frozen clock gives one time.
+    """
+    in_time = Ordering(readings, SENSOR, "ts", most_rows=task_rows(readings.sparkSession))
+    placed = in_time.colocated(readings.select(*SENSOR, "ts", "value", "seq"), merge=_last_arrivals)
+    return corrected(placed, in_time.slice_keys), in_time

@@ -37,13 +37,18 @@ def task_count(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
+def task_rows(spark: SparkSession) -> int:
+    """How many rows a task of a large step is meant to hold."""
+    return int(spark.conf.get(TASK_ROWS_SETTING, None) or DEFAULT_TASK_ROWS)
+
+
 def tasks_for(spark: SparkSession, size: float) -> int | None:
     """How many tasks keep `size` rows within ``spark.meterflow.taskRows`` each, or None if Spark's own choice does.
 
     Spark merges shuffle partitions by their compressed bytes, and readings take some thirty times that in a task.
     """
     cores = spark.sparkContext.defaultParallelism
-    needed = size / int(spark.conf.get(TASK_ROWS_SETTING, None) or DEFAULT_TASK_ROWS)
+    needed = size / task_rows(spark)
     if needed <= min(cores, int(spark.conf.get("spark.sql.shuffle.partitions"))):
         return None
     return cores * math.ceil(needed / cores)
@@ -90,8 +95,8 @@ class HotGroups:
         return cls.in_sample(sampled(rows), keys)
 
     @classmethod
-    def in_sample(cls, sample: DataFrame, keys: Sequence[str]) -> HotGroups:
-        """The same from rows that are already `sampled`."""
+    def in_sample(cls, sample: DataFrame, keys: Sequence[str], most_rows: float = math.inf) -> HotGroups:
+        """The same from rows that are already `sampled`. Half an average task counts as at most `most_rows`."""
         spark = sample.sparkSession
         threshold = least_hot_rows(spark)
         largest = (
@@ -105,7 +110,7 @@ class HotGroups:
         sizes = dict(largest.collect())
         grand_total = sizes.pop(None, 0)
         if not spark.conf.get(HOT_ROWS_SETTING, None):
-            threshold = max(threshold, grand_total / task_count(spark) / 2)
+            threshold = max(threshold, min(grand_total / task_count(spark) / 2, most_rows))
         hot = {group: size for group, size in sizes.items() if size > threshold}
         return cls(tuple(keys), tuple(hot), sum(hot.values()), threshold, grand_total)
 

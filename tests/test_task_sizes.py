@@ -4,11 +4,13 @@ import re
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from meterflow.functions.times import MINUTE
 from meterflow.jobs import maintenance
 from meterflow.models import imputation
 from meterflow.operators import quality
+from meterflow.operators.readings import timelines
 from meterflow.operators.skew import BROADCAST_BYTES_SETTING, HOT_ROWS_SETTING, TASK_ROWS_SETTING, tasks_for
 from meterflow.sources import inputs
 from meterflow.sources.catalog import standard_catalog
@@ -110,6 +112,46 @@ def test_stuck_runs_are_found_in_bounded_tasks(fleet, monkeypatch):
     assert_one_bounded_shuffle(stored["repeats"])
 
 
+def test_a_history_longer_than_a_task_is_sliced_although_it_is_a_small_share_of_the_readings(spark):
+    spark.conf.unset(HOT_ROWS_SETTING)
+    history, task = 150_000, 100_000
+    share = 3 * max(2, spark.sparkContext.defaultParallelism)
+    readings = spark.range(share * history).selectExpr(
+        f"if(id < {history}, 0, 1 + id DIV 1000) AS site_id",
+        "'hvac' AS topic",
+        "'HVAC1' AS sensor",
+        "timestamp_seconds(id) AS ts",
+        "double(id) AS value",
+        "id AS seq",
+    )
+    with settings(spark, {TASK_ROWS_SETTING: task}):
+        timeline, in_time = timelines(readings)
+    sizes = [size for (size,) in rows_of(timeline.where("site_id = 0").groupBy(*in_time.slice_keys).count(), "count")]
+    assert sum(sizes) == history and max(sizes) <= task
+
+
+def test_a_frozen_clock_leaves_the_other_readings_in_bounded_tasks(spark, fleet):
+    frozen = log("hvac", "HVAC2", [(time_of(0), float(n)) for n in range(1000)] + [(time_of(1), -1.0)])
+    timeline, _ = timelines(fleet.unionByName(readings_of(spark, frozen)))
+    assert rows_of(timeline.where("sensor = 'HVAC2'"), "ts", "value") == [(time_of(0), 999), (time_of(1), -1)]
+    sizes = [size for (size,) in rows_of(timeline.groupBy(F.spark_partition_id()).count(), "count")]
+    assert sum(sizes) == len(SITES) * len(VALUES) + 2 and max(sizes) <= 6 * TASK_ROWS
+
+
+def test_stuck_runs_across_slices_and_a_frozen_clock_are_joined_in_bounded_tasks(spark, fleet):
+    values = [1.0] * 300 + [2.0] * 5 + [float(n // 6) for n in range(18, 318)]
+    overwritten = [(time_of(150), float(n)) for n in range(500)]
+    long = log("hvac", "HVAC2", overwritten + [(time_of(slot), value) for slot, value in enumerate(values)], 99)
+    runs = quality.stuck_runs(fleet.unionByName(readings_of(spark, long)))
+    last_shuffle, *_ = shuffles_of(runs)
+    assert rows_of(runs, "site_id", "first_ts", "last_ts", "readings", "value") == [
+        *((site_id, time_of(90), time_of(95), 6, 90) for site_id in SITES),
+        (99, time_of(0), time_of(299), 300, 1),
+        *((99, time_of(slot), time_of(slot + 5), 6, values[slot]) for slot in range(305, 605, 6)),
+    ]
+    assert last_shuffle * TASK_ROWS >= len(SITES) * len(VALUES)
+
+
 def test_the_main_job_stores_a_batch_straight_from_the_shuffle_that_picks_its_points(spark, folders, shuffles_into):
     messages = [
         (site_id, "sensors.hvac", slot, f"('HVAC1', '{time_of(slot):%Y-%m-%d %H:%M}', {value})", time_of(slot))
