@@ -36,6 +36,7 @@ SITES_PER_RUN, BUCKETS = 4096, 64
 class Batch(ExitStack):
     """A micro-batch's `rows` and `tag`, with what one look at it tells: its sites, and how large they are.
 
+    `size` counts the rows, and is None if their sites are too many to list.
     Leaving its ``with`` block waits for its side outputs, and frees what it has cached.
     """
 
@@ -46,7 +47,8 @@ class Batch(ExitStack):
         self.tag = tag
         self.is_empty = not sizes
         self._sites = [site for site in sizes if site is not None] if len(sizes) <= LISTED_SITES else None
-        self.is_small = self._sites is not None and sum(sizes.values()) <= hot_rows
+        self.size = None if self._sites is None else sum(sizes.values())
+        self.is_small = self.size is not None and self.size <= hot_rows
         # No log is larger than its site, so most batches need no sample to tell that none is hot.
         self.may_be_hot = max(sizes.values(), default=0) > hot_rows
         self.rows = self.sized(rows)

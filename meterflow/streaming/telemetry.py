@@ -14,6 +14,7 @@ from meterflow.operators import series
 from meterflow.operators.messages import decode, decoded_readings, first_undecodable, repair, subscribed, undecodable
 from meterflow.operators.readings import LOG, MESSAGE
 from meterflow.operators.skew import HotGroups, lookup, spread
+from meterflow.session import cached
 from meterflow.sources.catalog import RAW, Catalog
 from meterflow.sources.feeds import message_stream, require_whole_deliveries
 from meterflow.sources.series_store import SeriesStore
@@ -85,12 +86,14 @@ class StoreJob(StatefulJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         return subscribed(stream, self.topics)
 
+    def process(self, batch: DataFrame, tag: str) -> None:
+        messages = decode(spread(batch))
+        # Measuring the batch fills the cache, so the source is read once and no two steps race to decode it.
+        with cached(repair(messages) if self.forgiving else messages) as decoded:
+            super().process(decoded, tag)
+
     def apply(self, batch: Batch) -> None:
-        messages = decode(batch.rows if batch.is_small else spread(batch.rows))
-        decoded = batch.cached(repair(messages) if self.forgiving else messages)
-        if not batch.is_small:
-            # Otherwise the quarantine and the main steps would race to decode the same messages.
-            decoded.count()
+        decoded = batch.rows
         batch.meanwhile(lambda: self.quarantine.upsert(undecodable(decoded), batch.tag))
         self.store_points(decoded_readings(self.halted.admit(decoded, batch) if self.halted else decoded), batch)
 
@@ -103,9 +106,11 @@ class StoreJob(StatefulJob):
 
     def _upsert(self, readings: DataFrame, batch: Batch, *candidates: DataFrame) -> None:
         """Store the last of the `candidates` for each point, in a single shuffle unless a point is hot."""
-        size = 0
-        if not batch.is_small and not (hot := HotGroups.find(readings, [*LOG, "ts"])):
-            size = hot.all_rows
+        if batch.may_be_hot or batch.size is None:
+            hot = HotGroups.find(readings, [*LOG, "ts"])
+            size = 0 if hot else hot.all_rows
+        else:
+            size = 0 if batch.is_small else batch.size
         self.store.upsert(series.last_to_arrive(*candidates, size=size), "stream", batch.tag, arranged=size > 0)
 
 
