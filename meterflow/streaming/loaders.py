Stop carrying decoded readings' bytes in stream_keyed_records

Symptom: stream_keyed_records sorted, shuffled and cached the raw key and body of every record, and both of its writes read that cache, although only the quarantine stores those bytes.
Evidence: On 4.5 million records, 95 % were readings; each batch shuffled about 79 MB to drop repeats and cached 117 MB. The loader fetches each batch only once; the four scans ahead of it build the deliveries.
Fix: Keep key and body only on records bound for the quarantine, and drop the payload text that no table stores, ahead of the shuffle.
Effect: at 1 GB of input CPU 1359 -> 1287 s, shuffle 5.54 -> 4.55 GB, spill 0.00 -> 0.00 GB, read 11.23 -> 6.82 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 772 -> 772 MB; at 6 GB of input CPU 6480 -> 6348 s, shuffle 33.23 -> 27.17 GB, spill 13.30 -> 9.35 GB, read 68.49 -> 41.44 GB, longest task 55 -> 70 s, peak JVM execution memory of a task 1778 -> 1309 MB; with hot keys, at 1 GB of input CPU 1537 -> 1446 s, shuffle 5.54 -> 4.55 GB, spill 0.00 -> 0.00 GB, read 11.23 -> 6.82 GB, longest task 23 -> 20 s, peak JVM execution memory of a task 772 -> 772 MB.

@@ -98,7 +98,10 @@ class RecordLoader(StreamJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         names = {"partition": "partition_id", "offset": "record_offset", "key": "key", "value": "body"}
         unchanged = (F.col(old).alias(new) for old, new in names.items())
-        return decode(feeds.from_kafka_records(subscribed(stream, self.topics), *unchanged), list(names.values()))
+        decoded = decode(feeds.from_kafka_records(subscribed(stream, self.topics), *unchanged), list(names.values()))
+        # Only the quarantine stores raw bytes, so readings are sorted, shuffled and cached without them.
+        kept_if_bad = {name: F.when(F.col("reason").isNotNull(), F.col(name)) for name in ("key", "body")}
+        return decoded.withColumns(kept_if_bad).drop("payload")
 
     def process(self, batch: DataFrame, tag: str) -> None:
         with cached(batch.dropDuplicates(self._KEY)) as records:

@@ -1,14 +1,15 @@
-"""Streaming jobs fetch each batch once. The corrupt payloads and missing fields are made up for these tests."""
+"""Streaming jobs fetch each batch once. The corrupt payloads and the odd keys are made up for these tests."""
 
 import pyarrow.parquet as pq
 import pytest
 
 from meterflow.operators.skew import HOT_ROWS_SETTING, HotGroups
-from meterflow.sources import inputs
+from meterflow.sources import feeds, inputs
 from meterflow.sources.catalog import standard_catalog
 from meterflow.streaming import carried
+from meterflow.streaming.loaders import RecordLoader
 from meterflow.streaming.telemetry import Telemetry
-from tests.helpers import arrow_table, march, rows_of, settings
+from tests.helpers import arrow_table, frame, march, rows_of, settings
 
 MESSAGES = [
     (site_id, "sensors.water", seq, payload, march(9))
@@ -27,6 +28,10 @@ MESSAGES = [
 POINTS = [(1, "processed", 1), (1, "raw", 1), (1, "raw", 2), (2, "processed", 12), (2, "raw", 8), (2, "raw", 16)]
 QUARANTINED = [(1, None, "no_match"), (3, "", "no_match"), (None, MESSAGES[-1][3], "bad_key")]
 
+BODY = b"('W1', '2024-03-01 10:00', 2)"
+CONTENTS = [(b"1", BODY), (None, BODY), (b"gw", BODY), (b"", None), (None, b"\xff"), (b"1", None)]
+RECORDS = [(*content, "sensors.water", 0, offset, march(9), None) for offset, content in enumerate(CONTENTS)]
+
 
 @pytest.fixture
 def rows_fetched(inbox):
@@ -69,3 +74,16 @@ def test_an_empty_delivery_writes_nothing(spark, folders, rows_fetched):
     job = Telemetry(spark, standard_catalog(), *folders)
     assert rows_fetched(job, []) == 0
     assert job.store.loads() == job.quarantine.loads() == []
+
+
+def test_only_records_for_the_quarantine_carry_their_bytes_into_the_shuffle(spark, folders):
+    prepared = RecordLoader(spark, *folders).prepare(frame(spark, feeds.RECORDS, RECORDS))
+    assert [row[1:] for row in rows_of(prepared, "record_offset", "key", "body")] == [(None, None)] * 2 + CONTENTS[2:]
+    assert "payload" not in prepared.columns
+
+
+def test_repeated_and_odd_records_are_fetched_once_and_stored_once(spark, folders, rows_fetched):
+    job = RecordLoader(spark, *folders)
+    assert rows_fetched(job, RECORDS * 2, feeds.RECORDS) == 2 * len(RECORDS)
+    assert rows_of(job.readings.read(), "record_offset", "site_id", "value") == [(0, 1, 2), (1, 0, 2)]
+    assert [row[1:] for row in rows_of(job.quarantine.read(), "record_offset", "key", "body")] == CONTENTS[2:]
