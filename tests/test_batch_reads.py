@@ -62,6 +62,15 @@ def test_the_main_job_fetches_each_message_once(spark, folders, rows_fetched, an
     assert fetched == len(MESSAGES)
 
 
+def test_a_strict_job_fetches_each_message_once(spark, folders, rows_fetched, any_batch):
+    job = Telemetry(spark, standard_catalog(), *folders, strict=True)
+    fetched = rows_fetched(job, MESSAGES)
+    assert rows_of(job.result(), "site_id", "tier", "value") == [(1, "raw", 1), *POINTS[3:]]
+    assert rows_of(job.halted.read(), "site_id", "seq", "reason") == [(1, 2, "no_match"), (3, 1, "no_match")]
+    assert rows_of(job.quarantine.read(), "site_id", "payload", "reason") == QUARANTINED
+    assert fetched == len(MESSAGES)
+
+
 def test_a_large_batch_of_small_sites_is_not_searched_for_hot_points(spark, folders, rows_fetched, monkeypatch):
     monkeypatch.delattr(HotGroups, "find")
     job = Telemetry(spark, standard_catalog(), *folders)
